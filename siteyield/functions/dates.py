@@ -50,9 +50,9 @@ def local_instant(day: Column | str, zone: str = DEFAULT_ZONE, hour: int = 0) ->
     return F.to_utc_timestamp(F.timestamp_seconds(clock), zone)
 
 
-def utc_instant(clock: Column | str) -> Column:
+def utc_instant(clock: Column) -> Column:
     """The instant meant by a timestamp without zone that was written on the UTC clock."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_CLOCK_EPOCH), clock))
+    return F.timestamp_seconds((clock - F.expr(_CLOCK_EPOCH)).cast("decimal(18, 6)"))
 
 
 def morning_run(day: Column | str, zone: str = DEFAULT_ZONE) -> Column:

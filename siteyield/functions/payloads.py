@@ -1,7 +1,9 @@
-"""Strict decoding of the analytics service's JSON answers.
+"""Strict decoding of the analytics service's JSON answers. No body makes an expression fail.
 
-Bodies are read as VARIANT rather than with ``from_json``, which would take the number 5 for
-the text "5" and cannot tell a missing key from a null. No body makes an expression fail.
+``from_json`` alone won't do: it takes the number 5 for the text "5", and cannot tell a missing
+key from a null. So bodies are read as VARIANT, which keeps each value's JSON type. That is slow,
+and nearly all time series come in one compact layout, so those that a pattern proves to be in it
+skip the checks.
 """
 
 from __future__ import annotations
@@ -17,41 +19,38 @@ from siteyield.functions.numbers import or_zero
 HTTP_OK = 200
 GOOD = "good"
 
+_COUNT = r"(?:0|[1-9]\d{0,17}+)"
+_ENGAGEMENT = rf',"pageviews":{_COUNT},"bounce_rate":(?:null|{_COUNT}(?:\.\d{{1,18}}+)?+)'
+_USUAL_ITEM = rf'\{{"date":"[\d :-]*+","visitors":{_COUNT}(?:{_ENGAGEMENT})?+\}}'
+# The repeats are possessive, so matching needs no stack, however long the body is.
+_USUAL_SERIES = rf'\A\{{"results":\[{_USUAL_ITEM}(?:,{_USUAL_ITEM})*+\]\}}\z'
+
+_ITEM = (
+    "struct<lacks_date: boolean, "
+    "date: string, visitors: bigint, pageviews: bigint, bounce_rate: double>"
+)
+_RAW_ITEM = "struct<date: variant, visitors: variant, pageviews: variant, bounce_rate: variant>"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _whole_json(body: Column) -> Column:
-    """The body as a VARIANT, or null unless it is exactly one JSON value.
+def _read_json(body: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` of a VARIANT that holds the body at ``$[0]``; null unless it is one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the
     first half of a pair whose second half, its own hash, is only found if nothing follows.
     """
     seal = F.xxhash64(body)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    pair = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
     return _let(
-        pair,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
+        F.try_parse_json(pair),
+        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, read(parsed)),
     )
 
 
-def _member(value: Column, key: str) -> Column:
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def _is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
-
-
 def _string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
@@ -65,40 +64,42 @@ def _number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
+def _checked_site_list(parsed: Column) -> Column:
+    sites = F.try_variant_get(parsed, "$[0]", "array<struct<domain: variant>>")
+    domains = F.transform(sites, lambda site: _string(site["domain"]))
+    return _let(domains, lambda found: F.when(F.forall(found, F.isnotnull), found))
+
+
 def decode_site_list(status: Column, body: Column) -> Column:
     """The listed domains in order, or null unless the call gave objects that all have one."""
-    domains = F.transform(
-        _elements(_whole_json(body)), lambda site: _string(_member(site, "domain"))
-    )
-    complete = _let(domains, lambda found: F.when(F.forall(found, F.isnotnull), found))
-    return F.when(status == HTTP_OK, complete)
+    return F.when(status == HTTP_OK, _read_json(body, _checked_site_list))
+
+
+def _series(verdict: Column | str, items: Column | None = None) -> Column:
+    return F.struct(F.lit(verdict).alias("verdict"), F.lit(items).alias("items"))
 
 
-def _decode_item(item: Column) -> Column:
+def _checked_item(item: Column) -> Column:
     return F.struct(
-        _member(item, "date").isNotNull().alias("has_date"),
-        _string(_member(item, "date")).alias("date"),
-        _integer(_member(item, "visitors")).alias("visitors"),
-        _integer(_member(item, "pageviews")).alias("pageviews"),
-        _number(_member(item, "bounce_rate")).alias("bounce_rate"),
+        item["date"].isNull().alias("lacks_date"),
+        _string(item["date"]).alias("date"),
+        _integer(item["visitors"]).alias("visitors"),
+        _integer(item["pageviews"]).alias("pageviews"),
+        _number(item["bounce_rate"]).alias("bounce_rate"),
     )
 
 
-def _decode_items(answer: Column) -> Column:
-    results = _member(answer, "results")
-    raw = F.when(results.isNotNull(), _elements(results)).when(_is_object(answer), F.array())
-    return F.transform(raw, _decode_item)
+def _checked_series(parsed: Column) -> Column:
+    def judged(items: Column) -> Column:
+        typed = F.forall(items, lambda one: one["date"].isNotNull() & one["visitors"].isNotNull())
+        return _series(F.when(typed, GOOD).otherwise("bad_shape"), items)
 
-
-def _verdict(status: Column, answer: Column, items: Column) -> Column:
-    typed = F.forall(items, lambda item: item["date"].isNotNull() & item["visitors"].isNotNull())
-    return (
-        F.when(status.isNull(), "no_answer")
-        .when(status != HTTP_OK, "http_error")
-        .when(answer.isNull(), "bad_json")
-        .when(typed, GOOD)
-        .otherwise("bad_shape")
+    answer = F.try_variant_get(parsed, "$[0]", "struct<results: variant>")
+    results = F.coalesce(
+        F.try_variant_get(parsed, "$[0].results", f"array<{_RAW_ITEM}>"),
+        F.when(answer.isNotNull() & answer["results"].isNull(), F.array()),
     )
+    return _let(F.transform(results, _checked_item), judged)
 
 
 def decode_series(status: Column, body: Column) -> Column:
@@ -106,16 +107,15 @@ def decode_series(status: Column, body: Column) -> Column:
 
     The verdict is ``no_answer``, ``http_error``, ``bad_json``, ``bad_shape`` or ``good``. The
     items are empty if the answer has no ``results``, and null if it can't be read that far.
-    A field of an item is null where it is absent or of another JSON type.
+    A field of an item is null where it is absent or of another JSON type, and
+    ``lacks_date`` is true only where its date is absent.
     """
-    return _let(
-        F.when(status == HTTP_OK, _whole_json(body)),
-        lambda answer: _let(
-            _decode_items(answer),
-            lambda items: F.struct(
-                _verdict(status, answer, items).alias("verdict"), items.alias("items")
-            ),
-        ),
+    usual_items = F.from_json(body, f"results array<{_ITEM}>")["results"]
+    return (
+        F.when(status.isNull(), _series("no_answer"))
+        .when(status != HTTP_OK, _series("http_error"))
+        .when(body.rlike(_USUAL_SERIES), _series(GOOD, usual_items))
+        .otherwise(F.coalesce(_read_json(body, _checked_series), _series("bad_json")))
     )
 
 
@@ -124,10 +124,10 @@ def visitors_on_day(items: Column, day: Column) -> Column:
 
     It is null if the items can't be read up to that one. Those after it don't matter.
     """
-    stops = F.filter(items, lambda item: ~item["has_date"] | (item["date"] == date_key(day)))
+    stops = F.filter(items, lambda item: item["lacks_date"] | (item["date"] == date_key(day)))
     count = _let(
         F.get(stops, 0),
-        lambda stop: F.when(stop.isNull(), 0).when(stop["has_date"], stop["visitors"]),
+        lambda stop: F.when(stop.isNull(), 0).when(stop["date"].isNotNull(), stop["visitors"]),
     )
     return F.when(items.isNotNull(), count)
 

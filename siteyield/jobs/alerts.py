@@ -170,7 +170,8 @@ def run_alert_backfill(
         alerts = _find_alerts(warehouse, Period(due[0], due[-1]), rule)
         named = alerts.withColumn("report_name", _report_name_of_row())
         _write_reports(named.where(F.col("report_date").isin(*due)), folder, map(_report_name, due))
-    saved = csv_reports.read_csv(spark, [folder / _report_name(day) for day in days], _REPORT_SCHEMA)
+    reports = [folder / _report_name(day) for day in days]
+    saved = csv_reports.read_csv(spark, reports, _REPORT_SCHEMA)
     day = F.to_date(csv_reports.day_key_of_report(), "yyyyMMdd")
     return saved.withColumn("report_date", day).select(ALERT_COLUMNS)
 
@@ -194,8 +195,7 @@ def run_requested_alerts(
     alerts = materialize(requested_alerts(settings, costs, revenue, defaults))
     _write_reports(alerts, folder, [run.report_name for run in runs])
     digests = alert_digest(alerts.where("notify"), per=["run_id"])
-    attempt(
-        "writing the alert messages",
-        lambda: write_alert_outbox(digests, folder / OUTBOX, [run.run_id for run in runs], "run_id"),
-    )
+    run_ids = [run.run_id for run in runs]
+    announce = partial(write_alert_outbox, digests, folder / OUTBOX, run_ids, by="run_id")
+    attempt("writing the alert messages", announce)
     return round_alerts(alerts).select("run_id", *ALERT_COLUMNS, "notify")

@@ -34,7 +34,7 @@ def _land(answers: DataFrame, out: Location, table: str) -> None:
 def fetch_site_list(
     spark: SparkSession, service: LiveService, account_id: int, out: str
 ) -> DataFrame:
-    """Land the answer to one account's "list my sites", and return all such answers."""
+    """Land the answer to one account's "list my sites", and return all its answers so far."""
     folder = Location(spark, out)
     answer = small_frame(
         spark,
@@ -42,7 +42,7 @@ def fetch_site_list(
         "account_id bigint, fetched_at timestamp, http_status int, body string",
     )
     _land(answer, folder, SITE_LISTS)
-    return _landed(folder, SITE_LISTS)
+    return _landed(folder, SITE_LISTS).where(F.col("account_id") == account_id)
 
 
 def fetch_visitors(

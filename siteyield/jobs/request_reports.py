@@ -30,7 +30,8 @@ def stored_detail(warehouse: Warehouse, period: Period | None) -> DataFrame:
 def run_all_sites_report(warehouse: Warehouse, out: str, period: Period | None = None) -> Report:
     """Save the requests of every site and domain in a period, by default yesterday."""
     period = period or Period.of()
-    return publish_all_sites(stored_detail(warehouse, period), Location(warehouse.spark, out), period)
+    detail = stored_detail(warehouse, period)
+    return publish_all_sites(detail, Location(warehouse.spark, out), period)
 
 
 def publish_all_sites(detail: DataFrame, out: Location, period: Period) -> Report:

@@ -38,9 +38,12 @@ def site_and_day_effects(sites: DataFrame) -> DataFrame:
     # Sites that are present on the same days act on the factors like one site.
     patterns = (
         numbered.groupBy("site_id")
-        .agg(F.sort_array(F.collect_list("day_no")).alias("days"), F.sum("total_requests").alias("n"))
+        .agg(
+            F.sort_array(F.collect_list("day_no")).alias("days"),
+            F.sum("total_requests").alias("requests"),
+        )
         .groupBy("days")
-        .agg(F.sum("n").cast("double").alias("requests"))
+        .agg(F.sum("requests").cast("double").alias("requests"))
     )
     factors = _fit_day_factors(patterns, np.array([total for _, total in day_totals], dtype=float))
 

@@ -30,9 +30,10 @@ def expected_revenue(revenue: DataFrame, sites: DataFrame, known_until: date) ->
     rate = F.when(known, F.col("revenue") / F.col("total_requests"))
     site_rate = F.median(rate).over(Window.partitionBy("site_id"))
     market_rate = days.agg(or_zero(F.percentile_approx(rate, 0.5))).scalar()
+    expected = F.col("total_requests") * F.coalesce("site_rate", market_rate)
     return (
         days.withColumn("site_rate", site_rate)
         .where(~known)
-        .withColumn("expected_revenue", F.col("total_requests") * F.coalesce("site_rate", market_rate))
+        .withColumn("expected_revenue", expected)
         .drop("site_rate")
     )

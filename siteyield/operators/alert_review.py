@@ -168,10 +168,11 @@ def campaign_wasted_spend(
     costs: DataFrame, revenue: DataFrame, rule: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
     """The campaigns that spent on days when their site alerted, and how much of their spend."""
-    last_pulls = cost_with_revenue(
-        daily_cost(costs, rule.cost_divisor), daily_revenue(revenue, rule.revenue_divisor)
-    ).select(*SITE_DAY, F.col("cost_second").alias("snapshot_second"), is_alert(rule).alias("wasted"))
     pull = [*SITE_DAY, "snapshot_second"]
+    days = cost_with_revenue(
+        daily_cost(costs, rule.cost_divisor), daily_revenue(revenue, rule.revenue_divisor)
+    )
+    last_pulls = days.select(*SITE_DAY, "cost_second", is_alert(rule)).toDF(*pull, "wasted")
     campaign_days = (
         lookup_join(costs, last_pulls, pull, "inner")
         .groupBy(*pull, "campaign_id", "wasted")

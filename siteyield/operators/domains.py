@@ -9,7 +9,7 @@ from siteyield.functions.numbers import or_zero
 from siteyield.functions.text import fold_domain
 from siteyield.operators.filters import drop_site_zero
 from siteyield.operators.graph import connected_components
-from siteyield.operators.joins import lookup_join, union_all
+from siteyield.operators.joins import lookup_join
 from siteyield.operators.series import site_history
 from siteyield.operators.volume import domain_requests
 from siteyield.session import materialize
@@ -50,9 +50,10 @@ def domain_coverage(requests: DataFrame, listed: DataFrame) -> DataFrame:
     The traffic reports join exactly, so they lose the second kind.
     """
     in_warehouse, is_listed, domain = F.col("in_warehouse"), F.col("listed"), F.col("domain")
+    in_lists = listed.select("domain").distinct().withColumn("listed", F.lit(True))
     domains = materialize(
         domain_requests(requests, within=())
-        .join(listed.select("domain").distinct().withColumn("listed", F.lit(True)), "domain", "full")
+        .join(in_lists, "domain", "full")
         .select(
             "domain",
             F.col("total_requests").isNotNull().alias("in_warehouse"),

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.session import materialize
+
+# A million 64-bit ids take some tens of megabytes on each executor.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
@@ -29,3 +34,15 @@ def lookup_join(
     keyed = lookup.dropna(subset=list(keys)).withColumnsRenamed(theirs)
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(keyed, matching, how).drop(*theirs.values())
+
+
+def with_id_in(
+    rows: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """The rows whose id stands in ``ids``, a single integer column of the same name.
+
+    The ids are counted first. If they are few they go to the rows, which then need no shuffle.
+    """
+    ids = materialize(ids)
+    few = ids.count() <= max_broadcast
+    return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")

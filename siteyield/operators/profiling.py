@@ -60,9 +60,9 @@ def column_inventory(warehouse: Warehouse) -> DataFrame:
     return small_frame(
         warehouse.spark,
         (
-            (name, place, field.name, field.dataType.simpleString(), field.metadata.get("comment", ""))
+            (name, place, f.name, f.dataType.simpleString(), f.metadata.get("comment", ""))
             for name, schema in schemas.items()
-            for place, field in enumerate(schema or (), start=1)
+            for place, f in enumerate(schema or (), start=1)
         ),
         "table_name string, place int, column_name string, column_type string, "
         "column_comment string",
@@ -70,7 +70,7 @@ def column_inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def search_columns(inventory: DataFrame, keywords: Sequence[str] = (DEFAULT_KEYWORD,)) -> DataFrame:
-    """The inventory's columns whose names match a ``keyword``: a pattern in which case is ignored."""
+    """The columns whose names match a ``keyword``, a regular expression that ignores case."""
     asked = inventory.withColumn("keyword", F.explode(F.array_distinct(F.lit(list(keywords)))))
     return asked.where(F.rlike("column_name", F.concat(F.lit("(?iu)"), "keyword")))
 
@@ -125,10 +125,11 @@ def _typed_value(place: int, field: T.StructField) -> Column:
         used, value = "real", finite(value)
     else:
         used = "text"
-    return F.struct(
-        F.lit(place).alias("place"),
-        *((value if slot == used else F.lit(None)).cast(to).alias(slot) for slot, to in slots.items()),
+    filled = (
+        F.lit(value if slot == used else None).cast(slot_type).alias(slot)
+        for slot, slot_type in slots.items()
     )
+    return F.struct(F.lit(place).alias("place"), *filled)
 
 
 def column_profile(table_name: str, table: DataFrame) -> DataFrame:

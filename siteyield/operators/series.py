@@ -30,12 +30,13 @@ def fill_days(days: DataFrame, reach: int | None = None) -> DataFrame:
     else:
         until = F.least(before_next, F.date_add(day, reach))
     values = [name for name in days.columns if name not in SITE_DAY]
+    is_own_day = F.col("_day") == F.unix_date(day)
     return (
         days.withColumn("_until", until)
         .withColumn("_day", F.explode(F.sequence(F.unix_date(day), F.unix_date("_until"))))
         .select(
             "site_id",
             F.date_from_unix_date("_day").alias("report_date"),
-            *(F.when(F.col("_day") == F.unix_date(day), F.col(name)).alias(name) for name in values),
+            *(F.when(is_own_day, F.col(name)).alias(name) for name in values),
         )
     )

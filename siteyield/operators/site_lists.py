@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_instant
 from siteyield.functions.payloads import HTTP_OK, decode_site_list
+from siteyield.operators.joins import with_id_in
 from siteyield.operators.ranking import number_rows
 from siteyield.operators.responses import CALL_ORDER, latest_responses, with_decoded
+from siteyield.session import materialize
 from siteyield.settings import DEFAULT_ZONE
 
 _CALL = ["response_id", "account_id", "fetched_at"]
 
+# Accounts are asked daily, so nearly all have a good list within this many days.
+_RECENT_DAYS = 3
+
 
 def _decode(responses: DataFrame) -> DataFrame:
     domains = decode_site_list(F.col("http_status"), F.col("body"))
@@ -57,10 +62,17 @@ def current_site_list(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE)
     """The numbered domains that a report on ``day`` covers.
 
     They come from each account's latest good list up to the end of the next day, on which the
-    report runs. Later lists don't count, so a rerun covers the same domains.
+    report runs. Later lists don't count, so a rerun covers the same domains. Only the last few
+    days are decoded in full, and older lists just for the accounts that have no good one there.
     """
-    known = responses.where(F.col("fetched_at") < local_instant(F.date_add(F.lit(day), 2), zone))
-    return _numbered(latest_responses(_good_lists(known), ["account_id"]))
+    until, since = (local_instant(F.date_add(F.lit(day), n), zone) for n in (2, 2 - _RECENT_DAYS))
+    fetched = F.col("fetched_at")
+    recent = responses.where((fetched >= since) & (fetched < until))
+    fresh = materialize(latest_responses(_good_lists(recent), ["account_id"]))
+    older = responses.where(fetched < since)
+    quiet_accounts = older.select("account_id").distinct().join(fresh, "account_id", "left_anti")
+    stale = latest_responses(_good_lists(with_id_in(older, quiet_accounts)), ["account_id"])
+    return _numbered(fresh.unionByName(stale))
 
 
 def site_list_changes(responses: DataFrame) -> DataFrame:

@@ -11,21 +11,37 @@ from pyspark.sql import functions as F
 PER_DAY = ("report_date",)
 
 
-def extremes(count: str, name: str) -> list[Column]:
+def per_site_and_per_domain(rows: DataFrame, within: Sequence[str], **figures: Column) -> DataFrame:
+    """In one pass, a row for each group's distinct sites and one for each of its domains.
+
+    Only the rows of the domains have values for the aggregates in ``figures``. Summing up from
+    here is cheaper than asking for two distinct counts beside other aggregates.
+    """
+    of_domain = F.grouping("site_id") == 1
+    sets = [[*within, "site_id"], [*within, "domain"]]
+    return rows.groupingSets(sets, *within, "site_id", "domain").agg(
+        *(F.when(of_domain, figure).alias(name) for name, figure in figures.items())
+    )
+
+
+def extremes(name: str, largest: str, smallest: str | None = None) -> list[Column]:
     """Aggregates: ``max_domain``, ``max_<name>``, ``min_domain`` and ``min_<name>``.
 
-    Ties go to the lowest domain, and a null domain loses them.
+    They are taken over one column of counts, or over one for each end. Ties go to the lowest
+    domain, and a null domain loses them.
     """
+    smallest = smallest or largest
 
     def domain_of_least(value: Column) -> Column:
-        return F.min(F.struct(value, F.isnull("domain"), "domain"))["domain"]
+        ranked = F.when(value.isNotNull(), F.struct(value, F.isnull("domain"), "domain"))
+        return F.min(ranked)["domain"]
 
     return [
         # Flipping the bits reverses the order of integers and, unlike negation, can't overflow.
-        domain_of_least(F.bitwise_not(count)).alias("max_domain"),
-        F.max(count).alias(f"max_{name}"),
-        domain_of_least(F.col(count)).alias("min_domain"),
-        F.min(count).alias(f"min_{name}"),
+        domain_of_least(F.bitwise_not(largest)).alias("max_domain"),
+        F.max(largest).alias(f"max_{name}"),
+        domain_of_least(F.col(smallest)).alias("min_domain"),
+        F.min(smallest).alias(f"min_{name}"),
     ]
 
 

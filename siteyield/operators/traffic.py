@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siteyield.functions.numbers import or_zero, safe_ratio, sum_if
 from siteyield.operators.joins import lookup_join
+from siteyield.operators.summaries import PER_DAY, per_site_and_per_domain
 from siteyield.operators.visitors import DOMAIN_DAY
 from siteyield.operators.volume import DETAIL_SCHEMA
 
@@ -36,25 +37,19 @@ def traffic_summary(traffic: DataFrame) -> DataFrame:
 
     ``total_visitors`` counts a shared domain once per site, and ``visitors_once`` only once.
     """
-    by_site, by_domain = ["report_date", "site_id"], ["report_date", "domain"]
-    of_domain = F.col("of_domain")
+    figures = {
+        "n_unmatched": F.count_if(F.col("visitors").isNull()),
+        "total_requests": F.sum("total_requests"),
+        "total_visitors": F.sum("visitors"),
+        "visitors_once": F.max("visitors"),
+    }
     return (
-        traffic.groupingSets([by_site, by_domain], "report_date", "site_id", "domain")
-        .agg(
-            (F.grouping("site_id") == 1).alias("of_domain"),
-            F.count_if(F.col("visitors").isNull()).alias("n_unmatched"),
-            F.sum("total_requests").alias("total_requests"),
-            F.sum("visitors").alias("total_visitors"),
-            F.max("visitors").alias("visitors_once"),
-        )
-        .groupBy("report_date")
+        per_site_and_per_domain(traffic, PER_DAY, **figures)
+        .groupBy(*PER_DAY)
         .agg(
             F.count("site_id").alias("n_sites"),
             F.count("domain").alias("n_domains"),
-            *(
-                sum_if(of_domain, F.col(name)).alias(name)
-                for name in ("n_unmatched", "total_requests", "total_visitors", "visitors_once")
-            ),
+            *(or_zero(F.sum(name)).alias(name) for name in figures),
         )
     )
 

@@ -115,7 +115,7 @@ def newest_day_items(responses: DataFrame) -> DataFrame:
         .select("domain", *CALL_ORDER, "index", "item.*")
         .withColumn("report_date", parse_day(F.col("date")))
         .where(F.col("report_date").isNotNull())
-        .drop("has_date", "date")
+        .drop("lacks_date", "date")
     )
     return latest_responses(items, DOMAIN_DAY, tie_break=[-F.col("index")]).drop("index")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siteyield.operators.filters import for_sites, positive_requests
 from siteyield.operators.ranking import TOP, number_rows, top_places
-from siteyield.operators.summaries import PER_DAY, band_counts, extremes
+from siteyield.operators.summaries import PER_DAY, band_counts, extremes, per_site_and_per_domain
 from siteyield.sources.feeds import SITE_DAY
 from siteyield.sources.schemas import MEASURES, REQUESTS
 
@@ -111,13 +111,17 @@ def top_sites(detail: DataFrame, k: int = TOP, within: Sequence[str] = PER_DAY)
 
 def request_summary(detail: DataFrame, within: Sequence[str] = PER_DAY) -> DataFrame:
     """Headline figures of each day's detail, or of all of it if ``within`` is empty."""
-    return detail.groupBy(*within).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("site_id").alias("n_sites"),
-        F.count_distinct("domain").alias("n_domains"),
-        F.sum("total_requests").alias("total_requests"),
-        (F.sum("total_requests") / F.count("*")).alias("mean_per_row"),
-        *extremes("total_requests", "requests"),
+    total = F.col("total_requests")
+    parts = per_site_and_per_domain(
+        detail, within, n=F.count("*"), total=F.sum(total), high=F.max(total), low=F.min(total)
+    )
+    return parts.groupBy(*within).agg(
+        F.sum("n").alias("n_rows"),
+        F.count("site_id").alias("n_sites"),
+        F.count("domain").alias("n_domains"),
+        F.sum("total").alias("total_requests"),
+        (F.sum("total") / F.sum("n")).alias("mean_per_row"),
+        *extremes("requests", "high", "low"),
     )
 
 

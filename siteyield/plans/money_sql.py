@@ -77,7 +77,7 @@ GROUP BY feed, site_id, report_date
 INTRADAY_SPEND = f"""
 WITH {COST_ROWS}
 SELECT c.site_id, c.report_date, c.sec AS snapshot_second, c.total AS cost_so_far,
-       round(c.total - coalesce(p.total, 0), 6) AS spent,
+       round_even((c.total - coalesce(p.total, 0)) * 1e6, 0) / 1e6 AS spent,
        date_diff('second',
                  coalesce(p.sec, timezone('UTC', timezone({ZONE}, c.report_date::TIMESTAMP))),
                  c.sec) AS elapsed_seconds
@@ -100,7 +100,7 @@ SELECT site_id, report_date,
        coalesce(arg_max(total, sec) FILTER (delay <= 0), 0) AS closing_revenue,
        arg_max(total, sec) FILTER (delay > 0) AS final_revenue,
        (arg_max(delay, sec) FILTER (delay > 0))::INT AS days_later,
-       round(final_revenue - closing_revenue, 6) AS revision,
+       round_even((final_revenue - closing_revenue) * 1e6, 0) / 1e6 AS revision,
        (closing_revenue <= 1) <> (final_revenue <= 1) AS crossed_threshold
 FROM pulls
 GROUP BY site_id, report_date
@@ -117,7 +117,7 @@ GROUP BY ALL
 SITE_PROFIT_DAILY = f"""
 WITH {SITE_DAYS}
 SELECT site_id, report_date, has_cost_rows, has_revenue_rows, cost, revenue,
-       round(revenue - cost, 6) AS profit,
+       round_even((revenue - cost) * 1e6, 0) / 1e6 AS profit,
        CASE WHEN cost > 0 THEN revenue / cost END AS return_on_spend
 FROM site_days
 """

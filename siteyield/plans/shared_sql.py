@@ -11,7 +11,8 @@ from siteyield.settings import DEFAULT_ZONE
 ZONE = f"'{DEFAULT_ZONE}'"
 DAY = f"DATE '{REPORT_DAY}'"
 
-SHOWN_MONEY = "round_even(cost * 100, 0) / 100 AS cost, round_even(revenue * 1e6, 0) / 1e6 AS revenue"
+SHOWN_MONEY = """round_even(cost * 100, 0) / 100 AS cost,
+       round_even(revenue * 1e6, 0) / 1e6 AS revenue"""
 
 COST_ROWS = f"""
 cost_rows AS (
@@ -168,7 +169,8 @@ items AS (
 answers AS (
     SELECT bodies.*,
            coalesce(http_status = 200 AND json_type(doc) = 'OBJECT'
-                    AND coalesce(json_type(doc, '$.results'), 'ARRAY') = 'ARRAY', false) AS readable,
+                    AND coalesce(json_type(doc, '$.results'), 'ARRAY') = 'ARRAY',
+                    false) AS readable,
            readable AND coalesce(typed, true) AS good,
            CASE WHEN good THEN 'good'
                 WHEN http_status IS NULL THEN 'no_answer'

@@ -23,7 +23,7 @@ from siteyield.session import materialize, work_folder
 from siteyield.settings import Period
 from siteyield.sinks import csv_reports
 from siteyield.sources.feeds import SITE_DAY
-from siteyield.sources.schemas import ALERT_RUNS, COSTS, REQUESTS, VISITOR_RESPONSES
+from siteyield.sources.schemas import REQUESTS, VISITOR_RESPONSES
 from siteyield.sources.warehouse import ParquetWarehouse
 from siteyield.storage import Location
 
@@ -125,7 +125,7 @@ def select_sites(spark: SparkSession, data_dir: str, selection: str = "top10") -
 def site_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's largest and smallest row of request detail."""
     detail = volume.request_detail(ParquetWarehouse(spark, data_dir).read(REQUESTS))
-    return detail.groupBy("site_id").agg(*summaries.extremes("total_requests", "requests"))
+    return detail.groupBy("site_id").agg(*summaries.extremes("requests", "total_requests"))
 
 
 def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:

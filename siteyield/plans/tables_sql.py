@@ -17,7 +17,9 @@ FROM information_schema.columns
 WHERE table_name IN {tuple(SCHEMAS)}
 """
 
-_SIZES = _UNION.join(f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in SCHEMAS)
+_SIZES = _UNION.join(
+    f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in SCHEMAS
+)
 
 TABLE_ROW_COUNTS = f"""
 SELECT table_name, table_name IN {EXPECTED_TABLES} AS of_interest, n IS NOT NULL AS found,

@@ -51,7 +51,8 @@ WITH written AS (
     FROM ({TRAFFIC_REPORT})
     WHERE EXISTS (WITH {SITE_LISTS} SELECT * FROM listed)
 )
-SELECT report_name, CASE WHEN count(w.total_requests) > 0 THEN 'written' ELSE 'no_data' END AS status,
+SELECT report_name,
+       CASE WHEN count(w.total_requests) > 0 THEN 'written' ELSE 'no_data' END AS status,
        count(w.total_requests) AS n_rows, count(DISTINCT domain) AS n_domains,
        coalesce(sum(w.total_requests), 0)::BIGINT AS total_requests,
        coalesce(sum(visitors), 0)::BIGINT AS total_visitors
@@ -84,7 +85,8 @@ FROM good_lists
 SITE_LIST_CHANGES = f"""
 WITH {SITE_LISTS},
 pairs AS (
-    SELECT *, lag(domains) OVER (PARTITION BY account_id ORDER BY fetched_at, response_id) AS earlier
+    SELECT *,
+           lag(domains) OVER (PARTITION BY account_id ORDER BY fetched_at, response_id) AS earlier
     FROM good_lists
     QUALIFY earlier IS NOT NULL
 )

@@ -24,7 +24,7 @@ SIDE_TABLES_SUFFIX = ".tables"
 # Columns that have another heading in the files.
 _HEADINGS = {"report_date": "date"}
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def _writer(table: DataFrame) -> DataFrameWriter:
@@ -83,8 +83,8 @@ def write_many_csv(rows: DataFrame, out: Location, always: Iterable[str] = ()) -
 
 def money_as_text(alerts: DataFrame) -> DataFrame:
     """Rounded alerts with their money in fixed notation. Spark would write ``1.2E-4``."""
-    digits = {"cost": COST_DIGITS, "revenue": REVENUE_DIGITS}
-    return alerts.withColumns({name: F.format_string(f"%.{n}f", name) for name, n in digits.items()})
+    formats = {"cost": f"%.{COST_DIGITS}f", "revenue": f"%.{REVENUE_DIGITS}f"}
+    return alerts.withColumns({name: F.format_string(form, name) for name, form in formats.items()})
 
 
 def write_alert_csv(alerts: DataFrame, out: Location, name: str) -> None:
@@ -106,7 +106,7 @@ def read_csv(spark: SparkSession, reports: Sequence[Location], schema: str) -> D
     reader = spark.read.schema(StructType(in_file)).options(
         **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex
     )
-    name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     rows = reader.csv([str(report) for report in reports]).select("*", name)
     return rows.toDF(*declared.names, "report_name")
 

@@ -87,7 +87,10 @@ class StoredTable:
         return touched
 
     def unused_folders(self) -> list[str]:
-        """Folders that the last commit doesn't need. Those of earlier runs are the owner's to clear."""
+        """The folders that the last commit doesn't need.
+
+        A writer clears up after itself only. What earlier runs left is for the owner to remove.
+        """
         in_use = _folders_in(self._layout())
         return [f"{self._folder}/{name}" for name in self._folder.names() if name not in in_use]
 

@@ -134,8 +134,8 @@ class LiveService:
                     last_call = time.monotonic()
                     path = f"{TIME_SERIES_PATH}?{urlencode(query.url_parameters(domain))}"
                     rows.append((domain, datetime.now(UTC), *self._get(path)))
-                answers = pd.DataFrame(rows, columns=["domain", "fetched_at", "http_status", "body"])
-                yield answers.astype({"http_status": "Int32"})
+                columns = ["domain", "fetched_at", "http_status", "body"]
+                yield pd.DataFrame(rows, columns=columns).astype({"http_status": "Int32"})
 
         lanes = domains.select("domain").repartition(self.lanes)
         return lanes.mapInPandas(call_in_turn, _ANSWER_SCHEMA)

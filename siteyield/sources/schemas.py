@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,13 @@ SCHEMAS = {
 }
 
 
+def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
+    """Fail unless ``frame`` has all the columns."""
+    missing = [name for name in names if name not in frame.columns]
+    if missing:
+        raise SchemaMismatch(f"missing columns {missing}; the table has {frame.columns}")
+
+
 def conform(
     frame: DataFrame, schema: T.StructType, source_names: Mapping[str, str] = SOURCE_NAMES
 ) -> DataFrame:
@@ -104,12 +111,11 @@ def conform(
     A missing column fails at once. A value that its declared type can't hold fails the action
     that reads it, whether or not the session is in ANSI mode.
     """
-    stored = {field.name: field for field in frame.schema}
-    found = {name: stored.get(name) or stored.get(source_names.get(name)) for name in schema.names}
-    missing = [name for name, field in found.items() if field is None]
-    if missing:
-        raise SchemaMismatch(f"missing columns {missing}; the table has {frame.columns}")
-    return frame.select([_fit(found[field.name], field).alias(field.name) for field in schema])
+    lacking = set(schema.names) - set(frame.columns)
+    renames = {source: name for name, source in source_names.items() if name in lacking}
+    named = frame.withColumnsRenamed(renames)
+    require_columns(named, schema.names)
+    return named.select([_fit(named.schema[field.name], field) for field in schema])
 
 
 def _fit(stored: T.StructField, declared: T.StructField) -> Column:
@@ -117,7 +123,7 @@ def _fit(stored: T.StructField, declared: T.StructField) -> Column:
     if source == target:
         return value
     if (source, target) == (T.TimestampNTZType(), T.TimestampType()):
-        return utc_instant(value)
+        return utc_instant(value).alias(declared.name)
     converted = value.try_cast(target)
     fits = converted.isNotNull()
     if isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
@@ -125,4 +131,5 @@ def _fit(stored: T.StructField, declared: T.StructField) -> Column:
     complaint = F.concat(
         F.lit(f"{declared.name} must be {target.simpleString()}, found "), value.cast("string")
     )
-    return F.when(value.isNull() | fits, converted).otherwise(F.raise_error(complaint))
+    checked = F.when(value.isNull() | fits, converted).otherwise(F.raise_error(complaint))
+    return checked.alias(declared.name)

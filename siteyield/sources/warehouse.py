@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from siteyield.operators.filters import in_date_range, on_local_day
+from siteyield.session import small_frame
 from siteyield.settings import DEFAULT_ZONE, Period
 from siteyield.sources.feeds import cost_rows, revenue_rows
 from siteyield.sources.schemas import COSTS, FEEDS, REVENUE, SCHEMAS, VISITOR_RESPONSES, conform
@@ -52,14 +54,14 @@ class Warehouse(ABC):
 
         A period limits a feed to its days, and the visitor responses to calls that start in it.
         """
-        name, schema = self.stored_name(table), SCHEMAS[table]
+        stored, schema = self._scan_declared(table, period), SCHEMAS[table]
         if period is None:
-            return conform(self.scan_table(name), schema)
+            return conform(stored, schema)
         if table == VISITOR_RESPONSES:
-            return self.read(table).where(F.col("start_date").between(period.start, period.end))
+            starts_in_period = F.col("start_date").between(period.start, period.end)
+            return conform(stored, schema).where(starts_in_period)
         if table not in FEEDS:
             raise ValueError(f"{table} has no report days")
-        stored = self._scan_for_period(name, period)
         if table != COSTS:
             return in_date_range(conform(stored, schema), period.start, period.end)
         if "report_date" in stored.columns:
@@ -79,9 +81,9 @@ class Warehouse(ABC):
         """The revenue feed as snapshot rows."""
         return revenue_rows(self.read(REVENUE, period))
 
-    def _scan_for_period(self, name: str, period: Period) -> DataFrame:
-        """The whole table, split into tasks that suit a filter on ``period``."""
-        return self.scan_table(name)
+    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
+        """All of a declared table as it is stored, in tasks that suit a filter on ``period``."""
+        return self.scan_table(self.stored_name(table))
 
 
 class ParquetWarehouse(Warehouse):
@@ -109,6 +111,15 @@ class ParquetWarehouse(Warehouse):
     def scan_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._folder}/{name}{PARQUET_SUFFIX}")
 
+    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
+        try:
+            return super()._scan_declared(table, period)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder without files is an empty table, whereas a missing folder is an error.
+            return small_frame(self.spark, [], SCHEMAS[table].toDDL())
+
 
 class CatalogWarehouse(Warehouse):
     """A database in the session's catalog."""
@@ -132,7 +143,7 @@ class DatabaseWarehouse(Warehouse):
     """A live database behind JDBC. It is only ever sent SELECT statements.
 
     ``options`` go to Spark's JDBC reader and on to the connection (``driver``, ``user``,
-    ``password``, a read-only switch). A table is read over at most ``connections`` connections.
+    ``password``, a read-only switch). A period of a feed is read over ``connections`` of them.
     """
 
     def __init__(
@@ -159,11 +170,13 @@ class DatabaseWarehouse(Warehouse):
     def scan_table(self, name: str) -> DataFrame:
         return self._reader().load(dbtable=name)
 
-    def _scan_for_period(self, name: str, period: Period) -> DataFrame:
+    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
+        if period is None or table not in FEEDS:
+            return super()._scan_declared(table, period)
         # Slices of arrival time spread even the largest site over all connections. The first
         # and the last slice are open-ended, so the bounds lose no row.
         return self._reader().load(
-            dbtable=name,
+            dbtable=self.stored_name(table),
             partitionColumn="loaded_at",
             lowerBound=str(period.start),
             upperBound=str(period.end + _USUAL_ARRIVAL),

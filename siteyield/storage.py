@@ -11,8 +11,10 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 REPLACED = "_replaced"
@@ -25,14 +27,21 @@ class Location:
         if not path:
             raise ValueError("the path is not set")
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = str(path)
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -90,6 +99,7 @@ class Location:
 
         Partitions that are neither staged nor covered stay as they are.
         """
+        self.make_folder()
         partitions = staged.partitions(column)
         for value in {str(value) for value in covered} - partitions.keys():
             self.set_aside(f"{column}={value}")

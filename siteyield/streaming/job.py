@@ -9,12 +9,13 @@ has taken, so the batch that Spark repeats after a restart is applied once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siteyield.sources.schemas import SCHEMAS
+from siteyield.sources.schemas import SCHEMAS, require_columns
 from siteyield.sources.warehouse import PARQUET_SUFFIX
 from siteyield.storage import Location
 
@@ -41,14 +42,15 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_bytes_per_batch: int | None = None
+        self, inbox: str, every: str | None = None, max_files: Mapping[str, int] | None = None
     ) -> StreamingQuery:
-        """Follow the files that arrive under ``inbox/<table>.parquet``.
+        """Follow the files that arrive under ``inbox/<table>.parquet``, from the saved progress.
 
         The query looks for new files at an interval such as ``5 minutes``. Without one, it
-        takes what has arrived and stops.
+        takes what has arrived and stops. ``max_files`` limits a table's files per micro-batch.
         """
-        streams = (self._follow(inbox, table, max_bytes_per_batch) for table in self.sources)
+        folder, limits = Location(self.spark, inbox), max_files or {}
+        streams = (self._follow(folder, table, limits.get(table)) for table in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -58,13 +60,14 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Take in whatever has arrived since the last run."""
-        self.start(inbox).awaitTermination()
-
-    def _follow(self, inbox: str, table: str, max_bytes: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if max_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_bytes)
+    def _follow(self, inbox: Location, table: str, max_files: int | None) -> DataFrame:
+        files = inbox / (table + PARQUET_SUFFIX)
+        files.make_folder()
+        if files.names():
+            # Under a declared schema, a column that the files lack would just be null.
+            require_columns(self.spark.read.parquet(str(files)), SCHEMAS[table].names)
         # By default Spark skips files whose modification time is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{table}{PARQUET_SUFFIX}")
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(str(files))

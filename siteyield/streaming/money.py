@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteyield.functions.dates import SECONDS_PER_DAY, local_day, seconds_between
+from siteyield.functions.dates import SECONDS_PER_DAY, date_key, local_day, seconds_between
 from siteyield.functions.numbers import to_currency
 from siteyield.operators.alerts import ALERT_SCHEMA, low_revenue_alert, round_alerts
 from siteyield.operators.intraday import intraday_warnings
@@ -67,8 +67,8 @@ class RefreshAlerts(StreamJob):
         )
         reach = max(self._rule.lookback_days, 1)
         affected = _shifted(touched, range(reach))
-        costs, _ = _each_feed(self.snapshots.read(affected))
-        _, revenue = _each_feed(self.snapshots.read(_shifted(affected, range(1 - reach, 1))))
+        costs, revenue = _each_feed(self.snapshots.read(_shifted(affected, range(1 - reach, 1))))
+        costs = costs.where(date_key(F.col("report_date")).isin(sorted(affected)))
         alerts = round_alerts(low_revenue_alert(costs, revenue, self._rule))
         self.alerts.replace(batch, alerts, affected)
 
@@ -168,7 +168,8 @@ class CostFeedSilences(StreamJob):
         # No silence fits into one UTC day, so a day's snapshots are one stretch.
         daily = rows.groupBy("bucket", "site_id", local_day("snapshot_second", "UTC").alias("day"))
         stretches = daily.agg(
-            F.min("snapshot_second").alias("first_seen"), F.max("snapshot_second").alias("last_seen")
+            F.min("snapshot_second").alias("first_seen"),
+            F.max("snapshot_second").alias("last_seen"),
         )
         self.stretches.merge(batch, stretches.drop("day"), _join_up)
 

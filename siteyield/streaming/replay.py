@@ -11,6 +11,7 @@ from siteyield.operators.batches import even_ranges
 from siteyield.operators.joins import union_all
 from siteyield.session import run_together
 from siteyield.sources.warehouse import PARQUET_SUFFIX, Warehouse
+from siteyield.storage import Location
 from siteyield.streaming.job import StreamJob
 
 
@@ -18,22 +19,26 @@ def _arrival(rows: DataFrame) -> str:
     return "loaded_at" if "loaded_at" in rows.columns else "fetched_at"
 
 
-def replay(job: StreamJob, warehouse: Warehouse, inbox: str, n_deliveries: int = 3) -> DataFrame:
-    """Deliver the job's tables to a new ``inbox`` in order of arrival, and return its result.
+def replay(job: StreamJob, warehouse: Warehouse, inbox: str, n_batches: int = 3) -> DataFrame:
+    """Deliver the job's tables to an empty ``inbox`` in order of arrival, and run the job on it.
 
-    The job is started from its saved progress after each delivery.
+    It takes them in about ``n_batches`` micro-batches. Returns the job's result.
     """
+    folder = Location(job.spark, inbox)
+    if folder.names():
+        raise ValueError(f"{inbox} is not empty, so rows could be delivered twice")
     tables = {table: warehouse.read(table) for table in job.sources}
-    arrivals = union_all(
-        rows.select(F.unix_micros(_arrival(rows)).alias("micros")) for rows in tables.values()
-    )
-
-    def deliver(table: str, first: int, last: int) -> None:
-        rows = tables[table]
-        due = F.col(_arrival(rows)).between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
-        rows.where(due).write.mode("append").parquet(f"{inbox}/{table}{PARQUET_SUFFIX}")
-
-    for first, last in even_ranges(arrivals, n_deliveries):
-        run_together(job.spark, [partial(deliver, table, first, last) for table in tables])
-        job.catch_up(inbox)
+    arrivals = union_all(rows.select(_arrival(rows)).toDF("time") for rows in tables.values())
+    spans = even_ranges(arrivals.select(F.unix_micros("time").alias("micros")), n_batches)
+
+    def deliver(table: str, rows: DataFrame) -> tuple[str, int]:
+        files = folder / (table + PARQUET_SUFFIX)
+        for span in spans:
+            due = F.col(_arrival(rows)).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+            rows.where(due).write.mode("append").parquet(str(files))
+        return table, max(len(files.names()) // len(spans), 1)
+
+    if spans:
+        files_per_span = run_together(job.spark, [partial(deliver, *t) for t in tables.items()])
+        job.start(inbox, max_files=dict(files_per_span)).awaitTermination()
     return job.result()
