@@ -179,7 +179,10 @@ def run_alert_backfill(
 def run_requested_alerts(
     warehouse: Warehouse, out: str, defaults: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Serve every row of the table of runs: a report for each, and a message where one is due."""
+    """Serve every row of the table of runs: a report for each, and a message where one is due.
+
+    That table has a few rows a day whatever the size of the feeds, so its keys are collected.
+    """
     spark = warehouse.spark
     folder = Location(spark, out) / RUNS
     settings = run_settings(warehouse.read(ALERT_RUNS), defaults).withColumn(

@@ -8,6 +8,7 @@ from siteyield.operators.domains import site_domain_history
 from siteyield.operators.estimates import SKETCH_SCHEMA, active_counts, daily_sketches
 from siteyield.operators.volume import request_detail
 from siteyield.settings import Period
+from siteyield.sinks.parquet import write_table
 from siteyield.sources.schemas import REQUESTS, REVENUE
 from siteyield.sources.warehouse import Warehouse
 from siteyield.storage import Location
@@ -16,17 +17,10 @@ DOMAIN_HISTORY = "site_domain_history.parquet"
 DAILY_SKETCHES = "daily_sketches.parquet"
 
 
-def _replace_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
-    with folder.staging() as staging:
-        rows.write.parquet(str(staging / name))
-        folder.publish(staging / name, name)
-    return folder.spark.read.schema(rows.schema).parquet(str(folder / name))
-
-
 def run_domain_history(warehouse: Warehouse, out: str) -> DataFrame:
     """Rebuild the dated history of each site's main domain, and return the stored table."""
     history = site_domain_history(request_detail(warehouse.read(REQUESTS)))
-    return _replace_table(history, Location(warehouse.spark, out), DOMAIN_HISTORY)
+    return write_table(history, Location(warehouse.spark, out), DOMAIN_HISTORY)
 
 
 def run_active_counts(warehouse: Warehouse, out: str, period: Period | None = None) -> DataFrame:
@@ -40,4 +34,4 @@ def run_active_counts(warehouse: Warehouse, out: str, period: Period | None = No
         earlier = warehouse.spark.read.schema(SKETCH_SCHEMA).parquet(str(folder / DAILY_SKETCHES))
         outside = ~earlier["report_date"].between(period.start, period.end)
         sketches = sketches.unionByName(earlier.where(outside)).hint("rebalance")
-    return active_counts(_replace_table(sketches, folder, DAILY_SKETCHES))
+    return active_counts(write_table(sketches, folder, DAILY_SKETCHES))

@@ -39,7 +39,7 @@ def publish_all_sites(detail: DataFrame, out: Location, period: Period) -> Repor
     name = f"{ALL_SITES_REPORT}_{period.key}"
     totals = volume.request_totals(detail)
     side_tables = {
-        "totals": totals,
+        "totals": totals.orderBy(volume.busiest_first()),
         "top_pairs": volume.top_site_domains(totals, within=()),
         "summary": volume.request_summary(detail, within=()),
         "bands": volume.request_bands(totals, within=()),

@@ -37,11 +37,11 @@ def stored_site_list(warehouse: Warehouse, day: date) -> DataFrame:
 
 def run_site_list(warehouse: Warehouse, out: str) -> DataFrame:
     """Decode all site lists, and save a report on the answers that had to be rejected."""
-    responses = warehouse.read(SITE_LISTS)
-    rejected = site_lists.rejected_site_lists(responses)
+    lists = materialize(site_lists.decode_site_lists(warehouse.read(SITE_LISTS)).distinct())
+    rejected = site_lists.rejected_site_lists(lists)
     write_csv(rejected, Location(warehouse.spark, out), REJECTED_SITE_LISTS)
     log.info("rejected site lists are reported in %s/%s", out, REJECTED_SITE_LISTS)
-    return site_lists.site_list(responses)
+    return site_lists.site_list(lists)
 
 
 def run_visitors_report(warehouse: Warehouse, out: str, day: date | None = None) -> Report:

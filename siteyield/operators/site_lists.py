@@ -21,41 +21,37 @@ _CALL = ["response_id", "account_id", "fetched_at"]
 _RECENT_DAYS = 3
 
 
-def _decode(responses: DataFrame) -> DataFrame:
+def decode_site_lists(responses: DataFrame) -> DataFrame:
+    """Each answer's call, ``http_status`` and ``domains``, which are null unless it is good."""
     domains = decode_site_list(F.col("http_status"), F.col("body"))
-    return with_decoded(responses, F.struct(domains.alias("domains")))
+    decoded = with_decoded(responses, F.struct(domains.alias("domains")))
+    return decoded.select(*_CALL, "http_status", "domains")
 
 
 def _good_lists(responses: DataFrame) -> DataFrame:
-    return _decode(responses).where(F.col("domains").isNotNull()).select(*_CALL, "domains")
+    return decode_site_lists(responses).where(F.col("domains").isNotNull()).drop("http_status")
 
 
-def _numbered(lists: DataFrame) -> DataFrame:
-    return lists.select(*_CALL, F.posexplode("domains").alias("place", "domain")).withColumn(
-        "place", F.col("place") + 1
-    )
-
-
-def site_list(responses: DataFrame) -> DataFrame:
-    """Each ``domain`` of each good list, with its ``place`` from 1."""
-    return _numbered(_good_lists(responses).distinct())
+def site_list(lists: DataFrame) -> DataFrame:
+    """Each ``domain`` of the decoded lists, with its ``place`` from 1."""
+    entries = lists.select(*_CALL, F.posexplode("domains").alias("place", "domain"))
+    return entries.withColumn("place", F.col("place") + 1)
 
 
-def listed_domains(responses: DataFrame) -> DataFrame:
-    """Each ``domain`` that ever stood in a good list."""
-    return _good_lists(responses).select(F.explode("domains").alias("domain")).distinct()
-
-
-def rejected_site_lists(responses: DataFrame) -> DataFrame:
-    """The answers that are no site list, with a ``verdict`` on why."""
+def rejected_site_lists(lists: DataFrame) -> DataFrame:
+    """The decoded answers that are no site list, with a ``verdict`` on why."""
     status = F.col("http_status")
     verdict = (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, "http_error")
         .otherwise("bad_body")
     )
-    rejected = _decode(responses).where(F.col("domains").isNull())
-    return rejected.select(*_CALL, "http_status", verdict.alias("verdict")).distinct()
+    return lists.where(F.col("domains").isNull()).select(*_CALL, status, verdict.alias("verdict"))
+
+
+def listed_domains(responses: DataFrame) -> DataFrame:
+    """Each ``domain`` that ever stood in a good list."""
+    return site_list(decode_site_lists(responses)).select("domain").distinct()
 
 
 def current_site_list(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -72,7 +68,7 @@ def current_site_list(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE)
     older = responses.where(fetched < since)
     quiet_accounts = older.select("account_id").distinct().join(fresh, "account_id", "left_anti")
     stale = latest_responses(_good_lists(with_id_in(older, quiet_accounts)), ["account_id"])
-    return _numbered(fresh.unionByName(stale))
+    return site_list(fresh.unionByName(stale))
 
 
 def site_list_changes(responses: DataFrame) -> DataFrame:

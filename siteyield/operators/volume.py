@@ -61,14 +61,15 @@ def request_totals(detail: DataFrame) -> DataFrame:
     )
 
 
-def _busiest_first() -> list[Column]:
+def busiest_first() -> list[Column]:
+    """The order of rankings: most requests, then the lower site, then the lower domain."""
     return [F.desc("total_requests"), F.asc_nulls_last("site_id"), F.asc_nulls_last("domain")]
 
 
 def order_requests(detail: DataFrame, by: str = "volume", within: Sequence[str] = ()) -> DataFrame:
     """The detail sorted by ``within``, and then by ``volume``, largest first, or by ``site``."""
     orders = {
-        "volume": [*_busiest_first(), "report_date"],
+        "volume": [*busiest_first(), "report_date"],
         "site": [F.asc_nulls_last(name) for name in DETAIL_KEY],
     }
     return detail.orderBy(*within, *orders[by])
@@ -76,12 +77,12 @@ def order_requests(detail: DataFrame, by: str = "volume", within: Sequence[str]
 
 def ranked_sites(totals: DataFrame) -> DataFrame:
     """All pairs of site and domain with their ``place`` by requests."""
-    return number_rows(totals, _busiest_first())
+    return number_rows(totals, busiest_first())
 
 
 def top_site_domains(pairs: DataFrame, k: int = TOP, within: Sequence[str] = PER_DAY) -> DataFrame:
     """The ``k`` busiest pairs of site and domain of each day, or of each group in ``within``."""
-    return top_places(pairs, _busiest_first(), k, within)
+    return top_places(pairs, busiest_first(), k, within)
 
 
 def top_site_detail(detail: DataFrame, k: int = TOP) -> DataFrame:
@@ -106,7 +107,7 @@ def site_totals(detail: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def top_sites(detail: DataFrame, k: int = TOP, within: Sequence[str] = PER_DAY) -> DataFrame:
     """The ``k`` busiest sites of each day, or of each group in ``within``."""
-    return top_places(site_totals(detail, within).drop("n_domains"), _busiest_first(), k, within)
+    return top_places(site_totals(detail, within).drop("n_domains"), busiest_first(), k, within)
 
 
 def request_summary(detail: DataFrame, within: Sequence[str] = PER_DAY) -> DataFrame:

@@ -2,76 +2,107 @@
 
 Spark's partition overwrite deletes a partition before it renames the new one into place, keeps
 stale rows where a partition becomes empty, and doesn't record which batch it wrote. So here
-each batch is written to a new folder, and takes effect when a small JSON commit, named after
-the batch, lists the folders that now hold each partition. A table has one writer at a time.
+each batch is written to a new folder, and takes effect when a small numbered JSON commit lists
+the folders that now hold each partition. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteyield.session import small_frame
+from siteyield.sinks.parquet import write_partitioned
 from siteyield.storage import Location, NewFolder
 
+# Numbered batches come in rising order, as those of a stream do. Named ones come in any order.
 BatchId = int | str
 
 # How many commits a reader may fall behind before the files of its version can go.
 KEPT_VERSIONS = 10
 
+# A partition that appends have spread over this many folders is gathered into one.
+MAX_FOLDERS_PER_PARTITION = 32
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    layout: dict[str, list[str]] = field(default_factory=dict)
+    last_number: int = -1
+    names: list[str] = field(default_factory=list)
+
+    def includes(self, batch: BatchId) -> bool:
+        return batch <= self.last_number if isinstance(batch, int) else batch in self.names
+
+    def followed_by(self, batch: BatchId, layout: dict[str, list[str]]) -> _Commit:
+        if isinstance(batch, int):
+            return _Commit(self.version + 1, layout, batch, self.names)
+        return _Commit(self.version + 1, layout, self.last_number, [*self.names, batch])
+
+    def folders(self) -> set[str]:
+        return {folder for folders in self.layout.values() for folder in folders}
+
 
 class StoredTable:
     """A table at ``folder`` whose partition column has few values, such as days, and no nulls."""
 
     def __init__(self, folder: Location, schema: str, partition_by: str = "report_date"):
         self._folder = folder
-        self._commits = folder / "_commits"
         self._schema = schema
         self._partition_by = partition_by
         self._last_use_of_own_folders: dict[NewFolder, int] = {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as of its last commit, or only some of its partitions."""
-        spark, root = self._folder.spark, str(self._folder)
         paths = [
-            f"{root}/{folder}/part={partition}"
-            for partition, folders in self._layout().items()
+            f"{self._folder}/{folder}/part={partition}"
+            for partition, folders in self._last_commit().layout.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
         if not paths:
-            return small_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*paths)
+            return small_frame(self._folder.spark, [], self._schema)
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
         return {str(row[0]) for row in rows.select(self._partition_by).distinct().collect()}
 
     def has_applied(self, batch: BatchId) -> bool:
-        return any(name.partition("-")[2] == f"{batch}.json" for name in self._commits.names())
-
-    def append(self, batch: BatchId, rows: DataFrame) -> None:
-        """Add rows, unless the batch was applied before."""
-        self.replace(batch, rows, partitions=())
+        """Whether the table has taken the batch."""
+        return self._last_commit().includes(batch)
 
     def replace(self, batch: BatchId, rows: DataFrame, partitions: Collection[str]) -> None:
         """Empty ``partitions`` and add rows in one step, unless the batch was applied before."""
-        if self.has_applied(batch):
+        last = self._last_commit()
+        if last.includes(batch):
             return
-        layout = {key: folders for key, folders in self._layout().items() if key not in partitions}
-        written = self._write(rows)
+        layout = {key: folders for key, folders in last.layout.items() if key not in partitions}
+        written = NewFolder(self._folder, "batch")
+        self._last_use_of_own_folders[written] = last.version
+        keyed = self._declared(rows).withColumn("part", F.col(self._partition_by))
+        write_partitioned(keyed, written, "part")
         for partition in written.partitions("part"):
-            layout.setdefault(partition, []).append(written.name)
-        version = len(self._commits.names())
-        draft = written / "_commit.json"
-        draft.write_text(json.dumps(layout))
-        draft.move_to(self._commits / f"{version:010d}-{batch}.json")
-        self._last_use_of_own_folders[written] = version
-        self._discard_own_unused_folders(layout, version)
+            layout[partition] = [*layout.get(partition, []), written.name]
+        commit, draft = last.followed_by(batch, layout), written / "_commit.json"
+        draft.write_text(json.dumps(asdict(commit)))
+        draft.move_to(self._commit_file(commit.version))
+        self._discard_own_unused_folders(commit)
+
+    def append(self, batch: BatchId, rows: DataFrame) -> None:
+        """Add rows, unless the batch was applied before."""
+        layout = self._last_commit().layout
+        scattered = {key for key in layout if len(layout[key]) >= MAX_FOLDERS_PER_PARTITION}
+        if scattered:
+            rows = self._declared(rows).unionByName(self.read(scattered))
+        self.replace(batch, rows, scattered)
 
     def merge(
         self, batch: BatchId, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -91,30 +122,34 @@ class StoredTable:
 
         A writer clears up after itself only. What earlier runs left is for the owner to remove.
         """
-        in_use = _folders_in(self._layout())
+        in_use = self._last_commit().folders()
         return [f"{self._folder}/{name}" for name in self._folder.names() if name not in in_use]
 
-    def _layout(self) -> dict[str, list[str]]:
-        commits = self._commits.names()
-        return json.loads((self._commits / commits[-1]).read_text()) if commits else {}
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self._schema))
+
+    def _commit_file(self, version: int) -> Location:
+        return self._folder / f"_commits/{version}.json"
 
-    def _write(self, rows: DataFrame) -> NewFolder:
-        folder = NewFolder(self._folder, "batch")
-        declared = rows.to(StructType.fromDDL(self._schema))
-        keyed = declared.withColumn("part", F.col(self._partition_by))
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        keyed.hint("rebalance", "part").write.partitionBy("part").parquet(str(folder))
-        return folder
+    def _last_commit(self) -> _Commit:
+        """Versions have no gaps, so the last one is found without listing them all."""
 
-    def _discard_own_unused_folders(self, layout: dict[str, list[str]], version: int) -> None:
-        in_use = _folders_in(layout)
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        if version == 0:
+            return _Commit()
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
+
+    def _discard_own_unused_folders(self, commit: _Commit) -> None:
+        in_use = commit.folders()
         for folder, last_use in list(self._last_use_of_own_folders.items()):
             if folder.name in in_use:
-                self._last_use_of_own_folders[folder] = version
-            elif version - last_use > KEPT_VERSIONS:
+                self._last_use_of_own_folders[folder] = commit.version
+            elif commit.version - last_use > KEPT_VERSIONS:
                 folder.discard()
                 del self._last_use_of_own_folders[folder]
-
-
-def _folders_in(layout: dict[str, list[str]]) -> set[str]:
-    return {folder for folders in layout.values() for folder in folders}

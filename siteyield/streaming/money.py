@@ -14,6 +14,7 @@ from siteyield.operators.intraday import intraday_warnings
 from siteyield.operators.joins import union_all
 from siteyield.operators.snapshots import last_snapshots, snapshot_totals
 from siteyield.settings import DEFAULT_RULE, AlertRule
+from siteyield.sinks.parquet import write_table
 from siteyield.sinks.stored_table import StoredTable
 from siteyield.sources.feeds import (
     SITE_DAY,
@@ -106,7 +107,10 @@ class IntradayWarnings(StreamJob):
 
 
 class LatestRevenue(StreamJob):
-    """Keeps each site's current revenue per day, and publishes each batch's rows in ``changes``."""
+    """Keeps each site's current revenue per day.
+
+    The site days that a micro-batch changed are published as Parquet in ``changes/batch=<n>``.
+    """
 
     sources = (REVENUE,)
 
@@ -114,12 +118,7 @@ class LatestRevenue(StreamJob):
         super().__init__(spark, out)
         self._rule = rule
         self.snapshots = StoredTable(self.out / "last_snapshots", SNAPSHOT_SCHEMA)
-        self.changes = StoredTable(
-            self.out / "changes",
-            "batch bigint, site_id bigint, report_date date, snapshot_second timestamp, "
-            "n_rows bigint, revenue double, n_superseded bigint",
-            partition_by="batch",
-        )
+        self.changes = self.out / "changes"
 
     def prepare(self, revenue: DataFrame) -> DataFrame:
         return revenue_rows(revenue).select(SNAPSHOT_COLUMNS)
@@ -128,7 +127,7 @@ class LatestRevenue(StreamJob):
         touched = self.snapshots.merge(batch, rows, last_snapshots)
         site_days = rows.select(SITE_DAY).distinct()
         changed = self.snapshots.read(touched).join(site_days, SITE_DAY, "left_semi")
-        self.changes.append(batch, self._in_currency(changed).withColumn("batch", F.lit(batch)))
+        write_table(self._in_currency(changed), self.changes, f"batch={batch}")
 
     def result(self) -> DataFrame:
         return self._in_currency(self.snapshots.read())

@@ -13,9 +13,6 @@ from pyspark.sql import SparkSession
 from siteyield import ParquetWarehouse, build_session
 from tests.tables import messy_tables, write_tables
 
-# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 # Each example runs Spark jobs, so there are few of them, and they are large.
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -35,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",

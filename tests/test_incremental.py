@@ -118,10 +118,22 @@ def test_each_batch_publishes_the_site_days_that_it_changed(spark, tmp_path, del
     job = money.LatestRevenue(spark, tmp_path / "out")
     deliver(job, ad_revenue=[revenue(1, 1e6), revenue(2, 1e6)])
     deliver(job, ad_revenue=[revenue(2, 2e6), revenue(2, 7e6, at("10:00"))])
-    changes = job.changes.read().select("batch", "site_id", "revenue", "n_superseded")
+    published = spark.read.parquet(str(job.changes))
+    changes = published.select("batch", "site_id", "revenue", "n_superseded")
     assert_rows(changes, [(0, 1, 1.0, 0), (0, 2, 1.0, 0), (1, 2, 3.0, 1)])
 
 
+def test_a_stop_before_changes_are_published_counts_nothing_twice(
+    spark, tmp_path, deliver, monkeypatch
+):
+    job = money.LatestRevenue(spark, tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(money, "write_table", Mock(side_effect=OSError))
+        deliver(job, ad_revenue=[revenue(1, 1e6)])
+    assert_rows(deliver(job).select("n_rows", "revenue"), [(1, 1.0)])
+    assert spark.read.parquet(str(job.changes)).count() == 1
+
+
 def test_late_snapshots_split_and_remove_a_silence(spark, tmp_path, deliver):
     def silent_days(*days):
         rows = [cost(1, 1.0, at() + timedelta(days=n)) for n in days]
@@ -147,11 +159,11 @@ def test_a_second_delivery_is_not_stored_again(spark, tmp_path, deliver):
     ("job_type", "last_table", "statement"),
     [
         (money.RefreshAlerts, "alerts", streams_sql.ALL_ALERTS),
-        (money.LatestRevenue, "changes", streams_sql.CURRENT_REVENUE),
+        (money.IntradayWarnings, "warnings", streams_sql.INTRADAY_WARNINGS),
         (calls.VisitorDecode, "quarantine", streams_sql.RESPONSE_VERDICTS),
         (calls.FetchHealth, "calls", streams_sql.FETCH_HEALTH),
     ],
-    ids=["alerts", "revenue", "decode", "health"],
+    ids=["alerts", "warnings", "decode", "health"],
 )
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(
     spark, messy_dir, tmp_path, job_type, last_table, statement

@@ -75,14 +75,23 @@ class TestStoredTable:
 
         return merge
 
-    def test_a_batch_counts_once_and_rewrites_only_its_partitions(self, open_table, add):
-        add(open_table(), 11, (1, 5), (2, 5))
+    @pytest.mark.parametrize(("first", "second"), [(0, 1), ("b", "a")])
+    def test_a_batch_counts_once_and_touches_only_its_days(self, open_table, add, first, second):
+        add(open_table(), first, (1, 5), (2, 5))
         untouched = open_table().read({"1"}).inputFiles()
-        for batch in (1, 1, 11):
+        for batch in (second, second, first):
             add(open_table(), batch, (2, 1), (3, 1))
         assert_rows(open_table().read(), [(1, 5), (2, 6), (3, 1)])
         assert open_table().read({"1"}).inputFiles() == untouched
 
+    def test_appends_are_gathered_into_few_files(self, spark, open_table, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+        table = open_table()
+        for batch in range(5):
+            table.append(batch, small_frame(spark, [(1, batch)], TABLE_SCHEMA))
+            assert len(table.read().inputFiles()) <= 2
+        assert_rows(table.read(), [(1, batch) for batch in range(5)])
+
     def test_a_replaced_partition_can_become_empty(self, open_table, add):
         table = open_table()
         add(table, 0, (1, 5), (2, 5))
