@@ -7,7 +7,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from siteyield.operators.site_lists import current_site_list
 from siteyield.operators.visitors import DAY_CALL, PERIOD_CALL
 from siteyield.plans.index import QUERIES
 from siteyield.session import attempt, build_session
-from siteyield.settings import AlertRule, Period, yesterday
+from siteyield.settings import DEFAULT_RULE, WEEK_LOOKBACK, AlertRule, Period, yesterday
 from siteyield.sinks.csv_reports import write_csv
 from siteyield.sources.analytics_service import CALLS_PER_SECOND, LiveService, VisitorQuery
 from siteyield.sources.warehouse import (
@@ -88,6 +88,7 @@ OPTIONS = {
     "--metrics": {"default": "visitors"},
     "--page": {"help": "ask about this page instead of the whole domain"},
     "--rate": {"type": float, "default": CALLS_PER_SECOND, "help": "calls per second"},
+    "--retry-failed": {**_SWITCH, "help": "call again where no call has succeeded yet"},
     "--expect": {"nargs": "*", "default": [], "help": "tables that should exist"},
     "--rows": {"type": int, "default": profiling.PREVIEW_ROWS},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -99,6 +100,7 @@ OPTIONS = {
 }
 
 PERIOD = ("--start", "--end")
+SERVICE = ("--url", "--account", "--rate")
 RULE = tuple("--" + field.name.replace("_", "-") for field in fields(AlertRule))
 
 Command = Callable[[Warehouse, Namespace], DataFrame | Report]
@@ -114,9 +116,9 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _rule(args: Namespace) -> AlertRule:
+def _rule(args: Namespace, defaults: AlertRule = DEFAULT_RULE) -> AlertRule:
     given = {field.name: getattr(args, field.name) for field in fields(AlertRule)}
-    return AlertRule(**{name: value for name, value in given.items() if value is not None})
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _period(args: Namespace) -> Period | None:
@@ -143,7 +145,8 @@ def _alert_runs(tables: Warehouse, args: Namespace) -> DataFrame:
 @_command("alert-backfill", "--out", *PERIOD, *RULE, "--resume")
 def _alert_backfill(tables: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the alert reports of a period (default: all days)."""
-    return alerts.run_alert_backfill(tables, args.out, _period(args), _rule(args), args.resume)
+    rule = _rule(args, WEEK_LOOKBACK)
+    return alerts.run_alert_backfill(tables, args.out, _period(args), rule, args.resume)
 
 
 @_command("alert-messages", "--out", *PERIOD, *RULE, "--destination", "--mentions")
@@ -245,7 +248,7 @@ def _active_counts(tables: Warehouse, args: Namespace) -> DataFrame:
     return derived_tables.run_active_counts(tables, args.out, _period(args))
 
 
-@_command("fetch", *PERIOD, "--url", "--account", "--select", "--metrics", "--page", "--rate")
+@_command("fetch", *PERIOD, *SERVICE, "--select", "--metrics", "--page", "--retry-failed")
 def _fetch(tables: Warehouse, args: Namespace) -> DataFrame:
     """Call the analytics service (default: about yesterday) and land its answers in --data."""
     service = LiveService(args.url, os.environ.get(TOKEN_VARIABLE, ""), args.rate)
@@ -257,7 +260,7 @@ def _fetch(tables: Warehouse, args: Namespace) -> DataFrame:
         raise RuntimeError("the service lists no site; check the URL and the token")
     for kind in (DAY_CALL, PERIOD_CALL) if period.start == period.end else (PERIOD_CALL,):
         query = VisitorQuery(period, kind, args.metrics, args.page)
-        landed = fetch.fetch_visitors(sites, service, query, args.data)
+        landed = fetch.fetch_visitors(sites, service, query, args.data, args.retry_failed)
     return landed.groupBy("http_status").count()
 
 

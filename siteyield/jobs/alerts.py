@@ -28,7 +28,7 @@ from siteyield.operators.joins import union_all
 from siteyield.operators.messages import alert_digest
 from siteyield.operators.ranking import TOP
 from siteyield.session import attempt, materialize, run_together
-from siteyield.settings import DEFAULT_RULE, AlertRule, Period, yesterday
+from siteyield.settings import DEFAULT_RULE, WEEK_LOOKBACK, AlertRule, Period, yesterday
 from siteyield.sinks import csv_reports
 from siteyield.sinks.outbox import read_outbox, write_alert_outbox
 from siteyield.sources.schemas import ALERT_RUNS
@@ -149,7 +149,7 @@ def run_alert_backfill(
     warehouse: Warehouse,
     out: str,
     period: Period | None = None,
-    rule: AlertRule = DEFAULT_RULE,
+    rule: AlertRule = WEEK_LOOKBACK,
     resume: bool = False,
     days_per_pass: int = 92,
 ) -> DataFrame:

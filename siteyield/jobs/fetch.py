@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteyield.functions.payloads import HTTP_OK
 from siteyield.session import materialize, small_frame
 from siteyield.sources.analytics_service import AnalyticsService, LiveService, VisitorQuery
 from siteyield.sources.schemas import SCHEMAS, SITE_LISTS, VISITOR_RESPONSES
@@ -46,15 +47,21 @@ def fetch_site_list(
 
 
 def fetch_visitors(
-    sites: DataFrame, service: AnalyticsService, query: VisitorQuery, out: str
+    sites: DataFrame,
+    service: AnalyticsService,
+    query: VisitorQuery,
+    out: str,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Ask once about each domain in ``sites``, and return the landed answers to the query.
 
-    Domains that have an answer, even a failed one, are not called again. Calls go out in waves
-    that land one by one, so a run that is stopped loses one wave at most.
+    Domains that have an answer are not called again, unless it failed and ``retry_failed`` is
+    set. Calls go out in waves that land one by one, so a stopped run loses one wave at most.
     """
     folder = Location(sites.sparkSession, out)
     answered = query.answers_in(_landed(folder, VISITOR_RESPONSES))
+    if retry_failed:
+        answered = answered.where(F.col("http_status") == HTTP_OK)
     due = materialize(sites.select("domain").distinct().join(answered, "domain", "left_anti"))
     n_due = due.count()
     n_waves = math.ceil(n_due / service.calls_per_wave) if service.calls_per_wave else min(n_due, 1)

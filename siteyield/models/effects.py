@@ -20,6 +20,7 @@ from siteyield.session import materialize, small_frame
 
 # Newton's method squares its error, so a step this small leaves one of about 1e-10.
 _LAST_STEP = 1e-5
+_SUMMATION_NOISE = 1e-14
 _MAX_PASSES = 200
 
 
@@ -62,7 +63,10 @@ def _fit_day_factors(patterns: DataFrame, day_totals: np.ndarray) -> np.ndarray:
     patterns = materialize(patterns)
     for _ in range(_MAX_PASSES):
         coupling = _day_coupling(patterns, np.exp(log_factors))
-        step = _newton_step(coupling, day_totals)
+        shortfall = day_totals - coupling.sum(axis=1)
+        if np.all(np.abs(shortfall) <= _SUMMATION_NOISE * day_totals):
+            return np.exp(log_factors)
+        step = _newton_step(coupling, shortfall)
         size = np.ptp(step)
         if size < _LAST_STEP:
             return np.exp(log_factors + step)
@@ -101,8 +105,8 @@ def _day_coupling(patterns: DataFrame, factors: np.ndarray) -> np.ndarray:
     return coupling
 
 
-def _newton_step(coupling: np.ndarray, day_totals: np.ndarray) -> np.ndarray:
-    shortfall = day_totals - coupling.sum(axis=1)
+def _newton_step(coupling: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
+    """The change of the factors' logarithms that should make up each day's shortfall."""
     between = coupling - np.diag(np.diag(coupling))
     weight = between.sum(axis=1)
     curvature = np.diag(weight) - between

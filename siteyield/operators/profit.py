@@ -19,6 +19,7 @@ from siteyield.operators.filters import positive_requests
 from siteyield.operators.joins import lookup_join, union_all
 from siteyield.operators.snapshots import daily_cost, daily_revenue, latest_snapshot, site_days
 from siteyield.operators.visitors import DOMAIN_DAY
+from siteyield.session import materialize
 from siteyield.settings import DEFAULT_RULE, REVENUE_DIVISOR, AlertRule
 from siteyield.sources.feeds import SITE_DAY
 from siteyield.sources.schemas import MEASURES, REQUESTS
@@ -88,7 +89,7 @@ def site_unit_economics(
     parts = [
         daily_cost(costs, rule.cost_divisor).select("site_id", "cost"),
         daily_revenue(revenue, rule.revenue_divisor).select("site_id", "revenue"),
-        _visitor_shares(detail.where(F.col("site_id").isNotNull()), visitors),
+        _visitor_shares(materialize(detail.where(F.col("site_id").isNotNull())), visitors),
     ]
     measures = ("cost", "revenue", "total_requests", "visitors")
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siteyield.jobs import alerts as jobs
 from siteyield.operators import alert_review, diagnostics
 from siteyield.operators.filters import in_date_range
-from siteyield.plans.defaults import DESTINATION, HISTORY, REPORT_DAY, WEEK_LOOKBACK
+from siteyield.plans.defaults import DESTINATION, HISTORY, REPORT_DAY
 from siteyield.session import work_folder
 from siteyield.settings import Period
 from siteyield.sources.schemas import REQUESTS
@@ -49,7 +49,7 @@ def requested_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all days, labelled from a week's lookback, as read back from their reports."""
     tables, out = ParquetWarehouse(spark, data_dir), work_folder(spark, "backfill")
-    return jobs.run_alert_backfill(tables, out, rule=WEEK_LOOKBACK)
+    return jobs.run_alert_backfill(tables, out)
 
 
 def spend_without_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from siteyield.operators import (
     visitors,
     volume,
 )
-from siteyield.plans.defaults import LAST_30_DAYS, REPORT_DAY, WEEK_LOOKBACK
+from siteyield.plans.defaults import LAST_30_DAYS, REPORT_DAY
 from siteyield.session import materialize, work_folder
-from siteyield.settings import Period
+from siteyield.settings import WEEK_LOOKBACK, Period
 from siteyield.sinks import csv_reports
 from siteyield.sources.feeds import SITE_DAY
 from siteyield.sources.schemas import REQUESTS, VISITOR_RESPONSES

@@ -14,6 +14,9 @@ from siteyield.sources.warehouse import PARQUET_SUFFIX, Warehouse
 from siteyield.storage import Location
 from siteyield.streaming.job import StreamJob
 
+# A task reads whole row groups, so small ones let a micro-batch spread over many tasks.
+_ROW_GROUP = 250_000
+
 
 def _arrival(rows: DataFrame) -> str:
     return "loaded_at" if "loaded_at" in rows.columns else "fetched_at"
@@ -35,7 +38,8 @@ def replay(job: StreamJob, warehouse: Warehouse, inbox: str, n_batches: int = 3)
         files = folder / (table + PARQUET_SUFFIX)
         for span in spans:
             due = F.col(_arrival(rows)).between(*(F.timestamp_micros(F.lit(end)) for end in span))
-            rows.where(due).write.mode("append").parquet(str(files))
+            writer = rows.where(due).write.option("parquet.block.row.count.limit", _ROW_GROUP)
+            writer.mode("append").parquet(str(files))
         return table, max(len(files.names()) // len(spans), 1)
 
     if spans:

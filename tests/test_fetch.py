@@ -2,14 +2,15 @@
 
 import io
 import json
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from siteyield import ParquetWarehouse, Period
+from siteyield import ParquetWarehouse, Period, cli
 from siteyield.jobs.fetch import fetch_site_list, fetch_visitors
-from siteyield.operators.site_lists import site_list
+from siteyield.operators.site_lists import decode_site_lists
 from siteyield.session import small_frame
 from siteyield.sources import analytics_service
 from siteyield.sources.analytics_service import LiveService, RecordedService, VisitorQuery
@@ -91,9 +92,31 @@ def test_a_restart_calls_only_the_domains_that_have_not_landed(spark, warehouse,
     assert_rows(landed, [(names[0], None), *((name, name) for name in names[1:])])
 
 
+def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
+    def fetch(status, **options):
+        recording = [answer("a", "{}"), answer("b", "{}", http_status=status)]
+        service = RecordedService(warehouse(visitor_responses=recording).read(VISITOR_RESPONSES))
+        query = VisitorQuery(Period.of(DAY))
+        landed = fetch_visitors(domains(spark, "a", "b"), service, query, tmp_path, **options)
+        return landed.select("domain", "http_status")
+
+    fetch(401)
+    assert_rows(fetch(200), [("a", 200), ("b", 401)])
+    assert_rows(fetch(200, retry_failed=True), [("a", 200), ("b", 401), ("b", 200)])
+
+
+def test_the_command_makes_both_calls_that_the_daily_reports_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
+    monkeypatch.setattr(cli, "LiveService", partial(LiveService, transport=echo))
+    assert cli.main(["fetch", "--data", str(tmp_path), "--url", URL, "--start", str(DAY)]) == 0
+    landed = ParquetWarehouse(spark, tmp_path).read(VISITOR_RESPONSES, Period.of(DAY))
+    asked = landed.selectExpr("period_kind", "get_json_object(body, '$.date')")
+    assert_rows(asked, [("day", "2024-01-15"), ("custom", "2024-01-15,2024-01-15")])
+
+
 def test_a_site_list_lands_where_the_reports_read_it(spark, tmp_path):
     lists = fetch_site_list(spark, LiveService(URL, TOKEN, transport=echo), 7, tmp_path)
-    assert_rows(site_list(lists).select("account_id", "place", "domain"), [(7, 1, "a.example")])
+    assert_rows(decode_site_lists(lists).select("account_id", "domains"), [(7, ["a.example"])])
 
 
 def test_an_http_error_is_an_answer(monkeypatch):
