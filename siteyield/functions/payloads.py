@@ -90,7 +90,7 @@ def _checked_item(item: Column) -> Column:
 
 
 def _checked_series(parsed: Column) -> Column:
-    def judged(items: Column) -> Column:
+    def with_verdict(items: Column) -> Column:
         typed = F.forall(items, lambda one: one["date"].isNotNull() & one["visitors"].isNotNull())
         return _series(F.when(typed, GOOD).otherwise("bad_shape"), items)
 
@@ -99,7 +99,7 @@ def _checked_series(parsed: Column) -> Column:
         F.try_variant_get(parsed, "$[0].results", f"array<{_RAW_ITEM}>"),
         F.when(answer.isNotNull() & answer["results"].isNull(), F.array()),
     )
-    return _let(F.transform(results, _checked_item), judged)
+    return _let(F.transform(results, _checked_item), with_verdict)
 
 
 def decode_series(status: Column, body: Column) -> Column:

@@ -16,7 +16,7 @@ from siteyield.operators.snapshots import snapshot_totals
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sources.feeds import SITE_DAY
 
-# Before this local hour, too little of the day has passed to judge its revenue.
+# Before this local hour, too little of the day has passed to expect any revenue.
 WARNING_HOUR = 12
 
 

@@ -25,22 +25,19 @@ DEFAULT_KEYWORD = "request"
 PREVIEW_ROWS = 5
 
 
-def _inspect_tables(
-    warehouse: Warehouse, inspect: Callable[[DataFrame], Fact]
-) -> dict[str, Fact | None]:
+def _inspect_tables(warehouse: Warehouse, inspect: Callable[[str], Fact]) -> dict[str, Fact | None]:
     """What ``inspect`` finds for each table. An unreadable one is logged and has None."""
-
-    def inspect_table(name: str) -> Fact | None:
-        return attempt(f"reading table {name}", lambda: inspect(warehouse.scan_table(name)))
-
     names = warehouse.table_names()
-    facts = run_together(warehouse.spark, (partial(inspect_table, name) for name in names))
-    return dict(zip(names, facts, strict=True))
+    attempts = (partial(attempt, f"reading table {name}", partial(inspect, name)) for name in names)
+    return dict(zip(names, run_together(warehouse.spark, attempts), strict=True))
 
 
 def table_row_counts(warehouse: Warehouse, of_interest: Collection[str] = ()) -> DataFrame:
     """The size of every table. A table that is expected but missing, or unreadable, has none."""
-    sizes = _inspect_tables(warehouse, lambda table: (len(table.columns), table.count()))
+    sizes = _inspect_tables(
+        warehouse,
+        lambda name: (len(warehouse.scan_table(name).columns), warehouse.count_rows(name)),
+    )
     missing = sorted(set(of_interest) - sizes.keys())
     if missing:
         log.warning("expected tables are missing: %s", ", ".join(missing))
@@ -56,7 +53,7 @@ def table_row_counts(warehouse: Warehouse, of_interest: Collection[str] = ()) ->
 
 def column_inventory(warehouse: Warehouse) -> DataFrame:
     """The place, name, type and comment of every column of every readable table."""
-    schemas = _inspect_tables(warehouse, lambda table: table.schema)
+    schemas = _inspect_tables(warehouse, lambda name: warehouse.scan_table(name).schema)
     return small_frame(
         warehouse.spark,
         (

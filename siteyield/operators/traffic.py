@@ -80,7 +80,7 @@ def traffic_ratio_outliers(
     """The days on which a domain's requests per visitor are ``factor`` times off its median.
 
     ``domains`` is ``volume.domain_requests``. A high ratio points to bots, a low one to broken
-    ad tags. Days with few visitors and domains with few days are too noisy to judge.
+    ad tags. Days with few visitors and domains with few days are too noisy to use.
     """
     ratio, usual = F.col("requests_per_visitor"), F.col("usual_ratio")
     its_days = Window.partitionBy("domain")

@@ -34,17 +34,31 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+MIN_CLUSTER_PARTITIONS = 2_048
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session tuned for the jobs. Without ``master``, ``spark-submit`` decides where it runs.
+
+    Unless the number of shuffle partitions is set, a cluster gets plenty: adaptive execution
+    merges partitions that turn out small, but never divides those of an aggregation.
+    """
     conf = SparkConf().setAll(list((SESSION_SETTINGS | (settings or {})).items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.appName("siteyield").config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName("siteyield").config(conf=conf).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = cores if _on_one_machine(spark) else max(4 * cores, MIN_CLUSTER_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return spark
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -55,7 +69,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and not _on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="siteyield-"))
     return context.getCheckpointDir()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,19 @@ FEEDS = tuple(MEASURES)
 # What the source systems call two of the columns. Either name is accepted.
 SOURCE_NAMES = {"snapshot_ts": "timestamp", "report_date": "date"}
 
+# Columns that the daily alert and reports can do without. A job that needs one fails without it.
+OPTIONAL_COLUMNS = frozenset(
+    {
+        "ad_unit_id",
+        "impressions",
+        "campaign_id",
+        "campaign_name",
+        "metrics_clicks",
+        "device_category",
+        "loaded_at",
+    }
+)
+
 
 def _struct(**columns: type[T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind()) for name, kind in columns.items()])
@@ -104,18 +117,22 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
 
 
 def conform(
-    frame: DataFrame, schema: T.StructType, source_names: Mapping[str, str] = SOURCE_NAMES
+    frame: DataFrame,
+    schema: T.StructType,
+    source_names: Mapping[str, str] = SOURCE_NAMES,
+    optional: Collection[str] = OPTIONAL_COLUMNS,
 ) -> DataFrame:
     """The declared columns of ``frame``, under their declared names and types.
 
-    A missing column fails at once. A value that its declared type can't hold fails the action
-    that reads it, whether or not the session is in ANSI mode.
+    A missing column fails at once, or is left out if it is optional. A value that its declared
+    type can't hold fails the action that reads it, whether or not the session is in ANSI mode.
     """
     lacking = set(schema.names) - set(frame.columns)
     renames = {source: name for name, source in source_names.items() if name in lacking}
     named = frame.withColumnsRenamed(renames)
-    require_columns(named, schema.names)
-    return named.select([_fit(named.schema[field.name], field) for field in schema])
+    require_columns(named, (name for name in schema.names if name not in optional))
+    present = [field for field in schema if field.name in named.columns]
+    return named.select([_fit(named.schema[field.name], field) for field in present])
 
 
 def _fit(stored: T.StructField, declared: T.StructField) -> Column:

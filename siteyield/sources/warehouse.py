@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siteyield.operators.filters import in_date_range, on_local_day
@@ -18,6 +18,7 @@ from siteyield.sources.schemas import COSTS, FEEDS, REVENUE, SCHEMAS, VISITOR_RE
 from siteyield.storage import Location
 
 PARQUET_SUFFIX = ".parquet"
+SUCCESS_MARKER = "_SUCCESS"
 
 # No two clocks on earth are further apart than this.
 _ZONE_SPREAD = timedelta(days=2)
@@ -25,6 +26,9 @@ _ZONE_SPREAD = timedelta(days=2)
 # Nearly all rows of a day are loaded within this time from its start.
 _USUAL_ARRIVAL = timedelta(days=2)
 
+# The columns by which a read from a database can be sliced, best first.
+_TIME_COLUMNS = ("loaded_at", "fetched_at", "snapshot_ts", "timestamp", "report_date", "date")
+
 
 class Warehouse(ABC):
     """A set of tables.
@@ -45,6 +49,10 @@ class Warehouse(ABC):
     def scan_table(self, name: str) -> DataFrame:
         """Any table, as it is stored."""
 
+    def count_rows(self, name: str) -> int:
+        """The exact number of rows of any table."""
+        return self.scan_table(name).count()
+
     def stored_name(self, table: str) -> str:
         """What this warehouse calls one of the declared tables."""
         return self._stored_names.get(table, table)
@@ -115,9 +123,10 @@ class ParquetWarehouse(Warehouse):
         try:
             return super()._scan_declared(table, period)
         except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            # A folder without data is an empty table only if its load says that it finished.
+            marker = self._folder / f"{self.stored_name(table)}{PARQUET_SUFFIX}/{SUCCESS_MARKER}"
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not marker.exists():
                 raise
-            # A folder without files is an empty table, whereas a missing folder is an error.
             return small_frame(self.spark, [], SCHEMAS[table].toDDL())
 
 
@@ -142,8 +151,9 @@ class CatalogWarehouse(Warehouse):
 class DatabaseWarehouse(Warehouse):
     """A live database behind JDBC. It is only ever sent SELECT statements.
 
-    ``options`` go to Spark's JDBC reader and on to the connection (``driver``, ``user``,
-    ``password``, a read-only switch). A period of a feed is read over ``connections`` of them.
+    ``options`` go to Spark's JDBC reader and on to the database (``user``, ``password``, a
+    read-only switch). A declared table is read in slices of time over several ``connections``,
+    which spreads even the largest site. ``table_listing`` is the query that names the tables.
     """
 
     def __init__(
@@ -170,18 +180,32 @@ class DatabaseWarehouse(Warehouse):
     def scan_table(self, name: str) -> DataFrame:
         return self._reader().load(dbtable=name)
 
+    def count_rows(self, name: str) -> int:
+        return int(self._reader().load(query=f"SELECT COUNT(*) AS n FROM {name}").first()[0])
+
     def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
-        if period is None or table not in FEEDS:
-            return super()._scan_declared(table, period)
-        # Slices of arrival time spread even the largest site over all connections. The first
-        # and the last slice are open-ended, so the bounds lose no row.
+        name = self.stored_name(table)
+        unsliced = self.scan_table(name)
+        column = next((found for found in _TIME_COLUMNS if found in unsliced.columns), None)
+        if column is None:
+            return unsliced
+        first, last = (
+            (period.start, period.end + _USUAL_ARRIVAL) if period else self._extent(name, column)
+        )
+        if first is None:
+            return unsliced
+        # The first and the last slice are open-ended, so the bounds lose no row.
         return self._reader().load(
-            dbtable=self.stored_name(table),
-            partitionColumn="loaded_at",
-            lowerBound=str(period.start),
-            upperBound=str(period.end + _USUAL_ARRIVAL),
+            dbtable=name,
+            partitionColumn=column,
+            lowerBound=str(first),
+            upperBound=str(last),
             numPartitions=self._connections,
         )
 
+    def _extent(self, name: str, column: str) -> Row:
+        query = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}'
+        return self._reader().load(query=query).first()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)

@@ -99,7 +99,6 @@ class Location:
 
         Partitions that are neither staged nor covered stay as they are.
         """
-        self.make_folder()
         partitions = staged.partitions(column)
         for value in {str(value) for value in covered} - partitions.keys():
             self.set_aside(f"{column}={value}")

@@ -12,6 +12,7 @@ from tests.tables import (
     revenue,
     series,
     site_list,
+    write_file,
     write_tables,
 )
 
@@ -85,6 +86,15 @@ def test_a_failure_or_a_day_without_data_exits_with_1(run, line):
     assert run(line) == 1
 
 
+def test_a_stream_takes_each_file_once(spark, tmp_path, capsys):
+    command = ["stream", "request-totals", "--data", str(tmp_path), "--out", f"{tmp_path}/out"]
+    for n in (1, 2):
+        rows = [request(1, "a.example", 111)]
+        write_file(tmp_path / f"ad_requests.parquet/{n}.parquet", "ad_requests", rows)
+        assert main(command) == 0
+        assert str(111 * n) in capsys.readouterr().out
+
+
 def test_a_missing_setting_exits_with_2(run):
     with pytest.raises(SystemExit, match="2"):
         run("alert")

@@ -5,15 +5,17 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from siteyield import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse, Period, SchemaMismatch
+from siteyield.jobs.alerts import run_low_revenue_alert
 from siteyield.jobs.loading import run_extract, run_ingest
 from siteyield.operators import profiling
 from siteyield.plans.defaults import REPORT_DAY
 from siteyield.plans.tables import table_preview
 from siteyield.session import small_frame
-from siteyield.sources.schemas import COSTS, FEEDS, REQUESTS, conform
+from siteyield.sources.schemas import COSTS, FEEDS, MEASURES, REQUESTS, REVENUE, conform
 from tests.comparing import assert_rows, rows_of
 from tests.tables import DAY, DAY_AFTER, DAY_BEFORE, at, cost, request, revenue, write_tables
 
@@ -43,6 +45,23 @@ def test_a_value_that_does_not_fit_fails(spark, with_settings, ansi, value, kind
         conform(stored, StructType.fromDDL("site_id bigint")).collect()
 
 
+def test_the_alert_needs_only_the_columns_of_the_source_systems(spark, tmp_path):
+    costs = "site_id int, timestamp timestamp, metrics_cost float"
+    small_frame(spark, [(1, at(), 2.0)], costs).write.parquet(f"{tmp_path}/spend.parquet")
+    earned = f"site_id int, domain string, timestamp timestamp, date date, {MEASURES[REVENUE]} int"
+    small_frame(spark, [(1, "a", at(), DAY, 5)], earned).write.parquet(f"{tmp_path}/income.parquet")
+    tables = ParquetWarehouse(spark, write_tables(tmp_path), {COSTS: "spend", REVENUE: "income"})
+    assert_rows(run_low_revenue_alert(tables, tmp_path / "out", DAY), [(1, "a", 2.0, 0.000005)])
+    with pytest.raises(SchemaMismatch, match="loaded_at"):
+        run_ingest(tables, tmp_path / "out")
+
+
+def test_the_folder_of_an_unfinished_load_is_no_empty_table(spark, tmp_path):
+    (tmp_path / "ad_costs.parquet/_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException):
+        ParquetWarehouse(spark, tmp_path).costs()
+
+
 def test_an_unreadable_table_is_reported_and_does_not_stop_the_others(spark, tmp_path, caplog):
     write_tables(tmp_path, ad_costs=[cost(1, 1.0)])
     (tmp_path / "broken.parquet").write_text("made up, and not Parquet")
@@ -101,7 +120,8 @@ def test_an_extract_copies_a_period_from_a_database(spark, warehouse, tmp_path):
     database = DatabaseWarehouse(spark, url, connections=3, table_listing=listing)
     day = Period.of(DAY)
     assert database.table_names() == sorted(FEEDS)
-    assert database.read(COSTS, day).rdd.getNumPartitions() == 3
+    assert database.count_rows(COSTS) == database.read(COSTS).count() == 3
+    assert [database.read(COSTS, period).rdd.getNumPartitions() for period in (day, None)] == [3, 3]
     run_extract(database, tmp_path, day)
     assert_rows(
         run_extract(database, tmp_path, day),
