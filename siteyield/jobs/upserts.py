@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteyield.functions.numbers import to_currency
-from siteyield.operators.batches import arrival_weeks, even_ranges, loaded_in_week
+from siteyield.operators.batches import (
+    arrival_week,
+    even_ranges,
+    loaded_in_weeks,
+    split_into_batches,
+)
 from siteyield.operators.responses import CALL_ORDER, latest_responses
 from siteyield.operators.snapshots import last_snapshots
 from siteyield.operators.visitors import DOMAIN_DAY, newest_day_items
-from siteyield.session import materialize
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sinks.stored_table import BatchId, StoredTable
 from siteyield.sources.feeds import SITE_DAY, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, cost_rows
@@ -29,10 +33,8 @@ class CurrentCosts:
         self._rule = rule
 
     def merge(self, batch: BatchId, costs: DataFrame) -> None:
-        """Merge in rows of the cost feed: a later snapshot replaces, the same one adds up."""
-        if not self.table.has_applied(batch):
-            rows = cost_rows(costs, self._rule.zone).select(SNAPSHOT_COLUMNS)
-            self.table.merge(batch, rows, last_snapshots)
+        """Merge in snapshot rows: a later snapshot replaces, and more of the same one adds up."""
+        self.table.merge(batch, costs.select(SNAPSHOT_COLUMNS), last_snapshots)
 
     def read(self) -> DataFrame:
         cost = to_currency(F.col("amount"), self._rule.cost_divisor).alias("cost")
@@ -49,13 +51,10 @@ class DailyVisitors:
     def __init__(self, spark: SparkSession, out: str):
         self.table = StoredTable(Location(spark, out) / "daily_visitors", self._SCHEMA)
 
-    def merge(self, batch: BatchId, responses: DataFrame) -> None:
-        """Merge in raw answers. A failed or older one never replaces a count."""
-        if not self.table.has_applied(batch):
-            counts = newest_day_items(responses).select(*DOMAIN_DAY, "visitors", *CALL_ORDER)
-            self.table.merge(
-                batch, materialize(counts), lambda rows: latest_responses(rows, DOMAIN_DAY)
-            )
+    def merge(self, batch: BatchId, items: DataFrame) -> None:
+        """Merge in the ``newest_day_items`` of some answers. An older one replaces no count."""
+        counts = items.select(*DOMAIN_DAY, "visitors", *CALL_ORDER)
+        self.table.merge(batch, counts, lambda together: latest_responses(together, DOMAIN_DAY))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -69,19 +68,28 @@ def run_cost_upsert(
     A week is merged once, so while the feed still grows, pass ``today`` to leave its week out.
     """
     costs, current = warehouse.read(COSTS), CurrentCosts(warehouse.spark, out, rule)
-    for monday in arrival_weeks(costs):
-        if today is None or (today - monday).days >= 7:
-            current.merge(f"week_of_{monday}", costs.where(loaded_in_week(monday)))
+    weeks = (row[0] for row in costs.select(arrival_week()).distinct().collect())
+    over = (monday for monday in weeks if today is None or (today - monday).days >= 7)
+    due = [monday for monday in over if not current.table.has_applied(str(monday))]
+    if due:
+        rows = cost_rows(loaded_in_weeks(costs, due), rule.zone).withColumn("week", arrival_week())
+        batches = split_into_batches(last_snapshots(rows, by=["week"]), "week")
+        for monday in sorted(batches):
+            current.merge(monday, batches[monday])
     return current.read()
 
 
 def run_visitors_upsert(warehouse: Warehouse, out: str, n_batches: int = 3) -> DataFrame:
     """Merge in all answers in batches by rising id, and return the table."""
     responses, daily = warehouse.read(VISITOR_RESPONSES), DailyVisitors(warehouse.spark, out)
+    ranges = even_ranges(responses.select("response_id"), n_batches)
+    reached = ((F.col("response_id") >= first).cast("int") for first, _ in ranges)
+    numbered = responses.withColumn("batch", sum(reached, F.lit(0)))
+    batches = split_into_batches(newest_day_items(numbered, by=["batch"]), "batch")
     # Ids don't follow the time, so a range that was merged can gain answers. The size of the
     # table in the batch's name makes that a new batch.
     n_rows = responses.count()
-    for first, last in even_ranges(responses.select("response_id"), n_batches):
-        batch = responses.where(F.col("response_id").between(first, last))
-        daily.merge(f"ids_{first}_to_{last}_of_{n_rows}", batch)
+    for number in sorted(batches, key=int):
+        first, last = ranges[int(number) - 1]
+        daily.merge(f"ids {first} to {last} of {n_rows}", batches[number])
     return daily.read()

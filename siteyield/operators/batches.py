@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -9,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_day, local_instant
+from siteyield.session import work_folder
+from siteyield.sinks.parquet import write_partitioned
+from siteyield.storage import Location
 
 
 def even_ranges(values: DataFrame, n: int) -> list[tuple[int, int]]:
@@ -24,13 +28,25 @@ def even_ranges(values: DataFrame, n: int) -> list[tuple[int, int]]:
     return [(start, following - 1) for start, following in pairwise([*starts, highest + 1])]
 
 
-def arrival_weeks(rows: DataFrame) -> list[date]:
-    """The Mondays of the UTC weeks in which rows were loaded, in order."""
-    weeks = rows.select(F.trunc(local_day("loaded_at", "UTC"), "week")).distinct()
-    return sorted(row[0] for row in weeks.collect())
+def arrival_week() -> Column:
+    """The Monday of the UTC week in which a row was loaded."""
+    return F.trunc(local_day("loaded_at", "UTC"), "week")
 
 
-def loaded_in_week(monday: date) -> Column:
-    """Whether a row was loaded in the UTC week that starts on ``monday``."""
-    begins, ends = (local_instant(F.date_add(F.lit(monday), days), "UTC") for days in (0, 7))
-    return (F.col("loaded_at") >= begins) & (F.col("loaded_at") < ends)
+def loaded_in_weeks(rows: DataFrame, mondays: Sequence[date]) -> DataFrame:
+    """The rows loaded in some UTC weeks. The scan can skip everything before the first."""
+    since = local_instant(F.lit(min(mondays)), "UTC")
+    return rows.where((F.col("loaded_at") >= since) & arrival_week().isin(*mondays))
+
+
+def split_into_batches(rows: DataFrame, column: str) -> dict[str, DataFrame]:
+    """The rows for each value of a column, by that value as text.
+
+    They are computed once and kept on shared storage. A filter per batch would scan the whole
+    input each time, unless it happened to be stored in that order.
+    """
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = Location(spark, work_folder(spark, "batches"))
+    write_partitioned(rows, folder, column)
+    parts = folder.partitions(column)
+    return {value: spark.read.schema(schema).parquet(str(part)) for value, part in parts.items()}

@@ -5,6 +5,7 @@ Bodies are decoded where they are read, so only the numbers in them are shuffled
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -104,20 +105,20 @@ def daily_visitors(responses: DataFrame) -> DataFrame:
     return latest_responses(one_day_totals(responses), DOMAIN_DAY).drop(*CALL_ORDER)
 
 
-def newest_day_items(responses: DataFrame) -> DataFrame:
-    """Per domain and day, the first item for it in the latest good call that has one.
+def newest_day_items(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per domain and day (and value of ``by``), its first item in the latest good call with one.
 
     Calls of any kind and length count, but not those for a page, and not hourly items.
     """
     good = decode_responses(responses.where(F.col("page_filter").isNull())).where(is_good())
     items = (
-        good.select("domain", *CALL_ORDER, F.posexplode("items").alias("index", "item"))
-        .select("domain", *CALL_ORDER, "index", "item.*")
+        good.select("domain", *by, *CALL_ORDER, F.posexplode("items").alias("index", "item"))
+        .select("domain", *by, *CALL_ORDER, "index", "item.*")
         .withColumn("report_date", parse_day(F.col("date")))
         .where(F.col("report_date").isNotNull())
         .drop("lacks_date", "date")
     )
-    return latest_responses(items, DOMAIN_DAY, tie_break=[-F.col("index")]).drop("index")
+    return latest_responses(items, [*DOMAIN_DAY, *by], tie_break=[-F.col("index")]).drop("index")
 
 
 def visitor_engagement(responses: DataFrame) -> DataFrame:

@@ -204,6 +204,7 @@ class DatabaseWarehouse(Warehouse):
         )
 
     def _extent(self, name: str, column: str) -> Row:
+        """A column's least and greatest value. The name is quoted as in standard SQL."""
         query = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}'
         return self._reader().load(query=query).first()
 

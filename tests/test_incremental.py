@@ -11,7 +11,6 @@ from siteyield import AlertRule, ParquetWarehouse, Period, SchemaMismatch
 from siteyield.jobs.derived_tables import run_active_counts, run_domain_history
 from siteyield.jobs.upserts import CurrentCosts, run_cost_upsert, run_visitors_upsert
 from siteyield.plans import alerts_sql, streams_sql
-from siteyield.sources.schemas import COSTS
 from siteyield.streaming import calls, money, traffic
 from siteyield.streaming.replay import replay
 from tests.comparing import assert_matches_sql, assert_rows
@@ -53,7 +52,7 @@ def test_a_merged_snapshot_replaces_adds_or_is_ignored(spark, warehouse, tmp_pat
         ("d", cost(1, 8.0, at("10:30")), (2, 6.0)),
     ]
     for batch, row, expected in steps:
-        table.merge(batch, warehouse(ad_costs=[row]).read(COSTS))
+        table.merge(batch, warehouse(ad_costs=[row]).costs())
         assert_rows(table.read().select("n_rows", "cost"), [expected])
 
 
