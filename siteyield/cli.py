@@ -69,6 +69,7 @@ OPTIONS = {
     "--day": {**_DAY, "help": "report day (default: yesterday)"},
     "--start": {**_DAY, "help": "first day of the period"},
     "--end": {**_DAY, "help": "last day of the period"},
+    "--since": {**_DAY, "help": "leave out the answers fetched before this day"},
     "--max-revenue": {"type": float, "help": "most that a site may earn and still alert"},
     "--lookback-days": {"type": int, "help": "days searched for a site's domain"},
     "--exclude-site-zero": {"action": argparse.BooleanOptionalAction},
@@ -230,10 +231,10 @@ def _merge_costs(tables: Warehouse, args: Namespace) -> DataFrame:
     return upserts.run_cost_upsert(tables, args.out, today=datetime.now(UTC).date())
 
 
-@_command("merge-visitors", "--out")
+@_command("merge-visitors", "--out", "--since")
 def _merge_visitors(tables: Warehouse, args: Namespace) -> DataFrame:
     """Merge the analytics answers into the table of daily visitors."""
-    return upserts.run_visitors_upsert(tables, args.out)
+    return upserts.run_visitors_upsert(tables, args.out, args.since)
 
 
 @_command("domain-history", "--out")

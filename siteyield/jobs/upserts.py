@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteyield.functions.dates import local_instant
 from siteyield.functions.numbers import to_currency
 from siteyield.operators.batches import (
     arrival_week,
@@ -79,17 +80,24 @@ def run_cost_upsert(
     return current.read()
 
 
-def run_visitors_upsert(warehouse: Warehouse, out: str, n_batches: int = 3) -> DataFrame:
-    """Merge in all answers in batches by rising id, and return the table."""
+def run_visitors_upsert(
+    warehouse: Warehouse, out: str, since: date | None = None, n_batches: int = 3
+) -> DataFrame:
+    """Merge in the answers fetched ``since`` a day, or all, in batches by rising id.
+
+    An answer that was merged before changes nothing, so runs may overlap. Returns the table.
+    """
     responses, daily = warehouse.read(VISITOR_RESPONSES), DailyVisitors(warehouse.spark, out)
+    if since:
+        responses = responses.where(F.col("fetched_at") >= local_instant(F.lit(since)))
+    n_rows = responses.count()
     ranges = even_ranges(responses.select("response_id"), n_batches)
     reached = ((F.col("response_id") >= first).cast("int") for first, _ in ranges)
     numbered = responses.withColumn("batch", sum(reached, F.lit(0)))
     batches = split_into_batches(newest_day_items(numbered, by=["batch"]), "batch")
-    # Ids don't follow the time, so a range that was merged can gain answers. The size of the
-    # table in the batch's name makes that a new batch.
-    n_rows = responses.count()
     for number in sorted(batches, key=int):
         first, last = ranges[int(number) - 1]
+        # Ids don't follow the time, so a range that was merged can gain answers. With their
+        # number in its name, it is then a new batch.
         daily.merge(f"ids {first} to {last} of {n_rows}", batches[number])
     return daily.read()

@@ -17,8 +17,8 @@ from siteyield.settings import DEFAULT_RULE, MAX_REVENUE, AlertRule
 ALERT_COLUMNS = ["report_date", "site_id", "domain", "cost", "revenue"]
 ALERT_SCHEMA = "report_date date, site_id bigint, domain string, cost double, revenue double"
 
-# A longer lookback than a century finds nothing more, and would leave the range of dates.
-_LONGEST_LOOKBACK = 36_525
+# Some 1,900 years. A longer lookback would start before the calendar does.
+_LONGEST_LOOKBACK = 700_000
 
 
 def _spends_but_barely_earns(max_revenue: Column | float) -> Column:

@@ -24,7 +24,7 @@ def on_report_date(rows: DataFrame, day: date) -> DataFrame:
 
 def in_date_range(rows: DataFrame, start: date, end: date) -> DataFrame:
     """The rows that report on the days from ``start`` to ``end``, both included."""
-    return rows.where(F.col("report_date").between(start, end))
+    return rows.where(F.col("report_date").between(start.isoformat(), end.isoformat()))
 
 
 def on_local_day(

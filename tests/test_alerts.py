@@ -97,6 +97,11 @@ def test_settings_change_threshold_label_and_site_zero(tables, tmp_path):
     assert not (tmp_path / "outbox").exists()
 
 
+def test_a_lookback_may_be_longer_than_the_calendar(tables, tmp_path):
+    found = jobs.run_low_revenue_alert(tables, tmp_path, DAY, AlertRule(lookback_days=10**7))
+    assert (5, "site5.example", 3.0, 0.0) in rows_of(found)
+
+
 def test_the_zone_decides_the_day_of_a_cost(tables, tmp_path):
     found = jobs.run_low_revenue_alert(tables, tmp_path, DAY, AlertRule(zone="UTC"))
     assert (6, "unknown", 50.0, 0.0) in rows_of(found)

@@ -70,14 +70,15 @@ def test_a_newer_answer_wins_even_with_an_id_inside_a_merged_range(warehouse, tm
         body = series((DAY, visitors))
         return answer("a", body, response_id=response_id, fetched_at=at(clock), **more)
 
-    def merged(responses):
+    def merged(responses, since=None):
         tables = warehouse(visitor_responses=responses)
-        return run_visitors_upsert(tables, tmp_path, n_batches=1).select("visitors")
+        return run_visitors_upsert(tables, tmp_path, since, n_batches=1).select("visitors")
 
     first = [counted(1, 10, "10:00"), counted(9, 5, "09:00")]
     assert_rows(merged(first), [(10,)])
     more = [counted(4, 12, "11:00"), counted(5, 99, "12:00", http_status=500)]
-    assert_rows(merged(first + more), [(12,)])
+    assert_rows(merged(first + more, since=DAY_AFTER), [(10,)])
+    assert_rows(merged(first + more, since=DAY), [(12,)])
 
 
 def test_derived_tables_are_replaced_or_extended(warehouse, tmp_path):
