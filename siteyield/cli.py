@@ -356,14 +356,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("siteyield").setLevel(logging.INFO)
     try:
-        spark = SparkSession.getActiveSession() or build_session()
-        result = args.run(_warehouse(spark, args), args)
+        result = args.run(_warehouse(spark or build_session(), args), args)
         if isinstance(result, Report) and not result.written:
             return 1
         _show(result.rows if isinstance(result, Report) else result)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,29 @@ def with_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], No
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable[[Callable], None]:
+    """Gives this case of a parametrised test the outcome of a check of its parameters.
+
+    The first case runs the check for all of them at once. One by one, they would leave most
+    cores idle.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({it: pool.submit(check, **it.callspec.params) for it in cases})
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about two hundred sites."""
@@ -73,6 +97,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(sample_dir: str, messy_dir: str, empty_dir: str) -> dict[str, str]:
+    return {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def warehouse(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

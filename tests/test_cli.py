@@ -1,8 +1,10 @@
 """The command line."""
 
+import threading
+
 import pytest
 
-from siteyield.cli import main
+from siteyield import cli
 from tests.tables import (
     DAY,
     answer,
@@ -27,7 +29,11 @@ def run(spark, tmp_path):
         site_list_responses=[site_list("a.example")],
         visitor_responses=[answer("a.example", series((DAY, 8)), k) for k in ("day", "custom")],
     )
-    return lambda line: main([*line.format(out=tmp_path, day=DAY).split(), "--data", data])
+
+    def exit_code(line, out=tmp_path):
+        return cli.main([*line.format(out=out, day=DAY).split(), "--data", data], spark)
+
+    return exit_code
 
 
 def test_alert_settings_reach_the_job(run, tmp_path, capsys):
@@ -67,9 +73,15 @@ def test_alert_settings_reach_the_job(run, tmp_path, capsys):
         ("query site_profit_daily --save-to {out}", "1.5"),
     ],
 )
-def test_command_succeeds(run, capsys, line, shown):
-    assert run(line) == 0
-    assert shown in capsys.readouterr().out
+def test_command_succeeds(run, tmp_path, monkeypatch, side_by_side, line, shown):
+    output = threading.local()
+    monkeypatch.setattr(cli, "_show", lambda rows: setattr(output, "rows", rows))
+
+    def check(line, shown):
+        assert run(line, out=tmp_path / line.split()[0]) == 0
+        assert shown in f"{output.rows.columns} {output.rows.collect()}"
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -91,7 +103,7 @@ def test_a_stream_takes_each_file_once(spark, tmp_path, capsys):
     for n in (1, 2):
         rows = [request(1, "a.example", 111)]
         write_file(tmp_path / f"ad_requests.parquet/{n}.parquet", "ad_requests", rows)
-        assert main(command) == 0
+        assert cli.main(command, spark) == 0
         assert str(111 * n) in capsys.readouterr().out
 
 

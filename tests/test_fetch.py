@@ -108,7 +108,8 @@ def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
 def test_the_command_makes_both_calls_that_the_daily_reports_need(spark, tmp_path, monkeypatch):
     monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
     monkeypatch.setattr(cli, "LiveService", partial(LiveService, transport=echo))
-    assert cli.main(["fetch", "--data", str(tmp_path), "--url", URL, "--start", str(DAY)]) == 0
+    command = ["fetch", "--data", str(tmp_path), "--url", URL, "--start", str(DAY)]
+    assert cli.main(command, spark) == 0
     landed = ParquetWarehouse(spark, tmp_path).read(VISITOR_RESPONSES, Period.of(DAY))
     asked = landed.selectExpr("period_kind", "get_json_object(body, '$.date')")
     assert_rows(asked, [("day", "2024-01-15"), ("custom", "2024-01-15,2024-01-15")])

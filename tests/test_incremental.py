@@ -166,15 +166,19 @@ def test_a_second_delivery_is_not_stored_again(spark, tmp_path, deliver):
     ids=["alerts", "warnings", "decode", "health"],
 )
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(
-    spark, messy_dir, tmp_path, job_type, last_table, statement
+    spark, messy_dir, tmp_path, side_by_side, job_type, last_table, statement
 ):
-    stopping = job_type(spark, tmp_path / "out")
-    getattr(stopping, last_table).replace = Mock(side_effect=OSError)
-    with pytest.raises(StreamingQueryException):
-        replay(stopping, ParquetWarehouse(spark, messy_dir), tmp_path / "inbox", n_batches=2)
-    restarted = job_type(spark, tmp_path / "out")
-    restarted.start(tmp_path / "inbox").awaitTermination()
-    assert_matches_sql(restarted.result(), statement, messy_dir)
+    def check(job_type, last_table, statement):
+        inbox, out = tmp_path / last_table / "inbox", tmp_path / last_table / "out"
+        stopping = job_type(spark, out)
+        getattr(stopping, last_table).replace = Mock(side_effect=OSError("stopped"))
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            replay(stopping, ParquetWarehouse(spark, messy_dir), inbox, n_batches=2)
+        restarted = job_type(spark, out)
+        restarted.start(inbox).awaitTermination()
+        assert_matches_sql(restarted.result(), statement, messy_dir)
+
+    side_by_side(check)
 
 
 def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path):

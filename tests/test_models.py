@@ -3,6 +3,8 @@
 import json
 import random
 from datetime import timedelta
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,17 +20,39 @@ from siteyield.operators.volume import site_requests
 from siteyield.plans import alerts, alerts_sql, models, models_sql, money, money_sql, volume
 from siteyield.plans.defaults import KNOWN_UNTIL
 from siteyield.plans.volume_sql import REQUEST_DETAIL
-from siteyield.session import materialize, small_frame
+from siteyield.session import materialize, run_together, small_frame
 from siteyield.sources.schemas import REQUESTS
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import DAY, DAY_AFTER, DAY_BEFORE
 
 SITE_REQUESTS = "site_id bigint, report_date date, total_requests bigint"
 
+OPEN_ENDED_QUERIES = [
+    models.site_and_day_effects,
+    models.site_segments,
+    models.request_forecast,
+    models.expected_revenue_model,
+    models.next_day_alert_risk,
+    money.approx_active_counts,
+    volume.approx_request_quantiles,
+    alerts.alert_message_outbox,
+]
 
-@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def data_dir(request, folders):
+    return folders[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders):
+    """The result of each query on each set of tables, computed side by side."""
+
+    def compute(query, folder):
+        return (query, folder), materialize(query(spark, folder))
+
+    cases = product(OPEN_ENDED_QUERIES, folders.values())
+    return dict(run_together(spark, (partial(compute, *case) for case in cases)))
 
 
 def frame_of(result):
@@ -50,8 +74,8 @@ def assert_effects_fit(effects):
         assert (against_day.max() - against_day.min()).max() < 1e-9
 
 
-def test_site_and_day_effects(spark, data_dir):
-    effects = models.site_and_day_effects(spark, data_dir)
+def test_site_and_day_effects(results, data_dir):
+    effects = results[models.site_and_day_effects, data_dir]
     assert_matches_sql(effects.select(effects.columns[:3]), models_sql.SITE_REQUESTS, data_dir)
     assert_effects_fit(frame_of(effects))
 
@@ -68,8 +92,8 @@ def test_effects_reproduce_a_staircase_of_sites_exactly(spark):
     np.testing.assert_allclose(frame_of(effects).request_index, 1, rtol=1e-7)
 
 
-def test_segments_are_settled_and_beat_equal_slices(spark, data_dir):
-    found = frame_of(models.site_segments(spark, data_dir)).set_index("site_id").sort_index()
+def test_segments_are_settled_and_beat_equal_slices(results, data_dir):
+    found = frame_of(results[models.site_segments, data_dir]).set_index("site_id").sort_index()
     with_weekday = f"SELECT *, isodow(report_date) AS w FROM ({models_sql.SITE_REQUESTS})"
     days = run_sql(with_weekday, data_dir)
     medians = days.to_pandas().groupby(["site_id", "w"]).total_requests.median().unstack()
@@ -92,8 +116,8 @@ def test_segments_are_settled_and_beat_equal_slices(spark, data_dir):
     assert (found.distance**2).sum() <= (distances(thirds) ** 2).sum() + 1e-12
 
 
-def test_the_forecast_beats_repeating_last_week(spark, data_dir, sample_dir):
-    result = models.request_forecast(spark, data_dir)
+def test_the_forecast_beats_repeating_last_week(results, data_dir, sample_dir):
+    result = results[models.request_forecast, data_dir]
     assert_matches_sql(result.drop("forecast_requests"), models_sql.HELD_OUT_REQUESTS, data_dir)
     rows = frame_of(result)
     assert rows.forecast_requests.between(0, np.inf, inclusive="left").all()
@@ -112,9 +136,9 @@ def test_later_days_never_change_a_forecast(spark, messy_dir):
     assert_rows(seeing, rows_of(blind))
 
 
-def test_expected_revenue_beats_a_flat_rate(spark, data_dir, sample_dir):
+def test_expected_revenue_beats_a_flat_rate(results, data_dir, sample_dir):
     days, known = models_sql.REQUESTS_AND_REVENUE, f"report_date <= DATE '{KNOWN_UNTIL}'"
-    result = models.expected_revenue_model(spark, data_dir)
+    result = results[models.expected_revenue_model, data_dir]
     assert_matches_sql(result.drop("expected_revenue"), f"{days} AND NOT {known}", data_dir)
     rows = frame_of(result)
     assert rows.expected_revenue.between(0, np.inf, inclusive="left").all()
@@ -134,8 +158,8 @@ def test_a_new_site_is_expected_to_earn_the_market_rate(spark):
     assert_rows(expected, [(2, 8.0), (3, 2.0)])
 
 
-def test_alert_risk_beats_assuming_no_change(spark, data_dir, sample_dir):
-    result = models.next_day_alert_risk(spark, data_dir)
+def test_alert_risk_beats_assuming_no_change(results, data_dir, sample_dir):
+    result = results[models.next_day_alert_risk, data_dir]
     assert_matches_sql(result.drop("risk"), models_sql.NEXT_DAY_OUTCOMES, data_dir)
     rows = frame_of(result)
     assert rows.risk.between(0, 1).all()
@@ -154,15 +178,15 @@ def test_later_days_never_change_a_risk(spark, messy_dir):
     np.testing.assert_allclose(*risks, atol=1e-6)
 
 
-def test_active_counts_are_close_to_the_exact_ones(spark, data_dir):
+def test_active_counts_are_close_to_the_exact_ones(results, data_dir):
     exact = {row[:3]: row[3:] for row in rows_of(run_sql(money_sql.EXACT_ACTIVE_COUNTS, data_dir))}
-    found = {row[:3]: row[3:] for row in rows_of(money.approx_active_counts(spark, data_dir))}
+    found = {row[:3]: row[3:] for row in rows_of(results[money.approx_active_counts, data_dir])}
     assert found == {period: pytest.approx(counts, rel=0.03) for period, counts in exact.items()}
 
 
-def test_quantiles_are_totals_at_about_the_right_place(spark, data_dir):
+def test_quantiles_are_totals_at_about_the_right_place(results, data_dir):
     totals = run_sql(REQUEST_DETAIL, data_dir).to_pandas().groupby("report_date").total_requests
-    found = rows_of(volume.approx_request_quantiles(spark, data_dir))
+    found = rows_of(results[volume.approx_request_quantiles, data_dir])
     assert {day: n for day, n, *_ in found} == totals.size().to_dict()
     for day, n, *quantiles in found:
         ordered = np.sort(totals.get_group(day))
@@ -171,8 +195,8 @@ def test_quantiles_are_totals_at_about_the_right_place(spark, data_dir):
             assert np.abs(places - share * n).min() <= 0.001 * n + 1
 
 
-def test_every_alerting_day_has_one_message(spark, data_dir):
-    outbox = materialize(alerts.alert_message_outbox(spark, data_dir))
+def test_every_alerting_day_has_one_message(results, data_dir):
+    outbox = results[alerts.alert_message_outbox, data_dir]
     assert_matches_sql(outbox.drop("message_json"), alerts_sql.ALERT_MESSAGE_FACTS, data_dir)
     for row in outbox.collect():
         assert list(json.loads(row.message_json)) == ["content", "username", "embeds"]

@@ -1,7 +1,5 @@
 """Every query whose result SQL can state, against DuckDB on realistic, messy and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from siteyield.plans import (
@@ -129,21 +127,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, messy_dir, empty_dir):
-    """The selected cases, running side by side. One by one they would leave most cores idle."""
-    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
-
-    def compare(query, data):
-        assert_matches_sql(query(spark, folders[data]), STATEMENTS[query], folders[data])
-
-    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["query"], case["data"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_gives_the_rows_of_its_statement(comparisons, query, data):
-    comparisons[query, data].result()
+def test_query_gives_the_rows_of_its_statement(spark, folders, side_by_side, query, data):
+    def check(query, data):
+        assert_matches_sql(query(spark, folders[data]), STATEMENTS[query], folders[data])
+
+    side_by_side(check)
