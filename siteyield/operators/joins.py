@@ -43,6 +43,16 @@ def with_id_in(
 
     The ids are counted first. If they are few they go to the rows, which then need no shuffle.
     """
+    return rows.join(_broadcast_if_few(ids, max_broadcast), ids.columns, "left_semi")
+
+
+def without_id_in(
+    rows: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """The rows that :func:`with_id_in` leaves out."""
+    return rows.join(_broadcast_if_few(ids, max_broadcast), ids.columns, "left_anti")
+
+
+def _broadcast_if_few(ids: DataFrame, max_broadcast: int) -> DataFrame:
     ids = materialize(ids)
-    few = ids.count() <= max_broadcast
-    return rows.join(F.broadcast(ids) if few else ids, ids.columns, "left_semi")
+    return F.broadcast(ids) if ids.count() <= max_broadcast else ids

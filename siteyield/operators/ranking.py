@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,14 +38,17 @@ def top_places(
     return candidates.select(*within, place.alias("place"), *others).where(F.col("place") <= k)
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """All rows with their ``place`` from 1 in an order that has no ties.
 
     A window would sort everything in one task. Here the sort is spread over the cluster, and
-    each sorted partition counts on from the size of those before it.
+    each sorted partition counts on from the size of those before it. ``keep`` stores the sorted
+    rows.
     """
     position = {"_partition": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(position))
+    ordered = keep(rows.orderBy(*order).withColumns(position))
     partitions = ordered.groupBy("_partition").agg(F.min("_row"), F.count("*")).collect()
     shifts, next_place = [], 1
     for partition, first_row, n_rows in sorted(partitions):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import logging
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 from threading import Lock
 from typing import TypeVar
 
@@ -17,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siteyield.storage import Location
+
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
@@ -36,6 +41,9 @@ SESSION_SETTINGS = {
 
 MIN_CLUSTER_PARTITIONS = 2_048
 MAX_CONCURRENT_ACTIONS = 8
+LIBRARY_ARCHIVE = "siteyield.zip"
+
+_shipping = Lock()
 
 
 def build_session(
@@ -58,7 +66,7 @@ def build_session(
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -86,6 +94,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if not package.is_dir() or any(f.endswith(LIBRARY_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        target = Location(spark, work_folder(spark, "library")) / LIBRARY_ARCHIVE
+        target.write_bytes(content.getvalue())
+        context.addPyFile(str(target))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of metadata, handed over as Arrow so that it needs no job."""
     struct = StructType.fromDDL(schema)
