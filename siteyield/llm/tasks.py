@@ -64,6 +64,17 @@ def map_portions(
     return rows.mapInArrow(run, schema)
 
 
+def map_each_row(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to one row at a time, for rows that each hold a large portion of work."""
+
+    def single_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+    return map_portions(rows, single_rows, compute, schema)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -120,3 +131,26 @@ def map_whole_groups(
 
     gathered = rows.repartition(key).sortWithinPartitions(key)
     return map_portions(gathered, whole_groups, compute, schema)
+
+
+def map_each_group(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to one group at a time, for large groups of bounded size."""
+    ship_library(rows.sparkSession)
+    to_batch = batch_maker(schema)
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(to_batch(compute(group))), schema)
+
+
+def map_paired_groups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_each_group`, for the rows of two tables that share a key."""
+    ship_library(left.sparkSession)
+    to_batch = batch_maker(schema)
+    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    return paired.applyInArrow(lambda one, other: pa.table(to_batch(compute(one, other))), schema)
