@@ -25,6 +25,12 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.RecordBatch], PairTest]
 
 
+def node_id(id_name: str, content: str) -> Column:
+    """A row's id, or else a stand-in that is made from its content and is larger than real ids."""
+    stand_in = F.shiftrightunsigned(F.xxhash64(content), 1).bitwiseOR(1 << 62)
+    return F.coalesce(F.col(id_name).cast("bigint"), stand_in)
+
+
 def link_groups(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, chunk_weight: int
 ) -> DataFrame:

@@ -33,7 +33,7 @@ from siteyield.llm.arrays import (
     to_binary,
     to_lists,
 )
-from siteyield.llm.linking import PairTest, link_groups, with_labels
+from siteyield.llm.linking import PairTest, link_groups, node_id, with_labels
 from siteyield.llm.tasks import Columns, id_column, map_texts, text_blocks, text_column
 from siteyield.llm.words import gram_hashes, split_at_spaces
 from siteyield.llm.work_tables import WorkTables, store
@@ -105,8 +105,7 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
 
 
 def _node() -> Column:
-    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(1 << 62)
-    return F.coalesce(id_column(), stand_in).alias("node")
+    return node_id("doc_id", "text").alias("node")
 
 
 def _components(documents: DataFrame, settings: MinHash) -> DataFrame:
