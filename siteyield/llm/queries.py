@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteyield.llm.decontamination import contamination
+from siteyield.llm.embedding_dedup import near_duplicate_vectors
+from siteyield.llm.html_text import extract_text
 from siteyield.llm.language_id import identify_languages, learn_languages
+from siteyield.llm.licenses import scan_licenses
+from siteyield.llm.lm_scoring import score_documents
 from siteyield.llm.minhash import MinHash, near_duplicates
 from siteyield.llm.packing import pack_documents
 from siteyield.llm.secrets import PATTERN_KINDS, find_secrets, labelled_samples, train_secret_model
+from siteyield.llm.sharding import assign_shards
 from siteyield.llm.tokenizing import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
+N_SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,17 +33,65 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, known).select("doc_id", held_out, "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document, by a model that a seventh of them had no part in."""
+    scores = score_documents(read_table(spark, data_dir, "documents"), ~_in_fold(2, of=7))
+    held_out = scores.withColumn("learned", ~F.col("learned"))
+    return held_out.withColumnRenamed("learned", "held_out")
+
+
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of every document, among those that share 80% of their word pairs."""
     return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of every page."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     documents = read_table(spark, data_dir, "documents")
     return pack_documents(documents, tokenizer_file(TOKENIZER)).drop("ids")
 
 
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document, with the size and checksum of its text.
+
+    Shards are balanced by rows. One more shard would deal all rows anew, so there is no
+    ``grown_shard`` to report.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS).select(
+        "doc_id",
+        (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the component of every vector, at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses of each document, their best coverage, and each as ``license:start:end``."""
+    found = F.col("licenses")
+    names = F.array_sort(F.array_distinct(found["license"]))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size(names).cast("long").alias("n_licenses"),
+        F.array_join(names, ",").alias("licenses"),
+        F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("coverage"),
+        _listed(found, "license").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and where, as ``item_id:start:end``."""
     documents = read_table(spark, data_dir, "documents")
