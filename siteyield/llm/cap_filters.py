@@ -16,11 +16,11 @@ import numpy as np
 
 from siteyield.llm.arrays import GOLDEN_GAMMA, mix, owners, ranges
 
-FILTERS_PER_CODE = 5
+FILTERS_PER_CODE = 3
 MAX_BLOCK_WORDS = 256
 MIN_BLOCK_WIDTH = 4
-# Codes are added until a pair at the cosine threshold shares this many filters on average.
-SHARED_FILTERS = 36
+MISS_RATE = 0.001
+N_TRIAL_PAIRS = 2_000
 # Caps are narrowed until a filter holds this many unrelated vectors on average.
 STRANGERS_PER_FILTER = 0.05
 
@@ -70,8 +70,8 @@ class ProductCodes:
 def design_codes(dimension: int, min_cosine: float, n_vectors: int, seed: int) -> ProductCodes:
     """Codes that find a pair at ``min_cosine`` about 999 times in 1,000, and closer ones surely.
 
-    More vectors call for narrower caps. A near pair shares fewer of those, so more codes are used
-    and the recall stays the same.
+    More vectors call for narrower caps, which a near pair shares less often. So the chance that
+    one code finds a pair is measured on random pairs, and enough independent codes are used.
     """
     half_angle = math.tan(math.acos(min(min_cosine, 0.97)) / 2)
     for sharpness in np.linspace(0.25, 1, 31) * min(1.6, 0.35 * math.sqrt(dimension)):
@@ -80,20 +80,37 @@ def design_codes(dimension: int, min_cosine: float, n_vectors: int, seed: int) -
         cap = _cap_share(dimension, threshold)
         if cap * n_vectors <= STRANGERS_PER_FILTER:
             break
-    n_codes = math.ceil(SHARED_FILTERS / FILTERS_PER_CODE / math.erfc(sharpness / math.sqrt(2)))
     n_directions = FILTERS_PER_CODE / cap
     n_blocks = math.ceil(math.log(n_directions, MAX_BLOCK_WORDS))
     n_blocks = max(min(n_blocks, dimension // MIN_BLOCK_WIDTH), 1)
     n_words = math.ceil(n_directions ** (1 / n_blocks))
 
     random = np.random.default_rng([seed, dimension])
-    words = np.empty((n_codes, n_blocks, dimension, n_words), np.float32)
-    for code in words:
+
+    def random_code() -> np.ndarray:
         rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
-        for block, axes in zip(code, np.array_split(rotation, n_blocks, axis=1), strict=True):
-            directions = random.standard_normal((axes.shape[1], n_words))
-            block[:] = axes @ directions / np.linalg.norm(directions, axis=0) / math.sqrt(n_blocks)
-    return ProductCodes(threshold, words)
+        blocks = [
+            axes @ _normalised(random.standard_normal((n_words, axes.shape[1]))).T
+            for axes in np.array_split(rotation, n_blocks, axis=1)
+        ]
+        return np.array(blocks, np.float32) / math.sqrt(n_blocks)
+
+    chance = _chance_to_meet(ProductCodes(threshold, random_code()[None]), min_cosine, random)
+    n_codes = math.ceil(math.log(MISS_RATE, 1 - min(max(chance, 0.01), 0.9)))
+    return ProductCodes(threshold, np.array([random_code() for _ in range(n_codes)]))
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+
+
+def _chance_to_meet(code: ProductCodes, cosine: float, random: np.random.Generator) -> float:
+    one, aside = random.standard_normal((2, N_TRIAL_PAIRS, code.words.shape[2]))
+    one = _normalised(one)
+    aside = _normalised(aside - one * (aside * one).sum(axis=1, keepdims=True))
+    other = cosine * one + math.sqrt(1 - cosine**2) * aside
+    ours, theirs = (set(zip(*code.decode(side), strict=True)) for side in (one, other))
+    return len({row for row, _ in ours & theirs}) / N_TRIAL_PAIRS
 
 
 def _cap_share(dimension: int, threshold: float) -> float:

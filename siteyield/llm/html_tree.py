@@ -87,7 +87,8 @@ class Page:
 
 def parse(html: str) -> Page:
     """The page that a browser with scripts turned on would build."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -108,7 +109,7 @@ def parse(html: str) -> Page:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
