@@ -17,6 +17,7 @@ from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sources.feeds import SITE_DAY
 
 _HISTORY_DAYS = 28
+_MAX_STEPS = 500
 
 
 def _alerts_on(offset: int) -> Column:
@@ -68,6 +69,8 @@ def next_day_alert_risk(
     examples = days.where(is_past).withColumn("label", F.col("alerts_next_day").cast("double"))
     scored, risk = days.where(~is_past), F.col("alerts_today").cast("double")
     if examples.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+        model = LogisticRegression(regParam=0.001, maxIter=_MAX_STEPS, tol=1e-4).fit(examples)
+        if model.summary.totalIterations >= _MAX_STEPS:
+            raise RuntimeError(f"the risk model did not settle in {_MAX_STEPS} steps")
         scored, risk = model.transform(scored), vector_to_array(F.col("probability"))[1]
     return scored.select(*SITE_DAY, "alerts_today", "alerts_next_day", risk.alias("risk"))

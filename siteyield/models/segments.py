@@ -45,18 +45,26 @@ def site_segments(sites: DataFrame, n_segments: int = 3) -> DataFrame:
     n_sites = profiles.count()
     segment = _equal_slices(n_sites, n_segments)
     means, _ = _segment_means(profiles, segment, segment)
-    for _ in range(_MAX_PASSES if n_sites else 0):
-        nearest = _nearest(means)
-        next_means, n_moved = _segment_means(profiles, nearest, segment)
-        if n_moved <= _SETTLED * n_sites:
-            break
-        segment, means = nearest, next_means
+    if n_sites:
+        segment, means = _settle(profiles, n_sites, segment, means)
     own = (F.when(F.col("segment") == number, _distance(mean)) for number, mean in means.items())
     return profiles.withColumn("segment", segment).select(
         "site_id", "weekend_share", "segment", F.coalesce(*own, F.lit(0.0)).alias("distance")
     )
 
 
+def _settle(
+    profiles: DataFrame, n_sites: int, segment: Column, means: Means
+) -> tuple[Column, Means]:
+    for _ in range(_MAX_PASSES):
+        nearest = _nearest(means)
+        next_means, n_moved = _segment_means(profiles, nearest, segment)
+        if n_moved <= _SETTLED * n_sites:
+            return segment, means
+        segment, means = nearest, next_means
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
+
+
 def _equal_slices(n_sites: int, n_segments: int) -> Column:
     size, extra = divmod(n_sites, n_segments)
     ends = (number * size + min(number, extra) for number in range(1, n_segments))

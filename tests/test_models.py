@@ -168,6 +168,14 @@ def test_alert_risk_beats_assuming_no_change(results, data_dir, sample_dir):
         assert ((rows.risk - rows.alerts_next_day) ** 2).mean() < 0.9 * naive
 
 
+def test_a_fit_that_has_not_settled_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("siteyield.models.segments._MAX_PASSES", 1)
+    monkeypatch.setattr("siteyield.models.alert_risk._MAX_STEPS", 2)
+    for model in (models.site_segments, models.next_day_alert_risk):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            model(spark, sample_dir)
+
+
 def test_later_days_never_change_a_risk(spark, messy_dir):
     tables = ParquetWarehouse(spark, messy_dir)
     feeds, known = (tables.costs(), tables.revenue()), F.col("report_date") <= KNOWN_UNTIL
