@@ -8,7 +8,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +26,9 @@ from siteyield.jobs import (
 from siteyield.jobs.report import Report
 from siteyield.operators import profiling
 from siteyield.operators.ranking import TOP, Selection, select_sites
-from siteyield.operators.site_lists import current_site_list
+from siteyield.operators.site_lists import current_lists, site_list
 from siteyield.operators.visitors import DAY_CALL, PERIOD_CALL
-from siteyield.plans.index import QUERIES
+from siteyield.plans.index import QUERIES, date_arguments
 from siteyield.session import attempt, build_session
 from siteyield.settings import DEFAULT_RULE, WEEK_LOOKBACK, AlertRule, Period, yesterday
 from siteyield.sinks.csv_reports import write_csv
@@ -50,15 +50,16 @@ PASSWORD_VARIABLE = "SITEYIELD_DATABASE_PASSWORD"
 
 SHOWN_ROWS = 100
 
+# Each takes the session, the job's folder and the alert rule.
 STREAMS = {
     "alerts": money.RefreshAlerts,
     "intraday-warnings": money.IntradayWarnings,
     "latest-revenue": money.LatestRevenue,
-    "cost-silences": money.CostFeedSilences,
-    "request-totals": traffic.RequestTotals,
-    "traffic-ratios": traffic.TrafficRatios,
-    "visitor-decode": calls.VisitorDecode,
-    "fetch-health": calls.FetchHealth,
+    "cost-silences": lambda spark, out, _: money.CostFeedSilences(spark, out),
+    "request-totals": lambda spark, out, rule: traffic.RequestTotals(spark, out, rule.zone),
+    "traffic-ratios": lambda spark, out, _: traffic.TrafficRatios(spark, out),
+    "visitor-decode": lambda spark, out, _: calls.VisitorDecode(spark, out),
+    "fetch-health": lambda spark, out, _: calls.FetchHealth(spark, out),
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -183,16 +184,17 @@ def _visitors(tables: Warehouse, args: Namespace) -> Report:
     return traffic_reports.run_visitors_report(tables, args.out, args.day)
 
 
-@_command("traffic", "--out", "--day")
+@_command("traffic", "--out", "--day", *PERIOD)
 def _traffic(tables: Warehouse, args: Namespace) -> Report:
-    """Report a day's ad requests against its visitors."""
-    return traffic_reports.run_traffic_report(tables, args.out, args.day)
+    """Report the ad requests of a day or a period against the visitors."""
+    return traffic_reports.run_traffic_report(tables, args.out, _period(args) or args.day)
 
 
-@_command("selected-traffic", "--out", "--day", "--select")
+@_command("selected-traffic", "--out", "--day", *PERIOD, "--select")
 def _selected_traffic(tables: Warehouse, args: Namespace) -> Report:
-    """Report a day's ad requests against the visitors of chosen domains."""
-    return traffic_reports.run_selected_traffic_report(tables, args.out, args.select, args.day)
+    """Report the ad requests of a day or a period against the visitors of chosen domains."""
+    days = _period(args) or args.day
+    return traffic_reports.run_selected_traffic_report(tables, args.out, args.select, days)
 
 
 @_command("daily", "--out", "--day", "--rebuild")
@@ -227,8 +229,8 @@ def _ingest(tables: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("merge-costs", "--out")
 def _merge_costs(tables: Warehouse, args: Namespace) -> DataFrame:
-    """Merge the finished weeks of the cost feed into the table of current costs."""
-    return upserts.run_cost_upsert(tables, args.out, today=datetime.now(UTC).date())
+    """Merge the newly arrived rows of the cost feed into the table of current costs."""
+    return upserts.run_cost_upsert(tables, args.out)
 
 
 @_command("merge-visitors", "--out", "--since")
@@ -255,7 +257,7 @@ def _fetch(tables: Warehouse, args: Namespace) -> DataFrame:
     service = LiveService(args.url, os.environ.get(TOKEN_VARIABLE, ""), args.rate)
     period, picked = Period.of(args.start, args.end), Selection.parse(args.select, allow_top=False)
     lists = fetch.fetch_site_list(tables.spark, service, args.account, args.data)
-    listed = current_site_list(lists, yesterday())
+    listed = site_list(current_lists(lists, yesterday()))
     sites = select_sites(listed, picked.within(listed.count()))
     if sites.isEmpty():
         raise RuntimeError("the service lists no site; check the URL and the token")
@@ -265,11 +267,11 @@ def _fetch(tables: Warehouse, args: Namespace) -> DataFrame:
     return landed.groupBy("http_status").count()
 
 
-@_command("stream", "job", "--out", "--every")
+@_command("stream", "job", "--out", "--every", *RULE)
 def _stream(tables: Warehouse, args: Namespace) -> DataFrame:
     """Take in the files that have arrived in --data since a streaming job last ran."""
-    job = STREAMS[args.job](tables.spark, args.out)
-    job.start(args.data, args.every).awaitTermination()
+    job = STREAMS[args.job](tables.spark, args.out, _rule(args))
+    job.start(args.data, args.every, stored_names=dict(args.table)).awaitTermination()
     return job.result()
 
 
@@ -306,10 +308,11 @@ def _profile(tables: Warehouse, args: Namespace) -> DataFrame:
     return profiling.column_profile(args.table_name, tables.scan_table(args.table_name))
 
 
-@_command("query", "name", "--save-to")
+@_command("query", "name", "--day", *PERIOD, "--save-to")
 def _query(tables: Warehouse, args: Namespace) -> DataFrame:
-    """Run one of the ready-made queries on the tables in --data."""
-    result = QUERIES[args.name](tables.spark, args.data)
+    """Run one of the ready-made queries on the tables in --data (default: up to yesterday)."""
+    query = QUERIES[args.name]
+    result = query(tables.spark, args.data, **date_arguments(query, args.day, _period(args)))
     if args.save_to:
         write_csv(result, Location(tables.spark, args.save_to), args.name)
     return result

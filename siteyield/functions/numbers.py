@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,24 @@ def sum_if(condition: Column, value: Column) -> Column:
     return or_zero(F.sum(F.when(condition, value)))
 
 
+def net_sum(amount: Column, magnitude: Column | None = None, n: Column | None = None) -> Column:
+    """Aggregate: the sum of the amounts, and exactly 0 if they cancel out.
+
+    What is left of amounts that cancel is rounding error, whose sign depends on their order. It
+    is told from a real tiny sum by the size of the amounts. For rows that are sums themselves,
+    ``magnitude`` is the total of their ``n`` absolute amounts.
+    """
+    magnitude = F.sum(F.abs(amount) if magnitude is None else magnitude)
+    n_amounts = F.count(amount) if n is None else F.sum(n)
+    cancels = F.abs(F.sum(amount)) < finite(sys.float_info.epsilon * n_amounts * magnitude)
+    return F.when(cancels, 0.0).otherwise(F.sum(amount))
+
+
+def wide_count(count: Column) -> Column:
+    """A count as a decimal, whose sums may pass 64 bits."""
+    return count.cast("decimal(28, 0)")
+
+
 def to_currency(amount: Column, divisor: float) -> Column:
     """A feed's amount in currency units.
 

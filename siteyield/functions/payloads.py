@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import date_key
-from siteyield.functions.numbers import or_zero
 
 HTTP_OK = 200
 GOOD = "good"
@@ -138,6 +137,6 @@ def visitors_in_period(items: Column) -> Column:
     return F.aggregate(items, zero, lambda total, item: F.try_add(total, item["visitors"]))
 
 
-def visitors_or_zero(count: Column) -> dict[str, Column]:
-    """The report columns for a count that is null if its call failed: 0 visitors, but marked."""
-    return {"visitors": or_zero(count), "fetch_ok": count.isNotNull()}
+def visitors_or_zero(fetch_ok: Column, count: Column) -> Column:
+    """The count that a report shows: 0 if the call failed."""
+    return F.when(fetch_ok, count).otherwise(0)

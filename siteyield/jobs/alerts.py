@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import date_key
@@ -30,7 +30,7 @@ from siteyield.operators.ranking import TOP
 from siteyield.session import attempt, materialize, run_together
 from siteyield.settings import DEFAULT_RULE, WEEK_LOOKBACK, AlertRule, Period, yesterday
 from siteyield.sinks import csv_reports
-from siteyield.sinks.outbox import read_outbox, write_alert_outbox
+from siteyield.sinks.outbox import read_outbox, withdraw_message, write_alert_outbox
 from siteyield.sources.schemas import ALERT_RUNS
 from siteyield.sources.warehouse import Warehouse
 from siteyield.storage import Location
@@ -91,13 +91,15 @@ def run_low_revenue_alert(
 ) -> DataFrame:
     """Save a day's alerts, by default yesterday's, and leave a message if there is a destination.
 
-    A message that can't be written is logged and doesn't fail the job.
+    The message of an earlier run goes with its report. A message that can't be written is logged
+    and doesn't fail the job.
     """
     day = day or yesterday(rule.zone)
     folder = Location(warehouse.spark, out)
     alerts = _find_alerts(warehouse, Period.of(day), rule)
     shown = round_alerts(order_alerts(alerts)).drop("report_date")
     csv_reports.write_alert_csv(shown, folder, _report_name(day))
+    attempt("withdrawing the earlier message", partial(withdraw_message, folder / OUTBOX, day))
     if destination:
         announce = partial(_announce, alerts, folder / OUTBOX, [day], rule, destination, mentions)
         attempt("writing the alert message", announce)
@@ -179,9 +181,10 @@ def run_alert_backfill(
 def run_requested_alerts(
     warehouse: Warehouse, out: str, defaults: AlertRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Serve every row of the table of runs: a report for each, and a message where one is due.
+    """Serve the runs that have no report yet, and return the alerts of all runs.
 
-    That table has a few rows a day whatever the size of the feeds, so its keys are collected.
+    Each gets a message if one is due, and then its report. The table of runs has a few rows a day
+    whatever the size of the feeds, so its keys are collected.
     """
     spark = warehouse.spark
     folder = Location(spark, out) / RUNS
@@ -189,16 +192,24 @@ def run_requested_alerts(
         "report_name", F.format_string("%s_run%d", _report_name_of_row(), "run_id")
     )
     runs = settings.select("run_id", "report_name", "report_date", "lookback_start").collect()
-    cost_period = revenue_period = None
-    if runs:
-        days = [run.report_date for run in runs]
-        cost_period = Period(min(days), max(days))
-        revenue_period = Period(min(days + [run.lookback_start for run in runs]), max(days))
-    costs, revenue = warehouse.costs(cost_period, defaults.zone), warehouse.revenue(revenue_period)
-    alerts = materialize(requested_alerts(settings, costs, revenue, defaults))
-    _write_reports(alerts, folder, [run.report_name for run in runs])
+    served = {run.report_name for run in runs}.intersection(folder.names())
+    saved = csv_reports.read_csv(spark, [folder / name for name in served], _REPORT_SCHEMA)
+    found = [saved.join(settings, "report_name")]
+    if due := [run for run in runs if run.report_name not in served]:
+        found.append(round_alerts(_serve(warehouse, folder, settings, due, defaults)))
+    return union_all(alerts.select("run_id", *ALERT_COLUMNS, "notify") for alerts in found)
+
+
+def _serve(
+    warehouse: Warehouse, out: Location, settings: DataFrame, runs: list[Row], rule: AlertRule
+) -> DataFrame:
+    run_ids, days = [run.run_id for run in runs], [run.report_date for run in runs]
+    costs = warehouse.costs(Period(min(days), max(days)), rule.zone)
+    revenue = warehouse.revenue(Period(min(days + [run.lookback_start for run in runs]), max(days)))
+    due = settings.where(F.col("run_id").isin(run_ids))
+    alerts = materialize(requested_alerts(due, costs, revenue, rule))
     digests = alert_digest(alerts.where("notify"), per=["run_id"])
-    run_ids = [run.run_id for run in runs]
-    announce = partial(write_alert_outbox, digests, folder / OUTBOX, run_ids, by="run_id")
+    announce = partial(write_alert_outbox, digests, out / OUTBOX, run_ids, by="run_id")
     attempt("writing the alert messages", announce)
-    return round_alerts(alerts).select("run_id", *ALERT_COLUMNS, "notify")
+    _write_reports(alerts, out, [run.report_name for run in runs])
+    return alerts

@@ -56,8 +56,14 @@ def run_report_archive(
     today: date | None = None,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Archive the reports of a period, or of all days, expire old ones and return the rest."""
-    archive = Location(warehouse.spark, out)
-    archive_reports(request_detail(warehouse.read(REQUESTS, period)), archive)
-    expire_reports(archive, today or yesterday() + timedelta(days=1), retention_days)
+    """Archive the reports of a period, or of all days, expire old ones and return the rest.
+
+    Once an archive has been filled, the days that are past retention are not read again.
+    """
+    archive, today = Location(warehouse.spark, out), today or yesterday() + timedelta(days=1)
+    requests = warehouse.read(REQUESTS, period)
+    if _daily_reports(archive) or (archive / EXPIRED).exists():
+        requests = requests.where(F.col("report_date") >= today - timedelta(days=retention_days))
+    archive_reports(request_detail(requests), archive)
+    expire_reports(archive, today, retention_days)
     return read_archive(archive)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from siteyield.functions.numbers import or_zero
 from siteyield.jobs import request_reports, traffic_reports
+from siteyield.jobs.listed_sites import ListedSites
 from siteyield.jobs.report import Report
 from siteyield.operators.traffic import TRAFFIC_SCHEMA
 from siteyield.operators.volume import DETAIL_SCHEMA
@@ -39,6 +40,7 @@ class _Component:
     report: str
     schema: str
     publish: Callable[[], Report]
+    is_current: Callable[[DataFrame], bool] = lambda _: True
 
 
 def run_daily_analysis(
@@ -48,13 +50,24 @@ def run_daily_analysis(
 
     A report's ``status`` is ``written``, ``no_data`` or ``failed``. None stops another, so the
     request report survives an outage of the analytics service. Reports that are already there
-    are kept, unless ``resume`` is off.
+    are kept, unless ``resume`` is off. The traffic report always shows the requests of the request
+    report, even if late rows have arrived since that was written.
     """
     spark = warehouse.spark
     day = day or yesterday()
     period, folder = Period.of(day), Location(spark, out)
-    detail = once(partial(request_reports.stored_detail, warehouse, period))
-    listed = once(partial(traffic_reports.stored_site_list, warehouse, day))
+
+    def kept(report: str) -> bool:
+        return resume and (folder / f"{report}_{period.key}").exists()
+
+    def saved(report: str, schema: str) -> DataFrame:
+        return read_csv(spark, [folder / f"{report}_{period.key}"], schema).drop("report_name")
+
+    if kept(request_reports.ALL_SITES_REPORT):
+        detail = partial(saved, request_reports.ALL_SITES_REPORT, DETAIL_SCHEMA)
+    else:
+        detail = once(partial(request_reports.stored_detail, warehouse, period))
+    listed = once(partial(ListedSites, warehouse, folder, day))
     responses = once(partial(warehouse.read, VISITOR_RESPONSES, period))
     components = [
         _Component(
@@ -73,14 +86,17 @@ def run_daily_analysis(
             "traffic_report",
             traffic_reports.TRAFFIC_REPORT,
             TRAFFIC_SCHEMA,
-            lambda: traffic_reports.publish_traffic(detail(), responses(), listed(), folder, day),
+            lambda: traffic_reports.publish_traffic(
+                detail(), responses(), listed(), folder, period
+            ),
+            lambda rows: _figures(rows.drop("visitors")) == _figures(detail()),
         ),
     ]
 
     def complete(component: _Component) -> tuple:
-        files = folder / f"{component.report}_{period.key}"
-        if (resume and files.exists()) or component.publish().written:
-            return (WRITTEN, *_figures(read_csv(spark, [files], component.schema)))
+        rows = partial(saved, component.report, component.schema)
+        if (kept(component.report) and component.is_current(rows())) or component.publish().written:
+            return (WRITTEN, *_figures(rows()))
         return (NO_DATA, *_NO_FIGURES)
 
     def summary_row(component: _Component) -> tuple:

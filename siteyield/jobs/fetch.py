@@ -1,7 +1,8 @@
 """Calling the analytics service and landing its raw answers.
 
 The answers are appended to the tables that the reports read, so the output folder is, or is
-part of, a ``ParquetWarehouse``. Nothing downstream ever makes a call.
+part of, a ``ParquetWarehouse``. They are partitioned by day, so that a daily report opens only its
+own. Nothing downstream ever makes a call.
 """
 
 from __future__ import annotations
@@ -12,24 +13,28 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteyield.functions.dates import local_day
 from siteyield.functions.payloads import HTTP_OK
 from siteyield.session import materialize, small_frame
 from siteyield.sources.analytics_service import AnalyticsService, LiveService, VisitorQuery
 from siteyield.sources.schemas import SCHEMAS, SITE_LISTS, VISITOR_RESPONSES
-from siteyield.sources.warehouse import PARQUET_SUFFIX
+from siteyield.sources.warehouse import FETCH_DAY, PARQUET_SUFFIX
 from siteyield.storage import Location
 
 
 def _landed(out: Location, table: str) -> DataFrame:
     folder = out / (table + PARQUET_SUFFIX)
     folder.make_folder()
-    return out.spark.read.schema(SCHEMAS[table]).parquet(str(folder))
+    return out.spark.read.schema(SCHEMAS[table]).parquet(str(folder)).select(SCHEMAS[table].names)
 
 
 def _land(answers: DataFrame, out: Location, table: str) -> None:
     call = sorted(set(answers.columns) - {"http_status", "body"})
     numbered = answers.withColumn("response_id", F.xxhash64(*call)).select(SCHEMAS[table].names)
-    numbered.write.mode("append").parquet(str(out / (table + PARQUET_SUFFIX)))
+    if table == SITE_LISTS:
+        numbered = numbered.withColumn(FETCH_DAY, local_day("fetched_at", "UTC"))
+    writer = numbered.write.partitionBy(FETCH_DAY if table == SITE_LISTS else "start_date")
+    writer.mode("append").parquet(str(out / (table + PARQUET_SUFFIX)))
 
 
 def fetch_site_list(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.jobs.listed_sites import ListedSites
 from siteyield.jobs.report import Report
 from siteyield.operators import site_lists, traffic, visitors, volume
 from siteyield.operators.ranking import Selection, select_sites
@@ -29,12 +29,6 @@ REJECTED_SITE_LISTS = "rejected_site_lists"
 VISITORS_REPORT_SCHEMA = "domain string, report_date date, visitors bigint"
 
 
-def stored_site_list(warehouse: Warehouse, day: date) -> DataFrame:
-    """The numbered domains that a report on ``day`` covers, computed once."""
-    listed = site_lists.current_site_list(warehouse.read(SITE_LISTS), day)
-    return materialize(listed.select("account_id", "place", "domain"))
-
-
 def run_site_list(warehouse: Warehouse, out: str) -> DataFrame:
     """Decode all site lists, and save a report on the answers that had to be rejected."""
     lists = materialize(site_lists.decode_site_lists(warehouse.read(SITE_LISTS)).distinct())
@@ -46,74 +40,77 @@ def run_site_list(warehouse: Warehouse, out: str) -> DataFrame:
 
 def run_visitors_report(warehouse: Warehouse, out: str, day: date | None = None) -> Report:
     """Save the visitors of every listed domain on a day, by default yesterday."""
-    day = day or yesterday()
-    listed = site_lists.current_site_list(warehouse.read(SITE_LISTS), day)
+    day, folder = day or yesterday(), Location(warehouse.spark, out)
     responses = warehouse.read(VISITOR_RESPONSES, Period.of(day))
-    return publish_visitors(responses, listed, Location(warehouse.spark, out), day)
+    return publish_visitors(responses, ListedSites(warehouse, folder, day), folder, day)
 
 
-def publish_visitors(responses: DataFrame, listed: DataFrame, out: Location, day: date) -> Report:
+def publish_visitors(responses: DataFrame, listed: ListedSites, out: Location, day: date) -> Report:
     """Save a day's visitors report, unless no domain is listed."""
     name = f"{VISITORS_REPORT}_{Period.of(day).key}"
-    counts = materialize(visitors.visitors_report(responses, listed, day))
+    counts = materialize(visitors.visitors_report(responses, listed.domains, day))
     side_tables = {
         "summary": visitors.visitor_summary(counts),
         "top_domains": visitors.top_visitor_domains(counts),
         "bands": visitors.visitor_bands(counts),
         "failed_calls": counts.where(~F.col("fetch_ok")).select("domain"),
     }
-    return Report(name, counts, write_report_csv(counts.drop("fetch_ok"), out, name, side_tables))
+    written = write_report_csv(counts.drop("fetch_ok"), out, name, side_tables)
+    if written:
+        listed.remember()
+    return Report(name, counts, written)
 
 
-def run_traffic_report(warehouse: Warehouse, out: str, day: date | None = None) -> Report:
-    """Save a day's requests, visitors and their ratios for every site and domain."""
-    day = day or yesterday()
-    detail = volume.request_detail(warehouse.read(REQUESTS, Period.of(day)))
-    responses = warehouse.read(VISITOR_RESPONSES, Period.of(day))
-    listed = stored_site_list(warehouse, day)
-    return publish_traffic(detail, responses, listed, Location(warehouse.spark, out), day)
+def run_traffic_report(warehouse: Warehouse, out: str, days: date | Period | None = None) -> Report:
+    """Save the daily requests, visitors and their ratios for every site and domain.
+
+    ``days`` is a period or one day, by default yesterday. The domains that are listed at its end
+    have visitors.
+    """
+    return _run_traffic(warehouse, out, days, None)
 
 
 def run_selected_traffic_report(
-    warehouse: Warehouse, out: str, selection: str, day: date | None = None
+    warehouse: Warehouse, out: str, selection: str, days: date | Period | None = None
 ) -> Report:
     """Save the traffic report with visitors only for some places of each account's site list.
 
     ``selection`` is ``all`` or places such as ``1,3,5``. The other domains keep their requests.
     """
-    picked = Selection.parse(selection, allow_top=False)
-    day = day or yesterday()
-    listed = stored_site_list(warehouse, day)
-    longest_list = listed.agg(F.max("place")).first()[0]
-    return publish_traffic(
-        volume.request_detail(warehouse.read(REQUESTS, Period.of(day))),
-        warehouse.read(VISITOR_RESPONSES, Period.of(day)),
-        select_sites(listed, picked.within(longest_list)) if longest_list else listed,
-        Location(warehouse.spark, out),
-        day,
-        SELECTED_TRAFFIC_REPORT,
-        {"site_list": listed.orderBy("account_id", "place")},
-    )
+    return _run_traffic(warehouse, out, days, Selection.parse(selection, allow_top=False))
+
+
+def _run_traffic(
+    warehouse: Warehouse, out: str, days: date | Period | None, selection: Selection | None
+) -> Report:
+    period = days if isinstance(days, Period) else Period.of(days)
+    folder = Location(warehouse.spark, out)
+    detail = volume.request_detail(warehouse.read(REQUESTS, period))
+    responses = warehouse.read(VISITOR_RESPONSES, period)
+    listed = ListedSites(warehouse, folder, period.end)
+    return publish_traffic(detail, responses, listed, folder, period, selection)
 
 
 def publish_traffic(
     detail: DataFrame,
     responses: DataFrame,
-    listed: DataFrame,
+    listed: ListedSites,
     out: Location,
-    day: date,
-    report: str = TRAFFIC_REPORT,
-    more_side_tables: Mapping[str, DataFrame] | None = None,
+    period: Period,
+    selection: Selection | None = None,
 ) -> Report:
-    """Save a day's traffic report, unless there are no requests or no domain is listed."""
-    name = f"{report}_{Period.of(day).key}"
-    counts = visitors.for_listed_domains(visitors.daily_visitors(responses), listed, day)
+    """Save a period's traffic report, unless there are no requests or no domain is listed."""
+    name = f"{SELECTED_TRAFFIC_REPORT if selection else TRAFFIC_REPORT}_{period.key}"
+    domains, side_tables = listed.domains, {}
+    longest_list = domains.agg(F.max("place")).first()[0]
+    if selection and longest_list:
+        side_tables["site_list"] = domains.orderBy("account_id", "place")
+        domains = select_sites(domains, selection.within(longest_list))
+    counts = visitors.for_listed_domains(visitors.daily_visitors(responses), domains, period)
     rows = materialize(traffic.requests_with_visitors(detail, counts))
-    side_tables = {
-        "summary": traffic.traffic_summary(rows),
-        "top_sites": volume.top_sites(rows),
-        **(more_side_tables or {}),
-    }
+    side_tables |= {"summary": traffic.traffic_summary(rows), "top_sites": volume.top_sites(rows)}
     ordered = volume.order_requests(rows, by="site")
-    written = not listed.isEmpty() and write_report_csv(ordered, out, name, side_tables)
+    written = bool(longest_list) and write_report_csv(ordered, out, name, side_tables)
+    if written:
+        listed.remember()
     return Report(name, ordered, written)

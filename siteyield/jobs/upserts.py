@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_instant
 from siteyield.functions.numbers import to_currency
-from siteyield.operators.batches import (
-    arrival_week,
-    even_ranges,
-    loaded_in_weeks,
-    split_into_batches,
-)
+from siteyield.operators.batches import arrival_week, even_ranges, split_into_batches
+from siteyield.operators.joins import union_all
 from siteyield.operators.responses import CALL_ORDER, latest_responses
 from siteyield.operators.snapshots import last_snapshots
 from siteyield.operators.visitors import DOMAIN_DAY, newest_day_items
@@ -25,21 +21,50 @@ from siteyield.sources.schemas import COSTS, VISITOR_RESPONSES
 from siteyield.sources.warehouse import Warehouse
 from siteyield.storage import Location
 
+# A batch of arrivals is numbered by its last load time, and then by its rows loaded at that time.
+_MAX_ROWS_PER_LOAD = 10**15
+
 
 class CurrentCosts:
-    """Each site's last cost snapshot per day. Batches may come in any order."""
+    """Each site's last cost snapshot per day."""
 
     def __init__(self, spark: SparkSession, out: str, rule: AlertRule = DEFAULT_RULE):
-        self.table = StoredTable(Location(spark, out) / "current_costs", SNAPSHOT_SCHEMA)
+        folder = Location(spark, out) / "current_costs"
+        self.table = StoredTable(folder, f"{SNAPSHOT_SCHEMA}, open_load bigint")
         self._rule = rule
 
     def merge(self, batch: BatchId, costs: DataFrame) -> None:
-        """Merge in snapshot rows: a later snapshot replaces, and more of the same one adds up."""
-        self.table.merge(batch, costs.select(SNAPSHOT_COLUMNS), last_snapshots)
+        """Merge in snapshot rows: a later snapshot replaces, and more of the same one adds up.
+
+        Named batches may come in any order.
+        """
+        arrived = costs.select(*SNAPSHOT_COLUMNS, F.lit(None).cast("bigint").alias("open_load"))
+        self.table.merge(batch, arrived, lambda rows: last_snapshots(rows, by=["open_load"]))
+
+    def loaded_until(self) -> int | None:
+        """The latest ``loaded_at`` that :meth:`merge_arrivals` has taken, in microseconds."""
+        number = self.table.last_number()
+        return number // _MAX_ROWS_PER_LOAD if number >= 0 else None
+
+    def merge_arrivals(self, costs: DataFrame) -> None:
+        """Merge in the next snapshot rows, whose ``load`` time is ``loaded_until`` or later.
+
+        More rows with the very last load time may still turn up. So that load is stored apart, and
+        is replaced when the next batch brings it again.
+        """
+        loads = costs.groupBy("load").agg(F.sum(F.col("n_rows") + F.col("n_superseded")).alias("n"))
+        first, last, n_last = loads.agg(F.min("load"), F.max("load"), F.max_by("n", "load")).first()
+        days = self.table.partitions_of(costs)
+        stored = self.table.read(days).where(~F.col("open_load").eqNullSafe(first))
+        open_load = F.when(F.col("load") == last, F.col("load"))
+        together = union_all([stored, costs]).withColumn("open_load", open_load)
+        batch = last * _MAX_ROWS_PER_LOAD + n_last
+        self.table.replace(batch, last_snapshots(together, by=["open_load"]), days)
 
     def read(self) -> DataFrame:
         cost = to_currency(F.col("amount"), self._rule.cost_divisor).alias("cost")
-        return self.table.read().select(*SITE_DAY, "snapshot_second", "n_rows", cost)
+        current = last_snapshots(self.table.read())
+        return current.select(*SITE_DAY, "snapshot_second", "n_rows", cost)
 
 
 class DailyVisitors:
@@ -61,22 +86,18 @@ class DailyVisitors:
         return self.table.read()
 
 
-def run_cost_upsert(
-    warehouse: Warehouse, out: str, today: date | None = None, rule: AlertRule = DEFAULT_RULE
-) -> DataFrame:
-    """Merge in each UTC week of arrivals that the table lacks, and return the table.
+def run_cost_upsert(warehouse: Warehouse, out: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Merge in what has arrived since the last run, one UTC week at a time, and return the table.
 
-    A week is merged once, so while the feed still grows, pass ``today`` to leave its week out.
+    The scan skips all that was loaded earlier, so rows must appear in the order of ``loaded_at``.
     """
-    costs, current = warehouse.read(COSTS), CurrentCosts(warehouse.spark, out, rule)
-    weeks = (row[0] for row in costs.select(arrival_week()).distinct().collect())
-    over = (monday for monday in weeks if today is None or (today - monday).days >= 7)
-    due = [monday for monday in over if not current.table.has_applied(str(monday))]
-    if due:
-        rows = cost_rows(loaded_in_weeks(costs, due), rule.zone).withColumn("week", arrival_week())
-        batches = split_into_batches(last_snapshots(rows, by=["week"]), "week")
-        for monday in sorted(batches):
-            current.merge(monday, batches[monday])
+    costs, current = warehouse.costs(zone=rule.zone), CurrentCosts(warehouse.spark, out, rule)
+    if (since := current.loaded_until()) is not None:
+        costs = costs.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+    arrivals = costs.withColumns({"week": arrival_week(), "load": F.unix_micros("loaded_at")})
+    batches = split_into_batches(last_snapshots(arrivals, by=["week", "load"]), "week")
+    for monday in sorted(batches):
+        current.merge_arrivals(batches[monday])
     return current.read()
 
 

@@ -8,13 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import morning_run
-from siteyield.functions.numbers import or_zero, round_money, safe_ratio, sum_if, to_currency
+from siteyield.functions.numbers import (
+    net_sum,
+    or_zero,
+    round_money,
+    safe_ratio,
+    sum_if,
+    to_currency,
+)
 from siteyield.operators.alerts import alerting_days, is_alert, spending_days
 from siteyield.operators.filters import drop_site_zero
 from siteyield.operators.joins import lookup_join
 from siteyield.operators.series import fill_days, site_history
-from siteyield.operators.snapshots import cost_with_revenue, daily_cost, daily_revenue, site_days
+from siteyield.operators.snapshots import (
+    cost_with_revenue,
+    daily_cost,
+    daily_revenue,
+    last_snapshots,
+    site_days,
+)
 from siteyield.operators.volume import site_requests
+from siteyield.session import materialize
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sources.feeds import SITE_DAY
 
@@ -73,7 +87,10 @@ def _seen_and_final(rows: DataFrame, feed: str, divisor: float, zone: str) -> Da
     seen = F.max_by("seen", F.when(F.col("seen").isNotNull(), F.col("snapshot_second")))
     return (
         rows.groupBy(*SITE_DAY, "snapshot_second")
-        .agg(F.sum(F.when(on_time, F.col("amount"))).alias("seen"), F.sum("amount").alias("final"))
+        .agg(
+            net_sum(F.when(on_time, F.col("amount"))).alias("seen"),
+            net_sum(F.col("amount")).alias("final"),
+        )
         .groupBy(SITE_DAY)
         .agg(
             to_currency(seen, divisor).alias(f"seen_{feed}"),
@@ -169,12 +186,14 @@ def campaign_wasted_spend(
 ) -> DataFrame:
     """The campaigns that spent on days when their site alerted, and how much of their spend."""
     pull = [*SITE_DAY, "snapshot_second"]
+    # A site's last snapshot is made of its campaigns' last ones, so the feed is read only once.
+    campaigns = materialize(last_snapshots(costs, by=["campaign_id", "campaign_name"]))
     days = cost_with_revenue(
-        daily_cost(costs, rule.cost_divisor), daily_revenue(revenue, rule.revenue_divisor)
+        daily_cost(campaigns, rule.cost_divisor), daily_revenue(revenue, rule.revenue_divisor)
     )
     last_pulls = days.select(*SITE_DAY, "cost_second", is_alert(rule)).toDF(*pull, "wasted")
     campaign_days = (
-        lookup_join(costs, last_pulls, pull, "inner")
+        lookup_join(campaigns, last_pulls, pull, "inner")
         .groupBy(*pull, "campaign_id", "wasted")
         .agg(F.sum("amount").alias("amount"), F.max("campaign_name").alias("name"))
     )

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import report_window
-from siteyield.functions.numbers import COST_DIGITS, REVENUE_DIGITS, round_money
+from siteyield.functions.numbers import COST_DIGITS, REVENUE_DIGITS, or_zero, round_money
 from siteyield.operators.filters import UNATTRIBUTED_SITE, drop_site_zero
-from siteyield.operators.labels import attach_domain
-from siteyield.operators.snapshots import cost_with_revenue, daily_revenue, latest_cost
+from siteyield.operators.labels import LONGEST_LOOKBACK, domain_label, with_sightings
+from siteyield.operators.snapshots import (
+    cost_with_revenue,
+    daily_revenue,
+    latest_cost,
+    sighted_revenue,
+)
 from siteyield.settings import DEFAULT_RULE, MAX_REVENUE, AlertRule
 
 ALERT_COLUMNS = ["report_date", "site_id", "domain", "cost", "revenue"]
 ALERT_SCHEMA = "report_date date, site_id bigint, domain string, cost double, revenue double"
 
-# Some 1,900 years. A longer lookback would start before the calendar does.
-_LONGEST_LOOKBACK = 700_000
-
 
 def _spends_but_barely_earns(max_revenue: Column | float) -> Column:
     return (F.col("cost") > 0) & (F.col("revenue") <= max_revenue)
@@ -63,8 +65,20 @@ def low_revenue_alert(
 
     ``revenue`` has to reach back as far as the rule's lookback does.
     """
-    alerts = alerting_days(costs, revenue, rule)
-    return attach_domain(alerts, revenue, rule.lookback_days).select(ALERT_COLUMNS)
+    days = _labelled_spending_days(costs, revenue, rule, [rule.lookback_days])
+    alerts = alert_threshold(drop_site_zero(days, rule.exclude_site_zero), rule.max_revenue)
+    return alerts.withColumn("domain", F.col("labels")[rule.lookback_days]).select(ALERT_COLUMNS)
+
+
+def _labelled_spending_days(
+    costs: DataFrame, revenue: DataFrame, rule: AlertRule, lookbacks: Collection[int]
+) -> DataFrame:
+    """The spending days with their ``labels`` by lookback, from one scan of each feed."""
+    spent = latest_cost(costs, rule.cost_divisor)
+    days = with_sightings(spent, sighted_revenue(revenue, rule.revenue_divisor), max(lookbacks))
+    labels = F.create_map(*(part for n in lookbacks for part in (F.lit(n), domain_label(n))))
+    labelled = days.withColumns({"labels": labels, "revenue": or_zero("revenue")})
+    return labelled.where(F.col("cost").isNotNull())
 
 
 def round_alerts(alerts: DataFrame) -> DataFrame:
@@ -91,7 +105,7 @@ def run_settings(runs: DataFrame, defaults: AlertRule = DEFAULT_RULE) -> DataFra
     """What each requested run is to do, with ``defaults`` for the settings it leaves open."""
     max_revenue = F.when(~F.isnan("max_revenue"), F.col("max_revenue"))
     asked_lookback = F.coalesce("lookback_days", F.lit(defaults.lookback_days))
-    lookback = F.greatest(F.least(asked_lookback, F.lit(_LONGEST_LOOKBACK)), F.lit(0))
+    lookback = F.greatest(F.least(asked_lookback, F.lit(LONGEST_LOOKBACK)), F.lit(0))
     notify = (F.col("destination") != "") & ~F.col("test_mode").eqNullSafe(True)
     window = report_window("started_at", defaults.zone, lookback)
     return runs.select(
@@ -114,7 +128,8 @@ def requested_alerts(
 
     A day's snapshots are summed once, however many runs ask for it.
     """
-    days = spending_days(costs, revenue, rule).join(settings, "report_date")
+    lookbacks = [row[0] for row in settings.select("lookback_days").distinct().collect()] or [0]
+    days = _labelled_spending_days(costs, revenue, rule, lookbacks).join(settings, "report_date")
     excluded = F.col("skip_site_zero") & (F.col("site_id") == UNATTRIBUTED_SITE)
     alerts = alert_threshold(days.where(~excluded), F.col("max_revenue"))
-    return attach_domain(alerts, revenue, F.col("lookback_days"))
+    return alerts.withColumn("domain", F.col("labels")[F.col("lookback_days")]).drop("labels")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteyield.functions.numbers import round_money, to_currency
+from siteyield.functions.numbers import net_sum, round_money, to_currency
 from siteyield.operators.joins import union_all
 from siteyield.operators.ranking import TOP, top_places
 from siteyield.operators.series import site_history
@@ -18,7 +18,8 @@ from siteyield.sources.feeds import SITE_DAY
 
 
 def _plain_totals(rows: DataFrame, divisor: float) -> DataFrame:
-    return rows.groupBy(SITE_DAY).agg(to_currency(F.sum("amount"), divisor).alias("amount"))
+    total = to_currency(net_sum(F.col("amount")), divisor)
+    return rows.groupBy(SITE_DAY).agg(total.alias("amount"))
 
 
 def _spenders(costs: DataFrame, rule: AlertRule) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_instant
 from siteyield.operators.joins import lookup_join
-from siteyield.settings import DEFAULT_ZONE
+from siteyield.settings import DEFAULT_ZONE, Period
 from siteyield.sources.schemas import MEASURES, REQUESTS
 
 # The site that collects whatever could not be attributed to a real one.
@@ -30,14 +30,21 @@ def in_date_range(rows: DataFrame, start: date, end: date) -> DataFrame:
 def on_local_day(
     rows: DataFrame, day: date, zone: str = DEFAULT_ZONE, through: date | None = None
 ) -> DataFrame:
-    """The rows pulled on a local day, or on the days from it ``through`` a later one.
+    """The rows pulled on a local day, or on the days from it ``through`` a later one."""
+    return on_local_days(rows, "snapshot_ts", Period.of(day, through), zone)
+
+
+def on_local_days(
+    rows: DataFrame, instant: str, period: Period, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """The rows whose column ``instant`` falls on the local days of a period.
 
     The test is a range between two local midnights, since a scan can't skip data by a
     function of the timestamp.
     """
-    begins = local_instant(F.lit(day), zone)
-    ends = local_instant(F.date_add(F.lit(through or day), 1), zone)
-    return rows.where((F.col("snapshot_ts") >= begins) & (F.col("snapshot_ts") < ends))
+    begins = local_instant(F.lit(period.start), zone)
+    ends = local_instant(F.date_add(F.lit(period.end), 1), zone)
+    return rows.where((F.col(instant) >= begins) & (F.col(instant) < ends))
 
 
 def positive_requests(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from siteyield.operators.series import fill_days, site_history
 from siteyield.settings import LOOKBACK_DAYS
 from siteyield.sources.feeds import SITE_DAY
 
+# Some 1,900 years. A longer lookback would start before the calendar does.
+LONGEST_LOOKBACK = 700_000
+
 
 def domain_sightings(revenue: DataFrame) -> DataFrame:
     """The last ``domain`` in each site's rows for a day, and the second it was ``seen_at``.
@@ -39,30 +42,31 @@ def recent_domain(revenue: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Dat
     )
 
 
-def attach_domain(
-    days: DataFrame, revenue: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Label distinct rows that have a site, a day and a ``revenue_second`` with a ``domain``.
+def domain_label(lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """What to call a site on a day, among rows with its ``revenue_second`` and its sighting.
 
-    It is that of the day's last revenue snapshot, else the one seen last within the lookback,
-    else ``unknown``. The lookback may differ from row to row. Each row meets at most one
-    sighting per calendar day.
+    It is the domain of the day's last revenue snapshot, else the one seen last within the
+    lookback, else ``unknown``.
     """
-    sightings = domain_sightings(revenue).withColumnsRenamed(
-        {"site_id": "seen_site", "report_date": "seen_day"}
-    )
-    age = F.datediff("report_date", "seen_day")
-    in_last_snapshot = (age == 0) & (F.col("seen_at") == F.col("revenue_second"))
-    usable = [
-        F.col("site_id") == F.col("seen_site"),
-        in_last_snapshot | ((age >= 0) & (age < lookback_days)),
-    ]
-    if isinstance(lookback_days, int) and lookback_days <= 1:
-        # Implied already, but as a join key it lets both sides stay where they are.
-        usable.append(F.col("report_date") == F.col("seen_day"))
-    best = F.max(F.struct(in_last_snapshot, "seen_at", "domain"))["domain"]
-    return (
-        days.join(sightings, usable, "left")
-        .groupBy(days.columns)
-        .agg(domain_or_unknown(best).alias("domain"))
-    )
+    candidates = [F.when(F.col("seen_at") == F.col("revenue_second"), F.col("domain"))]
+    if lookback_days == 1:
+        candidates.append(F.col("domain"))
+    elif lookback_days > 1:
+        window = site_history().rangeBetween(1 - min(lookback_days, LONGEST_LOOKBACK), 0)
+        candidates.append(F.max(F.struct("seen_at", "domain")).over(window)["domain"])
+    return domain_or_unknown(F.coalesce(*candidates))
+
+
+def with_sightings(days: DataFrame, sightings: DataFrame, lookback_days: int) -> DataFrame:
+    """Site days beside their sightings, and any other sightings that a lookback may need."""
+    return days.join(sightings, SITE_DAY, "full" if lookback_days > 1 else "left")
+
+
+def attach_domain(
+    days: DataFrame, revenue: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Give distinct site days that have a ``revenue_second`` their label as ``domain``."""
+    asked = days.withColumn("_asked", F.lit(True))
+    together = with_sightings(asked, domain_sightings(revenue), lookback_days)
+    labelled = together.withColumn("domain", domain_label(lookback_days))
+    return labelled.where("_asked").select(*days.columns, "domain")

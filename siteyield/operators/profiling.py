@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from siteyield.functions.numbers import finite, or_zero, sum_if
 from siteyield.functions.text import preview_cell
-from siteyield.operators.ranking import first_rows
 from siteyield.session import attempt, run_together, small_frame
 from siteyield.sources.warehouse import Warehouse
 
@@ -86,26 +85,18 @@ def _column(field: T.StructField) -> Column:
 
 
 def table_preview(table_name: str, table: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """Any ``n`` rows of a table as short text, one output row per cell."""
-    cells = F.array(
-        *(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                preview_cell(_column(field), field.dataType).alias("cell"),
-            )
-            for field in table.schema
-        )
-    )
-    return (
-        first_rows(table, n)
-        .agg(F.collect_list(cells).alias("rows"))
-        .select(F.posexplode("rows").alias("index", "cells"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            (F.col("index") + 1).alias("row_no"),
-            F.inline("cells"),
-        )
-    )
+    """Any ``n`` rows of a table as short text, one output row per cell.
+
+    Reading stops as soon as there are enough.
+    """
+    cells = [preview_cell(_column(field), field.dataType) for field in table.schema]
+    shown = [
+        (table_name, row_no, column_name, cell)
+        for row_no, row in enumerate(table.select(cells).take(n), start=1)
+        for column_name, cell in zip(table.columns, row, strict=True)
+    ]
+    schema = "table_name string, row_no int, column_name string, cell string"
+    return small_frame(table.sparkSession, shown, schema)
 
 
 def _typed_value(place: int, field: T.StructField) -> Column:

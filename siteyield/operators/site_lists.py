@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_instant
 from siteyield.functions.payloads import HTTP_OK, decode_site_list
+from siteyield.operators.filters import on_local_days
 from siteyield.operators.joins import with_id_in
 from siteyield.operators.ranking import number_rows
 from siteyield.operators.responses import CALL_ORDER, latest_responses, with_decoded
 from siteyield.session import materialize
-from siteyield.settings import DEFAULT_ZONE
+from siteyield.settings import DEFAULT_ZONE, Period
 
 _CALL = ["response_id", "account_id", "fetched_at"]
 
@@ -54,21 +55,29 @@ def listed_domains(responses: DataFrame) -> DataFrame:
     return site_list(decode_site_lists(responses)).select("domain").distinct()
 
 
-def current_site_list(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The numbered domains that a report on ``day`` covers.
+def listing_days(day: date) -> Period:
+    """The last days whose lists count for a report on ``day``, which runs on the day after."""
+    return Period.of(day + timedelta(days=1)).with_lookback(_RECENT_DAYS)
 
-    They come from each account's latest good list up to the end of the next day, on which the
-    report runs. Later lists don't count, so a rerun covers the same domains. Only the last few
-    days are decoded in full, and older lists just for the accounts that have no good one there.
+
+def latest_lists(responses: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each account's latest good list, among the answers and any lists that are ``known``."""
+    lists = _good_lists(responses)
+    return latest_responses(lists if known is None else lists.unionByName(known), ["account_id"])
+
+
+def current_lists(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The lists that a report on ``day`` covers, found in the whole history of answers.
+
+    These are each account's latest good list up to the end of the ``listing_days``. Later lists
+    don't count, so a rerun covers the same domains. Only those days are decoded in full, and older
+    lists just for the accounts that have no good one there.
     """
-    until, since = (local_instant(F.date_add(F.lit(day), n), zone) for n in (2, 2 - _RECENT_DAYS))
-    fetched = F.col("fetched_at")
-    recent = responses.where((fetched >= since) & (fetched < until))
-    fresh = materialize(latest_responses(_good_lists(recent), ["account_id"]))
-    older = responses.where(fetched < since)
+    days = listing_days(day)
+    fresh = materialize(latest_lists(on_local_days(responses, "fetched_at", days, zone)))
+    older = responses.where(F.col("fetched_at") < local_instant(F.lit(days.start), zone))
     quiet_accounts = older.select("account_id").distinct().join(fresh, "account_id", "left_anti")
-    stale = latest_responses(_good_lists(with_id_in(older, quiet_accounts)), ["account_id"])
-    return site_list(fresh.unionByName(stale))
+    return fresh.unionByName(latest_lists(with_id_in(older, quiet_accounts)))
 
 
 def site_list_changes(responses: DataFrame) -> DataFrame:

@@ -11,22 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import local_time, seconds_between
-from siteyield.functions.numbers import or_zero, positive_ratio, to_currency
+from siteyield.functions.numbers import net_sum, or_zero, positive_ratio, to_currency
 from siteyield.operators.joins import lookup_join
-from siteyield.operators.labels import domain_sightings
 from siteyield.settings import COST_DIVISOR, DEFAULT_RULE, DEFAULT_ZONE, REVENUE_DIVISOR, AlertRule
 from siteyield.sources.feeds import SITE_DAY
 
 
+def _totals() -> list[Column]:
+    amount = net_sum(F.col("amount"), F.col("magnitude"), F.col("n_rows"))
+    sums = (F.sum(name).alias(name) for name in ("magnitude", "n_rows", "n_superseded"))
+    return [amount.alias("amount"), *sums]
+
+
 def snapshot_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One snapshot row per snapshot, or per snapshot and value of the columns in ``by``."""
-    return rows.groupBy(*SITE_DAY, *by, "snapshot_second").agg(
-        *(F.sum(name).alias(name) for name in ("amount", "n_rows", "n_superseded"))
-    )
+    return rows.groupBy(*SITE_DAY, *by, "snapshot_second").agg(*_totals())
 
 
 def last_snapshots(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +44,7 @@ def last_snapshots(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*SITE_DAY, *by)
         .agg(
             F.max("snapshot_second").alias("snapshot_second"),
-            F.max_by("amount", "snapshot_second").alias("amount"),
+            *(F.max_by(name, "snapshot_second").alias(name) for name in ("amount", "magnitude")),
             n_last_rows.alias("n_rows"),
             (F.sum(F.col("n_rows") + F.col("n_superseded")) - n_last_rows).alias("n_superseded"),
         )
@@ -72,6 +75,23 @@ def daily_revenue(revenue: DataFrame, divisor: float = REVENUE_DIVISOR) -> DataF
     )
 
 
+def sighted_revenue(revenue: DataFrame, divisor: float = REVENUE_DIVISOR) -> DataFrame:
+    """``daily_revenue`` with the day's last ``domain`` and when it was ``seen_at``, in one scan."""
+    seen_at = F.when(F.col("domain").isNotNull(), F.col("snapshot_second"))
+    return (
+        snapshot_totals(revenue, by=["domain"])
+        .groupBy(*SITE_DAY, "snapshot_second")
+        .agg(*_totals(), F.max("domain").alias("domain"))
+        .groupBy(SITE_DAY)
+        .agg(
+            F.max("snapshot_second").alias("revenue_second"),
+            to_currency(F.max_by("amount", "snapshot_second"), divisor).alias("revenue"),
+            F.max_by("domain", seen_at).alias("domain"),
+            F.max(seen_at).alias("seen_at"),
+        )
+    )
+
+
 def latest_cost(costs: DataFrame, divisor: float = COST_DIVISOR) -> DataFrame:
     """The days on which a site really spent money, with their ``cost``."""
     return daily_cost(costs, divisor).where(F.col("cost") > 0).drop("cost_second")
@@ -80,11 +100,7 @@ def latest_cost(costs: DataFrame, divisor: float = COST_DIVISOR) -> DataFrame:
 def latest_revenue(revenue: DataFrame, divisor: float = REVENUE_DIVISOR) -> DataFrame:
     """The ``revenue`` of each site and day, with the greatest ``domain`` of its last snapshot."""
     domain = F.when(F.col("seen_at") == F.col("revenue_second"), F.col("domain"))
-    return (
-        daily_revenue(revenue, divisor)
-        .join(domain_sightings(revenue), SITE_DAY, "left")
-        .select(*SITE_DAY, domain.alias("domain"), "revenue")
-    )
+    return sighted_revenue(revenue, divisor).select(*SITE_DAY, domain.alias("domain"), "revenue")
 
 
 def cost_with_revenue(cost: DataFrame, revenue: DataFrame) -> DataFrame:

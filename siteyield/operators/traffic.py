@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteyield.functions.numbers import or_zero, safe_ratio, sum_if
+from siteyield.functions.numbers import or_zero, safe_ratio, sum_if, wide_count
 from siteyield.operators.joins import lookup_join
 from siteyield.operators.summaries import PER_DAY, per_site_and_per_domain
 from siteyield.operators.visitors import DOMAIN_DAY
@@ -40,8 +40,8 @@ def traffic_summary(traffic: DataFrame) -> DataFrame:
     figures = {
         "n_unmatched": F.count_if(F.col("visitors").isNull()),
         "total_requests": F.sum("total_requests"),
-        "total_visitors": F.sum("visitors"),
-        "visitors_once": F.max("visitors"),
+        "total_visitors": F.sum(wide_count(F.col("visitors"))),
+        "visitors_once": wide_count(F.max("visitors")),
     }
     return (
         per_site_and_per_domain(traffic, PER_DAY, **figures)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from siteyield.functions import payloads
 from siteyield.functions.dates import parse_day
-from siteyield.functions.numbers import or_zero, safe_ratio
+from siteyield.functions.numbers import or_zero, safe_ratio, wide_count
 from siteyield.operators.ranking import TOP, top_places
 from siteyield.operators.responses import CALL_ORDER, latest_responses, with_decoded
 from siteyield.operators.summaries import PER_DAY, band_counts, extremes
+from siteyield.settings import Period
 
 DOMAIN_DAY = ["domain", "report_date"]
 
@@ -69,23 +70,27 @@ def visitor_series(responses: DataFrame) -> DataFrame:
 
 
 def visitors_in_period(responses: DataFrame) -> DataFrame:
-    """The visitors of each domain and period asked for, by its latest call, failed or not."""
-    period = ["domain", "start_date", "end_date"]
-    total = F.when(is_good(), payloads.visitors_in_period(F.col("items")))
+    """The visitors of each domain and period asked for, by its latest call, failed or not.
+
+    They are null for a good answer whose sum passes 64 bits.
+    """
     calls = decode_responses(_whole_domain_calls(responses, PERIOD_CALL))
-    return _latest_counts(calls, period, total)
+    counted = calls.withColumn("visitors", payloads.visitors_in_period(F.col("items")))
+    return _latest_counts(counted, ["domain", "start_date", "end_date"], is_good())
 
 
 def day_counts(responses: DataFrame) -> DataFrame:
     """The visitors of each domain and day by its latest day call, failed or not."""
     calls = decode_responses(_whole_domain_calls(responses, DAY_CALL))
     count = payloads.visitors_on_day(F.col("items"), F.col("report_date"))
-    return _latest_counts(calls.withColumnRenamed("start_date", "report_date"), DOMAIN_DAY, count)
+    counted = calls.withColumnRenamed("start_date", "report_date").withColumn("visitors", count)
+    return _latest_counts(counted, DOMAIN_DAY, F.col("visitors").isNotNull())
 
 
-def _latest_counts(calls: DataFrame, per: list[str], count: Column) -> DataFrame:
-    latest = latest_responses(calls.select(*per, *CALL_ORDER, count.alias("visitors")), per)
-    return latest.drop(*CALL_ORDER).withColumns(payloads.visitors_or_zero(F.col("visitors")))
+def _latest_counts(calls: DataFrame, per: list[str], fetch_ok: Column) -> DataFrame:
+    visitors = payloads.visitors_or_zero(fetch_ok, F.col("visitors"))
+    counts = calls.select(*per, *CALL_ORDER, visitors.alias("visitors"), fetch_ok.alias("fetch_ok"))
+    return latest_responses(counts, per).drop(*CALL_ORDER)
 
 
 def one_day_totals(responses: DataFrame) -> DataFrame:
@@ -140,20 +145,17 @@ def visitor_engagement(responses: DataFrame) -> DataFrame:
     )
 
 
-def for_listed_domains(counts: DataFrame, listed: DataFrame, day: date) -> DataFrame:
-    """A day's row of ``counts`` for each listed domain. One without a row has 0 visitors."""
-    on_day = counts.where(F.col("report_date") == day)
-    return (
-        listed.select("domain")
-        .distinct()
-        .join(on_day, "domain", "left")
-        .withColumns({"report_date": F.lit(day), "visitors": or_zero("visitors")})
-    )
+def for_listed_domains(counts: DataFrame, listed: DataFrame, period: Period) -> DataFrame:
+    """The row of ``counts`` for each listed domain and day. One without a row has 0 visitors."""
+    day = F.explode(F.lit(period.days())).alias("report_date")
+    expected = listed.select("domain").distinct().select("domain", day)
+    return expected.join(counts, DOMAIN_DAY, "left").withColumn("visitors", or_zero("visitors"))
 
 
 def visitors_report(responses: DataFrame, listed: DataFrame, day: date) -> DataFrame:
     """A day's visitors for each listed domain. A failed or missing call gives 0, but is marked."""
-    return for_listed_domains(day_counts(responses), listed, day).fillna({"fetch_ok": False})
+    counts = for_listed_domains(day_counts(responses), listed, Period.of(day))
+    return counts.fillna({"fetch_ok": False})
 
 
 def visitor_summary(counts: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def visitor_summary(counts: DataFrame) -> DataFrame:
     visitors = F.col("visitors")
     return counts.groupBy("report_date").agg(
         F.count("*").alias("n_domains"),
-        F.sum(visitors).alias("total_visitors"),
+        F.sum(wide_count(visitors)).alias("total_visitors"),
         F.avg(visitors).alias("mean_visitors"),
         F.count_if(visitors == 0).alias("n_zero"),
         F.count_if(visitors > 1_000).alias("n_over_1000"),

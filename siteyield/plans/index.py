@@ -1,13 +1,15 @@
-"""Finding a ready-made query by its name."""
+"""Finding a ready-made query by its name, and pointing it at other days."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteyield.plans import alerts, models, money, steps, streams, tables, visitors, volume
+from siteyield.settings import Period, yesterday
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -17,3 +19,26 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def date_arguments(
+    query: Query, day: date | None = None, period: Period | None = None
+) -> dict[str, date | Period | None]:
+    """The arguments that run a query for a ``day`` or a ``period``, by default for yesterday.
+
+    A query about a period keeps its usual length unless it is given one. Models learn from the
+    days up to ``day``. A query that always covers all days refuses both.
+    """
+    last_day = day or (period.end if period else yesterday())
+    parameters = inspect.signature(query).parameters
+    known = {"day": last_day, "known_until": last_day, "today": last_day + timedelta(days=1)}
+    arguments = {name: value for name, value in known.items() if name in parameters}
+    if "period" in parameters:
+        usual = parameters["period"].default
+        moved = Period.of(last_day).with_lookback(len(usual.days())) if usual else None
+        arguments["period"] = period or moved or (day and Period.of(day))
+    elif period and period.start != period.end:
+        raise ValueError(f"{query.__name__} takes no period")
+    if (day or period) and not arguments:
+        raise ValueError(f"{query.__name__} covers all days")
+    return arguments

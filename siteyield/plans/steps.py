@@ -29,6 +29,9 @@ from siteyield.storage import Location
 
 _COST_ROW = [*SITE_DAY, "snapshot_ts", "campaign_id", "amount"]
 
+# A top list is merged in one task, so a longer one is cut from the full ranking.
+_LONGEST_TOP_LIST = 10_000
+
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = REQUESTS) -> DataFrame:
     """A table as it is stored."""
@@ -57,18 +60,18 @@ def positive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.positive_requests(ParquetWarehouse(spark, data_dir).read(REQUESTS))
 
 
-def requests_of_buying_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request detail of the sites that the cost feed knows."""
     tables = ParquetWarehouse(spark, data_dir)
     return filters.for_sites(volume.request_detail(tables.read(REQUESTS)), tables.costs())
 
 
-def attributed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_site_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spend without that of site 0."""
     return filters.drop_site_zero(snapshots.latest_cost(ParquetWarehouse(spark, data_dir).costs()))
 
 
-def latest_cost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost feed without its superseded pulls."""
     return snapshots.latest_snapshot(ParquetWarehouse(spark, data_dir).costs()).select(_COST_ROW)
 
@@ -102,7 +105,7 @@ def order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.round_alerts(alerts.order_alerts(found, within=["report_date"]))
 
 
-def worst_alerts(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+def first_rows(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The ``n`` worst alerts of all time."""
     tables = ParquetWarehouse(spark, data_dir)
     found = alerts.low_revenue_alert(tables.costs(), tables.revenue())
@@ -118,11 +121,16 @@ def top_site_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_sites(spark: SparkSession, data_dir: str, selection: str = "top10") -> DataFrame:
     """The rows that a selection picks from the ranking of all time."""
     detail = volume.request_detail(ParquetWarehouse(spark, data_dir).read(REQUESTS))
-    ranked = volume.ranked_sites(volume.request_totals(detail))
-    return ranking.select_sites(ranked, ranking.Selection.parse(selection))
+    totals, picked = volume.request_totals(detail), ranking.Selection.parse(selection)
+    if picked.places is None or max(picked.places) > _LONGEST_TOP_LIST:
+        ranked = volume.ranked_sites(totals)
+    else:
+        ranked = materialize(volume.top_site_domains(totals, max(1, *picked.places), within=()))
+    n_places = ranked.count()
+    return ranking.select_sites(ranked, picked.within(n_places)) if n_places else ranked
 
 
-def site_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's largest and smallest row of request detail."""
     detail = volume.request_detail(ParquetWarehouse(spark, data_dir).read(REQUESTS))
     return detail.groupBy("site_id").agg(*summaries.extremes("requests", "total_requests"))
@@ -134,7 +142,7 @@ def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.order_requests(volume.request_detail(requests))
 
 
-def exported_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All request detail, saved as one CSV report and read back."""
     detail = volume.request_detail(ParquetWarehouse(spark, data_dir).read(REQUESTS))
     out = Location(spark, work_folder(spark, "export"))
@@ -143,14 +151,14 @@ def exported_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_reports.read_csv(spark, reports, volume.DETAIL_SCHEMA).drop("report_name")
 
 
-def exported_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_alert_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all days, saved as one CSV report and read back."""
     out = Location(spark, work_folder(spark, "export"))
     csv_reports.write_alert_csv(order_alerts(spark, data_dir), out, "alerts")
     return csv_reports.read_csv(spark, [out / "alerts"], alerts.ALERT_SCHEMA).drop("report_name")
 
 
-def decoded_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored answer's verdict beside each item that could be read from it, good or not."""
     decoded = visitors.decode_responses(ParquetWarehouse(spark, data_dir).read(VISITOR_RESPONSES))
     items = decoded.select("response_id", "verdict", F.inline_outer("items"))

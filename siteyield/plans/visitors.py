@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siteyield.jobs import fetch, traffic_reports
 from siteyield.jobs.daily_analysis import run_daily_analysis
+from siteyield.jobs.listed_sites import ListedSites
 from siteyield.jobs.upserts import run_visitors_upsert
 from siteyield.operators import domains, site_lists, traffic, visitors, volume
 from siteyield.plans.defaults import LAST_30_DAYS, REPORT_DAY, SELECTION
@@ -17,12 +18,18 @@ from siteyield.settings import Period
 from siteyield.sources.analytics_service import RecordedService, VisitorQuery
 from siteyield.sources.schemas import REQUESTS, SITE_LISTS, VISITOR_RESPONSES
 from siteyield.sources.warehouse import ParquetWarehouse
+from siteyield.storage import Location
 
 
 def _responses(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     return ParquetWarehouse(spark, data_dir).read(VISITOR_RESPONSES, period)
 
 
+def _as_bigint(summary: DataFrame, *totals: str) -> DataFrame:
+    """A total that passes 64 bits becomes null."""
+    return summary.withColumns({name: F.col(name).try_cast("bigint") for name in totals})
+
+
 def visitors_report(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """A day's visitors for every listed domain, saved with their statistics."""
     tables, out = ParquetWarehouse(spark, data_dir), work_folder(spark, "reports")
@@ -50,9 +57,10 @@ def full_daily_analysis(spark: SparkSession, data_dir: str, day: date = REPORT_D
 
 def fetch_visitors(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The landed answers of one call per listed domain, made to the recorded service."""
-    listed = site_lists.current_site_list(ParquetWarehouse(spark, data_dir).read(SITE_LISTS), day)
+    out = work_folder(spark, "answers")
+    listed = ListedSites(ParquetWarehouse(spark, data_dir), Location(spark, out), day)
     service, query = RecordedService(_responses(spark, data_dir)), VisitorQuery(Period.of(day))
-    landed = fetch.fetch_visitors(listed, service, query, work_folder(spark, "answers"))
+    landed = fetch.fetch_visitors(listed.domains, service, query, out)
     answered = F.col("http_status").isNotNull().alias("answered")
     return landed.select("domain", "start_date", "end_date", "http_status", "body", answered)
 
@@ -102,7 +110,7 @@ def visitors_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's headline visitor figures."""
-    return visitors.visitor_summary(visitors_on_day(spark, data_dir))
+    return _as_bigint(visitors.visitor_summary(visitors_on_day(spark, data_dir)), "total_visitors")
 
 
 def visitor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +135,8 @@ def requests_with_visitors(
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's totals after matching requests with visitors."""
-    return traffic.traffic_summary(requests_with_visitors(spark, data_dir))
+    summary = traffic.traffic_summary(requests_with_visitors(spark, data_dir))
+    return _as_bigint(summary, "total_visitors", "visitors_once")
 
 
 def period_traffic_report(

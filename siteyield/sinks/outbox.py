@@ -7,6 +7,7 @@ Spark may run a task twice, so it never posts a message itself. Each line holds
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def write_alert_outbox(
         outbox.publish_partitions(staging, by, covered)
 
 
+def withdraw_message(outbox: Location, day: date) -> None:
+    """Take a day's message out of the outbox, if it has one."""
+    outbox.set_aside(f"report_date={day}")
+
+
 def read_outbox(outbox: Location) -> DataFrame:
     """The messages that are waiting."""
     if not outbox.names():

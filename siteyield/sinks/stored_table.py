@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,39 +37,60 @@ class _Commit:
     layout: dict[str, list[str]] = field(default_factory=dict)
     last_number: int = -1
     names: list[str] = field(default_factory=list)
+    newest_folder: str = ""
 
     def includes(self, batch: BatchId) -> bool:
         return batch <= self.last_number if isinstance(batch, int) else batch in self.names
 
-    def followed_by(self, batch: BatchId, layout: dict[str, list[str]]) -> _Commit:
+    def including(self, batch: BatchId) -> _Commit:
         if isinstance(batch, int):
-            return _Commit(self.version + 1, layout, batch, self.names)
-        return _Commit(self.version + 1, layout, self.last_number, [*self.names, batch])
+            return replace(self, last_number=batch)
+        return replace(self, names=[*self.names, batch])
 
     def folders(self) -> set[str]:
         return {folder for folders in self.layout.values() for folder in folders}
 
+    def newest_partitions(self) -> set[str]:
+        return {key for key, folders in self.layout.items() if self.newest_folder in folders}
 
-class StoredTable:
-    """A table at ``folder`` whose partition column has few values, such as days, and no nulls."""
 
-    def __init__(self, folder: Location, schema: str, partition_by: str = "report_date"):
+class StoredTable:
+    """A table at ``folder`` whose partition column has few values, such as days, and no nulls.
+
+    A table with ``combine`` stores partial results, such as sums, which that function turns into
+    one row per key. It is applied to each batch and again on reading, so taking a batch costs no
+    more than the batch itself.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        partition_by: str = "report_date",
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._folder = folder
         self._schema = schema
         self._partition_by = partition_by
+        self._combine = combine
         self._last_use_of_own_folders: dict[NewFolder, int] = {}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as of its last commit, or only some of its partitions."""
-        paths = [
-            f"{self._folder}/{folder}/part={partition}"
-            for partition, folders in self._last_commit().layout.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return small_frame(self._folder.spark, [], self._schema)
-        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+    def read(
+        self, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as of its last commit, or only some ``partitions`` and ``keys`` of it."""
+        layout = self._last_commit().layout
+        rows = self._scan({p: layout[p] for p in layout if partitions is None or p in partitions})
+        return self._combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the last batch added."""
+        last = self._last_commit()
+        return self._scan(dict.fromkeys(last.newest_partitions(), [last.newest_folder]))
+
+    def last_number(self) -> int:
+        """The last numbered batch that the table has taken, or -1."""
+        return self._last_commit().last_number
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
@@ -82,27 +103,17 @@ class StoredTable:
     def replace(self, batch: BatchId, rows: DataFrame, partitions: Collection[str]) -> None:
         """Empty ``partitions`` and add rows in one step, unless the batch was applied before."""
         last = self._last_commit()
-        if last.includes(batch):
-            return
-        layout = {key: folders for key, folders in last.layout.items() if key not in partitions}
-        written = NewFolder(self._folder, "batch")
-        self._last_use_of_own_folders[written] = last.version
-        keyed = self._declared(rows).withColumn("part", F.col(self._partition_by))
-        write_partitioned(keyed, written, "part")
-        for partition in written.partitions("part"):
-            layout[partition] = [*layout.get(partition, []), written.name]
-        commit, draft = last.followed_by(batch, layout), written / "_commit.json"
-        draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commit_file(commit.version))
-        self._discard_own_unused_folders(commit)
+        if not last.includes(batch):
+            self._write(last.including(batch), rows, partitions)
 
-    def append(self, batch: BatchId, rows: DataFrame) -> None:
-        """Add rows, unless the batch was applied before."""
-        layout = self._last_commit().layout
-        scattered = {key for key in layout if len(layout[key]) >= MAX_FOLDERS_PER_PARTITION}
-        if scattered:
-            rows = self._declared(rows).unionByName(self.read(scattered))
-        self.replace(batch, rows, scattered)
+    def append(self, batch: BatchId, rows: DataFrame) -> set[str]:
+        """Add rows, unless the batch was applied before. Gives the last batch's partitions."""
+        last = self._last_commit()
+        scattered = {p for p in last.layout if len(last.layout[p]) >= MAX_FOLDERS_PER_PARTITION}
+        if scattered and not last.includes(batch):
+            self._write(last, self.read(scattered), scattered)
+        self.replace(batch, self._combine(rows), ())
+        return self._last_commit().newest_partitions()
 
     def merge(
         self, batch: BatchId, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -125,8 +136,25 @@ class StoredTable:
         in_use = self._last_commit().folders()
         return [f"{self._folder}/{name}" for name in self._folder.names() if name not in in_use]
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self._schema))
+    def _scan(self, layout: Mapping[str, list[str]]) -> DataFrame:
+        paths = [f"{self._folder}/{name}/part={key}" for key in layout for name in layout[key]]
+        if not paths:
+            return small_frame(self._folder.spark, [], self._schema)
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, last: _Commit, rows: DataFrame, emptied: Collection[str]) -> None:
+        layout = {key: folders for key, folders in last.layout.items() if key not in emptied}
+        written = NewFolder(self._folder, "batch")
+        self._last_use_of_own_folders[written] = last.version
+        declared = rows.to(StructType.fromDDL(self._schema))
+        write_partitioned(declared.withColumn("part", F.col(self._partition_by)), written, "part")
+        for partition in written.partitions("part"):
+            layout[partition] = [*layout.get(partition, []), written.name]
+        commit = replace(last, version=last.version + 1, layout=layout, newest_folder=written.name)
+        draft = written / "_commit.json"
+        draft.write_text(json.dumps(asdict(commit)))
+        draft.move_to(self._commit_file(commit.version))
+        self._discard_own_unused_folders(commit)
 
     def _commit_file(self, version: int) -> Location:
         return self._folder / f"_commits/{version}.json"

@@ -7,6 +7,7 @@ which add these columns to a feed's own:
 ``report_date``      the day reported on: stored for revenue, the local day of the pull for cost
 ``snapshot_second``  the pull's whole second
 ``amount``           the money in the feed's unit; 0 where it is null, NaN or infinite
+``magnitude``        the sum of the absolute amounts that the row stands for
 ``n_rows``           how many feed rows the row stands for
 ``n_superseded``     how many feed rows of earlier snapshots it has replaced
 """
@@ -22,10 +23,10 @@ from siteyield.settings import DEFAULT_ZONE
 from siteyield.sources.schemas import COSTS, MEASURES, REVENUE
 
 SITE_DAY = ["site_id", "report_date"]
-SNAPSHOT_COLUMNS = [*SITE_DAY, "snapshot_second", "amount", "n_rows", "n_superseded"]
+SNAPSHOT_COLUMNS = [*SITE_DAY, "snapshot_second", "amount", "magnitude", "n_rows", "n_superseded"]
 SNAPSHOT_SCHEMA = (
     "site_id bigint, report_date date, snapshot_second timestamp, "
-    "amount double, n_rows bigint, n_superseded bigint"
+    "amount double, magnitude double, n_rows bigint, n_superseded bigint"
 )
 
 
@@ -47,10 +48,12 @@ def revenue_rows(revenue: DataFrame) -> DataFrame:
 
 
 def _snapshot_rows(feed: DataFrame, measure: str) -> DataFrame:
+    amount = or_zero(finite(F.col(measure)))
     return feed.where(F.col("site_id").isNotNull() & F.col("snapshot_ts").isNotNull()).withColumns(
         {
             "snapshot_second": whole_second("snapshot_ts"),
-            "amount": or_zero(finite(F.col(measure))),
+            "amount": amount,
+            "magnitude": F.abs(amount),
             "n_rows": F.lit(1).cast("bigint"),
             "n_superseded": F.lit(0).cast("bigint"),
         }

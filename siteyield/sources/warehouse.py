@@ -2,32 +2,63 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from siteyield.operators.filters import in_date_range, on_local_day
+from siteyield.operators.filters import on_local_days
 from siteyield.session import small_frame
 from siteyield.settings import DEFAULT_ZONE, Period
 from siteyield.sources.feeds import cost_rows, revenue_rows
-from siteyield.sources.schemas import COSTS, FEEDS, REVENUE, SCHEMAS, VISITOR_RESPONSES, conform
+from siteyield.sources.schemas import (
+    COSTS,
+    FEEDS,
+    REQUESTS,
+    REVENUE,
+    SCHEMAS,
+    SITE_LISTS,
+    SOURCE_NAMES,
+    VISITOR_RESPONSES,
+    conform,
+)
 from siteyield.storage import Location
 
 PARQUET_SUFFIX = ".parquet"
 SUCCESS_MARKER = "_SUCCESS"
+FETCH_DAY = "fetch_day"
 
 # No two clocks on earth are further apart than this.
 _ZONE_SPREAD = timedelta(days=2)
 
-# Nearly all rows of a day are loaded within this time from its start.
-_USUAL_ARRIVAL = timedelta(days=2)
+# The column that dates each table's rows, and the day that those with an instant may be stored by.
+DATED_BY = {
+    REVENUE: "report_date",
+    REQUESTS: "report_date",
+    COSTS: "snapshot_ts",
+    VISITOR_RESPONSES: "start_date",
+    SITE_LISTS: "fetched_at",
+}
+_PARTITIONED_BY = {COSTS: "report_date", SITE_LISTS: FETCH_DAY}
 
-# The columns by which a read from a database can be sliced, best first.
-_TIME_COLUMNS = ("loaded_at", "fetched_at", "snapshot_ts", "timestamp", "report_date", "date")
+# The options that make a session read-only, by the kind of database in a JDBC URL.
+READ_ONLY_OPTIONS = {
+    "clickhouse": {"readonly": "1"},
+    "mariadb": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+    "mysql": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+    "postgresql": {"readOnly": "true", "readOnlyMode": "always"},
+}
+
+_IDENTIFIER = r'''(?:[^\W\d]\w*|"[\w -]+"|`[\w -]+`)'''
+_TABLE_NAME = re.compile(rf"{_IDENTIFIER}(?:\.{_IDENTIFIER})*")
+
+# Different primes keep related columns, and ids that rise in even steps, from favouring a slice.
+_SLICE_PRIMES = (1_009, 1_013, 1_019, 1_021)
 
 
 class Warehouse(ABC):
@@ -60,22 +91,23 @@ class Warehouse(ABC):
     def read(self, table: str, period: Period | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
         """A declared table in its declared shape.
 
-        A period limits a feed to its days, and the visitor responses to calls that start in it.
+        A period limits a feed to its days, the visitor responses to calls that start in it, and
+        the site lists to those fetched in it.
         """
-        stored, schema = self._scan_declared(table, period), SCHEMAS[table]
+        stored, schema = self._scan_declared(table), SCHEMAS[table]
         if period is None:
             return conform(stored, schema)
-        if table == VISITOR_RESPONSES:
-            starts_in_period = F.col("start_date").between(period.start, period.end)
-            return conform(stored, schema).where(starts_in_period)
-        if table not in FEEDS:
+        if table not in DATED_BY:
             raise ValueError(f"{table} has no report days")
-        if table != COSTS:
-            return in_date_range(conform(stored, schema), period.start, period.end)
-        if "report_date" in stored.columns:
-            # Ingested costs are partitioned by local day, though perhaps that of another zone.
-            stored = in_date_range(stored, period.start - _ZONE_SPREAD, period.end + _ZONE_SPREAD)
-        return on_local_day(conform(stored, schema), period.start, zone, through=period.end)
+        column = DATED_BY[table]
+        if table not in _PARTITIONED_BY:
+            return _in_period(conform(_prefiltered(stored, column, period), schema), column, period)
+        if _PARTITIONED_BY[table] in stored.columns:
+            # The stored day may be that of another zone.
+            around = Period(period.start - _ZONE_SPREAD, period.end + _ZONE_SPREAD)
+            stored = _in_period(stored, _PARTITIONED_BY[table], around)
+        rows = conform(_prefiltered(stored, column, period, zone), schema)
+        return on_local_days(rows, column, period, zone)
 
     def feeds(self, period: Period | None = None, zone: str = DEFAULT_ZONE) -> dict[str, DataFrame]:
         """The three advertising feeds by name."""
@@ -89,11 +121,33 @@ class Warehouse(ABC):
         """The revenue feed as snapshot rows."""
         return revenue_rows(self.read(REVENUE, period))
 
-    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
-        """All of a declared table as it is stored, in tasks that suit a filter on ``period``."""
+    def _scan_declared(self, table: str) -> DataFrame:
         return self.scan_table(self.stored_name(table))
 
 
+def _in_period(rows: DataFrame, day: str, period: Period) -> DataFrame:
+    return rows.where(F.col(day).between(period.start.isoformat(), period.end.isoformat()))
+
+
+def _prefiltered(
+    stored: DataFrame, column: str, period: Period, zone: str | None = None
+) -> DataFrame:
+    """Limit a column that has yet to be converted by bounds of its own type.
+
+    A filter on the converted column would not reach the scan. With a ``zone`` the column stands
+    for an instant, and without one for a day.
+    """
+    name = column if column in stored.columns else SOURCE_NAMES.get(column)
+    kind = dict(stored.dtypes).get(name)
+    if kind != "timestamp_ntz" and (zone or kind != "timestamp"):
+        return stored
+    days = F.lit(period.start.isoformat()), F.date_add(F.lit(period.end), 1)
+    begins, ends = (day.cast(kind) for day in days)
+    if zone:
+        begins, ends = (F.convert_timezone(F.lit(zone), F.lit("UTC"), at) for at in (begins, ends))
+    return stored.where((F.col(name) >= begins) & (F.col(name) < ends))
+
+
 class ParquetWarehouse(Warehouse):
     """A folder with one ``<table>.parquet`` file or folder per table.
 
@@ -119,9 +173,9 @@ class ParquetWarehouse(Warehouse):
     def scan_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._folder}/{name}{PARQUET_SUFFIX}")
 
-    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
+    def _scan_declared(self, table: str) -> DataFrame:
         try:
-            return super()._scan_declared(table, period)
+            return super()._scan_declared(table)
         except AnalysisException as error:
             # A folder without data is an empty table only if its load says that it finished.
             marker = self._folder / f"{self.stored_name(table)}{PARQUET_SUFFIX}/{SUCCESS_MARKER}"
@@ -151,9 +205,12 @@ class CatalogWarehouse(Warehouse):
 class DatabaseWarehouse(Warehouse):
     """A live database behind JDBC. It is only ever sent SELECT statements.
 
-    ``options`` go to Spark's JDBC reader and on to the database (``user``, ``password``, a
-    read-only switch). A declared table is read in slices of time over several ``connections``,
-    which spreads even the largest site. ``table_listing`` is the query that names the tables.
+    ``options`` go to Spark's JDBC reader and on to the database (``user``, ``password``). Sessions
+    are read-only for the kinds of database in ``READ_ONLY_OPTIONS``; give any other its own switch
+    as an option or as ``sessionInitStatement``. ``table_listing`` is the query that names the tables.
+
+    A table is read over several ``connections``, in slices by the remainders of its integer
+    columns. That spreads even the largest site, and rows that were all loaded at once.
     """
 
     def __init__(
@@ -170,7 +227,9 @@ class DatabaseWarehouse(Warehouse):
         super().__init__(spark, stored_names)
         if not url:
             raise ValueError("the database URL is not set")
-        self._options = {"fetchsize": "10000", **(options or {}), "url": url}
+        read_only = READ_ONLY_OPTIONS.get(url.removeprefix("jdbc:").partition(":")[0], {})
+        self._url = url
+        self._options = {"fetchsize": "10000", **read_only, **(options or {})}
         self._connections = connections
         self._table_listing = table_listing
 
@@ -178,35 +237,33 @@ class DatabaseWarehouse(Warehouse):
         return sorted(row[0] for row in self._reader().load(query=self._table_listing).collect())
 
     def scan_table(self, name: str) -> DataFrame:
-        return self._reader().load(dbtable=name)
-
-    def count_rows(self, name: str) -> int:
-        return int(self._reader().load(query=f"SELECT COUNT(*) AS n FROM {name}").first()[0])
-
-    def _scan_declared(self, table: str, period: Period | None) -> DataFrame:
-        name = self.stored_name(table)
-        unsliced = self.scan_table(name)
-        column = next((found for found in _TIME_COLUMNS if found in unsliced.columns), None)
-        if column is None:
+        unsliced = self._reader().load(dbtable=_checked(name))
+        integers = [field.name for field in unsliced.schema if _is_integer(field.dataType)]
+        if not integers:
             return unsliced
-        first, last = (
-            (period.start, period.end + _USUAL_ARRIVAL) if period else self._extent(name, column)
-        )
-        if first is None:
-            return unsliced
-        # The first and the last slice are open-ended, so the bounds lose no row.
-        return self._reader().load(
-            dbtable=name,
-            partitionColumn=column,
-            lowerBound=str(first),
-            upperBound=str(last),
-            numPartitions=self._connections,
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
+        mixed = " + ".join(
+            f"ABS(MOD(COALESCE({dialect.quoteIdentifier(column)}, 0), {prime}))"
+            for column, prime in zip(integers, _SLICE_PRIMES, strict=False)
         )
+        slices = [f"MOD({mixed}, {self._connections}) = {n}" for n in range(self._connections)]
+        return self.spark.read.jdbc(self._url, name, predicates=slices, properties=self._options)
 
-    def _extent(self, name: str, column: str) -> Row:
-        """A column's least and greatest value. The name is quoted as in standard SQL."""
-        query = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}'
-        return self._reader().load(query=query).first()
+    def count_rows(self, name: str) -> int:
+        query = f"SELECT COUNT(*) AS n FROM {_checked(name)}"
+        return int(self._reader().load(query=query).first()[0])
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options)
+        return self.spark.read.format("jdbc").options(**self._options).option("url", self._url)
+
+
+def _checked(table_name: str) -> str:
+    """The name, which is pasted into SQL, if it can be nothing but a name."""
+    if not _TABLE_NAME.fullmatch(table_name):
+        raise ValueError(f"{table_name!r} is not the name of a table")
+    return table_name
+
+
+def _is_integer(kind: T.DataType) -> bool:
+    unsigned_long = T.DecimalType(20, 0)
+    return isinstance(kind, T.IntegralType) or kind == unsigned_long

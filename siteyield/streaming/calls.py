@@ -100,6 +100,7 @@ class FetchHealth(StreamJob):
             "month date, window_start timestamp, n_calls bigint, n_failed bigint, "
             "n_denied bigint, n_throttled bigint, n_unanswered bigint",
             partition_by="month",
+            combine=_summed_by_window,
         )
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -120,13 +121,16 @@ class FetchHealth(StreamJob):
             .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
             .withColumn("month", F.trunc(local_day("window_start", "UTC"), "month"))
         )
-        sums = [F.sum(name).alias(name) for name in kinds]
         # Count first: calls that are on record no longer count as new if the batch is repeated.
-        self.windows.merge(
-            batch, counts, lambda together: together.groupBy("month", "window_start").agg(*sums)
-        )
+        self.windows.append(batch, counts)
         self.calls.append(batch, new_calls)
 
     def result(self) -> DataFrame:
         windows = self.windows.read().drop("month")
         return windows.withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
+
+
+def _summed_by_window(counts: DataFrame) -> DataFrame:
+    window = ["month", "window_start"]
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in window)
+    return counts.groupBy(window).agg(*sums)

@@ -1,9 +1,9 @@
 """What the streaming jobs have in common.
 
 No row is ever too late for these jobs, so there is no watermark by which Spark's state store
-could let go of anything. Their state lives in day-partitioned tables instead, where a
-micro-batch reads and rewrites only the days that it touches. Each table records the batches it
-has taken, so the batch that Spark repeats after a restart is applied once.
+could let go of anything. Their state lives in day-partitioned tables instead. A micro-batch is
+read once and adds its own partial results, which are combined on reading. Each table records the
+batches it has taken, so the batch that Spark repeats after a restart is applied once.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
-from siteyield.sources.schemas import SCHEMAS, require_columns
+from siteyield.sources.schemas import SCHEMAS, SOURCE_NAMES, conform
 from siteyield.sources.warehouse import PARQUET_SUFFIX
 from siteyield.storage import Location
 
@@ -42,15 +44,23 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(
-        self, inbox: str, every: str | None = None, max_files: Mapping[str, int] | None = None
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_files: Mapping[str, int] | None = None,
+        stored_names: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Follow the files that arrive under ``inbox/<table>.parquet``, from the saved progress.
 
         The query looks for new files at an interval such as ``5 minutes``. Without one, it
         takes what has arrived and stops. ``max_files`` limits a table's files per micro-batch.
+        The files may have any shape that the batch jobs accept, and other ``stored_names``.
         """
-        folder, limits = Location(self.spark, inbox), max_files or {}
-        streams = (self._follow(folder, table, limits.get(table)) for table in self.sources)
+        folder, limits, names = Location(self.spark, inbox), max_files or {}, stored_names or {}
+        streams = (
+            self._follow(table, folder / (names.get(table, table) + PARQUET_SUFFIX), limits)
+            for table in self.sources
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -60,14 +70,17 @@ class StreamJob(ABC):
             .start()
         )
 
-    def _follow(self, inbox: Location, table: str, max_files: int | None) -> DataFrame:
-        files = inbox / (table + PARQUET_SUFFIX)
+    def _follow(self, table: str, files: Location, max_files: Mapping[str, int]) -> DataFrame:
         files.make_folder()
-        if files.names():
-            # Under a declared schema, a column that the files lack would just be null.
-            require_columns(self.spark.read.parquet(str(files)), SCHEMAS[table].names)
         # By default Spark skips files whose modification time is a week behind the newest.
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(str(files))
+        reader, declared = self.spark.readStream.option("maxFileAge", "36500d"), SCHEMAS[table]
+        if table in max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files[table])
+        if files.names():
+            stored = self.spark.read.parquet(str(files)).schema
+            return conform(reader.schema(stored).parquet(str(files)), declared)
+        # No file shows yet which of its two names a column will come under.
+        other = {name: source for name, source in SOURCE_NAMES.items() if name in declared.names}
+        aliases = [StructField(source, declared[name].dataType) for name, source in other.items()]
+        rows = reader.schema(StructType([*declared, *aliases])).parquet(str(files))
+        return conform(rows.withColumns({n: F.coalesce(n, other[n]) for n in other}), declared)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteyield.functions.dates import SECONDS_PER_DAY, date_key, local_day, seconds_between
+from siteyield.functions.dates import SECONDS_PER_DAY, local_day, seconds_between
 from siteyield.functions.numbers import to_currency
 from siteyield.operators.alerts import ALERT_SCHEMA, low_revenue_alert, round_alerts
 from siteyield.operators.intraday import intraday_warnings
@@ -44,6 +45,14 @@ def _shifted(days: set[str], offsets: range) -> set[str]:
     return {str(date.fromisoformat(day) + timedelta(days=n)) for day in days for n in offsets}
 
 
+def _revise(
+    table: StoredTable, batch: int, findings: DataFrame, days: set[str], site_days: DataFrame
+) -> None:
+    """Put new findings in the place of those of some site days, which may now have none."""
+    others = table.read(days).join(site_days, SITE_DAY, "left_anti")
+    table.replace(batch, findings.unionByName(others), days)
+
+
 class RefreshAlerts(StreamJob):
     """Keeps every day's low-revenue alerts current, and withdraws those that late data clears."""
 
@@ -52,8 +61,11 @@ class RefreshAlerts(StreamJob):
     def __init__(self, spark: SparkSession, out: str, rule: AlertRule = DEFAULT_RULE):
         super().__init__(spark, out)
         self._rule = rule
+        # The last snapshot of each domain is all that the alert needs, for sums and labels alike.
         self.snapshots = StoredTable(
-            self.out / "last_snapshots", f"{SNAPSHOT_SCHEMA}, is_cost boolean, domain string"
+            self.out / "last_snapshots",
+            f"{SNAPSHOT_SCHEMA}, is_cost boolean, domain string",
+            combine=partial(last_snapshots, by=["is_cost", "domain"]),
         )
         self.alerts = StoredTable(self.out / "alerts", ALERT_SCHEMA)
 
@@ -62,16 +74,14 @@ class RefreshAlerts(StreamJob):
         return rows.select(*SNAPSHOT_COLUMNS, "is_cost", "domain")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # The last snapshot of each domain is all that the alert needs, for sums and labels alike.
-        touched = self.snapshots.merge(
-            batch, rows, lambda together: last_snapshots(together, by=["is_cost", "domain"])
-        )
         reach = max(self._rule.lookback_days, 1)
-        affected = _shifted(touched, range(reach))
-        costs, revenue = _each_feed(self.snapshots.read(_shifted(affected, range(1 - reach, 1))))
-        costs = costs.where(date_key(F.col("report_date")).isin(sorted(affected)))
-        alerts = round_alerts(low_revenue_alert(costs, revenue, self._rule))
-        self.alerts.replace(batch, alerts, affected)
+        days = _shifted(self.snapshots.append(batch, rows), range(reach))
+        reached = F.explode(F.sequence("report_date", F.date_add("report_date", reach - 1)))
+        site_days = self.snapshots.last_written().select("site_id", reached.alias("report_date"))
+        stored = self.snapshots.read(_shifted(days, range(1 - reach, 1)), site_days[["site_id"]])
+        costs, revenue = _each_feed(stored)
+        alerts = low_revenue_alert(costs.join(site_days, SITE_DAY, "semi"), revenue, self._rule)
+        _revise(self.alerts, batch, round_alerts(alerts), days, site_days)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -85,7 +95,11 @@ class IntradayWarnings(StreamJob):
     def __init__(self, spark: SparkSession, out: str, rule: AlertRule = DEFAULT_RULE):
         super().__init__(spark, out)
         self._rule = rule
-        self.snapshots = StoredTable(self.out / "snapshots", f"{SNAPSHOT_SCHEMA}, is_cost boolean")
+        self.snapshots = StoredTable(
+            self.out / "snapshots",
+            f"{SNAPSHOT_SCHEMA}, is_cost boolean",
+            combine=partial(snapshot_totals, by=["is_cost"]),
+        )
         self.warnings = StoredTable(
             self.out / "warnings",
             "site_id bigint, report_date date, warned_at timestamp, "
@@ -96,11 +110,10 @@ class IntradayWarnings(StreamJob):
         return _both_feeds(costs, revenue, self._rule.zone).select(*SNAPSHOT_COLUMNS, "is_cost")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.snapshots.merge(
-            batch, rows, lambda together: snapshot_totals(together, by=["is_cost"])
-        )
-        warnings = intraday_warnings(*_each_feed(self.snapshots.read(touched)), self._rule)
-        self.warnings.replace(batch, warnings, touched)
+        days = self.snapshots.append(batch, rows)
+        site_days = self.snapshots.last_written().select(SITE_DAY)
+        warnings = intraday_warnings(*_each_feed(self.snapshots.read(days, site_days)), self._rule)
+        _revise(self.warnings, batch, warnings, days, site_days)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
@@ -117,16 +130,17 @@ class LatestRevenue(StreamJob):
     def __init__(self, spark: SparkSession, out: str, rule: AlertRule = DEFAULT_RULE):
         super().__init__(spark, out)
         self._rule = rule
-        self.snapshots = StoredTable(self.out / "last_snapshots", SNAPSHOT_SCHEMA)
+        self.snapshots = StoredTable(
+            self.out / "last_snapshots", SNAPSHOT_SCHEMA, combine=last_snapshots
+        )
         self.changes = self.out / "changes"
 
     def prepare(self, revenue: DataFrame) -> DataFrame:
         return revenue_rows(revenue).select(SNAPSHOT_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.snapshots.merge(batch, rows, last_snapshots)
-        site_days = rows.select(SITE_DAY).distinct()
-        changed = self.snapshots.read(touched).join(site_days, SITE_DAY, "left_semi")
+        days = self.snapshots.append(batch, rows)
+        changed = self.snapshots.read(days, self.snapshots.last_written().select(SITE_DAY))
         write_table(self._in_currency(changed), self.changes, f"batch={batch}")
 
     def result(self) -> DataFrame:
@@ -140,56 +154,44 @@ class LatestRevenue(StreamJob):
 class CostFeedSilences(StreamJob):
     """Finds the times when a site went over a day without a cost snapshot.
 
-    It stores each site's stretches of activity, which late snapshots lengthen or join up. The
-    silences lie between them, and after the last one if that ended a day before ``as_of``, which
-    is by default the time of reading.
+    No silence fits into one UTC day, so it stores just the first and the last snapshot of each site
+    and day. The silences lie between those days, and after the last one if that ended a day before
+    ``as_of``, which is by default the time of reading.
     """
 
     sources = (COSTS,)
 
-    _SITE_BUCKETS = 8
-
     def __init__(self, spark: SparkSession, out: str, as_of: datetime | None = None):
         super().__init__(spark, out)
         self._as_of = as_of
-        self.stretches = StoredTable(
-            self.out / "stretches",
-            "bucket int, site_id bigint, "
-            "first_seen timestamp, last_seen timestamp, resumed_at timestamp",
-            partition_by="bucket",
+        self.active_days = StoredTable(
+            self.out / "active_days",
+            "site_id bigint, day date, first_seen timestamp, last_seen timestamp",
+            partition_by="day",
+            combine=_first_and_last,
         )
 
     def prepare(self, costs: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash("site_id"), F.lit(self._SITE_BUCKETS)).alias("bucket")
-        return cost_rows(costs).select(bucket, "site_id", "snapshot_second")
+        second = F.col("snapshot_second")
+        seen = cost_rows(costs).select("site_id", local_day(second, "UTC"), second, second)
+        return seen.toDF("site_id", "day", "first_seen", "last_seen")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # No silence fits into one UTC day, so a day's snapshots are one stretch.
-        daily = rows.groupBy("bucket", "site_id", local_day("snapshot_second", "UTC").alias("day"))
-        stretches = daily.agg(
-            F.min("snapshot_second").alias("first_seen"),
-            F.max("snapshot_second").alias("last_seen"),
-        )
-        self.stretches.merge(batch, stretches.drop("day"), _join_up)
+        self.active_days.append(batch, rows)
 
     def result(self) -> DataFrame:
         now = F.lit(self._as_of) if self._as_of else F.current_timestamp()
+        resumed_at = F.lead("first_seen").over(Window.partitionBy("site_id").orderBy("day"))
         silence = seconds_between("last_seen", F.coalesce("resumed_at", now))
         return (
-            self.stretches.read()
-            .select("site_id", "last_seen", "resumed_at", silence.alias("silent_seconds"))
+            self.active_days.read()
+            .select("site_id", "last_seen", resumed_at.alias("resumed_at"))
+            .withColumn("silent_seconds", silence)
             .where(F.col("silent_seconds") > SECONDS_PER_DAY)
         )
 
 
-def _join_up(stretches: DataFrame) -> DataFrame:
-    """Merge a site's stretches that are at most a day apart, and note when the next one begins."""
-    in_order = Window.partitionBy("site_id").orderBy("first_seen", "last_seen")
-    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("resumes", seconds_between(reached, "first_seen") > SECONDS_PER_DAY)
-        .withColumn("stretch", F.count_if("resumes").over(in_order))
-        .groupBy("bucket", "site_id", "stretch")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .withColumn("resumed_at", F.lead("first_seen").over(in_order))
+def _first_and_last(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("site_id", "day").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )

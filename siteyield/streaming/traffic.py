@@ -12,7 +12,6 @@ from siteyield.operators.responses import CALL_ORDER
 from siteyield.operators.traffic import traffic_ratios
 from siteyield.operators.visitors import DOMAIN_DAY, one_day_totals
 from siteyield.operators.volume import DETAIL_KEY, DETAIL_SCHEMA
-from siteyield.session import materialize
 from siteyield.settings import DEFAULT_ZONE
 from siteyield.sinks.stored_table import StoredTable
 from siteyield.sources.schemas import MEASURES, REQUESTS, VISITOR_RESPONSES
@@ -27,7 +26,9 @@ class RequestTotals(StreamJob):
     def __init__(self, spark: SparkSession, out: str, zone: str = DEFAULT_ZONE):
         super().__init__(spark, out)
         self._zone = zone
-        self.totals = StoredTable(self.out / "totals", f"{DETAIL_SCHEMA}, late_requests bigint")
+        self.totals = StoredTable(
+            self.out / "totals", f"{DETAIL_SCHEMA}, late_requests bigint", combine=_summed
+        )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         count = F.col(MEASURES[REQUESTS])
@@ -39,8 +40,7 @@ class RequestTotals(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sums = [F.sum(name).alias(name) for name in ("total_requests", "late_requests")]
-        self.totals.merge(batch, rows, lambda together: together.groupBy(DETAIL_KEY).agg(*sums))
+        self.totals.append(batch, rows)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -53,11 +53,11 @@ class TrafficRatios(StreamJob):
 
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.ratios = StoredTable(
-            self.out / "ratios",
+        self.sides = StoredTable(
+            self.out / "sides",
             "domain string, report_date date, total_requests bigint, "
-            "answer struct<fetched_at: timestamp, response_id: bigint, visitors: bigint>, "
-            "visitors bigint, requests_per_visitor double, visitors_per_request double",
+            "answer struct<fetched_at: timestamp, response_id: bigint, visitors: bigint>",
+            combine=_both_sides,
         )
 
     def prepare(self, requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -71,15 +71,16 @@ class TrafficRatios(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        def with_ratios(together: DataFrame) -> DataFrame:
-            sides = _both_sides(together).withColumn("visitors", F.col("answer.visitors"))
-            return sides.withColumns(traffic_ratios())
-
-        self.ratios.merge(batch, materialize(_both_sides(rows)), with_ratios)
+        self.sides.append(batch, rows)
 
     def result(self) -> DataFrame:
-        matched = F.col("total_requests").isNotNull() & F.col("visitors").isNotNull()
-        return self.ratios.read().where(matched).drop("answer")
+        sides = self.sides.read().select(*DOMAIN_DAY, "total_requests", "answer.visitors")
+        return sides.dropna(subset=["total_requests", "visitors"]).withColumns(traffic_ratios())
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total_requests", "late_requests"))
+    return rows.groupBy(DETAIL_KEY).agg(*sums)
 
 
 def _both_sides(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from siteyield import ParquetWarehouse, build_session
 from tests.tables import messy_tables, write_tables
@@ -58,6 +58,15 @@ def with_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], No
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[..., str]:
+    def explain(frame: DataFrame, mode: str = "simple") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def outcomes() -> dict:
     return {}
@@ -84,6 +93,8 @@ def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable[[Ca
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about two hundred sites."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

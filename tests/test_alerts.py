@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -180,6 +181,32 @@ def test_every_requested_run_gets_a_report_but_only_real_ones_a_message(warehous
     assert "0.5" in line["message"]["embeds"][0]["description"]
 
 
+def test_a_served_run_is_not_published_again(warehouse, tmp_path):
+    def serve(*run_ids):
+        run = {"started_at": at("12:00", DAY_AFTER), "destination": "ops"}
+        runs = [run | {"run_id": run_id} for run_id in run_ids]
+        tables = warehouse(ad_costs=COSTS, ad_revenue=REVENUE, alert_runs=runs)
+        return jobs.run_requested_alerts(tables, tmp_path)
+
+    serve(1)
+    assert_rows(serve(1, 2), [(run_id, DAY, *alert, True) for run_id in (1, 2) for alert in ALERTS])
+    assert len(messages(tmp_path / "runs")) == 2 and not list(tmp_path.rglob("_replaced"))
+
+
+def test_a_rerun_without_a_destination_withdraws_the_message(tables, warehouse, tmp_path):
+    jobs.run_low_revenue_alert(tables, tmp_path, DAY, destination="ops")
+    jobs.run_low_revenue_alert(warehouse(), tmp_path, DAY)
+    assert messages(tmp_path) == []
+
+
+def test_costs_that_cancel_out_never_alert_but_tiny_ones_do(warehouse):
+    snapshots = [[0.004], [1e-30], [5.0, -5.0, 1e-9], *permutations([0.01, 0.02, -0.03])]
+    rows = [cost(site, amount) for site, amounts in enumerate(snapshots, 1) for amount in amounts]
+    tables = warehouse(ad_costs=rows)
+    alerts = low_revenue_alert(tables.costs(), tables.revenue())
+    assert_rows(alerts.select("site_id"), [(1,), (2,), (3,)])
+
+
 @settings(max_examples=4)
 @given(
     earlier=st.lists(st.tuples(st.sampled_from([1, 2, 3, 9]), st.floats()), min_size=8),

@@ -5,9 +5,13 @@ import threading
 import pytest
 
 from siteyield import cli
+from siteyield.plans.index import QUERIES, date_arguments
+from siteyield.session import small_frame
+from siteyield.settings import yesterday
 from tests.tables import (
     DAY,
     answer,
+    at,
     cost,
     csv_lines,
     request,
@@ -71,6 +75,11 @@ def test_alert_settings_reach_the_job(run, tmp_path, capsys):
         ("preview ad_revenue --start {day}", "site1.example"),
         ("profile alert_runs", "test_mode"),
         ("query site_profit_daily --save-to {out}", "1.5"),
+        ("query period_traffic_report --day {day}", "a.example"),
+        ("query request_detail --start {day} --end {day}", "a.example"),
+        ("query visitors_report --day {day}", "visitors=8"),
+        ("query for_sites", "a.example"),
+        ("traffic --out {out}/period --start 2024-01-09 --end {day}", "5.0"),
     ],
 )
 def test_command_succeeds(run, tmp_path, monkeypatch, side_by_side, line, shown):
@@ -91,6 +100,8 @@ def test_command_succeeds(run, tmp_path, monkeypatch, side_by_side, line, shown)
         "daily --out {out}",
         "selected-sites --out {out} --select many",
         "alert --out {out} --table ad_costs=no_such_table",
+        "query site_profit_daily --day {day}",
+        "query visitors_report --start 2024-01-09 --end {day}",
         "fetch --url not-a-url",
     ],
 )
@@ -107,6 +118,23 @@ def test_a_stream_takes_each_file_once(spark, tmp_path, capsys):
         assert str(111 * n) in capsys.readouterr().out
 
 
+def test_the_alert_stream_takes_a_rule_and_the_source_systems_shape(spark, tmp_path, capsys):
+    schema = "site_id int, timestamp timestamp, metrics_cost float"
+    small_frame(spark, [(0, at(), 125.0)], schema).write.parquet(f"{tmp_path}/spend.parquet")
+    options = "--table ad_costs=spend --no-exclude-site-zero --cost-divisor 100"
+    command = f"stream alerts --data {tmp_path} --out {tmp_path}/out {options}"
+    assert cli.main(command.split(), spark) == 0
+    assert "1.25" in capsys.readouterr().out
+
+
+def test_queries_run_up_to_yesterday_unless_told_otherwise():
+    assert date_arguments(QUERIES["low_revenue_alert"]) == {"day": yesterday()}
+    month = date_arguments(QUERIES["period_traffic_report"])["period"]
+    assert (len(month.days()), month.end) == (30, yesterday())
+    assert date_arguments(QUERIES["request_detail"]) == {"period": None}
+    assert date_arguments(QUERIES["request_forecast"], DAY) == {"known_until": DAY}
+
+
 def test_a_missing_setting_exits_with_2(run):
     with pytest.raises(SystemExit, match="2"):
         run("alert")

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -14,7 +15,7 @@ from siteyield.operators.site_lists import decode_site_lists
 from siteyield.session import small_frame
 from siteyield.sources import analytics_service
 from siteyield.sources.analytics_service import LiveService, RecordedService, VisitorQuery
-from siteyield.sources.schemas import VISITOR_RESPONSES
+from siteyield.sources.schemas import SITE_LISTS, VISITOR_RESPONSES
 from tests.comparing import assert_rows, rows_of
 from tests.tables import DAY, DAY_BEFORE, answer
 
@@ -105,7 +106,9 @@ def test_failed_calls_are_repeated_only_on_request(spark, warehouse, tmp_path):
     assert_rows(fetch(200, retry_failed=True), [("a", 200), ("b", 401), ("b", 200)])
 
 
-def test_the_command_makes_both_calls_that_the_daily_reports_need(spark, tmp_path, monkeypatch):
+def test_the_command_makes_both_calls_that_the_daily_reports_need(
+    spark, tmp_path, monkeypatch, plan_of
+):
     monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
     monkeypatch.setattr(cli, "LiveService", partial(LiveService, transport=echo))
     command = ["fetch", "--data", str(tmp_path), "--url", URL, "--start", str(DAY)]
@@ -113,6 +116,9 @@ def test_the_command_makes_both_calls_that_the_daily_reports_need(spark, tmp_pat
     landed = ParquetWarehouse(spark, tmp_path).read(VISITOR_RESPONSES, Period.of(DAY))
     asked = landed.selectExpr("period_kind", "get_json_object(body, '$.date')")
     assert_rows(asked, [("day", "2024-01-15"), ("custom", "2024-01-15,2024-01-15")])
+    lists = ParquetWarehouse(spark, tmp_path).read(SITE_LISTS, Period.of(DAY))
+    for rows in (landed, lists):
+        assert re.search(r"PartitionFilters: .* >= ", plan_of(rows, "formatted"))
 
 
 def test_a_site_list_lands_where_the_reports_read_it(spark, tmp_path):

@@ -4,6 +4,7 @@ from datetime import timedelta
 from itertools import count
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -56,13 +57,26 @@ def test_a_merged_snapshot_replaces_adds_or_is_ignored(spark, warehouse, tmp_pat
         assert_rows(table.read().select("n_rows", "cost"), [expected])
 
 
-def test_a_week_is_merged_only_when_it_is_over(warehouse, tmp_path):
-    sunday, monday = cost(1, 1.0, at(day=DAY_BEFORE)), cost(1, 2.0)
-    midweek = run_cost_upsert(warehouse(ad_costs=[sunday, monday]), tmp_path, today=DAY_AFTER)
-    assert_rows(midweek.select("cost"), [(1.0,)])
-    grown = warehouse(ad_costs=[sunday, monday, monday])
-    later = run_cost_upsert(grown, tmp_path, today=DAY + timedelta(days=7))
-    assert_rows(later.select("cost"), [(1.0,), (4.0,)])
+def test_upserts_within_one_week_equal_one_upsert_of_all_rows(warehouse, tmp_path):
+    arrived = [cost(1, 3.0, at(day=DAY_BEFORE))]
+    steps = [
+        ([cost(1, 1.0)], [(1, 1.0)]),
+        ([cost(2, 5.0), cost(1, 1.0)], [(1, 2.0), (2, 5.0)]),
+        ([], [(1, 2.0), (2, 5.0)]),
+        ([cost(1, 9.0, at("21:00")), cost(2, 1.0, loaded_at=at("22:00"))], [(1, 9.0), (2, 6.0)]),
+    ]
+    for rows, expected in steps:
+        arrived += rows
+        merged = run_cost_upsert(warehouse(ad_costs=arrived), tmp_path)
+        assert_rows(merged.select("site_id", "cost"), [(1, 3.0), *expected])
+
+
+def test_a_second_upsert_skips_the_history(warehouse, tmp_path, monkeypatch, plan_of):
+    tables, split = warehouse(ad_costs=[cost(1, 1.0)]), Mock(return_value={})
+    run_cost_upsert(tables, tmp_path)
+    monkeypatch.setattr("siteyield.jobs.upserts.split_into_batches", split)
+    run_cost_upsert(tables, tmp_path)
+    assert "GreaterThanOrEqual(loaded_at,2024-01-1" in plan_of(split.call_args[0][0], "formatted")
 
 
 def test_a_newer_answer_wins_even_with_an_id_inside_a_merged_range(warehouse, tmp_path):
@@ -181,6 +195,35 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "state"),
+    [
+        (traffic.RequestTotals, "ad_requests", "totals"),
+        (traffic.TrafficRatios, "ad_requests", "sides"),
+        (money.LatestRevenue, "ad_revenue", "last_snapshots"),
+        (money.RefreshAlerts, "ad_costs", "last_snapshots"),
+        (money.IntradayWarnings, "ad_costs", "snapshots"),
+        (money.CostFeedSilences, "ad_costs", "active_days"),
+    ],
+)
+def test_a_batch_of_one_row_is_read_once_and_stores_one_row(
+    spark, tmp_path, side_by_side, job_type, table, state
+):
+    def check(job_type, table, state):
+        inbox, out = tmp_path / job_type.__name__ / "inbox", tmp_path / job_type.__name__ / "out"
+        for number, sites in enumerate([range(1, 50), [7]]):
+            before = set(out.glob(f"{state}/*/*/*.parquet"))
+            rows = [request(n, "a", 1) | cost(n, 1.0) | revenue(n, 1.0) for n in sites]
+            write_file(inbox / f"{table}.parquet/{number}.parquet", table, rows)
+            query = job_type(spark, out).start(inbox)
+            query.awaitTermination()
+        (written,) = set(out.glob(f"{state}/*/*/*.parquet")) - before
+        assert pq.read_metadata(written).num_rows == 1
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+
+    side_by_side(check)
+
+
 def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path):
     job = traffic.RequestTotals(spark, tmp_path / "out")
     query = job.start(tmp_path / "inbox", every="200 milliseconds")

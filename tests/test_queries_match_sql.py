@@ -108,22 +108,22 @@ STATEMENTS = {
     steps.on_local_day: steps_sql.COST_ROWS_OF_DAY,
     steps.in_date_range: steps_sql.REQUEST_ROWS_OF_PERIOD,
     steps.positive_requests: steps_sql.POSITIVE_REQUESTS,
-    steps.requests_of_buying_sites: steps_sql.REQUESTS_OF_BUYING_SITES,
-    steps.attributed_cost: steps_sql.ATTRIBUTED_COST,
-    steps.latest_cost_rows: steps_sql.LATEST_COST_ROWS,
+    steps.for_sites: steps_sql.REQUESTS_OF_BUYING_SITES,
+    steps.drop_site_zero: steps_sql.ATTRIBUTED_COST,
+    steps.latest_snapshot: steps_sql.LATEST_COST_ROWS,
     steps.sites_with_revenue: steps_sql.SITES_WITH_REVENUE,
     steps.cost_with_revenue: steps_sql.COST_WITH_REVENUE,
     steps.alert_threshold: steps_sql.DAYS_WITHIN_THRESHOLD,
     steps.attach_domain: steps_sql.LABELLED_SPENDING_DAYS,
     steps.order_alerts: steps_sql.ORDERED_ALERTS,
-    steps.worst_alerts: steps_sql.WORST_ALERTS,
+    steps.first_rows: steps_sql.WORST_ALERTS,
     steps.top_site_detail: steps_sql.TOP_SITE_DETAIL,
     steps.select_sites: steps_sql.TOP_OF_RANKING,
-    steps.site_extremes: steps_sql.SITE_EXTREMES,
+    steps.extremes: steps_sql.SITE_EXTREMES,
     steps.order_requests: steps_sql.ORDERED_REQUESTS,
-    steps.exported_requests: steps_sql.ORDERED_REQUESTS,
-    steps.exported_alerts: steps_sql.ORDERED_ALERTS,
-    steps.decoded_items: steps_sql.DECODED_ITEMS,
+    steps.write_report_csv: steps_sql.ORDERED_REQUESTS,
+    steps.write_alert_csv: steps_sql.ORDERED_ALERTS,
+    steps.decode_series: steps_sql.DECODED_ITEMS,
 }
 
 

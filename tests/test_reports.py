@@ -8,11 +8,15 @@ from siteyield import InvalidSelection, ParquetWarehouse, Period
 from siteyield.jobs import request_reports, traffic_reports
 from siteyield.jobs.archive import run_report_archive
 from siteyield.jobs.daily_analysis import run_daily_analysis
+from siteyield.operators.filters import for_sites
 from siteyield.operators.ranking import Selection
+from siteyield.operators.visitors import visitors_in_period
+from siteyield.plans import steps
 from siteyield.settings import yesterday
 from tests.comparing import assert_rows, rows_of
 from tests.tables import (
     DAY,
+    DAY_AFTER,
     DAY_BEFORE,
     answer,
     at,
@@ -20,6 +24,7 @@ from tests.tables import (
     request,
     series,
     site_list,
+    write_file,
     write_tables,
 )
 
@@ -201,3 +206,95 @@ def test_the_archive_expires_old_reports_and_nothing_else(tables, tmp_path):
     assert left == {"all_sites_requests_20240115", *strangers}
     (expired,) = tmp_path.glob("_expired/all_sites_requests_20240114*")
     assert column(expired, "total_requests") == ["50"]
+
+
+def test_a_second_archive_run_expires_nothing_again(tables, tmp_path):
+    for _ in range(2):
+        assert run_report_archive(tables, tmp_path, today=DAY + timedelta(30)).count() == 5
+    assert len(list(tmp_path.glob("_expired/*"))) == 1
+
+
+def test_the_reports_agree_after_an_outage_a_late_row_and_a_restart(spark, warehouse, tmp_path):
+    def requests_shown(tables, **options):
+        summary = run_daily_analysis(tables, tmp_path / "out", DAY, **options)
+        return [(row.n_rows, row.total_requests) for row in summary.collect()][::2]
+
+    def with_late_rows(n, **stored_names):
+        late = [request(50 + site, "late.example", 1) for site in range(n)]
+        grown = TABLES | {"ad_requests": TABLES["ad_requests"] + late}
+        return ParquetWarehouse(spark, write_tables(tmp_path / str(n), **grown), stored_names)
+
+    requests_shown(with_late_rows(0, visitor_responses="no_such_table"))
+    assert requests_shown(with_late_rows(1)) == [(5, 1_111_999)] * 2
+    requests_shown(with_late_rows(2, visitor_responses="no_such_table"), resume=False)
+    assert requests_shown(with_late_rows(3)) == [(7, 1_112_001)] * 2
+
+
+def test_a_later_day_reads_no_old_site_list_yet_keeps_closed_accounts(spark, tmp_path):
+    def land(day, *domains, account_id):
+        path = tmp_path / f"lists.parquet/fetch_day={day}/{account_id}.parquet"
+        row = site_list(*domains, account_id=account_id, fetched_at=at(day=day))
+        write_file(path, "site_list_responses", [row])
+        return path
+
+    def covered(day):
+        report = traffic_reports.run_visitors_report(tables, tmp_path / "out", day)
+        return sorted(row.domain for row in report.rows.collect())
+
+    tables = ParquetWarehouse(spark, write_tables(tmp_path), {"site_list_responses": "lists"})
+    land(DAY - timedelta(200), "gone.example", account_id=2)
+    old = land(DAY - timedelta(100), "closed.example", account_id=1)
+    land(DAY, "a.example", account_id=2)
+    assert covered(DAY) == ["a.example", "closed.example"]
+    old.write_text("made up, and unreadable on purpose")
+    land(DAY_AFTER + timedelta(1), "b.example", account_id=2)
+    assert covered(DAY_AFTER) == ["b.example", "closed.example"]
+
+
+def test_counts_of_64_bits_stop_no_report(warehouse, tmp_path):
+    most, listed = 2**63 - 1, ("a.example", "b.example")
+    tables = warehouse(
+        ad_requests=[request(1, domain, 1) for domain in listed],
+        site_list_responses=[site_list(*listed)],
+        visitor_responses=[
+            answer(domain, series((DAY, most)), kind)
+            for domain in listed
+            for kind in ("day", "custom")
+        ],
+    )
+    for run in (traffic_reports.run_visitors_report, traffic_reports.run_traffic_report):
+        summary = tmp_path / f"{run(tables, tmp_path, DAY).name}.tables/summary"
+        assert column(summary, "total_visitors") == [str(2 * most)]
+    beyond = warehouse(visitor_responses=[answer("a.example", series((DAY, most), (DAY, 1)))])
+    totals = visitors_in_period(beyond.read("visitor_responses"))
+    assert_rows(totals.select("visitors", "fetch_ok"), [(None, True)])
+
+
+def test_a_traffic_report_may_cover_several_days(tables, tmp_path):
+    report = traffic_reports.run_traffic_report(tables, tmp_path, Period(DAY_BEFORE, DAY))
+    assert report.name == "requests_vs_visitors_20240114_20240115"
+    first_site = [row[1:5] for row in csv_lines(tmp_path / report.name) if row[2] == "a.example"]
+    assert first_site == [
+        ["2024-01-14", "a.example", "50", "0"],
+        ["2024-01-15", "a.example", "1000", "100"],
+    ]
+
+
+@pytest.mark.parametrize(("sites", "expected"), [([3, 1, 1], {1, 3}), ([], None), (None, None)])
+def test_a_list_of_sites_filters_unless_it_is_empty(spark, sites, expected):
+    found = for_sites(spark.range(5).toDF("site_id"), sites)
+    assert_rows(found, [(site,) for site in expected or range(5)])
+
+
+def test_selecting_only_places_that_do_not_exist_is_refused(spark, messy_dir):
+    for selection in ("999", "999999", "0"):
+        with pytest.raises(InvalidSelection):
+            steps.select_sites(spark, messy_dir, selection)
+
+
+def test_sorted_queries_come_in_their_order(spark, sample_dir):
+    requests = [row.total_requests for row in steps.order_requests(spark, sample_dir).collect()]
+    assert requests == sorted(requests, reverse=True)
+    alerts = steps.order_alerts(spark, sample_dir).collect()
+    places = [(row.report_date, row.revenue, -row.cost) for row in alerts]
+    assert len(set(places)) > 50 and places == sorted(places)

@@ -1,16 +1,18 @@
 """Properties of the plans that matter on large data, though small data hides them."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from siteyield import ParquetWarehouse, Period
+from siteyield import AlertRule, ParquetWarehouse, Period
 from siteyield.jobs.loading import run_ingest
 from siteyield.operators import snapshots, traffic
 from siteyield.operators.alerts import low_revenue_alert
 from siteyield.operators.filters import for_sites
 from siteyield.operators.joins import lookup_join, with_id_in
+from siteyield.operators.profiling import table_preview
 from siteyield.operators.ranking import number_rows
 from siteyield.plans import alerts, money, tables, visitors, volume
 from siteyield.session import small_frame
@@ -27,15 +29,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame, mode="simple"):
-        frame.explain(mode)
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
-
-
 def test_the_daily_alert_reads_one_day_and_few_columns(spark, sample_dir, plan_of):
     source, day = ParquetWarehouse(spark, sample_dir), Period.of(DAY)
     plan = plan_of(low_revenue_alert(source.costs(day), source.revenue(day)), "formatted")
@@ -45,6 +38,33 @@ def test_the_daily_alert_reads_one_day_and_few_columns(spark, sample_dir, plan_o
     assert not re.search("campaign|impressions|loaded_at", plan)
 
 
+@pytest.mark.parametrize("lookback_days", [1, 7])
+def test_the_alert_reads_revenue_once_and_joins_by_day(spark, sample_dir, plan_of, lookback_days):
+    source, rule = ParquetWarehouse(spark, sample_dir), AlertRule(lookback_days=lookback_days)
+    plan = plan_of(low_revenue_alert(source.costs(), source.revenue(), rule))
+    assert plan.count("FileScan") == 2
+    assert re.findall(r"Join \[(\w+)#\w+(?:, (\w+))?", plan) == [("site_id", "report_date")]
+    assert plan_of(money.latest_revenue(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_the_day_reaches_the_scan_of_zoneless_timestamps(spark, tmp_path, plan_of):
+    clocks = [datetime(2024, 1, day, hour) for day in (15, 16) for hour in (2, 3)]
+    schema = "site_id long, timestamp timestamp_ntz, metrics_cost double"
+    rows = small_frame(spark, [(site, clock, 1.0) for site, clock in enumerate(clocks)], schema)
+    rows.write.parquet(f"{tmp_path}/ad_costs.parquet")
+    costs = ParquetWarehouse(spark, tmp_path).costs(Period.of(DAY))
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(costs, "formatted"))
+    assert "GreaterThanOrEqual(timestamp,2024-01-15T03:00" in pushed
+    assert "LessThan(timestamp,2024-01-16T03:00" in pushed
+    assert_rows(costs.select("site_id"), [(1,), (2,)])
+
+
+def test_a_preview_reads_few_of_many_splits(spark):
+    unreadable = F.when(F.col("id") >= 100, F.raise_error("read too far")).cast("int")
+    table = spark.range(0, 10_000, numPartitions=100).withColumn("other", unreadable)
+    assert table_preview("many", table).count() == 10
+
+
 def test_ingested_tables_are_pruned_by_day(spark, warehouse, tmp_path, plan_of):
     feeds = {"ad_costs": [cost(1, 1.0)], "ad_revenue": [revenue(1, 1.0)]}
     run_ingest(warehouse(**feeds, ad_requests=[request(1, "a", 1)]), tmp_path)

@@ -92,6 +92,19 @@ class TestStoredTable:
             assert len(table.read().inputFiles()) <= 2
         assert_rows(table.read(), [(1, batch) for batch in range(5)])
 
+    def test_partial_sums_are_combined_on_reading_and_when_gathered(
+        self, spark, tmp_path, monkeypatch
+    ):
+        def summed(rows):
+            return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+        monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+        table = StoredTable(Location(spark, tmp_path), TABLE_SCHEMA, "day", summed)
+        for batch in (0, 1, 1, 2, 2):
+            assert table.append(batch, small_frame(spark, [(1, batch)] * 2, TABLE_SCHEMA)) == {"1"}
+            assert_rows(table.last_written(), [(1, 2 * batch)])
+        assert_rows(table.read(), [(1, 6)])
+
     def test_a_replaced_partition_can_become_empty(self, open_table, add):
         table = open_table()
         add(table, 0, (1, 5), (2, 5))

@@ -3,9 +3,11 @@
 import math
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteyield import CatalogWarehouse, DatabaseWarehouse, ParquetWarehouse, Period, SchemaMismatch
@@ -131,6 +133,28 @@ def test_an_extract_copies_a_period_from_a_database(spark, warehouse, tmp_path):
         assert_rows(ParquetWarehouse(spark, tmp_path).read(table), rows_of(source.read(table, day)))
 
 
+def test_a_day_that_was_loaded_at_once_is_read_in_even_slices(spark, sample_dir):
+    url, day = "jdbc:derby:memory:slices", Period.of(REPORT_DAY)
+    requests = ParquetWarehouse(spark, sample_dir).read(REQUESTS, day)
+    hot_site = F.when(F.col("site_id") % 3 == 0, -7).otherwise(F.col("site_id"))
+    requests = requests.withColumns({"site_id": hot_site, "loaded_at": F.lit(at())})
+    requests.write.jdbc(f"{url};create=true", REQUESTS)
+    slices = DatabaseWarehouse(spark, url).read(REQUESTS, day).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in slices.count().collect()]
+    assert sum(sizes) == requests.count() and max(sizes) < 1.5 * sum(sizes) / 8
+
+
+def test_a_database_is_sent_nothing_but_names_in_read_only_sessions():
+    session = MagicMock()
+    database = DatabaseWarehouse(session, "jdbc:mysql://warehouse.example/ads", {"user": "me"})
+    for read in (database.scan_table, database.count_rows):
+        with pytest.raises(ValueError, match="not the name"):
+            read("ad_costs; DROP TABLE ad_costs")
+    database.count_rows('ads."cost feed"')
+    options = session.read.format().options.call_args.kwargs
+    assert options["sessionInitStatement"].endswith("READ ONLY") and options["user"] == "me"
+
+
 def test_an_ingest_quarantines_whole_rows_and_replaces_only_its_days(spark, warehouse, tmp_path):
     unclaimed = [cost(None, math.inf, campaign_name="kept"), cost(2, 3.0, None)]
     first = [cost(1, 1.0, at(day=DAY_BEFORE)), cost(1, math.nan), *unclaimed]
@@ -147,4 +171,17 @@ def test_an_ingest_quarantines_whole_rows_and_replaces_only_its_days(spark, ware
 
     run_ingest(warehouse(ad_costs=[cost(1, 5.0)]), tmp_path, Period.of(DAY))
     assert_rows(ingested.costs().select("report_date", "amount"), [(DAY_BEFORE, 1.0), (DAY, 5.0)])
-    assert not (tmp_path / f"quarantine/ad_costs/report_date={DAY}").exists()
+    assert not list(tmp_path.glob("quarantine/ad_costs/[!_.]*"))
+
+
+def test_ingests_day_by_day_account_for_every_row_once(spark, warehouse, tmp_path):
+    tables = warehouse(
+        ad_costs=[cost(1, 1.0), cost(2, 2.0, None), cost(None, 4.0, None)],
+        ad_requests=[request(1, "a", 8, None), request(None, "a", 16, DAY_AFTER)],
+    )
+    accounts = [rows_of(run_ingest(tables, tmp_path, Period.of(day))) for day in (DAY, DAY_AFTER)]
+    assert_rows(run_ingest(tables, tmp_path), sum(accounts, []))
+    assert ("ad_costs", None, "no_day", 1, 2.0) in accounts[0]
+    assert ("ad_requests", None, "no_day", 1, 8.0) in accounts[1]
+    for table in (COSTS, REQUESTS):
+        assert spark.read.parquet(str(tmp_path / "quarantine" / table)).count() == 2
