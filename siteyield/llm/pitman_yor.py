@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.llm.seating import draw_gamma, draw_tables
-from siteyield.llm.work_tables import WorkTables
+from siteyield.llm.work_tables import WorkTables, broadcast_if_few
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ class Franchise:
         for level in reversed(range(self._top)):
             start = {"tables": one, "history": F.array().cast("array<float>")}
             self._levels[level] = work.store(self._recount(level).withColumns(start))
+        self._sizes = [rows.count() for rows in self._levels[:-1]]
         self._stored = set(range(self._top))
         self._count_root()
         self.root_history: list[tuple[float, float]] = []
@@ -148,21 +149,22 @@ class Franchise:
         probability = (self._own_weight(level - 1) + escape * F.col("base")) / total
         parents = self._with_shorter(shorter, level - 1).select("gram", probability)
         contexts = shorter.select("gram", "guests", "occupied")
-        rows = rows.join(contexts.toDF("context", "all_guests", "all_tables"), "context")
-        return rows.join(parents.toDF("parent", "base"), "parent")
+        for lookup in (
+            contexts.toDF("context", "all_guests", "all_tables"),
+            parents.toDF("parent", "base"),
+        ):
+            rows = rows.join(broadcast_if_few(lookup, self._sizes[level - 1]), lookup.columns[0])
+        return rows
 
     def _reseat(self, level: int, sweep: int, recorded: bool) -> DataFrame:
         rows = self._levels[level] if level == self._top else self._recount(level)
         discount, strength = self._discounts[level], self._settings.strength
 
         @F.arrow_udf("long")
-        def draw(
-            customers: pa.Array, all_tables: pa.Array, base: pa.Array, place: pa.Array, dish: pa.Array
-        ) -> pa.Array:
-            shapes = strength / discount + all_tables.to_numpy()
-            rates = draw_gamma(shapes, place.to_numpy().view(np.uint64)) * base.to_numpy()
-            keys = dish.to_numpy().view(np.uint64)
-            return pa.array(draw_tables(customers.to_numpy(), rates, discount, keys))
+        def draw(*columns: pa.Array) -> pa.Array:
+            customers, all_tables, base, place, dish = (column.to_numpy() for column in columns)
+            rates = draw_gamma(strength / discount + all_tables, place.view(np.uint64)) * base
+            return pa.array(draw_tables(customers, rates, discount, dish.view(np.uint64)))
 
         place = F.xxhash64("context", F.lit(f"{self._settings.seed} {sweep}"))
         tables = draw("customers", "all_tables", "base", place, F.xxhash64(place, "parent"))

@@ -7,6 +7,7 @@ and later steps read only the columns that they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteyield.session import checkpoint_folder
 from siteyield.storage import Location, NewFolder
@@ -20,6 +21,9 @@ WRITER_OPTIONS = {
 }
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# So many rows of a few numbers take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 500_000
+
 
 class WorkTables:
     """The tables of one computation. As a context manager, it removes them when that ends."""
@@ -56,3 +60,12 @@ class WorkTables:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table that stays for the rest of the session."""
     return WorkTables(rows.sparkSession).store(rows)
+
+
+def broadcast_if_few(numbers: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """A table of a few numbers per row, marked for broadcast if its rows are counted to be few.
+
+    Otherwise it is joined by a shuffle, in which Spark splits any hot key.
+    """
+    n_rows = numbers.count() if n_rows is None else n_rows
+    return F.broadcast(numbers) if n_rows <= MAX_BROADCAST_ROWS else numbers
