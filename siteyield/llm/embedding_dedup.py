@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.functions.numbers import or_zero, sum_if
 from siteyield.llm.arrays import bounds_of, run_bounds, to_lists
 from siteyield.llm.cap_filters import design_codes
 from siteyield.llm.linking import PairTest, link_groups, node_id, stray_tiles, with_labels
 from siteyield.llm.tasks import Batches, Columns, id_column, map_portions, map_whole_groups
-from siteyield.llm.work_tables import WorkTables, store
-from siteyield.operators.joins import lookup_join
+from siteyield.llm.work_tables import WorkTables, broadcast_if_few, store
 
 VECTORS_PER_CHUNK = 1_024
 DECODED_AT_ONCE = 2_048
 
+_COUNTS = "node long, component_id long, n_links long"
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.95, seed: int = 0
@@ -59,13 +61,14 @@ def near_duplicate_vectors(
         members = filters.select(F.explode("filters"), "node", F.lit(1))
         members = members.toDF("group", "node", "weight")
         matcher = partial(_cosine_test, min_cosine)
-        components = link_groups(members, payloads, matcher, VECTORS_PER_CHUNK)
-        verdicts = _count_links(work, with_labels(vectors, components), min_cosine)
+        components = link_groups(work, members, payloads, matcher, VECTORS_PER_CHUNK)
+        verdicts = work.store(_count_links(work, with_labels(vectors, components), min_cosine))
+        answered = rows.drop("embedding").join(broadcast_if_few(verdicts), "node", "left")
         component = F.coalesce("component_id", "id")
         return store(
-            lookup_join(rows.drop("embedding"), verdicts, ["node"]).select(
+            answered.select(
                 "vec_id",
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                or_zero("n_links").alias("n_links"),
                 component.alias("component_id"),
                 (component == F.col("id")).alias("kept"),
             )
@@ -78,7 +81,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _count_links(work: WorkTables, labelled: DataFrame, min_cosine: float) -> DataFrame:
-    """Each distinct vector's ``node``, ``component_id`` and ``n_links``.
+    """The ``node``, ``component_id`` and ``n_links`` of each distinct vector that has links.
 
     Vectors within half the angle of one centre are all linked with each other, so a tight group of
     any size is counted by a sum. Only the strays beyond that are compared with their component.
@@ -92,21 +95,22 @@ def _count_links(work: WorkTables, labelled: DataFrame, min_cosine: float) -> Da
     def beyond_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
         return pa.array((_unit_rows(vectors) * _unit_rows(centres)).sum(axis=1) < core_cosine)
 
-    stray = beyond_core("embedding", "centre").alias("stray")
-    placed = work.store(placed.select(*members.columns, stray, F.lit(1).alias("weight")))
-    tiles = stray_tiles(placed, VECTORS_PER_CHUNK)
-    counted = map_whole_groups(tiles, "tile", partial(_count_tiles, min_cosine), "node long, n long")
-    with_strays = counted.groupBy("node").agg(F.sum("n").alias("n"))
+    stray = F.col("stray")
+    beyond = (F.col("node") != F.col("group")) & beyond_core("embedding", "centre")
+    placed = work.store(placed.withColumn("stray", beyond).drop("centre"))
     groups = placed.groupBy("group").agg(
         F.min("id").alias("component_id"),
-        F.sum(F.when(~F.col("stray"), F.col("copies"))).alias("core"),
-    )
-    certain = F.when(F.col("stray"), F.col("copies")).otherwise(F.col("core")) - 1
-    return (
-        lookup_join(placed.drop("embedding"), groups, ["group"])
-        .join(with_strays, "node", "left")
-        .select("node", "component_id", (certain + F.coalesce("n", F.lit(0))).alias("n_links"))
+        sum_if(~stray, F.col("copies")).alias("core"),
+        F.count_if(~stray).alias("main_weight"),
+        F.count_if(stray).alias("stray_weight"),
     )
+    linked = work.store(groups.where(F.col("core") + F.col("stray_weight") > 1))
+    placed = placed.join(broadcast_if_few(linked), "group")
+    tiles = stray_tiles(placed, VECTORS_PER_CHUNK)
+    found = map_whole_groups(tiles, "tile", partial(_count_tiles, min_cosine), _COUNTS)
+    certain = F.when(stray, F.col("copies")).otherwise(F.col("core")) - 1
+    counts = found.union(placed.select("node", "component_id", certain))
+    return counts.groupBy("node", "component_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -150,4 +154,4 @@ def _count_tiles(min_cosine: float, tiles: pa.RecordBatch) -> Columns:
         linked = np.triu(units[tile] @ units[tile].T >= min_cosine, 1)
         linked &= (others[tile, None] == chunks[tile]) & (strays[tile, None] | strays[tile])
         counts.append((linked | linked.T) @ copies[tile])
-    return tiles["node"], np.concatenate(counts)
+    return tiles["node"], tiles["component_id"], np.concatenate(counts)

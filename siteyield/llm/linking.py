@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.functions.numbers import or_zero
 from siteyield.llm.arrays import run_bounds
+from siteyield.llm.components import connected_components
 from siteyield.llm.tasks import Columns, map_whole_groups
-from siteyield.llm.work_tables import WorkTables
-from siteyield.operators.graph import connected_components
-from siteyield.operators.joins import lookup_join
+from siteyield.llm.work_tables import WorkTables, broadcast_if_few
 
 # Given rows with their payloads, a test of which pairs of row numbers are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -32,7 +32,7 @@ def node_id(id_name: str, content: str) -> Column:
 
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, chunk_weight: int
+    work: WorkTables, members: DataFrame, payloads: DataFrame, matcher: Matcher, chunk_weight: int
 ) -> DataFrame:
     """The components of all links between members of one group, as ``node`` and ``low``est node.
 
@@ -43,79 +43,84 @@ def link_groups(
     That ties the bulk of a group of copies together with linear work. Pairs inside the group's
     main component can add nothing, so only the members outside it then meet all the others.
     """
-    forests = partial(_spanning_forests, matcher)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return map_whole_groups(tiles.join(payloads, "node"), "tile", forests, "a long, b long")
-
-    with WorkTables(members.sparkSession) as work:
-        groups = _groups_to_compare(members, chunk_weight)
-        members = work.store(lookup_join(members, groups, ["group"], "inner"))
-        n_deals = F.least("n_chunks", F.lit(2))
-        dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), n_deals)))
-        tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("group", "deal", "node"), "n_chunks"))
-        tiles = dealt.select(tile.alias("tile"), "node", F.col("node").alias("label"))
-        components = connected_components(work.store(links_in(tiles)))
-
-        crowded = members.where(F.col("n_chunks") > 1)
-        if crowded.isEmpty():
-            return components
-        crowded = work.store(_mark_strays(with_labels(crowded, components)))
-        if crowded.where("stray").isEmpty():
-            return components
-        more = work.store(links_in(stray_tiles(crowded, chunk_weight)))
-        return components if more.isEmpty() else connected_components(components.union(more))
+        rows = tiles.select("tile", "label", *payloads.drop("node").columns)
+        forests = partial(_spanning_forests, matcher)
+        return map_whole_groups(rows, "tile", forests, "node long, low long")
+
+    groups = work.store(_groups_to_compare(members, chunk_weight))
+    n_groups, n_members, most_chunks = groups.agg(
+        F.count("*"), or_zero(F.sum("n")), or_zero(F.max("n_chunks"))
+    ).first()
+    members = work.store(members.join(broadcast_if_few(groups.drop("n"), n_groups), "group"))
+    deals = F.explode(F.sequence(F.lit(1), F.least("n_chunks", F.lit(2))))
+    chunk = F.pmod(F.xxhash64("group", "deal", "node"), "n_chunks")
+    tiles = (
+        payloads.join(broadcast_if_few(members, n_members), "node")
+        .withColumn("deal", deals)
+        .withColumns({"tile": F.xxhash64("group", "deal", chunk), "label": F.col("node")})
+    )
+    components = connected_components(work, links_in(tiles))
+    if most_chunks <= 1:
+        return components
+
+    crowded = with_labels(members.where(F.col("n_chunks") > 1), components)
+    divided = broadcast_if_few(work.store(_divided_groups(crowded)))
+    crowded = work.store(crowded.join(divided, "group"))
+    if not (n_crowded := crowded.count()):
+        return components
+    crowded = payloads.join(broadcast_if_few(crowded, n_crowded), "node")
+    tiles = stray_tiles(crowded.withColumn("stray", F.col("label") != F.col("main")), chunk_weight)
+    return connected_components(work, components.union(links_in(tiles)))
 
 
 def with_labels(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``label`` of each ``node``: the lowest node of its component, perhaps itself."""
-    labelled = lookup_join(nodes, components, ["node"])
-    return labelled.withColumn("label", F.coalesce("low", "node")).drop("low")
+    labelled = nodes.join(broadcast_if_few(components), "node", "left")
+    return labelled.select(*nodes.columns, F.coalesce("low", "node").alias("label"))
 
 
 def stray_tiles(members: DataFrame, chunk_weight: int) -> DataFrame:
     """Deal out members so that each ``stray`` one meets every member of its ``group``.
 
-    Strays have chunks of their own. Each of those forms a ``tile`` by itself, and one with every
-    other chunk of the group. A member is repeated for each of its tiles, with its ``chunk`` and
-    the ``other`` one.
+    Each row knows its group's ``stray_weight`` and the ``main_weight`` of the others. Strays have
+    chunks of their own. Each of those forms a ``tile`` by itself, and one with every other chunk.
+    A member is repeated for each of its tiles, with its ``chunk`` and the ``other`` one.
     """
-    weights = members.groupBy("group").agg(
-        _n_chunks(F.col("stray"), chunk_weight).alias("stray_chunks"),
-        _n_chunks(~F.col("stray"), chunk_weight).alias("main_chunks"),
-    )
-    strays, main, draw = F.col("stray_chunks"), F.col("main_chunks"), F.xxhash64("node")
+    strays, main = (F.ceil(F.col(name) / chunk_weight) for name in ("stray_weight", "main_weight"))
+    draw = F.xxhash64("node")
     chunk = F.when(F.col("stray"), F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, main))
     n_others = F.when(F.col("stray"), strays + main).otherwise(strays)
     tile = F.xxhash64("group", F.least("chunk", "other"), F.greatest("chunk", "other"))
     return (
-        lookup_join(members, weights.where(strays > 0), ["group"], "inner")
+        members.where(strays > 0)
         .withColumn("chunk", chunk)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
-        .select(*members.columns, "chunk", "other", tile.alias("tile"))
+        .withColumn("tile", tile)
     )
 
 
-def _n_chunks(counted: Column, chunk_weight: int) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.col("weight")).otherwise(0)) / chunk_weight)
-
-
 def _groups_to_compare(members: DataFrame, chunk_weight: int) -> DataFrame:
-    """Groups of two or more, with their ``n_chunks``. Of those with the same members, just one."""
+    """Groups of ``n`` > 1 with their ``n_chunks``. Of those with the same members, just one."""
     groups = members.groupBy("group").agg(
         F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-        _n_chunks(F.lit(True), chunk_weight).alias("n_chunks"),
+        F.xxhash64(F.bit_xor(F.xxhash64("node")), F.sum(F.hash("node"))).alias("roster"),
+        F.ceil(F.sum("weight") / chunk_weight).alias("n_chunks"),
     )
     alike = groups.where(F.col("n") > 1).groupBy("n", "roster", "n_chunks")
-    return alike.agg(F.min("group").alias("group")).select("group", "n_chunks")
+    return alike.agg(F.min("group").alias("group")).drop("roster")
 
 
-def _mark_strays(labelled: DataFrame) -> DataFrame:
-    sizes = labelled.groupBy("group", "label").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    stray = (F.col("label") != F.col("main")).alias("stray")
-    return lookup_join(labelled, largest, ["group"]).select(*labelled.columns, stray)
+def _divided_groups(labelled: DataFrame) -> DataFrame:
+    """The groups with several labels: the heaviest as ``main``, its weight and that of the rest."""
+    weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    groups = weights.groupBy("group").agg(
+        F.max_by("label", "weight").alias("main"),
+        F.max("weight").alias("main_weight"),
+        (F.sum("weight") - F.max("weight")).alias("stray_weight"),
+    )
+    return groups.where(F.col("stray_weight") > 0)
 
 
 def _spanning_forests(matcher: Matcher, tiles: pa.RecordBatch) -> Columns:
@@ -129,8 +134,7 @@ def _spanning_forests(matcher: Matcher, tiles: pa.RecordBatch) -> Columns:
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
         rows = start + np.argsort(labels[start : start + size])
         links.update(_stars(rows, labels, linked))
-    links = [(one, other) for one, other in links if one != other]
-    return [one for one, _ in links], [other for _, other in links]
+    return list(map(max, links)), list(map(min, links))
 
 
 def _stars(waiting: np.ndarray, labels: np.ndarray, linked: PairTest) -> Iterator[tuple[int, int]]:

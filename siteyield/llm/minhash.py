@@ -33,11 +33,11 @@ from siteyield.llm.arrays import (
     to_binary,
     to_lists,
 )
+from siteyield.llm.components import connected_components
 from siteyield.llm.linking import PairTest, link_groups, node_id, with_labels
 from siteyield.llm.tasks import Columns, id_column, map_texts, text_blocks, text_column
 from siteyield.llm.words import gram_hashes, split_at_spaces
-from siteyield.llm.work_tables import WorkTables, store
-from siteyield.operators.graph import connected_components
+from siteyield.llm.work_tables import WorkTables, broadcast_if_few, store
 from siteyield.operators.joins import with_id_in, without_id_in
 
 SKETCH_BLOCK_BYTES = 1 << 18
@@ -46,8 +46,8 @@ TEXT_BYTES_PER_CHUNK = 4 << 20
 MIN_TEXT_WEIGHT = 2_048
 SIGNATURE_MARGIN = 4.5
 
-_SKETCH = """doc_id long, node long, text_hash long, n_shingles long, first_sum long,
-    second_sum long, signature binary, bands array<long>"""
+_SKETCH = """doc_id long, node long, n_shingles long, first_sum long, second_sum long,
+    signature binary, bands array<long>"""
 
 
 @dataclass(frozen=True)
@@ -110,46 +110,40 @@ def _node() -> Column:
 
 def _components(documents: DataFrame, settings: MinHash) -> DataFrame:
     texts = documents.select(id_column(), _node(), text_column())
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     fingerprint = ["first_sum", "second_sum"]
     with WorkTables(documents.sparkSession) as work:
         sketch = partial(_sketch, settings)
         sketches = work.store(map_texts(texts, sketch, _SKETCH, SKETCH_BLOCK_BYTES))
         filled = sketches.where(F.col("n_shingles") > 0)
-        first = F.min(F.struct("node", "text_hash", "signature", "bands")).alias("first")
-        sets = filled.groupBy(*fingerprint).agg(first, F.count("*").alias("n"))
-        originals = work.store(sets.select(*fingerprint, "n", "first.*"))
+        alike = filled.groupBy(*fingerprint, "signature", "bands")
+        originals = work.store(alike.agg(F.min("node").alias("node"), F.count("*").alias("n")))
         copied = originals.where(F.col("n") > 1).select(*fingerprint, F.col("node").alias("low"))
-        copies = filled.join(copied, fingerprint).select("node", "low")
-
-        candidates = originals.select(F.explode("bands").alias("group"), "node")
-        clusters = link_groups(
-            candidates.withColumn("weight", F.lit(1)),
-            originals.select("node", "signature"),
-            partial(_signature_test, settings),
-            SIGNATURES_PER_CHUNK,
-        )
-        roots = clusters.select(F.col("low").alias("node"), "low").distinct()
-        members = clusters.union(roots).withColumnRenamed("low", "group")
-        suspects = work.store(_with_texts(originals.join(members, "node"), texts, members))
-        weight = F.greatest(F.col("n_bytes"), F.lit(MIN_TEXT_WEIGHT)).alias("weight")
-        confirmed = link_groups(
-            suspects.select("group", "node", weight),
-            suspects.select("node", "signature", "text"),
-            partial(_full_test, settings),
-            TEXT_BYTES_PER_CHUNK,
-        )
-        components = connected_components(confirmed.union(copies))
+        copies = filled.join(broadcast_if_few(copied), fingerprint).select("node", "low")
+
+        confirmed = _confirm(work, _clusters(work, originals, settings), texts, settings)
+        components = connected_components(work, confirmed.union(copies))
         labelled = with_labels(sketches.select("doc_id", "node", "n_shingles"), components)
         kept = (F.col("node") == F.col("label")).alias("kept")
         return store(labelled.select("*", kept).withColumnRenamed("label", "component_id"))
 
 
-def _with_texts(sketches: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = with_id_in(texts.drop("doc_id"), members.select("node")).distinct()
-    return sketches.join(wanted, ["node", "text_hash"]).select(
-        "group", "node", "signature", "text", F.octet_length("text").alias("n_bytes")
-    )
+def _clusters(work: WorkTables, sketches: DataFrame, settings: MinHash) -> DataFrame:
+    """The ``group`` of each ``node`` that shares a band and most of its signature with another."""
+    buckets = sketches.select(F.explode("bands"), "node", F.lit(1)).toDF("group", "node", "weight")
+    signatures, test = sketches.select("node", "signature"), partial(_signature_test, settings)
+    clusters = link_groups(work, buckets, signatures, test, SIGNATURES_PER_CHUNK)
+    roots = clusters.select(F.col("low").alias("node"), "low").distinct()
+    return broadcast_if_few(clusters.union(roots).toDF("node", "group"), 2 * clusters.count())
+
+
+def _confirm(
+    work: WorkTables, clusters: DataFrame, texts: DataFrame, settings: MinHash
+) -> DataFrame:
+    """The components that links between full shingle sets leave of the clusters."""
+    suspects = work.store(texts.select("node", "text").join(clusters, "node").distinct())
+    weight = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_WEIGHT)).alias("weight")
+    members, test = suspects.select("group", "node", weight), partial(_full_test, settings)
+    return link_groups(work, members, suspects.drop("group"), test, TEXT_BYTES_PER_CHUNK)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,21 +167,24 @@ def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(settings: MinHash, block: pa.RecordBatch) -> Columns:
     shingles, bounds = _shingle_sets(block["text"], settings.shingle_words)
     minima = _minima(shingles, bounds, settings)
-    positioned = mix(minima + (np.arange(settings.n_hashes, dtype=np.uint64) << 32))
-    bands = positioned.reshape(-1, settings.rows_per_band).sum(axis=1).view(np.int64)
+    bands = minima.reshape(-1, settings.rows_per_band).sum(axis=1).view(np.int64)
     each_row = np.arange(block.num_rows + 1)
     return (
         *block.drop_columns("text").columns,
         np.diff(bounds),
         list_sums(shingles, bounds).view(np.int64),
         list_sums(mix(shingles), bounds).view(np.int64),
-        to_binary(positioned.astype(np.uint8), each_row),
+        to_binary(minima.astype(np.uint8), each_row),
         to_lists(bands, each_row * settings.bands),
     )
 
 
 def _minima(shingles: np.ndarray, bounds: np.ndarray, settings: MinHash) -> np.ndarray:
-    """Each set's minimum under each function of the universal family ``(a * x + b) >> 32``."""
+    """Each set's minimum under each function of the universal family ``(a * x + b) >> 32``.
+
+    They are scrambled with the function's number, so that a sum can stand for a band, and any one
+    byte for a minimum.
+    """
     random = np.random.default_rng(settings.seed)
     factors, addends = random.integers(1 << 64, size=(2, settings.n_hashes), dtype=np.uint64)
     filled = np.flatnonzero(np.diff(bounds))
@@ -197,23 +194,27 @@ def _minima(shingles: np.ndarray, bounds: np.ndarray, settings: MinHash) -> np.n
         np.multiply(shingles, factor, out=hashed)
         hashed += addend
         row[filled] = np.minimum.reduceat(hashed, starts)
-    return np.ascontiguousarray(minima.T >> 32)
+    numbers = np.arange(settings.n_hashes, dtype=np.uint64)
+    return mix(np.ascontiguousarray(minima.T) >> 32 | numbers << 32)
 
 
 def _signature_test(settings: MinHash, rows: pa.RecordBatch) -> PairTest:
-    """Compares one byte of each minimum; bytes that agree by chance can only let more pass."""
     signatures = from_binary(rows["signature"], np.uint8)[0].reshape(-1, settings.n_hashes)
-    needed = settings.min_agreement
-    return lambda one, other: (signatures[one] == signatures[other]).sum(axis=1) >= needed
+    return partial(_agree, signatures, settings.min_agreement)
+
+
+def _agree(signatures: np.ndarray, needed: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Compares one byte of each minimum; bytes that agree by chance can only let more pass."""
+    return (signatures[one] == signatures[other]).sum(axis=1, dtype=np.int32) >= needed
 
 
 def _full_test(settings: MinHash, rows: pa.RecordBatch) -> PairTest:
-    plausible = _signature_test(settings, rows)
-    threshold = Fraction(str(settings.threshold))
-    sets = []
-    for block in text_blocks(rows["text"]):
+    threshold, sets, signatures = Fraction(str(settings.threshold)), [], []
+    for block in text_blocks(rows["text"], SKETCH_BLOCK_BYTES):
         shingles, bounds = _shingle_sets(rows["text"][block], settings.shingle_words)
         sets += np.split(shingles, bounds[1:-1])
+        signatures.append(_minima(shingles, bounds, settings).astype(np.uint8))
+    plausible = partial(_agree, np.concatenate(signatures), settings.min_agreement)
 
     def similar(one: np.ndarray, other: np.ndarray) -> bool:
         shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
