@@ -32,6 +32,7 @@ WORDS_AT_ONCE = 1 << 13
 # An item is indexed by all its windows of the largest of these sizes that it fills.
 WINDOW_SIZES = sorted({int(1.3**step) for step in range(100)})
 
+_WORDS = "item long, item_id long, place long, word long, shingle long, opens boolean"
 _PASSAGES = "row_key long, doc_id long, item_id long, start long, end long, similarity double"
 
 
@@ -98,45 +99,36 @@ def _passages(documents: DataFrame, benchmark: DataFrame, settings: Decontaminat
     spark, found = documents.sparkSession, []
     texts = documents.select(_row_key(), id_column(), text_column())
     with WorkTables(spark) as work:
-        for shard in _shards(work, benchmark, settings):
+        entries = HammingIndex.entries_per_fingerprint(settings.radius)
+        items = _weighted_words(work, benchmark, settings.shingle_words)
+        for shard in _shards(items, settings.index_entries // entries):
             index = spark.sparkContext.broadcast(_ItemIndex(shard, settings))
             found.append(work.store(map_texts(texts, partial(_scan, index), _PASSAGES)))
             index.destroy()
         return store(union_all(found).distinct())
 
 
-def _shards(work: WorkTables, benchmark: DataFrame, settings: Decontamination) -> Iterator[pa.Table]:
-    """Runs of whole items, as rows of weighted words, that each fit in one index."""
+def _weighted_words(work: WorkTables, benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each word of each item and the shingle that starts there, with their weights by rarity."""
     items = benchmark.select(_row_key("item_id"), id_column("item_id"), text_column()).distinct()
-    schema = "item long, item_id long, place long, word long, shingle long, opens_window boolean"
-    words = work.store(map_texts(items, partial(_item_words, settings.shingle_words), schema))
-    n_items, n_windows = _sizes(words)
-    weighted = words
+    weighted = words = work.store(map_texts(items, partial(_item_words, shingle_words), _WORDS))
+    n_items = words.where(F.col("place") == 0).count()
     for feature in ("word", "shingle"):
         rarity = F.log1p(n_items / F.count_distinct("item")) / F.log1p(F.lit(n_items))
         weight = F.ceil(MAX_WEIGHT * rarity).alias(f"{feature}_weight")
         weighted = lookup_join(weighted, words.groupBy(feature).agg(weight), [feature])
-    weighted = work.store(weighted)
+    return work.store(weighted)
 
-    most_windows = settings.index_entries // HammingIndex.entries_per_fingerprint(settings.radius)
 
-    def halves(low: int, high: int, n_items: int, n_windows: int) -> Iterator[pa.Table]:
-        if n_windows <= most_windows or n_items == 1:
-            rows = weighted.where(F.col("item").between(low, high)).toArrow()
-            yield rows.sort_by([("item", "ascending"), ("place", "ascending")])
-            return
-        middle = (low + high) // 2
-        for part in ((low, middle), (middle + 1, high)):
-            sizes = _sizes(words.where(F.col("item").between(*part)))
-            if sizes[0]:
-                yield from halves(*part, *sizes)
-
-    yield from halves(-(1 << 63), (1 << 63) - 1, n_items, n_windows)
-
-
-def _sizes(words: DataFrame) -> tuple[int, int]:
-    """The numbers of items and of windows among the rows."""
-    return words.agg(F.count_if(F.col("place") == 0), F.count_if("opens_window")).first()
+def _shards(words: DataFrame, max_windows: int) -> Iterator[pa.Table]:
+    """Collect whole items, halving their range of hashes until it is counted to fit one index."""
+    low, high, n_windows = words.agg(F.min("item"), F.max("item"), F.count_if("opens")).first()
+    if n_windows <= max_windows or low == high:
+        yield words.toArrow().sort_by([("item", "ascending"), ("place", "ascending")])
+        return
+    lower = F.col("item") <= (low + high) // 2
+    for half in (lower, ~lower):
+        yield from _shards(words.where(half), max_windows)
 
 
 def _window_sizes(n_words: np.ndarray) -> np.ndarray:
@@ -144,6 +136,7 @@ def _window_sizes(n_words: np.ndarray) -> np.ndarray:
 
 
 def _item_words(shingle_words: int, items: pa.RecordBatch) -> Columns:
+    """A word ``opens`` a window if the rest of its item fills one."""
     words = split_plain(items["text"])
     hashes, lengths = words.hashes(), np.diff(words.bounds)
     rows, places = owners(lengths), ranges(0, lengths)
@@ -181,7 +174,7 @@ class _ItemIndex:
         self._shingle_bounds = bounds_of(self.lengths - settings.shingle_words + 1)
 
         items, places = owners(self.lengths), words["place"].to_numpy()
-        size_at = _window_sizes(self.lengths)[items] * words["opens_window"].to_numpy()
+        size_at = _window_sizes(self.lengths)[items] * words["opens"].to_numpy()
         self._windows = {}
         for size in np.unique(size_at[size_at > 0]).tolist():
             opening = size_at == size

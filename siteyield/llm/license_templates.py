@@ -69,6 +69,7 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
 the GNU {kind} General Public License as published by the Free Software Foundation, either version
 {version} of the License, or (at your option) any later version."""
+_GNU_VERSIONS = [("", "2"), ("", "3"), ("Lesser", "2.1"), ("Lesser", "3"), ("Affero", "3")]
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
@@ -81,7 +82,7 @@ def _commons_names() -> Iterator[Template]:
 
 
 def _gnu_headers() -> Iterator[Template]:
-    for kind, version in (("", "2"), ("", "3"), ("Lesser", "2.1"), ("Lesser", "3"), ("Affero", "3")):
+    for kind, version in _GNU_VERSIONS:
         text = _GNU.format(kind=kind, version=version)
         yield Template(f"{kind[:1]}GPL-{float(version)}", text, f"GNU {kind} {version}")
 

@@ -123,7 +123,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether the checksum of ``doc_id`` puts a row in this fold. A row without an id is in none."""
+    """Whether the checksum of ``doc_id`` puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
-    @property
+    @cached_property
     def bounds(self) -> np.ndarray:
         return np.searchsorted(self.starts, self.text_starts)
 
@@ -63,9 +64,13 @@ class Words:
 
     def span(self, text: int, first: int, last: int) -> tuple[int, int]:
         """The code point offsets in a text from the start of one word to the end of another."""
-        begins_character = self.data[self.text_starts[text] : self.ends[last]] & 0xC0 != 0x80
-        before = begins_character[: self.starts[first] - self.text_starts[text]]
-        return int(np.count_nonzero(before)), int(np.count_nonzero(begins_character))
+        offsets = np.array([self.text_starts[text], self.starts[first], self.ends[last]])
+        origin, start, end = (offsets - np.searchsorted(self._trailing_bytes, offsets)).tolist()
+        return start - origin, end - origin
+
+    @cached_property
+    def _trailing_bytes(self) -> np.ndarray:
+        return np.flatnonzero(self.data & 0xC0 == 0x80)
 
 
 def split_at_spaces(texts: pa.Array) -> Words:
