@@ -25,7 +25,8 @@ def benchmark_of(spark, rows):
 def test_sliding_fingerprints_are_those_of_each_window_alone(sizes):
     rng = np.random.default_rng(0)
     hashes, weights = rng.integers(1 << 64, size=400, dtype=np.uint64), rng.integers(1, 5, 400)
-    votes = weights[:, None] * np.where(hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1, 1, -1)
+    has_bit = hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1
+    votes = weights[:, None] * np.where(has_bit, 1, -1)
     for size, found in zip(sizes, window_fingerprints(hashes, weights, sizes), strict=True):
         sums = (votes[start : start + size].sum(axis=0) for start in range(401 - size))
         assert found.tolist() == [sum(1 << n for n in range(64) if bits[n] > 0) for bits in sums]

@@ -94,5 +94,6 @@ def test_every_row_of_a_table_of_pages_is_answered(spark):
     page = (1, "u", "<title> A &amp;\nB </title><p>text")
     rows = [page, page, (2, None, None), (None, "", ""), (3, "u", "<p>word" * 50_000)]
     answers = [(1, "u", "A & B", "text")] * 2 + [(2, None, None, ""), (None, "", None, "")]
-    assert_rows(extract_text(pages(rows)), [*answers, (3, "u", None, "\n\n".join(["word"] * 50_000))])
+    answers.append((3, "u", None, "\n\n".join(["word"] * 50_000)))
+    assert_rows(extract_text(pages(rows)), answers)
     assert extract_text(pages([])).collect() == []

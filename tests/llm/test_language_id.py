@@ -1,6 +1,5 @@
 """Language identification, by held-out accuracy and against a plain statement of the method."""
 
-import math
 import re
 from collections import Counter
 

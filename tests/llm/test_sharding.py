@@ -43,7 +43,7 @@ def test_odd_rows_all_reach_the_files_whatever_their_partitioning(spark, tmp_pat
     rows = [(1, "same")] * 40 + [(None, None), (None, ""), (2, "a"), (2, "b"), (3, "é" * 10**6)]
     documents = documents_of(spark, rows)
     sharded = assign_shards(documents.withColumn("slot", F.lit("theirs")), 4)
-    assert_rows(assign_shards(documents.repartition(5), 4).drop("shard", "slot"), rows_of(documents))
+    assert_rows(sharded.drop("shard", "slot"), rows_of(documents))
     reordered = documents_of(spark, rows[::-1]).withColumn("slot", F.lit("theirs")).repartition(5)
     assert_rows(assign_shards(reordered, 4), rows_of(sharded))
 
