@@ -16,8 +16,8 @@ from siteyield.operators.snapshots import last_snapshots
 from siteyield.operators.visitors import DOMAIN_DAY, newest_day_items
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sinks.stored_table import BatchId, StoredTable
-from siteyield.sources.feeds import SITE_DAY, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, cost_rows
-from siteyield.sources.schemas import COSTS, VISITOR_RESPONSES
+from siteyield.sources.feeds import SITE_DAY, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from siteyield.sources.schemas import VISITOR_RESPONSES
 from siteyield.sources.warehouse import Warehouse
 from siteyield.storage import Location
 

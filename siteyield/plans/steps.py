@@ -125,7 +125,8 @@ def select_sites(spark: SparkSession, data_dir: str, selection: str = "top10") -
     if picked.places is None or max(picked.places) > _LONGEST_TOP_LIST:
         ranked = volume.ranked_sites(totals)
     else:
-        ranked = materialize(volume.top_site_domains(totals, max(1, *picked.places), within=()))
+        top = volume.top_site_domains(totals, max(1, *picked.places), within=())
+        ranked = materialize(top.withColumn("place", F.col("place").cast("bigint")))
     n_places = ranked.count()
     return ranking.select_sites(ranked, picked.within(n_places)) if n_places else ranked
 

@@ -207,7 +207,7 @@ class DatabaseWarehouse(Warehouse):
 
     ``options`` go to Spark's JDBC reader and on to the database (``user``, ``password``). Sessions
     are read-only for the kinds of database in ``READ_ONLY_OPTIONS``; give any other its own switch
-    as an option or as ``sessionInitStatement``. ``table_listing`` is the query that names the tables.
+    as an option or as ``sessionInitStatement``. The query ``table_listing`` names the tables.
 
     A table is read over several ``connections``, in slices by the remainders of its integer
     columns. That spreads even the largest site, and rows that were all loaded at once.
