@@ -89,6 +89,16 @@ def from_binary(
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def to_planes(numbers: np.ndarray) -> pa.Array:
+    """32-bit numbers as one value: all first bytes, then all second ones, which compresses well."""
+    return to_binary(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.ravel())
+
+
+def from_planes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    planes = from_binary(column, np.uint8)[0].reshape(4, -1)
+    return np.stack(list(planes), axis=1).view(np.int32).ravel().astype(np.int64)
+
+
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The lists as an array column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

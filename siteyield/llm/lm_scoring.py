@@ -8,15 +8,14 @@ The model keeps every n-gram and is never collected or broadcast:
 3. The repeated n-grams are seated by Gibbs sampling.
 4. Cells answer their tickets with the sampled weights, and blocks score their own tokens.
 
-What a block and a cell exchange travels as one row of packed arrays.
+What a block and a cell exchange travels as one row of packed arrays. Large exchanges run in two
+waves, so that only half of their shuffle files exist at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.functions.numbers import or_zero, sum_if
 from siteyield.llm.arrays import (
-    GOLDEN_GAMMA,
     bounds_of,
     from_binary,
+    from_planes,
     list_sums,
-    mix,
-    ranges,
     run_bounds,
     to_binary,
-    to_lists,
+    to_planes,
 )
-from siteyield.llm.pitman_yor import Franchise, PitmanYor
+from siteyield.llm.ngrams import BLOCK_SCHEMA, Block, Grams, cells_of, encode_block, gram_keys
+from siteyield.llm.pitman_yor import DISH, Franchise, PitmanYor, sample_seatings
 from siteyield.llm.tasks import (
     Columns,
     id_column,
@@ -45,52 +44,25 @@ from siteyield.llm.tasks import (
     map_texts,
     text_column,
 )
-from siteyield.llm.words import distinct, split_at_spaces
+from siteyield.llm.words import distinct
 from siteyield.llm.work_tables import WorkTables, store
 from siteyield.operators.joins import union_all
 
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_CELL = 1_500_000
-END = np.uint64(1)
+MAX_TOKENS_IN_ONE_WAVE = 50_000_000
 # Tickets 0 and 1 stand for all n-grams of that count; each repeated n-gram has one of its own.
 FIRST_OWN_TICKET = 2
 
-_BLOCKS = """doc_ids array<long>, learned binary, lengths binary, words binary, codes binary,
-    n_tokens long, n_learned long"""
-_REQUESTS = "cell long, block long, contexts binary, parents binary, counts binary"
-_CELLS = """cell long, n_seen long, n_once long, n_twice long, blocks binary, bounds binary,
-    tickets binary, gram array<long>, context array<long>, parent array<long>, count array<long>"""
-_ANSWERS = "block long, level int, cell long, counts binary, weights binary"
+_CELL = ["level", "cell"]
+_REQUESTS = "level int, cell long, block long, contexts binary, parents binary, counts binary"
+_COUNTED = """level int, cell long, n_seen long, n_once long, n_twice long, blocks binary,
+    bounds binary, tickets binary, counts binary, records binary"""
+_ANSWERS = "level int, cell long, block long, counts binary, weights binary"
 _SCORES = """doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
 
-@dataclass(frozen=True)
-class _Totals:
-    """The few numbers of the model that every task needs."""
-
-    n_tokens: int
-    n_words: int
-    discounts: Sequence[float]
-    root_history: Sequence[tuple[float, float]]
-    settings: PitmanYor
-
-
-@dataclass(frozen=True)
-class _Grams:
-    """A block's distinct n-grams of one length.
-
-    ``contexts`` and ``parents`` index the next shorter ones. ``at`` gives the n-gram that ends at
-    each of the ``tokens`` which stand far enough into their document to end one.
-    """
-
-    keys: np.ndarray
-    contexts: np.ndarray
-    parents: np.ndarray
-    tokens: np.ndarray
-    at: np.ndarray
-
-
 def score_documents(
     documents: DataFrame, learn_from: Column | None = None, settings: PitmanYor = PitmanYor()
 ) -> DataFrame:
@@ -99,7 +71,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end mark; a
     null or empty text is that mark alone. All words that were never learned count as one more
     word. Repeated rows are learned and scored each time. With nothing to learn from, every token
-    has probability 1.
+    has probability 1. The scores don't depend on how the rows are stored.
 
     The result has ``doc_id``, whether the row was ``learned``, its ``n_tokens``, the ``n_known``
     among them, and all ``train_tokens``. ``score`` is the log10 of the text's probability, where
@@ -110,204 +82,159 @@ def score_documents(
     learned = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
     texts = documents.select(id_column(), learned.alias("learned"), text_column())
     with WorkTables(spark) as work:
-        encoded = map_texts(texts, _encode, _BLOCKS, BLOCK_BYTES)
+        encoded = map_texts(texts, encode_block, BLOCK_SCHEMA, BLOCK_BYTES)
         blocks = work.store(encoded.withColumn("block", F.monotonically_increasing_id()))
-        n_tokens, n_learned = _sums(blocks, "n_tokens", "n_learned")
-        n_cells = max(n_tokens // TOKENS_PER_CELL + 1, spark.sparkContext.defaultParallelism)
+        sizes = blocks.agg(or_zero(F.sum("n_tokens")), or_zero(F.sum("n_learned")))
+        n_tokens, n_learned = sizes.first()
+        n_cells = n_tokens // TOKENS_PER_CELL + 1
+        waves = range(1 if n_tokens <= MAX_TOKENS_IN_ONE_WAVE else 2)
 
         with WorkTables(spark) as model:
-            cells = []
-            for level in range(settings.order):
-                requests = map_each_row(blocks, partial(_request, level, n_cells), _REQUESTS)
-                cells.append(model.store(map_each_group(requests, "cell", _count, _CELLS)))
-            totals, weights = _fit(model, cells, n_learned, settings)
-            answers = [
-                work.store(_answers(level, cells[level], weights[level], totals))
-                for level in range(settings.order)
-            ]
-
-        score = partial(_score, totals, n_cells)
-        scores = store(map_paired_groups(blocks, union_all(answers), "block", score, _SCORES))
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-
-def _sums(rows: DataFrame, *names: str) -> list[int]:
-    return [total or 0 for total in rows.agg(*map(F.sum, names)).first()]
+            counted, answers = [], []
+            for wave in waves:
+                request = partial(_request, settings.order, n_cells, wave, len(waves))
+                requests = map_each_row(blocks.drop("doc_ids"), request, _REQUESTS)
+                cells = map_each_group(requests, _CELL, _count, _COUNTED)
+                counted.append(model.store(cells))
+            franchise, seated, roots = _fit(model, union_all(counted), n_learned, n_cells, settings)
+            for wave, cells in enumerate(counted):
+                tickets = cells.select(*_CELL, "blocks", "bounds", "tickets", "counts")
+                weights = seated.where(F.col("cell") % len(waves) == wave)
+                answer = partial(_answer, franchise)
+                answered = map_paired_groups(tickets, weights, _CELL, answer, _ANSWERS)
+                answers.append(work.store(answered))
+                model.drop(cells)
+
+        score, scores = partial(_score, franchise, roots), []
+        for wave in waves:
+            due = F.pmod(F.xxhash64("block"), F.lit(len(waves))) == wave
+            sides = blocks.where(due), union_all(answers).where(due)
+            scores.append(store(map_paired_groups(*sides, "block", score, _SCORES)))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return union_all(scores).withColumn("perplexity", perplexity)
 
 
 def _fit(
-    work: WorkTables, cells: list[DataFrame], n_learned: int, settings: PitmanYor
-) -> tuple[_Totals, list[DataFrame]]:
-    counted = [_sums(level, "n_seen", "n_once", "n_twice") for level in cells]
-    n_words = counted[0][0]
-    discounts = [settings.discount_for(n_once, n_twice) for _, n_once, n_twice in counted]
-    entries = F.posexplode(F.arrays_zip("gram", "context", "parent", "count"))
-    ticket = (F.shiftleft("cell", 32) + F.col("pos") + FIRST_OWN_TICKET).alias("ticket")
-    repeated = [level.select("cell", entries).select(ticket, "col.*") for level in cells]
-    franchise = Franchise(work, repeated, discounts, n_learned, n_words, settings)
-    weights = franchise.sample()
-    return _Totals(n_learned, n_words, discounts, franchise.root_history, settings), weights
-
-
-def _answers(level: int, cells: DataFrame, weights: DataFrame, totals: _Totals) -> DataFrame:
-    tickets = cells.select("cell", "blocks", "bounds", "tickets")
-    weights = weights.withColumn("cell", F.shiftright("ticket", 32))
-    return map_paired_groups(tickets, weights, "cell", partial(_answer, level, totals), _ANSWERS)
-
-
-def _to_planes(numbers: np.ndarray) -> pa.Array:
-    """Numbers by their first bytes, then their second bytes and so on, which compresses well."""
-    return to_binary(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.ravel())
-
-
-def _from_planes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return from_binary(column, np.uint8)[0].reshape(4, -1).T.copy().view(np.int32).ravel()
-
-
-def _encode(block: pa.RecordBatch) -> Columns:
-    words = split_at_spaces(pc.ascii_lower(block["text"]))
-    vocabulary, _, codes = distinct(np.insert(words.hashes(), words.bounds[1:], END))
-    learned, lengths = block["learned"].to_numpy(zero_copy_only=False), np.diff(words.bounds) + 1
-    return (
-        pa.ListArray.from_arrays([0, block.num_rows], block["doc_id"]),
-        *map(to_binary, (learned, lengths, vocabulary)),
-        _to_planes(codes),
-        [lengths.sum()],
-        [lengths[learned].sum()],
-    )
-
-
-def _grams_of(block: pa.RecordBatch | pa.Table) -> Iterator[_Grams]:
-    """A block's n-grams, from single words on. The first word of a text follows an end mark."""
-    words, lengths = from_binary(block["words"], np.uint64)[0], _lengths(block)
-    places, ending = ranges(0, lengths), _from_planes(block["codes"]).astype(np.int64)
-    own = np.arange(len(words))
-    grams = _Grams(words, np.zeros_like(own), own, np.arange(len(ending)), ending.copy())
-    while True:
-        yield grams
-        tokens = grams.tokens[places[grams.tokens] >= 0]
-        pairs, _, at = distinct(ending[tokens - 1] * len(grams.keys) + ending[tokens])
-        contexts, parents = np.divmod(pairs, max(len(grams.keys), 1))
-        keys = _gram_keys(grams.keys[contexts], grams.keys[parents])
-        grams, ending[tokens] = _Grams(keys, contexts, parents, tokens, at), at
-        places -= 1
-
-
-def _lengths(block: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return from_binary(block["lengths"], np.int64)[0]
-
-
-def _gram_keys(contexts: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """The hashes of n-grams. With context 0, that of a single word is the word's own."""
-    return mix(contexts) * GOLDEN_GAMMA + parents
-
-
-def _by_cell(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    work: WorkTables, cells: DataFrame, n_learned: int, n_cells: int, settings: PitmanYor
+) -> tuple[Franchise, DataFrame, list[tuple[float, float]]]:
+    levels = [F.col("level") == level for level in range(settings.order)]
+    names = "n_seen", "n_once", "n_twice"
+    by_level = (F.array(*(sum_if(level, F.col(name)) for level in levels)) for name in names)
+    n_seen, n_once, n_twice = cells.agg(*by_level).first()
+    discounts = list(map(settings.discount_for, n_once, n_twice))
+    franchise = Franchise(settings, discounts, n_seen, n_learned, n_cells)
+    dishes = [cells.where(level).select("cell", "records") for level in levels]
+    weights, roots = sample_seatings(work, dishes, franchise)
+    seated = union_all(rows.withColumn("level", F.lit(level)) for level, rows in enumerate(weights))
+    return franchise, seated, roots
+
+
+def _by_cell(grams: Grams, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a block sends its n-grams, and the cell of each in that order."""
-    cells = (mix(keys) % n_cells).astype(np.min_scalar_type(n_cells))
+    cells = cells_of(grams.keys, n_cells)
     order = np.argsort(cells, kind="stable")
     return order, cells[order]
 
 
-def _request(level: int, n_cells: int, block: pa.RecordBatch) -> Columns:
-    *shorter, grams = islice(_grams_of(block), level + 1)
-    learned = np.repeat(from_binary(block["learned"], bool)[0], _lengths(block))
-    counts = np.bincount(grams.at[learned[grams.tokens]], minlength=len(grams.keys))
-    if shorter:
-        contexts, parents = shorter[-1].keys[grams.contexts], shorter[-1].keys[grams.parents]
-    else:
-        contexts, parents = np.zeros_like(grams.keys), grams.keys
-    order, cells = _by_cell(grams.keys, n_cells)
-    bounds = run_bounds(cells)
-    return (
-        cells[bounds[:-1]],
-        pa.repeat(block["block"][0], len(bounds) - 1),
-        *(to_binary(sent[order], bounds) for sent in (contexts, parents, counts.astype(np.int32))),
-    )
+def _request(longest: int, n_cells: int, wave: int, n_waves: int, row: pa.RecordBatch) -> Columns:
+    def due(keys: np.ndarray) -> np.ndarray:
+        return cells_of(keys, n_cells) % n_waves == wave
+
+    block, parts = Block(row), []
+    learned = np.repeat(block.learned, block.lengths)
+    grams, contexts, parents = block.words, np.zeros(1, np.uint64), block.words.keys
+    for level in range(longest):
+        if level:
+            contexts = parents = grams.keys
+            only_due = n_waves > 1 and level + 1 == longest
+            grams = block.longer(grams, level + 1, due if only_due else None)
+        counts = np.bincount(grams.at[learned[grams.tokens]], minlength=len(grams.keys))
+        order, cells = _by_cell(grams, n_cells)
+        order, cells = (column[cells % n_waves == wave] for column in (order, cells))
+        bounds = run_bounds(cells)
+        address = np.broadcast_arrays(level, cells[bounds[:-1]], row["block"][0].as_py())
+        sent = contexts[grams.contexts[order]], parents[grams.parents[order]]
+        packed = (to_binary(values, bounds) for values in (*sent, counts[order].astype(np.int32)))
+        parts.append([*(pa.array(column.copy()) for column in address), *packed])
+    return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
 
 def _count(requests: pa.Table) -> Columns:
+    level, cell = (requests[name][0].as_py() for name in _CELL)
     contexts, bounds = from_binary(requests["contexts"], np.uint64)
     parents = from_binary(requests["parents"], np.uint64)[0]
-    grams, examples, codes = distinct(_gram_keys(contexts, parents))
+    _, examples, codes = distinct(gram_keys(contexts, parents))
     counts = np.bincount(codes, from_binary(requests["counts"], np.int32)[0]).astype(np.int64)
-    repeated, tickets = np.flatnonzero(counts > 1), counts.copy()
+    repeated, tickets = np.flatnonzero(counts > 1), np.sign(counts).astype(np.int32)
     tickets[repeated] = FIRST_OWN_TICKET + np.arange(len(repeated))
-    sent = examples[repeated]
-    entries = grams[repeated], contexts[sent], parents[sent], counts[repeated]
+    dishes = np.zeros(len(repeated), DISH)
+    dishes["context"], dishes["parent"] = contexts[examples[repeated]], parents[examples[repeated]]
+    dishes["count"] = counts[repeated]
     return (
-        [requests["cell"][0].as_py()],
+        [level],
+        [cell],
         *([np.count_nonzero(kind)] for kind in (counts, counts == 1, counts == 2)),
         to_binary(requests["block"].to_numpy()),
         to_binary(bounds),
-        _to_planes(tickets[codes]),
-        *(to_lists(values.view(np.int64), np.array([0, len(values)])) for values in entries),
+        to_planes(tickets[codes]),
+        to_binary(np.concatenate([np.arange(FIRST_OWN_TICKET), counts[repeated]])),
+        to_binary(dishes),
     )
 
 
-def _answer(level: int, totals: _Totals, cell: pa.Table, seated: pa.Table) -> Columns:
-    seated = seated.sort_by("ticket")
-    shared = np.array([_fixed_weights(level, count, totals) for count in (0, 1)], np.float32)
-    sampled = pc.list_flatten(seated["weights"]).to_numpy().reshape(-1, shared.shape[1])
-    tickets, bounds = _from_planes(cell["tickets"]), from_binary(cell["bounds"], np.int64)[0]
-    blocks = from_binary(cell["blocks"], np.int64)[0]
-    counts = np.concatenate([[0, 1], seated["count"].to_numpy()])
-    return (
-        blocks,
-        np.full(len(blocks), level),
-        pa.repeat(cell["cell"][0], len(blocks)),
-        to_binary(counts[tickets], bounds) if level == 0 else pa.nulls(len(blocks)),
-        to_binary(np.concatenate([shared, sampled])[tickets], bounds),
+def _answer(franchise: Franchise, counted: pa.Table, seated: pa.Table) -> Columns:
+    level, cell = (counted[name][0].as_py() for name in _CELL)
+    shape, rare = franchise.settings.weights_shape(level), np.arange(FIRST_OWN_TICKET)
+    fixed = [rare * (1 - franchise.discounts[level])]
+    if level + 1 < franchise.settings.order:
+        fixed += franchise.restaurant(level + 1, rare, rare)
+    fixed = np.broadcast_to(np.column_stack(fixed)[:, None], (len(rare), *shape))
+    sampled = from_binary(seated["records"], np.float32)[0].reshape(-1, *shape)
+    weights = np.concatenate([fixed, sampled], dtype=np.float32)
+    tickets = from_planes(counted["tickets"])
+    blocks, bounds, counts = (
+        from_binary(counted[name], np.int64)[0] for name in ("blocks", "bounds", "counts")
     )
+    word_counts = pa.nulls(len(blocks)) if level else to_binary(counts[tickets], bounds)
+    address = np.full(len(blocks), level), np.full(len(blocks), cell), blocks
+    return *address, word_counts, to_binary(weights.take(tickets, axis=0), bounds)
 
 
-def _fixed_weights(level: int, count: int, totals: _Totals) -> list[float]:
-    """The weights of an n-gram that was seen once or never, laid out like the sampled ones."""
-    own, settings = count * (1 - totals.discounts[level]), totals.settings
-    if level == settings.order - 1:
-        return [own]
-    escape = settings.strength + totals.discounts[level + 1] * count
-    return [own, escape, settings.strength + count] * settings.samples
-
+def _score(
+    franchise: Franchise, roots: Sequence[tuple[float, float]], row: pa.Table, answers: pa.Table
+) -> Columns:
+    block, settings = Block(row), franchise.settings
+    bounds, grams = bounds_of(block.lengths), block.words
 
-def _score(totals: _Totals, n_cells: int, block: pa.Table, answers: pa.Table) -> Columns:
-    lengths, settings = _lengths(block), totals.settings
-    bounds = bounds_of(lengths)
-    levels = list(islice(_grams_of(block), settings.order))
-
-    def answered(level: int, column: str, dtype: type, width: int) -> np.ndarray:
+    def answered(level: int, column: str, dtype: type) -> np.ndarray:
         rows = answers.select(["cell", column]).filter(pc.equal(answers["level"], level))
-        values = from_binary(rows.sort_by("cell")[column], dtype)[0].reshape(-1, width)
-        in_order = np.empty_like(values)
-        in_order[_by_cell(levels[level].keys, n_cells)[0]] = values
-        return in_order
+        return from_binary(rows.sort_by("cell")[column], dtype)[0]
 
-    top = settings.order - 1
-    sampled = [answered(level, "weights", np.float32, 3 * settings.samples) for level in range(top)]
-    longest = answered(top, "weights", np.float32, 1)[:, 0]
-    sums = [np.zeros(len(grams.keys)) for grams in levels]
-    for sample, root in enumerate(totals.root_history):
-        escape, total = np.array(root)[:, None]
-        chances = np.full(len(levels[0].keys), 1 / (totals.n_words + 1))
-        for level, grams in enumerate(levels):
-            own = sampled[level][:, 3 * sample] if level < top else longest
-            chances = own + escape[grams.contexts] * chances[grams.parents]
-            chances /= total[grams.contexts]
-            sums[level] += chances
-            if level < top:
-                escape, total = sampled[level][:, 3 * sample + 1 : 3 * sample + 3].T
+    # Each of these has a row for every sample.
+    escapes, totals = np.array(roots).T[:, :, None]
+    chances = np.full((settings.samples, len(grams.keys)), franchise.uniform)
     token_scores = np.empty(bounds[-1])
-    for grams, chances in zip(levels, sums, strict=True):
-        token_scores[grams.tokens] = np.log10(np.minimum(chances / settings.samples, 1))[grams.at]
-
-    counts, words = answered(0, "counts", np.int64, 1)[:, 0], levels[0].at
-    base_scores = np.log10((counts + 1) / (totals.n_tokens + totals.n_words + 1))
+    for level in range(settings.order):
+        grams = block.longer(grams, level + 1) if level else grams
+        shape = settings.weights_shape(level)
+        received = answered(level, "weights", np.float32).reshape(-1, *shape)
+        weights = np.empty_like(received)
+        weights[_by_cell(grams, franchise.n_cells)[0]] = received
+        chances = chances.take(grams.parents, 1) * escapes.take(grams.contexts, 1)
+        chances += weights.T[0]
+        chances /= totals.take(grams.contexts, 1)
+        token_scores[grams.tokens] = np.log10(np.minimum(chances.mean(axis=0), 1))[grams.at]
+        if level + 1 < settings.order:
+            escapes, totals = weights.T[1:].copy()
+
+    counts, words = answered(0, "counts", np.int64), block.words.at
+    base_scores = np.log10((counts + 1) / (franchise.n_tokens + franchise.n_distinct[0] + 1))
     return (
-        block["doc_ids"][0].values,
-        from_binary(block["learned"], bool)[0],
-        lengths,
+        row["doc_ids"][0].values,
+        block.learned,
+        block.lengths,
         list_sums(np.sign(counts)[words], bounds),
-        np.full(len(lengths), totals.n_tokens),
+        np.full(len(block.lengths), franchise.n_tokens),
         list_sums(base_scores[words], bounds),
         list_sums(token_scores, bounds),
     )

@@ -5,24 +5,44 @@ dish's tables sends one customer to its parent, the n-gram without its first wor
 share the root restaurant, which draws on a uniform distribution.
 
 An n-gram that occurs once has one customer at one table, whatever else happens. So only repeated
-n-grams are sampled, and totals are raw counts less what those n-grams have absorbed. A sweep
-reseats all dishes of one length side by side, each by its parent's probability after the sweep
-before, as in approximate distributed Gibbs sampling (Newman et al., 2009). A frequent word meets
-only partial sums and joins that Spark can split.
+n-grams are sampled, and totals are raw counts less what those n-grams have absorbed.
+
+Dishes lie in cells by their hash, so even the largest restaurant is spread evenly. A sweep takes
+one shuffle for each *level*, or length, from the longest down. A cell reseats its dishes side by
+side, sends *tallies* of what they absorbed to their contexts and parents, and answers the tallies
+that it got with *menus*. Parents are thus those of the sweep before, as in approximate distributed
+Gibbs sampling (Newman et al., 2009).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteyield.functions.numbers import or_zero
+from siteyield.llm.arrays import from_binary, mix, run_bounds, to_binary
+from siteyield.llm.ngrams import cells_of, gram_keys
 from siteyield.llm.seating import draw_gamma, draw_tables
-from siteyield.llm.work_tables import WorkTables, broadcast_if_few
+from siteyield.llm.tasks import Columns, map_each_group
+from siteyield.llm.words import distinct
+from siteyield.llm.work_tables import WorkTables
+from siteyield.operators.joins import union_all
+
+DISH = np.dtype([("context", "u8"), ("parent", "u8"), ("count", "i8")])
+
+_PARCELS = "kind string, cell long, sender long, records binary, unseated long, sharing long"
+_TALLY = np.dtype([("gram", "u8"), ("customers", "i8"), ("guests", "i8"), ("occupied", "i8")])
+_MENU = np.dtype([("probability", "f8"), ("guests", "i8"), ("occupied", "i8")])
+
+# A kind of record, the cells that get some, and the records for each of them.
+Parcels = tuple[str, Sequence[int], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -49,130 +69,168 @@ class PitmanYor:
         estimate = (n_once + 1) / (n_once + 2 * n_twice + 2)
         return self.discount or min(max(estimate, 0.3), 0.95)
 
+    def weights_shape(self, level: int) -> tuple[int, int]:
+        """The layout of what sampling finds out about a dish.
 
+        Each sample gives it three weights: its own, and the escape weight and the total of the
+        restaurant that it is the context of. The longest n-grams keep only the mean of their own,
+        as their restaurants' totals never change.
+        """
+        return (1, 1) if level == self.order - 1 else (self.samples, 3)
+
+
+@dataclass(frozen=True)
 class Franchise:
-    """The seating of all restaurants, in one table for each length of n-gram, shortest first.
+    """The few numbers about all restaurants that every task needs."""
 
-    Each table of ``repeated`` n-grams has their ``gram``, ``context`` and ``parent`` hashes, their
-    raw ``count`` and any ``ticket`` of the caller's. The seating adds the dish's ``customers`` and
-    ``tables``, and the ``guests`` and ``occupied`` tables of the restaurant that it is the context
-    of.
-    """
+    settings: PitmanYor
+    discounts: Sequence[float]
+    n_distinct: Sequence[int]
+    n_tokens: int
+    n_cells: int
 
-    def __init__(
-        self,
-        work: WorkTables,
-        repeated: Sequence[DataFrame],
-        discounts: Sequence[float],
-        n_tokens: int,
-        n_words: int,
-        settings: PitmanYor,
-    ):
-        self._work, self._discounts, self._settings = work, discounts, settings
-        self._n_tokens, self._uniform = n_tokens, 1 / (n_words + 1)
-        self._top = len(repeated) - 1
-        one = F.lit(1).cast("long")
-        alone = {"customers": F.col("count"), "tables": one, "tables_sum": one - 1}
-        self._levels = [*repeated[:-1], repeated[-1].drop("gram").withColumns(alone)]
-        for level in reversed(range(self._top)):
-            start = {"tables": one, "history": F.array().cast("array<float>")}
-            self._levels[level] = work.store(self._recount(level).withColumns(start))
-        self._sizes = [rows.count() for rows in self._levels[:-1]]
-        self._stored = set(range(self._top))
-        self._count_root()
-        self.root_history: list[tuple[float, float]] = []
-
-    def sample(self) -> list[DataFrame]:
-        """Run all sweeps. Gives each length's ``ticket``, ``count`` and ``weights``.
-
-        For each sample, the weights are three: the dish's own, and the escape weight and the total
-        of the restaurant that it is the context of. ``root_history`` has the last two for the
-        root. The longest n-grams need only the mean of their own weight, as their restaurants'
-        totals never change.
-        """
-        for sweep in range(self._settings.burn_in + self._settings.samples):
-            recorded = sweep >= self._settings.burn_in
-            for level in reversed(range(self._top + 1)):
-                self._replace(level, self._reseat(level, sweep, recorded))
-            self._count_root()
-            if recorded:
-                self.root_history.append(self._restaurant(0, *self._root))
-        mean_tables = F.col("tables_sum") / self._settings.samples
-        mean_weight = (F.col("count") - self._discounts[-1] * mean_tables).cast("float")
-        weights = [*[F.col("history")] * self._top, F.array(mean_weight)]
-        return [
-            rows.select("ticket", "count", column.alias("weights"))
-            for rows, column in zip(self._levels, weights, strict=True)
-        ]
-
-    def _replace(self, level: int, rows: DataFrame) -> None:
-        earlier, self._levels[level] = self._levels[level], self._work.store(rows)
-        if level in self._stored:
-            self._work.drop(earlier)
-        self._stored.add(level)
-
-    def _own_weight(self, level: int) -> Column:
-        return F.col("customers") - self._discounts[level] * F.col("tables")
-
-    def _restaurant(self, level: int, guests: Column | int, occupied: Column | int) -> tuple:
+    @property
+    def uniform(self) -> float:
+        """The base probability of each learned word, and of all other words together."""
+        return 1 / (self.n_distinct[0] + 1)
+
+    def restaurant(self, level: int, guests: np.ndarray, occupied: np.ndarray) -> tuple:
         """The weight that a restaurant leaves to its parent, and its total weight."""
-        strength = self._settings.strength
-        return strength + self._discounts[level] * occupied, strength + guests
-
-    def _count_root(self) -> None:
-        absorbed = [F.sum(F.col("count") - F.col(name)) for name in ("customers", "tables")]
-        self._root = [self._n_tokens - (n or 0) for n in self._levels[0].agg(*absorbed).first()]
-
-    def _recount(self, level: int) -> DataFrame:
-        """A level with the customers, guests and occupied tables that the next longer one gives."""
-        longer, zero = self._levels[level + 1], F.lit(0)
-        unseated, sharing = (F.col("count") - F.col(name) for name in ("customers", "tables"))
-        names = ["customers", "guests", "occupied"]
-        absorbed = (
-            longer.select("parent", sharing, zero, zero)
-            .union(longer.select("context", zero, unseated, sharing))
-            .toDF("gram", *names)
-            .groupBy("gram")
-            .agg(*(F.sum(name).alias(name) for name in names))
+        strength = self.settings.strength
+        return strength + self.discounts[level] * occupied, strength + guests
+
+
+def sample_seatings(
+    work: WorkTables, dishes: Sequence[DataFrame], franchise: Franchise
+) -> tuple[list[DataFrame], list[tuple[float, float]]]:
+    """Run all sweeps, starting from one table per dish.
+
+    ``dishes`` has, for each level, the ``DISH`` ``records`` of each ``cell`` in the order of their
+    hashes. Gives their weights likewise, and the root's escape weight and total in each sample.
+    """
+    settings, sent, roots = franchise.settings, {}, []
+    guests, occupied = franchise.n_distinct[1], franchise.n_distinct[0]
+
+    def parcels(level: int, kind: str) -> DataFrame:
+        return sent[level].where(F.col("kind") == kind).select("kind", "cell", "sender", "records")
+
+    # Menus climb one level in each sweep, so the longest n-grams begin to move in sweep 0.
+    for sweep in range(1 - settings.order, settings.burn_in + settings.samples):
+        root = np.array([(franchise.uniform, guests, occupied)], _MENU)
+        for level in reversed(range(settings.order)):
+            sources = {level: "weights", level + 1: "tallies", level - 1: "menus"}
+            inbox = [dishes[level].withColumns({"kind": F.lit("dishes"), "sender": F.col("cell")})]
+            inbox += [parcels(source, kind) for source, kind in sources.items() if source in sent]
+            reseat = partial(_reseat, franchise, level, sweep, root)
+            outbox = work.store(map_each_group(union_all(inbox), "cell", reseat, _PARCELS))
+            if level in sent:
+                work.drop(sent[level])
+            sent[level] = outbox
+        absorbed = sent[0].agg(or_zero(F.sum("unseated")), or_zero(F.sum("sharing"))).first()
+        guests, occupied = (franchise.n_tokens - n for n in absorbed)
+        if sweep >= settings.burn_in:
+            roots.append(franchise.restaurant(0, guests, occupied))
+    return [parcels(level, "weights").select("cell", "records") for level in sorted(sent)], roots
+
+
+def _reseat(
+    franchise: Franchise, level: int, sweep: int, root: np.ndarray, inbox: pa.Table
+) -> Columns:
+    """One cell's part in a sweep. Its first parcel also says what all its dishes absorbed."""
+    cell = _Cell(franchise, level, root, inbox)
+    if cell.has_menus:
+        cell.draw(sweep)
+    outbox = [cell.weights(sweep - franchise.settings.burn_in), cell.tallies(), cell.menus()]
+    kinds, targets, records = zip(*filter(None, outbox), strict=True)
+    kinds = np.repeat(kinds, list(map(len, targets)))
+    absorbed = ((kinds == "weights") * numbers.sum() for numbers in cell.absorbed())
+    senders = np.full(len(kinds), cell.number)
+    return kinds, np.concatenate(targets), senders, pa.concat_arrays(records), *absorbed
+
+
+class _Cell:
+    """The dishes of one cell, and what its inbox says about them. Each starts at one table."""
+
+    def __init__(self, franchise: Franchise, level: int, root: np.ndarray, inbox: pa.Table):
+        self._franchise, self._level, self.number = franchise, level, inbox["cell"][0].as_py()
+        self._weights_so_far = _received(inbox, "weights", np.float32)[0]
+        dishes = _received(inbox, "dishes", DISH)[0]
+        self._grams, self._counts = gram_keys(dishes["context"], dishes["parent"]), dishes["count"]
+        self._tables = np.ones(len(dishes), np.int64)
+
+        # Guests and occupied tables are those of the restaurant that a dish is the context of.
+        tallies, self._asked_bounds, self._askers = _received(inbox, "tallies", _TALLY)
+        self._asked = np.searchsorted(self._grams, tallies["gram"])
+        self._customers, self._guests, self._occupied = (
+            self._counts - _sums(self._asked, tallies[name], len(dishes))
+            for name in ("customers", "guests", "occupied")
         )
-        joined = self._levels[level].drop(*names).join(absorbed, "gram", "left")
-        return joined.withColumns({n: F.col("count") - F.coalesce(n, zero) for n in names})
-
-    def _with_shorter(self, rows: DataFrame, level: int) -> DataFrame:
-        """Add the totals of each dish's restaurant, and the probability of its parent."""
-        if level == 0:
-            guests, occupied = map(F.lit, self._root)
-            added = {"all_guests": guests, "all_tables": occupied, "base": F.lit(self._uniform)}
-            return rows.withColumns(added)
-        shorter = self._levels[level - 1]
-        escape, total = self._restaurant(level - 1, F.col("all_guests"), F.col("all_tables"))
-        probability = (self._own_weight(level - 1) + escape * F.col("base")) / total
-        parents = self._with_shorter(shorter, level - 1).select("gram", probability)
-        contexts = shorter.select("gram", "guests", "occupied")
-        for lookup in (
-            contexts.toDF("context", "all_guests", "all_tables"),
-            parents.toDF("parent", "base"),
-        ):
-            rows = rows.join(broadcast_if_few(lookup, self._sizes[level - 1]), lookup.columns[0])
-        return rows
-
-    def _reseat(self, level: int, sweep: int, recorded: bool) -> DataFrame:
-        rows = self._levels[level] if level == self._top else self._recount(level)
-        discount, strength = self._discounts[level], self._settings.strength
-
-        @F.arrow_udf("long")
-        def draw(*columns: pa.Array) -> pa.Array:
-            customers, all_tables, base, place, dish = (column.to_numpy() for column in columns)
-            rates = draw_gamma(strength / discount + all_tables, place.view(np.uint64)) * base
-            return pa.array(draw_tables(customers, rates, discount, dish.view(np.uint64)))
-
-        place = F.xxhash64("context", F.lit(f"{self._settings.seed} {sweep}"))
-        tables = draw("customers", "all_tables", "base", place, F.xxhash64(place, "parent"))
-        seated = self._with_shorter(rows, level).withColumn("tables", tables).select(*rows.columns)
-        if not recorded:
-            return seated
-        if level == self._top:
-            return seated.withColumn("tables_sum", F.col("tables_sum") + F.col("tables"))
-        as_context = self._restaurant(level + 1, F.col("guests"), F.col("occupied"))
-        weights = F.array(self._own_weight(level), *as_context).cast("array<float>")
-        return seated.withColumn("history", F.concat("history", weights))
+        shorter = np.concatenate([dishes["context"], dishes["parent" if level else "context"]])
+        self._needed, _, places = distinct(shorter)
+        self._contexts, self._parents = np.split(places, 2)
+        self._menus = _received(inbox, "menus", _MENU)[0] if level else root
+        self.has_menus = len(self._menus) > 0
+
+    def draw(self, sweep: int) -> None:
+        settings, discount = self._franchise.settings, self._franchise.discounts[self._level]
+        salts = np.random.default_rng([settings.seed, sweep + settings.order]).bytes(16)
+        restaurant_salt, dish_salt = np.frombuffer(salts, np.uint64)
+        shapes = np.maximum(settings.strength / discount + self._menus["occupied"], 1)
+        scales = draw_gamma(shapes[: len(self._needed)], mix(self._needed ^ restaurant_salt))
+        rates = scales[self._contexts] * self._menus["probability"][self._parents]
+        self._tables = draw_tables(self._customers, rates, discount, mix(self._grams ^ dish_salt))
+
+    def absorbed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each dish's occurrences that are no customer of it, and those that open no table."""
+        return self._counts - self._customers, self._counts - self._tables
+
+    def weights(self, sample: int) -> Parcels:
+        """The weights of the samples so far, which the cell sends to itself."""
+        settings, weights = self._franchise.settings, self._weights_so_far
+        shape = (len(self._grams), *settings.weights_shape(self._level))
+        if sample >= 0:
+            weights = weights.reshape(shape).copy() if sample else np.zeros(shape, np.float32)
+            if self._level == settings.order - 1:
+                weights[:, 0, 0] += self._own_weights() / settings.samples
+            else:
+                served = self._franchise.restaurant(self._level + 1, self._guests, self._occupied)
+                weights[:, sample] = np.column_stack([self._own_weights(), *served])
+        return "weights", [self.number], to_binary(weights)
+
+    def tallies(self) -> Parcels | None:
+        if not self._level:
+            return None
+        unseated, sharing = self.absorbed()
+        absorbed = (self._parents, sharing), (self._contexts, unseated), (self._contexts, sharing)
+        sums = (_sums(places, numbers, len(self._needed)) for places, numbers in absorbed)
+        tallies = _records(_TALLY, self._needed, *sums)
+        targets = cells_of(self._needed, self._franchise.n_cells)
+        bounds = run_bounds(targets)
+        return "tallies", targets[bounds[:-1]], to_binary(tallies, bounds)
+
+    def menus(self) -> Parcels | None:
+        if not (self.has_menus and len(self._asked)):
+            return None
+        given = self._menus
+        escape, total = self._franchise.restaurant(self._level, given["guests"], given["occupied"])
+        inherited = escape[self._contexts] * given["probability"][self._parents]
+        probability = (self._own_weights() + inherited) / total[self._contexts]
+        menus = _records(_MENU, probability, self._guests, self._occupied)
+        return "menus", self._askers, to_binary(menus.take(self._asked), self._asked_bounds)
+
+    def _own_weights(self) -> np.ndarray:
+        return self._customers - self._franchise.discounts[self._level] * self._tables
+
+
+def _received(inbox: pa.Table, kind: str, dtype: np.dtype) -> tuple[np.ndarray, ...]:
+    """The records of one kind in the order of their senders, with their bounds and senders."""
+    parcels = inbox.filter(pc.equal(inbox["kind"], kind)).sort_by("sender")
+    return *from_binary(parcels["records"], dtype), parcels["sender"].to_numpy()
+
+
+def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays(columns, dtype).view(dtype, np.ndarray)
+
+
+def _sums(places: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places, numbers, size).astype(np.int64)

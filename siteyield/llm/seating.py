@@ -32,11 +32,16 @@ def draw_tables(
     bits = np.ceil(np.log2(customers))
     for n_bits in range(1, EXACT_BITS + 1):
         alike, choices = np.flatnonzero(bits == n_bits), np.arange(1, 2**n_bits + 1)
-        log_odds = _log_stirling(discount)[customers[alike], 1 : len(choices) + 1]
-        log_odds += np.outer(np.log(discount * rates[alike]), choices)
-        cumulative = np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-        drawn = _uniform(keys[alike], 0) * cumulative[:, -1]
-        tables[alike] += (cumulative < drawn[:, None]).sum(axis=1)
+        log_odds = _log_stirling(discount).T[choices].take(customers[alike], axis=1)
+        log_odds += np.outer(choices, np.log(discount * rates[alike]))
+        log_odds -= log_odds.max(axis=0)
+        # Odds too small to matter are raised a little, as underflow is slow.
+        odds = np.exp(log_odds.clip(-60), dtype=np.float32)
+        left, passed = _uniform(keys[alike], 0) * odds.sum(axis=0), np.zeros(len(alike), np.int64)
+        for choice in odds[:-1]:
+            left -= choice
+            passed += left > 0
+        tables[alike] = np.minimum(1 + passed, customers[alike])
     many = np.flatnonzero(bits > EXACT_BITS)
     mean, variance = _further_tables(customers[many] - 1, rates[many], discount)
     further = np.rint(mean + np.sqrt(variance) * _normal(keys[many], 0)).astype(np.int64)

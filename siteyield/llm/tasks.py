@@ -134,7 +134,7 @@ def map_whole_groups(
 
 
 def map_each_group(
-    rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, key: str | list[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``compute`` to one group at a time, for large groups of bounded size."""
     ship_library(rows.sparkSession)
@@ -145,7 +145,7 @@ def map_each_group(
 def map_paired_groups(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     compute: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -20,7 +19,9 @@ from siteyield.llm.arrays import (
     from_binary,
     list_sums,
     mix,
+    owners,
     ranges,
+    run_bounds,
     to_binary,
 )
 
@@ -98,10 +99,20 @@ def _split(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -> Word
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct hashes, a position of each, and each hash's place among them."""
-    codes, values = pd.factorize(hashes, sort=True)
-    examples = np.empty(len(values), np.int64)
-    examples[codes] = np.arange(len(hashes))
-    return values, examples, codes
+    # Sorting numbers is far quicker than sorting positions by them. So positions ride in the low
+    # bits, and a second sort mends the few places where the bits that they displaced matter.
+    hashes, position_bits = hashes.view(np.uint64), len(hashes).bit_length()
+    displaced = max(int(hashes.max(initial=0)).bit_length() + position_bits - 64, 0)
+    order = hashes >> displaced << position_bits | np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & (1 << position_bits) - 1).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    bounds, codes = run_bounds(ordered), np.empty_like(order)
+    codes[order] = owners(np.diff(bounds))
+    return ordered[bounds[:-1]], order[bounds[:-1]], codes
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from siteyield.llm import lm_scoring
 from siteyield.llm.lm_scoring import score_documents
 from siteyield.llm.pitman_yor import PitmanYor
 from siteyield.llm.seating import draw_gamma, draw_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents_of, tokens_of
 
 N_DRAWS = 40_000
@@ -56,8 +56,7 @@ def test_gamma_variates_have_the_right_moments(shape):
     assert (values.mean(), values.var()) == pytest.approx((shape, shape), rel=0.04)
 
 
-def test_counts_and_base_scores_are_exact_across_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3_000)
+def test_counts_and_base_scores_are_exact_however_the_work_is_divided(spark, monkeypatch):
     rng = random.Random(2)
     vocabulary = [f"w{n}" for n in range(300)]
     texts = [" ".join(rng.choices(vocabulary[: 5 * n + 1], k=n)) for n in range(60)]
@@ -77,6 +76,12 @@ def test_counts_and_base_scores_are_exact_across_many_blocks(spark, monkeypatch)
     assert_rows(found.drop("score", "perplexity"), expected)
     assert all(-math.inf < row.score < 0 for row in found.collect())
 
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_CELL", 2_000)
+    monkeypatch.setattr(lm_scoring, "MAX_TOKENS_IN_ONE_WAVE", 0)
+    divided = score_documents(documents_of(spark, rows[::-1]), F.col("doc_id") % 3 > 0, BRIEF)
+    assert_rows(divided, rows_of(found))
+
 
 class Restaurants:
     """The same model on one machine, with every table kept and customers reseated one by one."""

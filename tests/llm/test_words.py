@@ -1,12 +1,13 @@
 """Splitting and hashing words, against Python's own strings."""
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from siteyield.llm.arrays import ranges
 from siteyield.llm.tasks import text_blocks
-from siteyield.llm.words import split_at_spaces, split_plain
+from siteyield.llm.words import distinct, split_at_spaces, split_plain
 
 TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\r\x00\xa0é𝒳", max_size=60), min_size=1)
 
@@ -21,6 +22,14 @@ def test_words_are_those_between_ascii_white_space(texts):
     assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes)))
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_are_told_apart_by_their_last_bit(numbers):
+    hashes = np.array(numbers, np.uint64)
+    values, examples, codes = distinct(hashes)
+    assert values.tolist() == hashes[examples].tolist() == sorted(set(numbers))
+    assert values[codes].tolist() == numbers
+
+
 def test_every_byte_of_a_long_word_counts():
     variants = ["x" * place + "y" + "x" * (99 - place) for place in range(100)]
     assert len(set(split_at_spaces(pa.array(variants)).hashes())) == 100
