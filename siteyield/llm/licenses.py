@@ -112,6 +112,8 @@ def _matches(
     reach = math.ceil(MAX_STRETCH * len(wording.words))
     enough = hits[wording.n_needed - 1 :]
     dense = np.flatnonzero(enough - hits[: len(enough)] < reach)
+    if len(dense):
+        dense = dense[_could_cover(wording, hashes[hits], hits, hits[dense], reach)]
     resume_at = 0
     for start, text in zip(hits[dense].tolist(), texts[dense].tolist(), strict=True):
         if start < resume_at:
@@ -124,12 +126,22 @@ def _matches(
             yield text, match
 
 
+def _could_cover(
+    wording: _Wording, words: np.ndarray, hits: np.ndarray, starts: np.ndarray, reach: int
+) -> np.ndarray:
+    """Which windows hold all key words and enough of the others, in whatever order."""
+    n_usable, has_keys = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+    for word, n_wanted in Counter(wording.words).items():
+        places = hits[words == word]
+        n_held = np.searchsorted(places, starts + reach) - np.searchsorted(places, starts)
+        n_usable += np.minimum(n_held, n_wanted)
+        if word in wording.key_words:
+            has_keys &= n_held > 0
+    return has_keys & (n_usable >= wording.n_needed)
+
+
 def _match(wording: _Wording, hashes: np.ndarray, start: int, reach: int) -> _Match | None:
     window = hashes[start : start + reach].tolist()
-    if not wording.key_words.issubset(window):
-        return None
-    if (Counter(window) & Counter(wording.words)).total() < wording.n_needed:
-        return None
     aligned = [position for position, _ in align(window, wording.words)]
     if len(aligned) < wording.n_needed or wording.key_words - {window[at] for at in aligned}:
         return None
