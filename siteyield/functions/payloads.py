@@ -132,9 +132,12 @@ def visitors_on_day(items: Column, day: Column) -> Column:
 
 
 def visitors_in_period(items: Column) -> Column:
-    """The sum of the items' counts. Someone who came on two days is counted twice."""
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(items, zero, lambda total, item: F.try_add(total, item["visitors"]))
+    """The exact sum of the items' counts, or null if that passes 64 bits.
+
+    Someone who came on two days is counted twice.
+    """
+    zero = F.lit(0).cast("decimal(38, 0)")
+    return F.aggregate(items, zero, lambda total, item: total + item["visitors"]).try_cast("bigint")
 
 
 def visitors_or_zero(fetch_ok: Column, count: Column) -> Column:
