@@ -8,7 +8,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ from siteyield.jobs import (
     fetch,
     loading,
     request_reports,
+    site_review,
     traffic_reports,
     upserts,
 )
@@ -30,7 +31,14 @@ from siteyield.operators.site_lists import current_lists, site_list
 from siteyield.operators.visitors import DAY_CALL, PERIOD_CALL
 from siteyield.plans.index import QUERIES, date_arguments
 from siteyield.session import attempt, build_session
-from siteyield.settings import DEFAULT_RULE, WEEK_LOOKBACK, AlertRule, Period, yesterday
+from siteyield.settings import (
+    DEFAULT_RULE,
+    PERIOD_DAYS,
+    WEEK_LOOKBACK,
+    AlertRule,
+    Period,
+    yesterday,
+)
 from siteyield.sinks.csv_reports import write_csv
 from siteyield.sources.analytics_service import CALLS_PER_SECOND, LiveService, VisitorQuery
 from siteyield.sources.warehouse import (
@@ -41,6 +49,7 @@ from siteyield.sources.warehouse import (
 )
 from siteyield.storage import Location
 from siteyield.streaming import calls, money, traffic
+from siteyield.streaming.notices import AlertNotices
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +79,8 @@ OPTIONS = {
     "--day": {**_DAY, "help": "report day (default: yesterday)"},
     "--start": {**_DAY, "help": "first day of the period"},
     "--end": {**_DAY, "help": "last day of the period"},
+    "--days": {"type": int, "default": PERIOD_DAYS, "help": "length of the period"},
+    "--started-at": {"type": datetime.fromisoformat, "help": "start of the run (default: now)"},
     "--since": {**_DAY, "help": "leave out the answers fetched before this day"},
     "--max-revenue": {"type": float, "help": "most that a site may earn and still alert"},
     "--lookback-days": {"type": int, "help": "days searched for a site's domain"},
@@ -197,6 +208,26 @@ def _selected_traffic(tables: Warehouse, args: Namespace) -> Report:
     return traffic_reports.run_selected_traffic_report(tables, args.out, args.select, days)
 
 
+@_command("traffic-by-day", "--out", *PERIOD, "--days")
+def _traffic_by_day(tables: Warehouse, args: Namespace) -> Report:
+    """Report a period's ad requests (default: up to yesterday) against its visitor series."""
+    days = _period(args) or args.days
+    return traffic_reports.run_multi_day_traffic_report(tables, args.out, days)
+
+
+@_command("refetch-plan", "--out", *PERIOD, "--days")
+def _refetch_plan(tables: Warehouse, args: Namespace) -> DataFrame:
+    """Queue the calls that would fill a period's gaps in the visitor counts."""
+    return traffic_reports.run_refetch_plan(tables, args.out, _period(args) or args.days)
+
+
+@_command("review", "--out", "--day", "--started-at", "--days", *RULE)
+def _review(tables: Warehouse, args: Namespace) -> Report:
+    """List a day's sites whose alert changed or whose requests collapsed, with their economics."""
+    when = args.day or args.started_at
+    return site_review.run_site_review(tables, args.out, when, args.days, _rule(args))
+
+
 @_command("daily", "--out", "--day", "--rebuild")
 def _daily(tables: Warehouse, args: Namespace) -> DataFrame:
     """Write a day's request, visitor and traffic reports. Only the first must succeed."""
@@ -271,7 +302,17 @@ def _fetch(tables: Warehouse, args: Namespace) -> DataFrame:
 def _stream(tables: Warehouse, args: Namespace) -> DataFrame:
     """Take in the files that have arrived in --data since a streaming job last ran."""
     job = STREAMS[args.job](tables.spark, args.out, _rule(args))
-    job.start(args.data, args.every, stored_names=dict(args.table)).awaitTermination()
+    job.run(args.data, args.every, stored_names=dict(args.table))
+    return job.result()
+
+
+@_command("alert-notices", "--out", "--every", *PERIOD, *RULE, "--destination", "--mentions")
+def _alert_notices(tables: Warehouse, args: Namespace) -> DataFrame:
+    """Take in the new snapshots in --data, and announce what the morning checks now due find."""
+    job = AlertNotices(
+        tables.spark, args.out, _rule(args), args.start, args.end, args.destination, args.mentions
+    )
+    job.run(args.data, args.every, stored_names=dict(args.table))
     return job.result()
 
 

@@ -71,6 +71,11 @@ def report_window(
     )
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """An array of the days from ``first`` to ``last``, which must not come before it."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+
+
 def date_key(day: Column, compact: bool = False) -> Column:
     """The day as ``YYYY-MM-DD``, or as ``YYYYMMDD`` if ``compact``."""
     text = day.cast("string")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from siteyield.jobs.listed_sites import ListedSites
 from siteyield.jobs.report import Report
-from siteyield.operators import site_lists, traffic, visitors, volume
+from siteyield.operators import refetch, site_lists, traffic, visitors, volume
 from siteyield.operators.ranking import Selection, select_sites
 from siteyield.session import materialize
-from siteyield.settings import Period, yesterday
+from siteyield.settings import PERIOD_DAYS, Period, yesterday
 from siteyield.sinks.csv_reports import write_csv, write_report_csv
 from siteyield.sources.schemas import REQUESTS, SITE_LISTS, VISITOR_RESPONSES
 from siteyield.sources.warehouse import Warehouse
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 VISITORS_REPORT = "visitors"
 TRAFFIC_REPORT = "requests_vs_visitors"
 SELECTED_TRAFFIC_REPORT = "requests_vs_visitors_selected"
+MULTI_DAY_TRAFFIC_REPORT = "requests_vs_visitors_by_day"
+REFETCH_QUEUE = "refetch_queue"
 REJECTED_SITE_LISTS = "rejected_site_lists"
 
 VISITORS_REPORT_SCHEMA = "domain string, report_date date, visitors bigint"
@@ -114,3 +116,52 @@ def publish_traffic(
     if written:
         listed.remember()
     return Report(name, ordered, written)
+
+
+def run_multi_day_traffic_report(
+    warehouse: Warehouse, out: str, days: Period | int = PERIOD_DAYS
+) -> Report:
+    """Save one report of requests against visitors, day by day, with the period's statistics.
+
+    ``days`` is a period, or the number of days up to yesterday. Unlike the traffic report, this
+    also reads a day's visitors out of answers about longer periods. The domains that are listed
+    at the end have visitors. Nothing is written without requests or without a listed domain.
+    """
+    period, folder = _period(days), Location(warehouse.spark, out)
+    name = f"{MULTI_DAY_TRAFFIC_REPORT}_{period.key}"
+    listed = ListedSites(warehouse, folder, period.end)
+    dated = visitors.dated_visitors(warehouse.read(VISITOR_RESPONSES), period)
+    counts = visitors.for_listed_domains(dated, listed.domains, period)
+    detail = volume.request_detail(warehouse.read(REQUESTS, period))
+    rows = materialize(traffic.requests_with_visitors(detail, counts))
+    side_tables = {
+        "summary": traffic.traffic_summary(rows, per_day=False),
+        "top_sites": volume.top_sites(rows, within=()),
+    }
+    ordered = volume.order_requests(rows, by="site")
+    written = not listed.domains.isEmpty() and write_report_csv(ordered, folder, name, side_tables)
+    if written:
+        listed.remember()
+    return Report(name, ordered, written)
+
+
+def run_refetch_plan(warehouse: Warehouse, out: str, days: Period | int = PERIOD_DAYS) -> DataFrame:
+    """Queue the period calls that would fill the gaps in the visitor counts, and make none.
+
+    ``days`` is a period, or the number of days up to yesterday. The queue replaces the last one,
+    and has just its header if nothing is left to repair.
+    """
+    period = _period(days)
+    listed = site_lists.listed_days(warehouse.read(SITE_LISTS), period)
+    plan = materialize(refetch.refetch_plan(listed, warehouse.read(VISITOR_RESPONSES), period))
+    calls = plan.select("domain", "first_day", "last_day").orderBy("domain", "first_day")
+    write_csv(calls, Location(warehouse.spark, out), REFETCH_QUEUE)
+    return plan
+
+
+def _period(days: Period | int) -> Period:
+    if isinstance(days, Period):
+        return days
+    if days < 1:
+        raise ValueError("the lookback must cover at least one day")
+    return Period.of().with_lookback(days)

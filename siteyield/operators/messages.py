@@ -1,4 +1,4 @@
-"""The chat message that announces a list of alerts."""
+"""The chat messages that announce a list of alerts, or the changes to such lists."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siteyield.functions.dates import date_key
 from siteyield.functions.numbers import COST_DIGITS, REVENUE_DIGITS
 from siteyield.operators.alerts import round_alerts, worst_first
+from siteyield.operators.notices import RAISED, WITHDRAWN
 from siteyield.operators.ranking import top_places
 
 # What the chat room expects of a message: how many sites it shows, and its colour (red).
@@ -18,6 +19,7 @@ ALERT_COLOR = 15158332
 
 SENDER = "Site yield watch"
 TITLE = "Sites are spending with almost no revenue"
+NOTICE_TITLE = "Low-revenue alerts were raised or withdrawn"
 
 _PREVIEW_HEADER = "site | domain | cost | revenue"
 _PREVIEW_LINE = f"%d | %s | %.{COST_DIGITS}f | %.{REVENUE_DIGITS}f"
@@ -48,33 +50,74 @@ def alert_digest(
         "destination",
         "n_sites",
         F.array_join(F.col("shown.site_id").cast("array<string>"), ",").alias("preview_site_ids"),
-        _message().alias("message"),
+        _alert_message().alias("message"),
     )
 
 
-def _message() -> Column:
-    def field(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), value.alias("value"))
+def notice_digest(
+    notices: DataFrame, destination: str, mentions: str | None = None, preview: int = PREVIEW_SITES
+) -> DataFrame:
+    """One ``message`` for each check with notices. It counts all and shows some of either kind."""
+    line = F.format_string(
+        f"%s | {_PREVIEW_LINE}",
+        date_key(F.col("report_date")),
+        "site_id",
+        "domain",
+        "cost",
+        "revenue",
+    )
+    entry = F.struct("place", line.alias("line"))
+    kinds = {kind: F.col("notice_kind") == kind for kind in (RAISED, WITHDRAWN)}
+    shown = (F.sort_array(F.collect_list(F.when(its, entry))).alias(k) for k, its in kinds.items())
+    order = [F.desc("report_date"), *worst_first()]
+    newest = top_places(notices, order, preview // len(kinds), ["notice_date", "notice_kind"])
+    previews = round_alerts(newest).groupBy("notice_date").agg(*shown)
+    counts = notices.groupBy("notice_date").agg(
+        *(F.count_if(its).alias(f"n_{kind}") for kind, its in kinds.items())
+    )
+    description = F.format_string(
+        "The check of **%s** raised **%d** alert(s) and withdrew **%d**.",
+        date_key(F.col("notice_date")),
+        "n_raised",
+        "n_withdrawn",
+    )
+    fields = [(F.lit(kind.title()), _table(f"day | {_PREVIEW_HEADER}", kind)) for kind in kinds]
+    message = _message(NOTICE_TITLE, description, fields, F.lit(mentions))
+    return previews.join(counts, "notice_date").select(
+        *counts.columns, F.lit(destination).alias("destination"), message.alias("message")
+    )
 
+
+def _alert_message() -> Column:
     description = F.format_string(
         "**%d** site(s) had a cost above 0 and revenue of at most %s on **%s**.",
         "n_sites",
         F.col("max_revenue").cast("string"),
         date_key(F.col("report_date")),
     )
-    table = F.concat_ws("\n", F.lit("```"), F.lit(_PREVIEW_HEADER), "shown.line", F.lit("```"))
-    fields = F.array(
-        field(F.format_string("The worst %d", F.size("shown")), table),
-        field(F.lit("Full report"), F.col("report_name")),
-    )
+    fields = [
+        (F.format_string("The worst %d", F.size("shown")), _table(_PREVIEW_HEADER, "shown")),
+        (F.lit("Full report"), F.col("report_name")),
+    ]
+    return _message(TITLE, description, fields, F.col("mentions"))
+
+
+def _table(header: str, entries: str) -> Column:
+    return F.concat_ws("\n", F.lit("```"), F.lit(header), f"{entries}.line", F.lit("```"))
+
+
+def _message(
+    title: str, description: Column, fields: Sequence[tuple[Column, Column]], mentions: Column
+) -> Column:
+    named = (F.struct(name.alias("name"), value.alias("value")) for name, value in fields)
     embed = F.struct(
-        F.lit(TITLE).alias("title"),
+        F.lit(title).alias("title"),
         F.lit(ALERT_COLOR).alias("color"),
         description.alias("description"),
-        fields.alias("fields"),
+        F.array(*named).alias("fields"),
     )
     return F.struct(
-        F.coalesce("mentions", F.lit("")).alias("content"),
+        F.coalesce(mentions, F.lit("")).alias("content"),
         F.lit(SENDER).alias("username"),
         F.array(embed).alias("embeds"),
     )

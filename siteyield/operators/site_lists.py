@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteyield.functions.dates import local_instant
+from siteyield.functions.dates import days_between, local_day, local_instant
 from siteyield.functions.payloads import HTTP_OK, decode_site_list
 from siteyield.operators.filters import on_local_days
 from siteyield.operators.joins import with_id_in
@@ -80,6 +80,24 @@ def current_lists(responses: DataFrame, day: date, zone: str = DEFAULT_ZONE) ->
     return fresh.unionByName(latest_lists(with_id_in(older, quiet_accounts)))
 
 
+def listed_days(responses: DataFrame, period: Period, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each ``domain`` of the ``current_lists`` of each ``report_date``, as often as it is listed.
+
+    An account's lists are first cut down to one a day, so its window is bounded by the period.
+    """
+    opening = current_lists(responses, period.start, zone)
+    since = Period(listing_days(period.start).end, listing_days(period.end).end)
+    lists = _good_lists(on_local_days(responses, "fetched_at", since, zone)).unionByName(opening)
+    first_day = F.greatest(F.date_sub(local_day("fetched_at", zone), 1), F.lit(period.start))
+    replaced_on = F.lead("first_day").over(Window.partitionBy("account_id").orderBy("first_day"))
+    return (
+        latest_responses(lists.withColumn("first_day", first_day), ["account_id", "first_day"])
+        .withColumn("last_day", F.coalesce(F.date_sub(replaced_on, 1), F.lit(period.end)))
+        .select("first_day", "last_day", F.explode("domains").alias("domain"))
+        .select("domain", F.explode(days_between("first_day", "last_day")).alias("report_date"))
+    )
+
+
 def site_list_changes(responses: DataFrame) -> DataFrame:
     """Each domain ``added`` to or ``removed`` from an account since its previous good list.
 

@@ -32,8 +32,8 @@ def requests_with_visitors(detail: DataFrame, visitors: DataFrame) -> DataFrame:
     return lookup_join(detail, visitors, DOMAIN_DAY).withColumns(traffic_ratios())
 
 
-def traffic_summary(traffic: DataFrame) -> DataFrame:
-    """Each day's totals of ``requests_with_visitors``.
+def traffic_summary(traffic: DataFrame, per_day: bool = True) -> DataFrame:
+    """The totals of ``requests_with_visitors``, for each day or for all days together.
 
     ``total_visitors`` counts a shared domain once per site, and ``visitors_once`` only once.
     """
@@ -43,12 +43,13 @@ def traffic_summary(traffic: DataFrame) -> DataFrame:
         "total_visitors": F.sum(wide_count(F.col("visitors"))),
         "visitors_once": wide_count(F.max("visitors")),
     }
+    within, count = (PER_DAY, F.count) if per_day else ((), F.count_distinct)
     return (
         per_site_and_per_domain(traffic, PER_DAY, **figures)
-        .groupBy(*PER_DAY)
+        .groupBy(*within)
         .agg(
-            F.count("site_id").alias("n_sites"),
-            F.count("domain").alias("n_domains"),
+            count("site_id").alias("n_sites"),
+            count("domain").alias("n_domains"),
             *(or_zero(F.sum(name)).alias(name) for name in figures),
         )
     )

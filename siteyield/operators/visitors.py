@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteyield.functions import payloads
-from siteyield.functions.dates import parse_day
+from siteyield.functions.dates import date_key, days_between, parse_day
 from siteyield.functions.numbers import or_zero, safe_ratio, wide_count
 from siteyield.operators.ranking import TOP, top_places
 from siteyield.operators.responses import CALL_ORDER, latest_responses, with_decoded
@@ -110,6 +110,32 @@ def daily_visitors(responses: DataFrame) -> DataFrame:
     return latest_responses(one_day_totals(responses), DOMAIN_DAY).drop(*CALL_ORDER)
 
 
+def calls_about(responses: DataFrame, period: Period) -> DataFrame:
+    """The calls that asked about at least one day of a period."""
+    start, end = F.col("start_date"), F.col("end_date")
+    return responses.where((start <= period.end) & (end >= period.start) & (start <= end))
+
+
+def covered_days(calls: DataFrame, period: Period) -> DataFrame:
+    """Each of the ``calls_about`` a period, once for each ``report_date`` of it that it covers."""
+    first = F.greatest("start_date", F.lit(period.start))
+    last = F.least("end_date", F.lit(period.end))
+    return calls.withColumn("report_date", F.explode(days_between(first, last)))
+
+
+def dated_visitors(responses: DataFrame, period: Period) -> DataFrame:
+    """Each domain's visitors on the days of a period, by the latest good period call about each.
+
+    They are the sum of that call's items of the day, hourly and repeated ones included.
+    """
+    calls = decode_responses(calls_about(_whole_domain_calls(responses, PERIOD_CALL), period))
+    day = date_key(F.col("report_date"))
+    count = payloads.visitors_in_period(F.filter("items", lambda it: it["date"].startswith(day)))
+    days = covered_days(calls.where(is_good()), period)
+    counts = days.select(*DOMAIN_DAY, *CALL_ORDER, count.alias("visitors"))
+    return latest_responses(counts, DOMAIN_DAY).drop(*CALL_ORDER)
+
+
 def newest_day_items(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per domain and day (and value of ``by``), its first item in the latest good call with one.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteyield.jobs import alerts as jobs
+from siteyield.jobs.site_review import run_site_review
 from siteyield.operators import alert_review, diagnostics
 from siteyield.operators.filters import in_date_range
 from siteyield.plans.defaults import DESTINATION, HISTORY, REPORT_DAY
@@ -103,3 +104,9 @@ def campaign_wasted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each campaign's spend fell on days when its site alerted."""
     tables = ParquetWarehouse(spark, data_dir)
     return alert_review.campaign_wasted_spend(tables.costs(), tables.revenue())
+
+
+def daily_site_review(spark: SparkSession, data_dir: str, day: date = HISTORY.end) -> DataFrame:
+    """A day's sites whose alert changed or whose requests collapsed, saved with the reports why."""
+    tables, out = ParquetWarehouse(spark, data_dir), work_folder(spark, "reports")
+    return run_site_review(tables, out, day).rows

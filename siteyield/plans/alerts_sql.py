@@ -1,7 +1,11 @@
 """The results of ``plans.alerts`` in DuckDB's SQL."""
 
 from siteyield.plans.defaults import HISTORY
+from siteyield.plans.money_sql import unit_economics
 from siteyield.plans.shared_sql import DAY, DETAIL, SHOWN_MONEY, SITE_DAYS, ZONE, domain_label
+from siteyield.plans.visitors_sql import period_traffic
+from siteyield.plans.volume_sql import REQUEST_DROP_ALERTS
+from siteyield.settings import PERIOD_DAYS, Period
 
 LOW_REVENUE_ALERT = f"""
 WITH {SITE_DAYS}
@@ -190,3 +194,20 @@ JOIN site_days USING (site_id, report_date)
 GROUP BY site_id, campaign_id
 HAVING bool_or(alerts)
 """
+
+_REVIEWED = Period.of(HISTORY.end).with_lookback(PERIOD_DAYS)
+
+DAILY_SITE_REVIEW = f"""
+SELECT report_date, site_id, change_kind, share_left,
+       e.cost AS period_cost, e.revenue AS period_revenue,
+       cost_per_visitor, revenue_per_visitor, requests_per_visitor
+FROM ({ALERT_CHANGES})
+FULL JOIN ({REQUEST_DROP_ALERTS}) USING (site_id, report_date)
+LEFT JOIN ({unit_economics(_REVIEWED)}) e USING (site_id)
+LEFT JOIN (
+    SELECT site_id, sum(matched_requests) / nullif(sum(visitors), 0) AS requests_per_visitor
+    FROM ({period_traffic(_REVIEWED)})
+    GROUP BY site_id
+) USING (site_id)
+WHERE report_date = DATE '{_REVIEWED.end}'
+"""

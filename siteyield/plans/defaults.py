@@ -11,6 +11,9 @@ LAST_30_DAYS = Period.of(REPORT_DAY).with_lookback(30)
 HISTORY = Period(date(2024, 1, 1), date(2024, 2, 4))
 TODAY = date(2024, 2, 5)
 
+# The mornings on which the history is checked, until the last of its late rows has arrived.
+CHECK_DAYS = Period(date(2024, 1, 2), date(2024, 2, 9))
+
 # Models learn from the days up to this one. The last week of the history is held out.
 KNOWN_UNTIL = date(2024, 1, 28)
 

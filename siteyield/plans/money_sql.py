@@ -10,6 +10,7 @@ from siteyield.plans.shared_sql import (
     SITE_DAYS,
     ZONE,
 )
+from siteyield.settings import Period
 
 _CLOCK = "'%Y-%m-%d %H:%M:%S'"
 
@@ -137,7 +138,10 @@ FROM site_days d, (SELECT unnest(['day', 'week', 'month', 'all']) AS grain)
 GROUP BY ALL
 """
 
-SITE_UNIT_ECONOMICS = f"""
+
+def unit_economics(period: Period) -> str:
+    """The statement for what a visitor costs and earns on each site over a period."""
+    return f"""
 WITH {SITE_DAYS}, {DETAIL}, {ANSWERS},
 shares AS (
     SELECT site_id, report_date, total_requests,
@@ -152,7 +156,7 @@ sums AS (
            coalesce(sum(total_requests), 0)::BIGINT AS total_requests,
            coalesce(sum(visitors), 0) AS visitors
     FROM (SELECT * FROM site_days UNION ALL BY NAME SELECT * FROM shares)
-    WHERE report_date BETWEEN DATE '{LAST_30_DAYS.start}' AND DATE '{LAST_30_DAYS.end}'
+    WHERE report_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'
     GROUP BY site_id
 )
 SELECT *, cost / nullif(visitors, 0) AS cost_per_visitor,
@@ -161,6 +165,9 @@ SELECT *, cost / nullif(visitors, 0) AS cost_per_visitor,
 FROM sums
 """
 
+
+SITE_UNIT_ECONOMICS = unit_economics(LAST_30_DAYS)
+
 AD_UNIT_YIELD = f"""
 WITH {REVENUE_ROWS},
 shown AS (

@@ -6,7 +6,7 @@ on the UTC clock.
 """
 
 from siteyield.plans.defaults import REPORT_DAY
-from siteyield.settings import DEFAULT_ZONE
+from siteyield.settings import DEFAULT_ZONE, Period
 
 ZONE = f"'{DEFAULT_ZONE}'"
 DAY = f"DATE '{REPORT_DAY}'"
@@ -178,7 +178,7 @@ answers AS (
                 WHEN doc IS NULL THEN 'bad_json'
                 ELSE 'bad_shape' END AS verdict,
            coalesce(n, 0) AS n_items,
-           coalesce(total, 0)::BIGINT AS total
+           TRY_CAST(coalesce(total, 0) AS BIGINT) AS total
     FROM bodies
     LEFT JOIN (
         SELECT response_id, count(*) AS n, sum(visitors) AS total,
@@ -215,6 +215,12 @@ day_counts AS (
 )"""
 
 
+def each_day(period: Period) -> str:
+    """The expression that gives a row for each day of a period."""
+    ends = f"DATE '{period.start}', DATE '{period.end}'"
+    return f"unnest(generate_series({ends}, INTERVAL 1 DAY))::DATE"
+
+
 def valid_day(text: str) -> str:
     """The expression for the day that ``text`` names, if it is exactly a ``YYYY-MM-DD``."""
     return (

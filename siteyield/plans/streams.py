@@ -9,12 +9,13 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteyield.plans.defaults import TODAY
+from siteyield.plans.defaults import CHECK_DAYS, DESTINATION, TODAY
 from siteyield.session import work_folder
-from siteyield.settings import DEFAULT_ZONE
+from siteyield.settings import DEFAULT_ZONE, Period
 from siteyield.sources.warehouse import ParquetWarehouse
 from siteyield.streaming import calls, money, traffic
 from siteyield.streaming.job import StreamJob
+from siteyield.streaming.notices import AlertNotices
 from siteyield.streaming.replay import replay
 
 
@@ -30,6 +31,14 @@ def stream_refresh_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(money.RefreshAlerts, spark, data_dir)
 
 
+def stream_alert_notices(
+    spark: SparkSession, data_dir: str, period: Period = CHECK_DAYS
+) -> DataFrame:
+    """The alerts that each morning's check in a period raises or withdraws, and announces."""
+    checks = {"first_day": period.start, "last_day": period.end}
+    return _replayed(partial(AlertNotices, **checks, destination=DESTINATION), spark, data_dir)
+
+
 def stream_intraday_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-day warnings about sites that spend in the afternoon with almost no revenue."""
     return _replayed(money.IntradayWarnings, spark, data_dir)

@@ -1,6 +1,6 @@
 """The final results of ``plans.streams`` in DuckDB's SQL."""
 
-from siteyield.plans.defaults import TODAY
+from siteyield.plans.defaults import CHECK_DAYS, TODAY
 from siteyield.plans.shared_sql import (
     ANSWERS,
     AS_OF,
@@ -12,6 +12,7 @@ from siteyield.plans.shared_sql import (
     SITE_DAYS,
     ZONE,
     domain_label,
+    each_day,
 )
 
 ALL_ALERTS = f"""
@@ -89,3 +90,30 @@ SELECT time_bucket(INTERVAL 15 MINUTES, timezone('UTC', fetched_at)) - to_minute
 FROM calls, (SELECT unnest([0, 15, 30, 45]) AS back)
 GROUP BY window_start
 """
+
+ALERT_NOTICES = f"""
+WITH {COST_ROWS}, {REVENUE_ROWS},
+seen_rows AS (
+    SELECT *
+    FROM (SELECT 'cost' AS feed, site_id, report_date, sec, amount, loaded_at FROM cost_rows
+          UNION ALL
+          SELECT 'revenue', site_id, report_date, sec, amount, loaded_at FROM revenue_rows)
+    JOIN (SELECT {each_day(CHECK_DAYS)} AS notice_date)
+        ON report_date < notice_date
+       AND timezone({ZONE}, loaded_at) < notice_date + INTERVAL 9 HOURS
+    QUALIFY sec = max(sec) OVER (PARTITION BY notice_date, feed, site_id, report_date)
+),
+judged AS (
+    SELECT notice_date, report_date, site_id,
+           coalesce(sum(amount) FILTER (feed = 'cost'), 0) AS cost,
+           coalesce(sum(amount) FILTER (feed = 'revenue'), 0) / 1e6 AS revenue,
+           site_id <> 0 AND cost > 0 AND revenue <= 1 AS alerts
+    FROM seen_rows
+    GROUP BY notice_date, report_date, site_id
+)
+SELECT notice_date, report_date, site_id,
+       CASE WHEN alerts THEN 'raised' ELSE 'withdrawn' END AS notice_kind, cost, revenue
+FROM judged
+QUALIFY alerts <> lag(alerts, 1, false) OVER (
+    PARTITION BY site_id, report_date ORDER BY notice_date)
+"""

@@ -12,7 +12,7 @@ from siteyield.jobs.daily_analysis import run_daily_analysis
 from siteyield.jobs.listed_sites import ListedSites
 from siteyield.jobs.upserts import run_visitors_upsert
 from siteyield.operators import domains, site_lists, traffic, visitors, volume
-from siteyield.plans.defaults import LAST_30_DAYS, REPORT_DAY, SELECTION
+from siteyield.plans.defaults import HISTORY, LAST_30_DAYS, REPORT_DAY, SELECTION
 from siteyield.session import work_folder
 from siteyield.settings import Period
 from siteyield.sources.analytics_service import RecordedService, VisitorQuery
@@ -50,6 +50,20 @@ def selected_traffic_report(
     return traffic_reports.run_selected_traffic_report(tables, out, selection, day).rows
 
 
+def multi_day_traffic_report(
+    spark: SparkSession, data_dir: str, period: Period = LAST_30_DAYS
+) -> DataFrame:
+    """A period's requests against its visitors, day by day, saved as one report."""
+    tables, out = ParquetWarehouse(spark, data_dir), work_folder(spark, "reports")
+    return traffic_reports.run_multi_day_traffic_report(tables, out, period).rows
+
+
+def visitor_refetch_plan(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+    """The runs of listed days without a good answer, saved as a queue of calls to make."""
+    tables, out = ParquetWarehouse(spark, data_dir), work_folder(spark, "reports")
+    return traffic_reports.run_refetch_plan(tables, out, period)
+
+
 def full_daily_analysis(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The summary of a morning run that saves the request, visitor and traffic reports."""
     return run_daily_analysis(ParquetWarehouse(spark, data_dir), work_folder(spark, "reports"), day)

@@ -1,6 +1,6 @@
 """The results of ``plans.visitors`` in DuckDB's SQL."""
 
-from siteyield.plans.defaults import LAST_30_DAYS, SELECTION
+from siteyield.plans.defaults import HISTORY, LAST_30_DAYS, SELECTION
 from siteyield.plans.shared_sql import (
     ANSWERS,
     DAY,
@@ -8,9 +8,12 @@ from siteyield.plans.shared_sql import (
     LATEST_FIRST,
     RATIOS,
     SITE_LISTS,
+    ZONE,
+    each_day,
     valid_day,
 )
 from siteyield.plans.volume_sql import ALL_SITES_REPORT
+from siteyield.settings import Period
 
 VISITORS_REPORT = f"""
 WITH {SITE_LISTS}, {ANSWERS}
@@ -222,7 +225,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY domain, report_date) AS nth FROM
 GROUP BY report_date
 """
 
-PERIOD_TRAFFIC_REPORT = f"""
+
+def period_traffic(period: Period) -> str:
+    """The statement for the requests per visitor of each site and domain over a period."""
+    return f"""
 WITH {_TRAFFIC},
 sums AS (
     SELECT site_id, domain, count(*) AS days_with_data,
@@ -231,7 +237,7 @@ sums AS (
                AS matched_requests,
            coalesce(sum(t.visitors), 0)::BIGINT AS visitors
     FROM traffic t
-    WHERE report_date BETWEEN DATE '{LAST_30_DAYS.start}' AND DATE '{LAST_30_DAYS.end}'
+    WHERE report_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'
     GROUP BY site_id, domain
 )
 SELECT *, matched_requests / nullif(visitors, 0) AS requests_per_visitor,
@@ -239,6 +245,9 @@ SELECT *, matched_requests / nullif(visitors, 0) AS requests_per_visitor,
 FROM sums
 """
 
+
+PERIOD_TRAFFIC_REPORT = period_traffic(LAST_30_DAYS)
+
 TRAFFIC_RATIO_OUTLIERS = f"""
 WITH {DETAIL}, {ANSWERS},
 days AS (
@@ -258,3 +267,56 @@ FROM days
 JOIN norms USING (domain)
 WHERE requests_per_visitor > 5 * usual_ratio OR requests_per_visitor < usual_ratio / 5
 """
+
+MULTI_DAY_TRAFFIC_REPORT = f"""
+WITH {DETAIL}, {SITE_LISTS}, {ANSWERS},
+chosen AS (
+    SELECT d.domain, report_date, response_id
+    FROM (SELECT domain, {each_day(LAST_30_DAYS)} AS report_date FROM listed) d
+    LEFT JOIN (SELECT * FROM answers
+               WHERE good AND period_kind = 'custom' AND page_filter IS NULL) a
+        ON a.domain = d.domain AND report_date BETWEEN start_date AND end_date
+    QUALIFY row_number() OVER (PARTITION BY d.domain, report_date ORDER BY {LATEST_FIRST}) = 1
+),
+counts AS (
+    SELECT domain, report_date,
+           coalesce(sum(visitors) FILTER (starts_with(item_date, report_date::VARCHAR)), 0)::BIGINT
+               AS visitors
+    FROM chosen
+    LEFT JOIN items USING (response_id)
+    GROUP BY domain, report_date
+)
+SELECT detail.*, visitors, {RATIOS}
+FROM detail
+LEFT JOIN counts USING (domain, report_date)
+WHERE report_date BETWEEN DATE '{LAST_30_DAYS.start}' AND DATE '{LAST_30_DAYS.end}'
+"""
+
+VISITOR_REFETCH_PLAN = f"""
+WITH {SITE_LISTS}, {ANSWERS},
+lists_of_days AS (
+    SELECT day, domains
+    FROM (SELECT {each_day(HISTORY)} AS day)
+    JOIN good_lists ON timezone({ZONE}, fetched_at) < day + 2
+    QUALIFY row_number() OVER (PARTITION BY day, account_id ORDER BY {LATEST_FIRST}) = 1
+),
+calls AS (SELECT * FROM answers WHERE page_filter IS NULL),
+open_days AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY domain ORDER BY day))::INT AS run
+    FROM (SELECT DISTINCT * FROM (SELECT day, unnest(domains) AS domain FROM lists_of_days)) d
+    WHERE NOT EXISTS (
+        SELECT * FROM calls c
+        WHERE good AND c.domain = d.domain AND day BETWEEN start_date AND end_date)
+),
+runs AS (
+    SELECT domain, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days
+    FROM open_days
+    GROUP BY domain, run
+)
+SELECT r.*, count(response_id) AS n_failed_calls,
+       first(http_status ORDER BY {LATEST_FIRST}) AS last_http_status
+FROM runs r
+LEFT JOIN (SELECT * FROM calls WHERE start_date <= end_date) c
+    ON c.domain = r.domain AND start_date <= r.last_day AND end_date >= r.first_day
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, fields
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 # Defaults of the daily alert: the reporting zone, the units of the two money feeds (revenue
@@ -19,10 +19,14 @@ LOOKBACK_DAYS = 1
 # The local hour at which the daily jobs report on the day before.
 MORNING_RUN_HOUR = 9
 
+# How many days a report over a period covers unless it is told otherwise.
+PERIOD_DAYS = 30
 
-def yesterday(zone: str = DEFAULT_ZONE) -> date:
-    """The last whole day on the clock of ``zone``."""
-    return datetime.now(ZoneInfo(zone)).date() - timedelta(days=1)
+
+def yesterday(zone: str = DEFAULT_ZONE, now: datetime | None = None) -> date:
+    """The last whole day on the clock of ``zone``. A ``now`` without a zone is on that clock."""
+    now = now or datetime.now(UTC)
+    return (now.astimezone(ZoneInfo(zone)) if now.tzinfo else now).date() - timedelta(days=1)
 
 
 @dataclass(frozen=True)

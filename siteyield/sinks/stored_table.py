@@ -92,6 +92,10 @@ class StoredTable:
         """The last numbered batch that the table has taken, or -1."""
         return self._last_commit().last_number
 
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return set(self._last_commit().layout)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
         return {str(row[0]) for row in rows.select(self._partition_by).distinct().collect()}

@@ -70,6 +70,16 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_files: Mapping[str, int] | None = None,
+        stored_names: Mapping[str, str] | None = None,
+    ) -> None:
+        """Do the whole job: :meth:`start` the stream, and wait for its end."""
+        self.start(inbox, every, max_files, stored_names).awaitTermination()
+
     def _follow(self, table: str, files: Location, max_files: Mapping[str, int]) -> DataFrame:
         files.make_folder()
         # By default Spark skips files whose modification time is a week behind the newest.

@@ -28,7 +28,8 @@ from siteyield.sources.schemas import COSTS, REVENUE
 from siteyield.streaming.job import StreamJob
 
 
-def _both_feeds(costs: DataFrame, revenue: DataFrame, zone: str) -> DataFrame:
+def both_feeds(costs: DataFrame, revenue: DataFrame, zone: str) -> DataFrame:
+    """The snapshot rows of both money feeds, told apart by ``is_cost``."""
     return union_all(
         [
             cost_rows(costs, zone).withColumn("is_cost", F.lit(True)),
@@ -70,7 +71,7 @@ class RefreshAlerts(StreamJob):
         self.alerts = StoredTable(self.out / "alerts", ALERT_SCHEMA)
 
     def prepare(self, costs: DataFrame, revenue: DataFrame) -> DataFrame:
-        rows = _both_feeds(costs, revenue, self._rule.zone)
+        rows = both_feeds(costs, revenue, self._rule.zone)
         return rows.select(*SNAPSHOT_COLUMNS, "is_cost", "domain")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -107,7 +108,7 @@ class IntradayWarnings(StreamJob):
         )
 
     def prepare(self, costs: DataFrame, revenue: DataFrame) -> DataFrame:
-        return _both_feeds(costs, revenue, self._rule.zone).select(*SNAPSHOT_COLUMNS, "is_cost")
+        return both_feeds(costs, revenue, self._rule.zone).select(*SNAPSHOT_COLUMNS, "is_cost")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         days = self.snapshots.append(batch, rows)

@@ -44,5 +44,5 @@ def replay(job: StreamJob, warehouse: Warehouse, inbox: str, n_batches: int = 3)
 
     if spans:
         files_per_span = run_together(job.spark, [partial(deliver, *t) for t in tables.items()])
-        job.start(inbox, max_files=dict(files_per_span)).awaitTermination()
+        job.run(inbox, max_files=dict(files_per_span))
     return job.result()

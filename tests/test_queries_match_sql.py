@@ -34,6 +34,7 @@ STATEMENTS = {
     alerts.alert_threshold_sweep: alerts_sql.ALERT_THRESHOLD_SWEEP,
     alerts.alert_causes: alerts_sql.ALERT_CAUSES,
     alerts.campaign_wasted_spend: alerts_sql.CAMPAIGN_WASTED_SPEND,
+    alerts.daily_site_review: alerts_sql.DAILY_SITE_REVIEW,
     money.conform_cost_rows: money_sql.CONFORM_COST_ROWS,
     money.latest_snapshot_rows: money_sql.LATEST_SNAPSHOT_ROWS,
     money.latest_timestamps: money_sql.LATEST_TIMESTAMPS,
@@ -70,8 +71,10 @@ STATEMENTS = {
     visitors.visitors_report: visitors_sql.VISITORS_REPORT,
     visitors.traffic_report: visitors_sql.TRAFFIC_REPORT,
     visitors.selected_traffic_report: visitors_sql.SELECTED_TRAFFIC_REPORT,
+    visitors.multi_day_traffic_report: visitors_sql.MULTI_DAY_TRAFFIC_REPORT,
     visitors.full_daily_analysis: visitors_sql.FULL_DAILY_ANALYSIS,
     visitors.fetch_visitors: visitors_sql.FETCH_VISITORS,
+    visitors.visitor_refetch_plan: visitors_sql.VISITOR_REFETCH_PLAN,
     visitors.site_list: visitors_sql.SITE_LIST,
     visitors.site_list_changes: visitors_sql.SITE_LIST_CHANGES,
     visitors.domain_coverage: visitors_sql.DOMAIN_COVERAGE,
@@ -96,6 +99,7 @@ STATEMENTS = {
     tables.repeated_row_audit: tables_sql.REPEATED_ROW_AUDIT,
     tables.incomplete_last_snapshots: tables_sql.INCOMPLETE_LAST_SNAPSHOTS,
     streams.stream_refresh_alerts: streams_sql.ALL_ALERTS,
+    streams.stream_alert_notices: streams_sql.ALERT_NOTICES,
     streams.stream_intraday_warnings: streams_sql.INTRADAY_WARNINGS,
     streams.stream_latest_revenue: streams_sql.CURRENT_REVENUE,
     streams.stream_cost_feed_silences: streams_sql.COST_FEED_SILENCES,
