@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+from siteyield.llm.html_style import Styles
 from siteyield.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page, tags
 
 COLUMN_GAP = 2
@@ -25,8 +26,11 @@ _PARAGRAPHS = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre tab
 _OWN_LINES = BLOCKS | CELLS | ROW_GROUPS | tags("caption legend optgroup option tr")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 
+# The list styles that the attribute ``type`` stands for, and the values of Roman numerals.
+_LIST_TYPES = {"a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 _SPACES = re.compile(r"[ \t\n\f\r]+")
-_CSS_PARTS = re.compile(r"/\*.*?(?:\*/|\Z)|[{}]|[^{}/]+|/", re.DOTALL)
 
 
 def render(page: Page) -> str:
@@ -43,6 +47,7 @@ class _Look:
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    list_style: str = "disc"
 
 
 @dataclass(frozen=True)
@@ -103,11 +108,11 @@ class _Flow:
 
 class _Layout:
     def __init__(self, page: Page):
-        self._rules = _style_rules(page.style_sheets)
+        self._styles = Styles(page)
 
-    def add(self, element: Element, flow: _Flow, outer: _Look, marker: str = "* ") -> bool:
+    def add(self, element: Element, flow: _Flow, outer: _Look, number: int = 1) -> bool:
         """Add an element to the flow, and tell whether it takes part in the layout."""
-        style = self._style(element)
+        style = self._styles.of(element)
         if (look := _look_of(element, style, outer)) is None:
             return False
         tag, display = element.tag, style.get("display", "")
@@ -118,7 +123,7 @@ class _Layout:
         elif tag == "table":
             flow.add_lines(self._table(element, look))
         elif line_ends and (tag == "li" or tag in _INDENTS):
-            first = _INDENTS.get(tag, marker)
+            first = _INDENTS.get(tag) or _marker(number, look.list_style)
             flow.add_lines(_indented(self._lines(element, look), first))
         else:
             self._add_content(element, flow, look)
@@ -126,34 +131,31 @@ class _Layout:
         return True
 
     def _add_content(self, element: Element, flow: _Flow, look: _Look) -> None:
-        number = _integer(element, "start", 1) if element.tag == "ol" else None
+        number, step = self._numbering(element, look) if element.tag == "ol" else (1, 1)
         for child in _shown_children(element):
             if isinstance(child, str):
                 flow.add_text(child if look.visible else " ", look.preformatted)
-            elif number is not None and child.tag == "li":
+            elif child.tag == "li":
                 number = _integer(child, "value", number)
-                number += self.add(child, flow, look, f"{number}. ")
+                number += step * self.add(child, flow, look, number)
             else:
                 self.add(child, flow, look)
 
+    def _numbering(self, items: Element, look: _Look) -> tuple[int, int]:
+        """The number of an ordered list's first item, and the step to the next."""
+        if "reversed" not in items.attributes:
+            return _integer(items, "start", 1), 1
+        n_shown = sum(part.tag == "li" for part, *_ in self._parts(items, look))
+        return _integer(items, "start", n_shown), -1
+
     def _lines(self, element: Element, look: _Look) -> list[str]:
         flow = _Flow()
         self._add_content(element, flow, look)
         return flow.finish()
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """The properties that the element's tag, classes, id and own style set, in that order."""
-        style, attributes = self._rules.get(element.tag, {}), element.attributes
-        if not attributes:
-            return style
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for name in (*classes, f"#{attributes.get('id', '')}"):
-            style = style | self._rules.get(name, {}) | self._rules.get(element.tag + name, {})
-        return style | _declarations(attributes.get("style", ""))
-
     def _parts(self, holder: Element, outer: _Look) -> Iterator[tuple[Element, _Look, dict]]:
-        for part in holder.children:
-            style = self._style(part)
+        for part in (child for child in holder.children if isinstance(child, Element)):
+            style = self._styles.of(part)
             if (look := _look_of(part, style, outer)) is not None:
                 yield part, look, style
 
@@ -190,14 +192,35 @@ class _Layout:
 def _look_of(element: Element, style: dict[str, str], outer: _Look) -> _Look | None:
     """How an element's content is shown, or None if the element is left out altogether."""
     tag, attributes, look = element.tag, element.attributes, outer
-    closed = tag == "dialog" and "open" not in attributes
-    if tag in _NEVER_SHOWN or closed or "hidden" in attributes or style.get("display") == "none":
+    closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    if tag in _NEVER_SHOWN or style.get("display", "none" if closed else "") == "none":
         return None
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         look = replace(look, visible=style["visibility"] == "visible")
     if tag in _PREFORMATTED or "white-space" in style:
         look = replace(look, preformatted=style.get("white-space", "pre").startswith("pre"))
-    return replace(look, in_list=True) if tag in LISTS else look
+    if tag in LISTS:
+        usual = _LIST_TYPES.get(attributes.get("type"), "decimal") if tag == "ol" else "disc"
+        look = replace(look, in_list=True, list_style=usual)
+    if "list-style-type" in style:
+        look = replace(look, list_style=style["list-style-type"])
+    return look
+
+
+def _marker(number: int, list_style: str) -> str:
+    """What stands before a list item. A number that its style can't write stays decimal."""
+    case, _, system = list_style.partition("-")
+    if case not in ("decimal", "lower", "upper"):
+        return "" if list_style == "none" else "* "
+    written = ""
+    if system == "roman" and 0 < number < 4_000:
+        for numeral, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            written += numeral * times
+    while system in ("alpha", "latin") and number > 0:
+        number, letter = divmod(number - 1, 26)
+        written = chr(ord("a") + letter) + written
+    return f"{(written.upper() if case == 'upper' else written) or number}. "
 
 
 def _shown_children(element: Element) -> list[Element | str]:
@@ -259,27 +282,3 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
                 reached[number] += padding + _width(text)
         lines += ["".join(pieces[number]).rstrip() for number in range(len(pieces))]
     return lines
-
-
-def _declarations(source: str) -> dict[str, str]:
-    pairs = (part.partition(":") for part in source.lower().split(";") if ":" in part)
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs}
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The layout properties of each selector. Nested rules, such as media queries, are skipped."""
-    rules, wanted = defaultdict(dict), ("display", "text-align", "visibility", "white-space")
-    for sheet in sheets:
-        depth, texts = 0, ([], [])
-        for part in _CSS_PARTS.findall(sheet):
-            if part == "}" and depth == 1:
-                selectors, body = map("".join, texts)
-                properties = {k: v for k, v in _declarations(body).items() if k in wanted}
-                for selector in selectors.rpartition(";")[2].split(","):
-                    rules[selector.strip()] |= properties
-                texts = ([], [])
-            if part in "{}":
-                depth = depth + 1 if part == "{" else max(depth - 1, 0)
-            elif depth < 2 and not part.startswith("/*"):
-                texts[depth].append(part)
-    return rules

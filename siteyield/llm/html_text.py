@@ -14,7 +14,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``title`` and all visible ``text`` of its html.
 
     Blocks keep their spacing, lists their markers and nesting, and tables their columns. Scripts,
-    comments and whatever attributes or simple style rules hide are left out; menus and footers are
+    comments and whatever attributes or the style sheets hide are left out; menus and footers are
     visible and stay. Broken markup is mended as a browser would. A null or empty page has an empty
     text, and one without a title has a null title. Repeated rows are answered each time.
     """

@@ -53,7 +53,26 @@ LISTS_AND_TABLES = {
     ),
     "<table><tr><td>日本<td>x<tr><td>a<td><table><td>y<td>z</table></table>": "日本  x\na     y  z",
 }
-CASES = SPACING | IMPLIED_TAGS | VISIBILITY | LISTS_AND_TABLES
+MARKERS = {
+    "<ol type=a start=26><li>x<li>y</ol><ol type=I start=1994><li>z<li value=0>w": (
+        "z. x\naa. y\n\nMCMXCIV. z\n0. w"
+    ),
+    "<ol reversed> <li>a <li hidden>x <li>b </ol>": "2. a\n1. b",
+    "<ul style='list-style: none'><li>a<ul><li>b</ul></ul>": "a\n* b",
+}
+CASCADE = {
+    "<style>.open .tab{display:block} .tab{display:none}</style>"
+    "<div class=open><div><i class=tab>yes</i></div></div><i class=tab>no": "yes",
+    "<style>.a{display:none} .b{display:block}</style><p class='b a'>yes": "yes",
+    "<style>.a.b, UL > li > b, [data-ad], [role='x y']{display:none}</style><p class=a>1"
+    "<p class='b a'>no<p data-ad>no<p role='x y'>no<ul><li><b>no</b><i><b>2": "1\n\n* 2",
+    "<style>h1 + p, hr ~ p{display:none}</style><h1>a</h1><p>no<p>b<hr><p>no<p>no": "a\n\nb",
+    "<style>p{display:none!important} #i{display:none}</style>"
+    "<p style='display:block'>no</p><b id=i style='display:inline'>yes": "yes",
+    "<style>p:hover, p::before{display:none} /* p{display:none} */</style><p>yes": "yes",
+    "<style>html body .on{display:block</style><p hidden class=on>yes<p hidden>no": "yes",
+}
+CASES = SPACING | IMPLIED_TAGS | VISIBILITY | LISTS_AND_TABLES | MARKERS | CASCADE
 
 
 @pytest.mark.parametrize("html", CASES, ids=range(len(CASES)))
@@ -86,6 +105,14 @@ def test_hostile_pages_take_little_time(unit):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("selector", ["div .c{}", ".c{} div", ".a.c{}", "div div div div #c{}"])
+def test_many_rules_on_many_elements_take_little_time(selector):
+    sheet = "".join(selector.format(n) + "{display:none}" for n in range(10_000))
+    started = time.process_time()
+    assert render(parse(f"<style>{sheet}</style>" + "<div class=a>x" * 10_000)).count("x") == 10_000
+    assert time.process_time() - started < 20
+
+
 def test_every_row_of_a_table_of_pages_is_answered(spark):
     def pages(rows):
         table = small_frame(spark, rows, "page_id long, url string, html string")
