@@ -90,6 +90,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with one Parquet file for each shard, its rows in the order of slots."""
-    gathered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    gathered.write.partitionBy("shard").parquet(path)
+    """Write a new folder with a subfolder of Parquet files for each shard.
+
+    A large shard is spread over many tasks. Its files, by name, hold its rows in the order of
+    their slots.
+    """
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

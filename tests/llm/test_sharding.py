@@ -55,3 +55,11 @@ def test_odd_rows_all_reach_the_files_whatever_their_partitioning(spark, tmp_pat
 
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents_of(spark, []), 4).collect() == []
+
+
+def test_a_large_shard_is_written_by_many_tasks_in_order(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_shards(assign_shards(spark.range(2_000).toDF("doc_id"), 1), str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards/shard=0").glob("*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(2_000))
