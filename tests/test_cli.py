@@ -61,6 +61,9 @@ def test_alert_settings_reach_the_job(run, tmp_path, capsys):
         ("visitors --out {out} --day {day}", "a.example"),
         ("traffic --out {out} --day {day}", "5.0"),
         ("selected-traffic --out {out} --day {day} --select 1", "5.0"),
+        ("traffic-by-day --out {out} --start 2024-01-09 --end {day}", "5.0"),
+        ("refetch-plan --out {out} --start {day} --end 2024-01-17", "n_days=2"),
+        ("review --out {out} --started-at 2024-01-16T10:00 --max-revenue 5", "new"),
         ("daily --out {out} --day {day}", "written"),
         ("archive --out {out} --retention-days 99999", "20240115"),
         ("extract --out {out} --start {day}", "ad_costs"),
@@ -98,6 +101,7 @@ def test_command_succeeds(run, tmp_path, monkeypatch, side_by_side, line, shown)
     [
         "all-sites --out {out}",
         "daily --out {out}",
+        "review --out {out}",
         "selected-sites --out {out} --select many",
         "alert --out {out} --table ad_costs=no_such_table",
         "query site_profit_daily --day {day}",
@@ -118,6 +122,15 @@ def test_a_stream_takes_each_file_once(spark, tmp_path, capsys):
         assert str(111 * n) in capsys.readouterr().out
 
 
+def test_the_notices_take_a_range_of_checks_and_a_destination(spark, tmp_path, capsys):
+    write_file(tmp_path / "ad_costs.parquet/1.parquet", "ad_costs", [cost(0, 2.0)])
+    options = "--start 2024-01-18 --end 2024-01-20 --no-exclude-site-zero --destination ops"
+    command = f"alert-notices --data {tmp_path} --out {tmp_path}/out {options}"
+    assert cli.main(command.split(), spark) == 0
+    assert "raised" in capsys.readouterr().out
+    assert (tmp_path / "out/outbox/notice_date=2024-01-18").exists()
+
+
 def test_the_alert_stream_takes_a_rule_and_the_source_systems_shape(spark, tmp_path, capsys):
     schema = "site_id int, timestamp timestamp, metrics_cost float"
     small_frame(spark, [(0, at(), 125.0)], schema).write.parquet(f"{tmp_path}/spend.parquet")
