@@ -36,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch generates more classes than the default cache holds for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind each column nearly doubles a job's calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

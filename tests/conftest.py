@@ -34,7 +34,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
         },
