@@ -37,8 +37,13 @@ def net_sum(amount: Column, magnitude: Column | None = None, n: Column | None =
     """
     magnitude = F.sum(F.abs(amount) if magnitude is None else magnitude)
     n_amounts = F.count(amount) if n is None else F.sum(n)
-    cancels = F.abs(F.sum(amount)) < finite(sys.float_info.epsilon * n_amounts * magnitude)
-    return F.when(cancels, 0.0).otherwise(F.sum(amount))
+    return net_total(F.sum(amount), magnitude, n_amounts)
+
+
+def net_total(total: Column, magnitude: Column, n: Column) -> Column:
+    """What :func:`net_sum` gives for amounts that are already summed."""
+    cancels = F.abs(total) < finite(sys.float_info.epsilon * n * magnitude)
+    return F.when(cancels, 0.0).otherwise(total)
 
 
 def wide_count(count: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,19 @@ from siteyield.session import work_folder
 from siteyield.sinks.parquet import write_partitioned
 from siteyield.storage import Location
 
+# A sort or an aggregation holds this many narrow rows in some tens of megabytes.
+ROWS_PER_TASK = 250_000
+
+
+def in_portions(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """Up to ``n_rows`` rows, dealt by a key with few rows per value over tasks of bounded size.
+
+    Adaptive execution sizes a task by its compressed input, however many sorts and aggregations
+    will each hold all of it unpacked. It leaves these portions as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), cores), *key)
+
 
 def even_ranges(values: DataFrame, n: int) -> list[tuple[int, int]]:
     """Up to ``n`` rising ranges, ends included, that share out one integer column about evenly."""

@@ -36,6 +36,15 @@ def lookup_join(
     return rows.join(keyed, matching, how).drop(*theirs.values())
 
 
+def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns.
+
+    After a plain semi join, every later step that groups by these columns would run inside the
+    join's tasks, each with its own copy of their rows in memory. After this one it doesn't.
+    """
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def with_id_in(
     rows: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteyield.functions.dates import days_between, local_day, local_instant
-from siteyield.functions.numbers import sum_if, to_currency
+from siteyield.functions.numbers import net_total, or_zero, to_currency
 from siteyield.functions.text import domain_or_unknown
 from siteyield.operators.alerts import is_alert
 from siteyield.operators.snapshots import last_snapshots
@@ -38,22 +38,32 @@ def first_check(loaded_at: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def _seen_by_checks(rows: DataFrame, rule: AlertRule) -> DataFrame:
-    """The window holds at most two rows for each check, however large the site is."""
+    """The windows hold at most two rows for each check, however large the site is.
+
+    A snapshot's rows may come in over several checks. Each check takes a feed's newest snapshot
+    so far, with the running total of what has come of it.
+    """
+    parts = Window.partitionBy(*SITE_DAY, "is_cost", "snapshot_second").orderBy("notice_date")
+    so_far = net_total(*(F.sum(name).over(parts) for name in ("amount", "magnitude", "n_rows")))
     checks = Window.partitionBy(SITE_DAY).orderBy("notice_date")
-    from_then_on = checks.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    seen = (
-        last_snapshots(rows, _FEED_AND_CHECK)
-        .withColumn("seen_by", F.collect_set("notice_date").over(from_then_on))
-        .withColumn("notice_date", F.explode("seen_by"))
-    )
-    is_cost, amount = F.col("is_cost"), F.col("amount")
+    is_cost, snapshot = F.col("is_cost"), F.struct("snapshot_second", "notice_date", "amount")
     return (
-        last_snapshots(seen, _FEED_AND_CHECK)
-        .groupBy(*SITE_DAY, "notice_date")
-        .agg(
-            to_currency(sum_if(is_cost, amount), rule.cost_divisor).alias("cost"),
-            to_currency(sum_if(~is_cost, amount), rule.revenue_divisor).alias("revenue"),
-            F.max(F.when(~is_cost, F.col("snapshot_second"))).alias("revenue_second"),
+        last_snapshots(rows, _FEED_AND_CHECK)
+        .withColumn("amount", so_far)
+        .select(
+            *SITE_DAY,
+            "notice_date",
+            F.max(F.when(is_cost, snapshot)).over(checks).alias("spent"),
+            F.max(F.when(~is_cost, snapshot)).over(checks).alias("earned"),
+            F.lag("notice_date").over(checks).alias("check_of_row_before"),
+        )
+        .where(~F.col("notice_date").eqNullSafe(F.col("check_of_row_before")))
+        .select(
+            *SITE_DAY,
+            "notice_date",
+            to_currency(or_zero("spent.amount"), rule.cost_divisor).alias("cost"),
+            to_currency(or_zero("earned.amount"), rule.revenue_divisor).alias("revenue"),
+            F.col("earned.snapshot_second").alias("revenue_second"),
         )
     )
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siteyield.operators.batches import in_portions
+from siteyield.operators.joins import with_key_in
 from siteyield.session import small_frame
 from siteyield.sinks.parquet import write_partitioned
 from siteyield.storage import Location, NewFolder
@@ -59,7 +61,8 @@ class StoredTable:
 
     A table with ``combine`` stores partial results, such as sums, which that function turns into
     one row per key. It is applied to each batch and again on reading, so taking a batch costs no
-    more than the batch itself.
+    more than the batch itself. Given the columns of that ``key``, a reader combines them in tasks
+    whose size doesn't grow with the table.
     """
 
     def __init__(
@@ -68,20 +71,26 @@ class StoredTable:
         schema: str,
         partition_by: str = "report_date",
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: Sequence[str] = (),
     ):
         self._folder = folder
         self._schema = schema
         self._partition_by = partition_by
         self._combine = combine
+        self._key = key
         self._last_use_of_own_folders: dict[NewFolder, int] = {}
 
     def read(
         self, partitions: Collection[str] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """The table as of its last commit, or only some ``partitions`` and ``keys`` of it."""
-        layout = self._last_commit().layout
-        rows = self._scan({p: layout[p] for p in layout if partitions is None or p in partitions})
-        return self._combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        stored = self._stored(partitions)
+        rows = stored if keys is None else with_key_in(stored, keys)
+        return self._combine(in_portions(rows, self._key, stored.count()) if self._key else rows)
+
+    def count_stored(self, partitions: Collection[str]) -> int:
+        """The rows that some partitions hold before they are combined."""
+        return self._stored(partitions).count()
 
     def last_written(self) -> DataFrame:
         """The rows that the last batch added."""
@@ -140,6 +149,10 @@ class StoredTable:
         in_use = self._last_commit().folders()
         return [f"{self._folder}/{name}" for name in self._folder.names() if name not in in_use]
 
+    def _stored(self, partitions: Collection[str] | None) -> DataFrame:
+        layout = self._last_commit().layout
+        return self._scan({p: layout[p] for p in layout if partitions is None or p in partitions})
+
     def _scan(self, layout: Mapping[str, list[str]]) -> DataFrame:
         paths = [f"{self._folder}/{name}/part={key}" for key in layout for name in layout[key]]
         if not paths:

@@ -11,6 +11,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteyield.operators.batches import in_portions
+from siteyield.operators.joins import with_key_in
 from siteyield.operators.messages import notice_digest
 from siteyield.operators.notices import (
     NOTICE_COLUMNS,
@@ -64,6 +66,7 @@ class AlertNotices(StreamJob):
             self.out / "last_snapshots",
             f"{SNAPSHOT_SCHEMA}, is_cost boolean, domain string, notice_date date",
             combine=partial(last_snapshots, by=["is_cost", "domain", "notice_date"]),
+            key=[*SITE_DAY, "is_cost", "domain", "notice_date"],
         )
         self.to_judge = StoredTable(
             self.out / "to_judge",
@@ -132,9 +135,9 @@ class AlertNotices(StreamJob):
         searched = {str(day) for reach in reaches for day in reach.days()}
         stored = self.snapshots.read(searched, site_days.select("site_id"))
         seen = _not_before(stored.where(F.col("notice_date") <= checks.end), checks.start)
-        notices = alert_notices(
-            seen.join(site_days, SITE_DAY, "left_semi"), self.notices.read(days), self._rule
-        )
+        n_rows = self.snapshots.count_stored(searched)
+        judged = in_portions(with_key_in(seen, site_days), SITE_DAY, n_rows)
+        notices = alert_notices(judged, self.notices.read(days), self._rule)
         self.notices.append(checks.end.toordinal(), label_notices(notices, seen, lookback))
 
     def _announce(self) -> None:

@@ -58,6 +58,15 @@ def test_each_check_sees_only_its_rows_and_never_changes(run_at, tmp_path):
     assert f"{DAY} | 1 | new.example | 2.00 | 5.000000" in withdrawn["value"]
 
 
+def test_a_snapshot_that_comes_in_parts_is_summed_as_far_as_each_check_sees_it(run_at):
+    amounts = {FIRST: 6e5, SECOND: 6e5, FOURTH: -12e5}
+    parts = [revenue(1, n, at("20:00"), loaded_at=at("11:00", day)) for day, n in amounts.items()]
+    superseded = revenue(1, 1e5, at("10:00"), loaded_at=at("11:00", THIRD))
+    found = run_at(at("12:00", FOURTH), ad_costs=[cost(1, 2.0)], ad_revenue=[*parts, superseded])
+    expected = [(FIRST, "raised", 0.6), (SECOND, "withdrawn", 1.2), (FOURTH, "raised", 0.0)]
+    assert_rows(found.select("notice_date", "notice_kind", "revenue"), expected)
+
+
 def test_a_message_is_neither_lost_nor_repeated(run_at, tmp_path, monkeypatch):
     now, arrived = at("12:00", FIRST), {"ad_costs": [cost(1, 2.0)]}
     for owner, step in [(notices, "notice_digest"), (Location, "publish_partitions")]:
