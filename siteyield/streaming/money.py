@@ -12,7 +12,7 @@ from siteyield.functions.dates import SECONDS_PER_DAY, local_day, seconds_betwee
 from siteyield.functions.numbers import to_currency
 from siteyield.operators.alerts import ALERT_SCHEMA, low_revenue_alert, round_alerts
 from siteyield.operators.intraday import intraday_warnings
-from siteyield.operators.joins import union_all
+from siteyield.operators.joins import union_all, with_key_in
 from siteyield.operators.snapshots import last_snapshots, snapshot_totals
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sinks.parquet import write_table
@@ -67,6 +67,7 @@ class RefreshAlerts(StreamJob):
             self.out / "last_snapshots",
             f"{SNAPSHOT_SCHEMA}, is_cost boolean, domain string",
             combine=partial(last_snapshots, by=["is_cost", "domain"]),
+            key=[*SITE_DAY, "is_cost", "domain"],
         )
         self.alerts = StoredTable(self.out / "alerts", ALERT_SCHEMA)
 
@@ -81,7 +82,7 @@ class RefreshAlerts(StreamJob):
         site_days = self.snapshots.last_written().select("site_id", reached.alias("report_date"))
         stored = self.snapshots.read(_shifted(days, range(1 - reach, 1)), site_days[["site_id"]])
         costs, revenue = _each_feed(stored)
-        alerts = low_revenue_alert(costs.join(site_days, SITE_DAY, "semi"), revenue, self._rule)
+        alerts = low_revenue_alert(with_key_in(costs, site_days), revenue, self._rule)
         _revise(self.alerts, batch, round_alerts(alerts), days, site_days)
 
     def result(self) -> DataFrame:
@@ -100,6 +101,7 @@ class IntradayWarnings(StreamJob):
             self.out / "snapshots",
             f"{SNAPSHOT_SCHEMA}, is_cost boolean",
             combine=partial(snapshot_totals, by=["is_cost"]),
+            key=[*SITE_DAY, "is_cost", "snapshot_second"],
         )
         self.warnings = StoredTable(
             self.out / "warnings",
@@ -132,7 +134,7 @@ class LatestRevenue(StreamJob):
         super().__init__(spark, out)
         self._rule = rule
         self.snapshots = StoredTable(
-            self.out / "last_snapshots", SNAPSHOT_SCHEMA, combine=last_snapshots
+            self.out / "last_snapshots", SNAPSHOT_SCHEMA, combine=last_snapshots, key=SITE_DAY
         )
         self.changes = self.out / "changes"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siteyield.sinks.stored_table import StoredTable
 from siteyield.storage import Location
+from siteyield.streaming.money import RefreshAlerts
 from siteyield.streaming.notices import AlertNotices
 from tests.comparing import assert_rows
 from tests.tables import DAY, DAY_AFTER, cost, revenue, write_file
@@ -52,3 +53,10 @@ def test_checks_neither_copy_rows_nor_pile_up_aggregations(spark, tmp_path, with
     plan = plan_of(written_by(job, job.notices, tmp_path / "inbox"))
     assert 0 < most_hash_tables(plan) <= 5 and "collect_set" not in plan
     assert_rows(job.result(), [(DAY_AFTER, DAY, 1, "raised", 2.0, 0.5)])
+
+
+def test_a_refresh_does_not_pile_up_aggregations(spark, tmp_path, with_settings, plan_of):
+    with_settings(NO_BROADCASTS)
+    job = RefreshAlerts(spark, tmp_path / "out")
+    assert 0 < most_hash_tables(plan_of(written_by(job, job.alerts, tmp_path / "inbox"))) <= 5
+    assert_rows(job.result(), [(DAY, 1, "site1.example", 2.0, 0.5)])
