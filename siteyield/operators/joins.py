Read stored snapshots less often in stream_refresh_alerts

Symptom: Every micro-batch scanned the stored snapshots up to six times and summed them twice.
Evidence: On 5.4 million feed rows it read 25,982,040 rows in 34 scans and 84 stages; a batch took one scan to count rows, one for each feed and up to three to find the touched site days.
Fix: Find the touched site days once, hand the partial sums straight to the alert, sort state files by feed and take row counts from the table's commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1343 s, shuffle 7.94 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.90 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5566 -> 4166 s, shuffle 42.72 -> 34.92 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 15.31 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1657 -> 1458 s, shuffle 8.79 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.07 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -45,6 +45,11 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def without_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_key_in` leaves out. A plan with both computes the keys once."""
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_anti")
+
+
 def with_id_in(
     rows: DataFrame, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

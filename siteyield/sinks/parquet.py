@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from siteyield.storage import Location
@@ -15,9 +17,15 @@ def write_table(rows: DataFrame, out: Location, name: str) -> DataFrame:
     return out.spark.read.schema(rows.schema).parquet(str(out / name))
 
 
-def write_partitioned(rows: DataFrame, folder: Location, *columns: str) -> None:
+def write_partitioned(
+    rows: DataFrame, folder: Location, *columns: str, sort_by: Sequence[str] = ()
+) -> None:
     """Write a new partitioned folder.
 
-    Rebalancing gives each partition few files, yet splits a large one over many tasks.
+    Rebalancing gives each partition few files, yet splits a large one over many tasks. A scan
+    that filters on the columns in ``sort_by`` can skip the other pages of each file.
     """
-    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(str(folder))
+    balanced = rows.hint("rebalance", *columns)
+    if sort_by:
+        balanced = balanced.sortWithinPartitions(*columns, *sort_by)
+    balanced.write.partitionBy(*columns).parquet(str(folder))

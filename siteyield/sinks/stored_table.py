@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,7 @@ class _Commit:
     last_number: int = -1
     names: list[str] = field(default_factory=list)
     newest_folder: str = ""
+    n_rows: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: BatchId) -> bool:
         return batch <= self.last_number if isinstance(batch, int) else batch in self.names
@@ -62,7 +63,8 @@ class StoredTable:
     A table with ``combine`` stores partial results, such as sums, which that function turns into
     one row per key. It is applied to each batch and again on reading, so taking a batch costs no
     more than the batch itself. Given the columns of that ``key``, a reader combines them in tasks
-    whose size doesn't grow with the table.
+    whose size doesn't grow with the table, going by the row counts in the commit. Files are sorted
+    by the columns in ``sort_by``, for readers that filter on them.
     """
 
     def __init__(
@@ -72,25 +74,40 @@ class StoredTable:
         partition_by: str = "report_date",
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         key: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self._folder = folder
         self._schema = schema
         self._partition_by = partition_by
         self._combine = combine
         self._key = key
+        self._sort_by = sort_by
         self._last_use_of_own_folders: dict[NewFolder, int] = {}
 
     def read(
         self, partitions: Collection[str] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """The table as of its last commit, or only some ``partitions`` and ``keys`` of it."""
+        rows = self.uncombined(partitions, keys)
+        if self._key:
+            rows = in_portions(rows, self._key, self.count_stored(partitions))
+        return self._combine(rows)
+
+    def uncombined(
+        self, partitions: Collection[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The partial results behind :meth:`read`, for a reader that adds them up itself."""
         stored = self._stored(partitions)
-        rows = stored if keys is None else with_key_in(stored, keys)
-        return self._combine(in_portions(rows, self._key, stored.count()) if self._key else rows)
+        return stored if keys is None else with_key_in(stored, keys)
 
-    def count_stored(self, partitions: Collection[str]) -> int:
-        """The rows that some partitions hold before they are combined."""
-        return self._stored(partitions).count()
+    def count_stored(self, partitions: Collection[str] | None) -> int:
+        """About how many rows some partitions hold before they are combined, to size tasks by.
+
+        It takes a scan only if the commit has no count for one of them.
+        """
+        last = self._last_commit()
+        counts = [last.n_rows.get(p) for p in last.layout if partitions is None or p in partitions]
+        return self._stored(partitions).count() if None in counts else sum(counts)
 
     def last_written(self) -> DataFrame:
         """The rows that the last batch added."""
@@ -161,18 +178,33 @@ class StoredTable:
 
     def _write(self, last: _Commit, rows: DataFrame, emptied: Collection[str]) -> None:
         layout = {key: folders for key, folders in last.layout.items() if key not in emptied}
+        n_rows = {key: n for key, n in last.n_rows.items() if key not in emptied}
         written = NewFolder(self._folder, "batch")
         self._last_use_of_own_folders[written] = last.version
-        declared = rows.to(StructType.fromDDL(self._schema))
-        write_partitioned(declared.withColumn("part", F.col(self._partition_by)), written, "part")
+        added = self._write_files(rows, written)
         for partition in written.partitions("part"):
+            before = n_rows.pop(partition, None) if partition in layout else 0
+            if before is not None and partition in added:
+                n_rows[partition] = before + added[partition]
             layout[partition] = [*layout.get(partition, []), written.name]
-        commit = replace(last, version=last.version + 1, layout=layout, newest_folder=written.name)
+        commit = replace(
+            last, version=last.version + 1, layout=layout, newest_folder=written.name, n_rows=n_rows
+        )
         draft = written / "_commit.json"
         draft.write_text(json.dumps(asdict(commit)))
         draft.move_to(self._commit_file(commit.version))
         self._discard_own_unused_folders(commit)
 
+    def _write_files(self, rows: DataFrame, folder: Location) -> dict[str, int]:
+        """Write a batch. A table with a key counts each partition's rows on their way out."""
+        declared, seen = rows.to(StructType.fromDDL(self._schema)), Observation()
+        parted = declared.withColumn("part", F.col(self._partition_by))
+        if self._key:
+            # An observation can't group, but this sketch counts a few thousand values exactly.
+            parted = parted.observe(seen, F.expr("approx_top_k(string(part), 10000) AS parts"))
+        write_partitioned(parted, folder, "part", sort_by=self._sort_by)
+        return dict(seen.get["parts"]) if self._key and folder.names() else {}
+
     def _commit_file(self, version: int) -> Location:
         return self._folder / f"_commits/{version}.json"
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from siteyield.functions.dates import SECONDS_PER_DAY, local_day, seconds_between
 from siteyield.functions.numbers import to_currency
 from siteyield.operators.alerts import ALERT_SCHEMA, low_revenue_alert, round_alerts
+from siteyield.operators.batches import in_portions
 from siteyield.operators.intraday import intraday_warnings
-from siteyield.operators.joins import union_all, with_key_in
+from siteyield.operators.joins import union_all, with_key_in, without_key_in
 from siteyield.operators.snapshots import last_snapshots, snapshot_totals
 from siteyield.settings import DEFAULT_RULE, AlertRule
 from siteyield.sinks.parquet import write_table
@@ -27,6 +28,8 @@ from siteyield.sources.feeds import (
 from siteyield.sources.schemas import COSTS, REVENUE
 from siteyield.streaming.job import StreamJob
 
+_SNAPSHOT = [*SITE_DAY, "snapshot_second"]
+
 
 def both_feeds(costs: DataFrame, revenue: DataFrame, zone: str) -> DataFrame:
     """The snapshot rows of both money feeds, told apart by ``is_cost``."""
@@ -50,7 +53,7 @@ def _revise(
     table: StoredTable, batch: int, findings: DataFrame, days: set[str], site_days: DataFrame
 ) -> None:
     """Put new findings in the place of those of some site days, which may now have none."""
-    others = table.read(days).join(site_days, SITE_DAY, "left_anti")
+    others = without_key_in(table.read(days), site_days)
     table.replace(batch, findings.unionByName(others), days)
 
 
@@ -68,6 +71,7 @@ class RefreshAlerts(StreamJob):
             f"{SNAPSHOT_SCHEMA}, is_cost boolean, domain string",
             combine=partial(last_snapshots, by=["is_cost", "domain"]),
             key=[*SITE_DAY, "is_cost", "domain"],
+            sort_by=["is_cost"],
         )
         self.alerts = StoredTable(self.out / "alerts", ALERT_SCHEMA)
 
@@ -80,9 +84,16 @@ class RefreshAlerts(StreamJob):
         days = _shifted(self.snapshots.append(batch, rows), range(reach))
         reached = F.explode(F.sequence("report_date", F.date_add("report_date", reach - 1)))
         site_days = self.snapshots.last_written().select("site_id", reached.alias("report_date"))
-        stored = self.snapshots.read(_shifted(days, range(1 - reach, 1)), site_days[["site_id"]])
-        costs, revenue = _each_feed(stored)
-        alerts = low_revenue_alert(with_key_in(costs, site_days), revenue, self._rule)
+        searched = _shifted(days, range(1 - reach, 1))
+        costs, revenue = _each_feed(self.snapshots.uncombined(searched))
+        costs = with_key_in(costs, site_days)
+        # Only a lookback needs a site's other days, for its label.
+        revenue = with_key_in(revenue, site_days[["site_id"]] if reach > 1 else site_days)
+        # The alert adds up partial sums itself, so each feed is dealt by the key of its first sum.
+        n_rows = self.snapshots.count_stored(searched)
+        costs = in_portions(costs, _SNAPSHOT, n_rows)
+        revenue = in_portions(revenue, [*_SNAPSHOT, "domain"], n_rows)
+        alerts = low_revenue_alert(costs, revenue, self._rule)
         _revise(self.alerts, batch, round_alerts(alerts), days, site_days)
 
     def result(self) -> DataFrame:
