@@ -113,6 +113,7 @@ class IntradayWarnings(StreamJob):
             f"{SNAPSHOT_SCHEMA}, is_cost boolean",
             combine=partial(snapshot_totals, by=["is_cost"]),
             key=[*SITE_DAY, "is_cost", "snapshot_second"],
+            sort_by=["is_cost"],
         )
         self.warnings = StoredTable(
             self.out / "warnings",
@@ -126,7 +127,10 @@ class IntradayWarnings(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         days = self.snapshots.append(batch, rows)
         site_days = self.snapshots.last_written().select(SITE_DAY)
-        warnings = intraday_warnings(*_each_feed(self.snapshots.read(days, site_days)), self._rule)
+        # The warnings add up each snapshot's partial sums themselves, within these portions.
+        n_rows = self.snapshots.count_stored(days)
+        stored = in_portions(self.snapshots.uncombined(days, site_days), _SNAPSHOT, n_rows)
+        warnings = intraday_warnings(*_each_feed(stored), self._rule)
         _revise(self.warnings, batch, warnings, days, site_days)
 
     def result(self) -> DataFrame:

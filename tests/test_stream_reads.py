@@ -87,3 +87,26 @@ def test_alerts_from_odd_rows_and_snapshots_in_pieces(spark, tmp_path, follow):
     follow(job, job.alerts, first, (costs, [unnamed, superseded[1]]), ([], []))
     expected = [(DAY, 1, "b", 4.0, 0.4), (DAY, 2, "unknown", 2.0, 0.0)]
     assert_rows(job.result(), [*expected, (DAY_BEFORE, 1, "unknown", 7.0, 0.0)])
+
+
+def test_warnings_find_their_site_days_once_and_sum_once(spark, tmp_path, follow):
+    job = money.IntradayWarnings(spark, tmp_path / "out")
+    first = [cost(n, 2.0) for n in range(1, 21)], [revenue(n, 5e5) for n in range(1, 21)]
+    plan = follow(job, job.warnings, first, ([cost(1, 1.0)], [revenue(2, 6e5)]))
+    assert plan.count("FileScan") == 4
+    # One sum for each feed.
+    assert plan.count("partial_sum(amount") == 2
+    assert_feeds_lie_apart(job.snapshots)
+    expected = [(1, 3.0), *((n, 2.0) for n in range(3, 21))]
+    assert_rows(job.result().select("site_id", "cost_so_far"), expected)
+
+
+def test_warnings_from_odd_rows_and_snapshots_in_pieces(spark, tmp_path, follow):
+    job = money.IntradayWarnings(spark, tmp_path / "out")
+    ignored = [cost(None, 1.0), cost(0, 1.0), cost(3, None), cost(4, 1.0, None)]
+    costs = [cost(1, 2.0), cost(1, float("nan")), *ignored]
+    earned = [revenue(1, 2e5), revenue(1, None), revenue(1, 9e6, at("21:00"))]
+    # The costs of site 2 cancel out across the two batches.
+    first, second = [*costs, cost(2, 0.1), cost(2, 0.2)], [*costs, cost(2, -0.3)]
+    follow(job, job.warnings, (first, earned), (second, earned), ([], []))
+    assert_rows(job.result().drop("warned_at"), [(1, DAY, 4.0, 0.4)])
