@@ -11,7 +11,8 @@ Dishes lie in cells by their hash, so even the largest restaurant is spread even
 one shuffle for each *level*, or length, from the longest down. A cell reseats its dishes side by
 side, sends *tallies* of what they absorbed to their contexts and parents, and answers the tallies
 that it got with *menus*. Parents are thus those of the sweep before, as in approximate distributed
-Gibbs sampling (Newman et al., 2009).
+Gibbs sampling (Newman et al., 2009). The dishes themselves never change, so they are dealt to their
+cells once and take no part in those shuffles.
 """
 
 from __future__ import annotations
@@ -30,14 +31,16 @@ from siteyield.functions.numbers import or_zero
 from siteyield.llm.arrays import from_binary, mix, run_bounds, to_binary
 from siteyield.llm.ngrams import cells_of, gram_keys
 from siteyield.llm.seating import draw_gamma, draw_tables
-from siteyield.llm.tasks import Columns, map_each_group
+from siteyield.llm.tasks import Columns, map_paired_groups
 from siteyield.llm.words import distinct
-from siteyield.llm.work_tables import WorkTables
+from siteyield.llm.work_tables import WorkTables, dealt_once
 from siteyield.operators.joins import union_all
+from siteyield.session import small_frame
 
 DISH = np.dtype([("context", "u8"), ("parent", "u8"), ("count", "i8")])
 
-_PARCELS = "kind string, cell long, sender long, records binary, unseated long, sharing long"
+_INBOX = "kind string, cell long, sender long, records binary"
+_PARCELS = f"{_INBOX}, unseated long, sharing long"
 _TALLY = np.dtype([("gram", "u8"), ("customers", "i8"), ("guests", "i8"), ("occupied", "i8")])
 _MENU = np.dtype([("probability", "f8"), ("guests", "i8"), ("occupied", "i8")])
 
@@ -114,30 +117,34 @@ def sample_seatings(
     def parcels(level: int, kind: str) -> DataFrame:
         return sent[level].where(F.col("kind") == kind).select("kind", "cell", "sender", "records")
 
-    # Menus climb one level in each sweep, so the longest n-grams begin to move in sweep 0.
-    for sweep in range(1 - settings.order, settings.burn_in + settings.samples):
-        root = np.array([(franchise.uniform, guests, occupied)], _MENU)
-        for level in reversed(range(settings.order)):
-            sources = {level: "weights", level + 1: "tallies", level - 1: "menus"}
-            inbox = [dishes[level].withColumns({"kind": F.lit("dishes"), "sender": F.col("cell")})]
-            inbox += [parcels(source, kind) for source, kind in sources.items() if source in sent]
-            reseat = partial(_reseat, franchise, level, sweep, root)
-            outbox = work.store(map_each_group(union_all(inbox), "cell", reseat, _PARCELS))
-            if level in sent:
-                work.drop(sent[level])
-            sent[level] = outbox
-        absorbed = sent[0].agg(or_zero(F.sum("unseated")), or_zero(F.sum("sharing"))).first()
-        guests, occupied = (franchise.n_tokens - n for n in absorbed)
-        if sweep >= settings.burn_in:
-            roots.append(franchise.restaurant(0, guests, occupied))
+    def inbox(level: int) -> DataFrame:
+        sources = {level: "weights", level + 1: "tallies", level - 1: "menus"}
+        received = [parcels(source, kind) for source, kind in sources.items() if source in sent]
+        return union_all(received or [small_frame(dishes[level].sparkSession, [], _INBOX)])
+
+    with dealt_once(dishes, "cell", franchise.n_cells) as cells:
+        # Menus climb one level in each sweep, so the longest n-grams begin to move in sweep 0.
+        for sweep in range(1 - settings.order, settings.burn_in + settings.samples):
+            root = np.array([(franchise.uniform, guests, occupied)], _MENU)
+            for level in reversed(range(settings.order)):
+                reseat = partial(_reseat, franchise, level, sweep, root)
+                reseated = map_paired_groups(cells[level], inbox(level), "cell", reseat, _PARCELS)
+                outbox = work.store(reseated)
+                if level in sent:
+                    work.drop(sent[level])
+                sent[level] = outbox
+            absorbed = sent[0].agg(or_zero(F.sum("unseated")), or_zero(F.sum("sharing"))).first()
+            guests, occupied = (franchise.n_tokens - n for n in absorbed)
+            if sweep >= settings.burn_in:
+                roots.append(franchise.restaurant(0, guests, occupied))
     return [parcels(level, "weights").select("cell", "records") for level in sorted(sent)], roots
 
 
 def _reseat(
-    franchise: Franchise, level: int, sweep: int, root: np.ndarray, inbox: pa.Table
+    franchise: Franchise, level: int, sweep: int, root: np.ndarray, own: pa.Table, inbox: pa.Table
 ) -> Columns:
     """One cell's part in a sweep. Its first parcel also says what all its dishes absorbed."""
-    cell = _Cell(franchise, level, root, inbox)
+    cell = _Cell(franchise, level, root, own, inbox)
     if cell.has_menus:
         cell.draw(sweep)
     outbox = [cell.weights(sweep - franchise.settings.burn_in), cell.tallies(), cell.menus()]
@@ -151,10 +158,12 @@ def _reseat(
 class _Cell:
     """The dishes of one cell, and what its inbox says about them. Each starts at one table."""
 
-    def __init__(self, franchise: Franchise, level: int, root: np.ndarray, inbox: pa.Table):
-        self._franchise, self._level, self.number = franchise, level, inbox["cell"][0].as_py()
+    def __init__(
+        self, franchise: Franchise, level: int, root: np.ndarray, own: pa.Table, inbox: pa.Table
+    ):
+        self._franchise, self._level, self.number = franchise, level, own["cell"][0].as_py()
         self._weights_so_far = _received(inbox, "weights", np.float32)[0]
-        dishes = _received(inbox, "dishes", DISH)[0]
+        dishes = from_binary(own["records"], DISH)[0]
         self._grams, self._counts = gram_keys(dishes["context"], dishes["parent"]), dishes["count"]
         self._tables = np.ones(len(dishes), np.int64)
 

@@ -6,6 +6,10 @@ and later steps read only the columns that they need.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +66,25 @@ def store(rows: DataFrame) -> DataFrame:
     return WorkTables(rows.sparkSession).store(rows)
 
 
+@contextmanager
+def dealt_once(tables: Sequence[DataFrame], key: str, n_keys: int) -> Iterator[list[DataFrame]]:
+    """The tables, partitioned and sorted by a key, on the executors' disks until the context ends.
+
+    However often they are then paired with other rows by that key, only those rows are shuffled.
+    A lost partition is computed again from its table.
+    """
+    n_partitions = max(n_keys, tables[0].sparkSession.sparkContext.defaultParallelism)
+    dealt = [rows.repartition(n_partitions, key).sortWithinPartitions(key) for rows in tables]
+    try:
+        # Spark plans with the partitioning of a cache only once that is filled.
+        for rows in dealt:
+            rows.persist(StorageLevel.DISK_ONLY).count()
+        yield dealt
+    finally:
+        for rows in dealt:
+            rows.unpersist()
+
+
 def broadcast_if_few(numbers: DataFrame, n_rows: int | None = None) -> DataFrame:
     """A table of a few numbers per row, marked for broadcast if its rows are counted to be few.
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from siteyield.llm import lm_scoring
 from siteyield.llm.lm_scoring import score_documents
 from siteyield.llm.pitman_yor import PitmanYor
 from siteyield.llm.seating import draw_gamma, draw_tables
+from siteyield.llm.work_tables import WorkTables
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents_of, tokens_of
 
@@ -83,6 +85,27 @@ def test_counts_and_base_scores_are_exact_however_the_work_is_divided(spark, mon
     assert_rows(divided, rows_of(found))
 
 
+def test_sweeps_leave_the_dishes_in_place_and_release_them(spark, monkeypatch, plan_of):
+    store, plans, cached = WorkTables.store, [], spark.sparkContext._jsc.getPersistentRDDs
+
+    def explained(work, rows):
+        plans.append(plan_of(rows))
+        return store(work, rows)
+
+    monkeypatch.setattr(WorkTables, "store", explained)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_CELL", 5)
+    rows = [(1, "a b a b"), (1, "a b a b"), (2, None), (3, ""), (None, "b c")]
+    cached_before = set(cached())
+    found = score_documents(documents_of(spark, rows), settings=BRIEF)
+    expected = [(1, -2.136959), (1, -2.136959), (2, -0.462867), (3, -0.462867), (None, -1.938174)]
+    assert_rows(found.select("doc_id", F.round("score", 6)), expected)
+    assert set(cached()) <= cached_before
+    sweeps = [plan for plan in plans if "sender" in plan]
+    assert len(sweeps) == 4
+    # The dishes are the first input, and reach their cells without an exchange.
+    assert all(re.search("Exchange|InMemoryTableScan", plan)[0] != "Exchange" for plan in sweeps)
+
+
 class Restaurants:
     """The same model on one machine, with every table kept and customers reseated one by one."""
 
